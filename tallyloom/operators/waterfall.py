@@ -1,0 +1,52 @@
+"""First-in, first-out settlement of demands against supplies."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.operators.joins import union_all
+from tallyloom.operators.ordered import look_back
+
+
+def waterfall(
+    demands: DataFrame, supplies: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Within each group, serve the demands one after another from the supplies, one after another.
+
+    Both frames have the ``keys``, a positive ``amount``, and a column (``demand`` or ``supply``) that
+    identifies the row and gives its turn. The result has a row per ``demand`` and ``supply`` that meet, with
+    the ``amount`` that passes between them, and a row with a null ``supply`` for what a demand cannot get.
+
+    No turn waits for the one before. Each side is laid end to end on the same axis; the ends of both cut
+    the axis into pieces, and a piece belongs to the demand and the supply that cover it. That makes at most
+    as many pieces as there are rows, where pairing the two sides would make their product.
+    """
+    is_demand = F.col("demand").isNotNull()
+    queued = look_back(
+        union_all([demands.select(*keys, "demand", "amount"), supplies.select(*keys, "supply", "amount")]),
+        keys,
+        ["demand", "supply"],
+        sums={"_demanded": F.when(is_demand, F.col("amount")), "_supplied": F.when(~is_demand, F.col("amount"))},
+        sized_by=sized_by,
+    )
+    start = F.when(is_demand, F.col("_demanded")).otherwise(F.col("_supplied"))
+    spans = queued.select(
+        *keys,
+        (-(start + F.col("amount"))).alias("_minus_end"),
+        F.when(is_demand, F.struct(start.alias("start"), "demand")).alias("_demand"),
+        F.when(~is_demand, F.struct(start.alias("start"), "supply")).alias("_supply"),
+        F.col("_supplied").alias("_capacity"),
+    )
+    covered = look_back(
+        spans,
+        keys,
+        ["_minus_end", "_demand"],
+        latest={"_next_demand": F.col("_demand"), "_next_supply": F.col("_supply")},
+        sized_by=sized_by,
+    )
+    demand, supply = F.coalesce("_demand", "_next_demand"), F.coalesce("_supply", "_next_supply")
+    piece = -F.col("_minus_end") - F.greatest(demand["start"], F.coalesce(supply["start"], "_capacity"))
+    return covered.where(demand.isNotNull() & (piece > 0)).select(
+        *keys, demand["demand"].alias("demand"), supply["supply"].alias("supply"), piece.alias("amount")
+    )

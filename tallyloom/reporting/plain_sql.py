@@ -82,7 +82,7 @@ GROUP BY order_id, v.cents, f.cents
 
 MONTH_END_CLOSE = f"""{WITH_REFUNDS},
 entries AS (
-    SELECT order_id, ordered_at AS moved_at, cents AS booked, 0 AS sent, 0 AS refunded FROM valued
+    SELECT order_id, ordered_at AS moved_at, cents AS booked, 0::BIGINT AS sent, 0::BIGINT AS refunded FROM valued
     UNION ALL SELECT order_id, shipped_at, 0, cents, 0 FROM parcels
     UNION ALL SELECT order_id, refunded_at, 0, 0, amount_in_cents FROM refunds
 )
@@ -98,7 +98,7 @@ GROUP BY merchant_id, close_month
 # Needs the relations ``current_orders`` and ``current_lines``.
 PRODUCT_LEDGER = f"""{ALLOCATIONS}, {SAVES},
 entries AS (
-    SELECT order_id, product_id, ordered_at AS moved_at, coalesce(cents, 0) AS booked, 0 AS sent, 0 AS refunded
+    SELECT order_id, product_id, ordered_at AS moved_at, coalesce(cents, 0) AS booked, 0::BIGINT AS sent, 0::BIGINT AS refunded
     FROM current_lines JOIN current_orders USING (order_id)
     UNION ALL
     SELECT s.order_id, product_id, shipped_at, 0, coalesce(quantity_shipped * unit_price_in_cents, 0), 0

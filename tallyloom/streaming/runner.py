@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.incremental.batches import DEFAULT_BATCHES
+from tallyloom.incremental.schedule import advance
 from tallyloom.operators.joins import union_all
 from tallyloom.sources.folders import Location
 from tallyloom.sources.raw import RawTables
@@ -75,10 +76,12 @@ class StreamJob:
         )
 
     def replay(self, raw: RawTables, store: TableStore, batches: int = DEFAULT_BATCHES) -> TableStore:
-        """Stream all loaded rows through the job in order of loading, restarting it for each batch."""
+        """Stream the loaded rows that the job has not had yet, in order of loading, restarting for each batch."""
         landing = f"{store.root.uri}/_landing"
-        for period in raw.require(self.feeds).load_periods(self.feeds, batches):
-            self.tagged(raw.loaded_between(*period)).write.parquet(landing, mode="append", partitionBy="stream")
+        for _, horizon in raw.require(self.feeds).load_periods(self.feeds, batches):
+            with store.transaction() as run:
+                rows = self.tagged(raw.loaded_between(*advance(run, raw, self.feeds, horizon)))
+                rows.write.parquet(landing, mode="append", partitionBy="stream")
             self.start(store, landing).awaitTermination()
         if "batch_id" not in store.progress:
             # Empty feeds trigger no batch, yet the job's tables should exist.

@@ -50,9 +50,9 @@ class Catalog:
         if not query:
             raise ValueError("the statement is empty")
         mentioned = [name for name in MODELS if name in query.lower()]
-        aliases = ", ".join(f"{name} AS (TABLE {self.qualified(name)})" for name in mentioned)
+        aliases = "".join(f"{name} AS (TABLE {self.qualified(name)}), " for name in mentioned)
         try:
-            return self.spark.sql(f"{'WITH ' + aliases if aliases else ''} SELECT * FROM (\n{query}\n)")
+            return self.spark.sql(f"SELECT * FROM (WITH {aliases}answer AS (\n{query}\n) TABLE answer)")
         except ParseException as error:
             raise ValueError(f"only a single read-only query is allowed: {error}") from error
 

@@ -1,15 +1,22 @@
 """Writing small source folders, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyloom.sources.folders import Location
 from tallyloom.sources.schemas import FEEDS
 
 LOADED = datetime(2025, 6, 1)
@@ -36,6 +43,13 @@ def table(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A frame of the given rows, passed through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    values = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(values, schema)
+
+
 def read_feed(folder: str, feed: str) -> list[dict]:
     """Each row of a feed once."""
     rows = pq.read_table(f"{folder}/{FEEDS[feed].table}.parquet").to_pylist()
@@ -49,23 +63,23 @@ def run_sql(folder: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def rows_of(frame: DataFrame, columns: str | None = None) -> list[tuple]:
+def rows_of(result: DataFrame, columns: str | None = None) -> list[tuple]:
     """The frame's rows, or the space-separated columns of them, in a fixed order."""
-    return ordered(map(tuple, frame.select(columns.split() if columns else frame.columns).collect()))
+    return ordered(map(tuple, result.select(columns.split() if columns else result.columns).collect()))
 
 
 def ordered(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, query: str) -> int:
+def assert_matches_sql(actual: DataFrame, folder: str, query: str) -> int:
     """Same column names, types and rows; fractions may differ in their last digits. Returns the row count."""
     expected = run_sql(folder, query)
     expected_types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert dict(frame.dtypes) == {field.name: field.dataType.simpleString() for field in expected_types}
-    columns = sorted(frame.columns, key=lambda name: dict(frame.dtypes)[name] == "double")
+    assert dict(actual.dtypes) == {field.name: field.dataType.simpleString() for field in expected_types}
+    columns = sorted(actual.columns, key=lambda name: dict(actual.dtypes)[name] == "double")
     actual_rows, expected_rows = (
-        ordered(zip(*(result[name].to_pylist() for name in columns))) for result in (frame.toArrow(), expected)
+        ordered(zip(*(result[name].to_pylist() for name in columns))) for result in (actual.toArrow(), expected)
     )
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_close, got, wanted)), (columns, got, wanted)
@@ -73,6 +87,20 @@ def assert_matches_sql(frame: DataFrame, folder: str, query: str) -> int:
     return len(actual_rows)
 
 
+@contextmanager
+def crash_on_commit(number: int = 1) -> Iterator[None]:
+    """The block must fail because its ``number``-th commit does, after all of that run's data is written."""
+    commit, commits = Location.create_text, count(1)
+
+    def failing(location: Location, text: str) -> None:
+        if next(commits) == number:
+            raise OSError("power cut")
+        commit(location, text)
+
+    with patch.object(Location, "create_text", failing), pytest.raises(Exception, match="power cut"):
+        yield
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)

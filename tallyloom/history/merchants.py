@@ -7,7 +7,7 @@ from tallyloom.functions.times import epoch_micros
 from tallyloom.incremental.batches import DEFAULT_BATCHES, load_batches, unseen
 from tallyloom.operators.dedupe import last_per_key
 from tallyloom.operators.joins import distinct_keys, having_key
-from tallyloom.operators.ordered import look_back
+from tallyloom.operators.ordered import has_large_group, look_back
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import MERCHANT_VALUES
 from tallyloom.sources.store import TableStore
@@ -21,16 +21,17 @@ def validity_periods(versions: DataFrame) -> DataFrame:
 
     Of versions with equal times the highest id counts, and a save that changes nothing starts no period.
     """
-    state, merchant, sizes = F.struct(*MERCHANT_VALUES), ["merchant_id"], versions.select("merchant_id")
+    state, merchant = F.struct(*MERCHANT_VALUES), ["merchant_id"]
+    split = has_large_group(versions.select(merchant))
     saves = last_per_key(versions.drop("loaded_at"), ["merchant_id", "changed_at"], ["version_id"])
-    compared = look_back(saves, merchant, ["changed_at"], latest={"previous": state}, sized_by=sizes)
+    compared = look_back(saves, merchant, ["changed_at"], latest={"previous": state}, split=split)
     starts = compared.where(~state.eqNullSafe(F.col("previous"))).select(
         "merchant_id",
         F.col("changed_at").alias("valid_from"),
         (-epoch_micros("changed_at")).alias("newest_first"),
         *MERCHANT_VALUES,
     )
-    periods = look_back(starts, merchant, ["newest_first"], latest={"valid_to": F.col("valid_from")}, sized_by=sizes)
+    periods = look_back(starts, merchant, ["newest_first"], latest={"valid_to": F.col("valid_from")}, split=split)
     is_current = F.col("valid_to").isNull().alias("is_current")
     return periods.select("merchant_id", "valid_from", "valid_to", is_current, *MERCHANT_VALUES)
 
@@ -42,8 +43,8 @@ def merge_versions(store: TableStore, versions: DataFrame) -> None:
     late version lands before it.
     """
     with store.transaction() as run:
-        dated = versions.where(F.col("changed_at").isNotNull()).dropDuplicates(["version_id"])
-        arrived = run.append(VERSIONS, unseen(dated, run, VERSIONS, "version_id"))
+        dated = versions.where(F.col("changed_at").isNotNull())
+        arrived = run.append(VERSIONS, unseen(dated, run, VERSIONS, "version_id").distinct())
         affected = having_key(run.read(VERSIONS), distinct_keys("merchant_id", arrived), "merchant_id")
         run.upsert(HISTORY, validity_periods(affected), "merchant_id")
 

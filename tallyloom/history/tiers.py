@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import month_of
 from tallyloom.operators.as_of import as_of_join
+from tallyloom.operators.joins import union_all
+from tallyloom.operators.ordered import has_large_group
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_values import valued_real_orders
 from tallyloom.sources.raw import RawTables, Source
@@ -12,14 +14,15 @@ from tallyloom.sources.raw import RawTables, Source
 
 def with_tier_at_order(orders: DataFrame, raw: RawTables) -> DataFrame:
     """Add the ``version_id`` and ``tier_at_order`` of the merchant's version in force at ``ordered_at``."""
-    versions = raw.unique("merchant_versions")
+    versions = raw.unique("merchant_versions", by=["merchant_id", "tier"])
+    merchants = union_all(raw.as_loaded(feed).select("merchant_id") for feed in ("orders", "merchant_versions"))
     return as_of_join(
         orders,
         versions.select("merchant_id", "changed_at", "version_id", F.col("tier").alias("tier_at_order")),
         "merchant_id",
         event_order=("ordered_at", "order_id"),
         state_order=("changed_at", "version_id"),
-        sized_by=raw.as_loaded("orders").select("merchant_id").union(versions.select("merchant_id")),
+        split=has_large_group(merchants),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import dollars
-from tallyloom.incremental.batches import DEFAULT_BATCHES, load_batches, of_orders, touched
+from tallyloom.incremental.batches import DEFAULT_BATCHES, Touched, load_batches, of_orders
 from tallyloom.incremental.corrections import (
     APPLIED_CHANGES,
     admit_changes,
@@ -27,21 +27,21 @@ from tallyloom.sources.store import TableStore, Transaction
 
 CORRECTED_FACT = "corrected_order_fact"
 
-# Writes a table from the current feeds: for the given order ids or, given None, for all orders.
-OrderWriter = Callable[[Transaction, RawTables, DataFrame | None], None]
+# Writes a table from the current feeds: for the touched orders or, given None, for all orders.
+OrderWriter = Callable[[Transaction, RawTables, Touched | None], None]
 
 
 def merge_corrections(store: TableStore, raw: RawTables, changes: DataFrame, write: OrderWriter) -> None:
     """Admit a batch of the log, and have ``write`` redo just the orders that it affects."""
     with store.transaction() as run:
         before = corrected(raw, run.read(APPLIED_CHANGES)) if run.has(APPLIED_CHANGES) else raw
-        order_ids = _affected_orders(before, admit_changes(run, changes))
-        write(run, corrected(raw, run.read(APPLIED_CHANGES)), order_ids)
+        affected = _affected_orders(before, admit_changes(run, changes))
+        write(run, corrected(raw, run.read(APPLIED_CHANGES)), affected)
 
 
-def write_corrected_fact(run: Transaction, current: RawTables, order_ids: DataFrame | None) -> None:
-    """Insert, update and delete the given orders in the stored fact."""
-    orders = valued_orders(current if order_ids is None else of_orders(current, order_ids))
+def write_corrected_fact(run: Transaction, current: RawTables, touched: Touched | None) -> None:
+    """Insert, update and delete the touched orders in the stored fact."""
+    orders = valued_orders(of_orders(current, touched) if touched else current)
     fact = with_merchant(orders, current, "merchant_name").select(
         "order_id",
         "merchant_id",
@@ -52,7 +52,7 @@ def write_corrected_fact(run: Transaction, current: RawTables, order_ids: DataFr
         "line_count",
         dollars("revenue_cents").alias("revenue"),
     )
-    run.upsert(CORRECTED_FACT, fact, "order_id", replacing=order_ids)
+    run.upsert(CORRECTED_FACT, fact, "order_id", replacing=touched.ids if touched else None)
 
 
 def order_fact_change_merge(
@@ -94,15 +94,15 @@ def order_fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     """What the whole log does to the order fact. Only orders that it can affect are valued and compared."""
     raw = RawTables.of(spark, source)
     winners = materialize(winning_changes(raw.as_loaded("order_changes")))
-    order_ids = _affected_orders(raw, winners)
-    old, new = (valued_orders(of_orders(view, order_ids)) for view in (raw, corrected(raw, winners)))
+    affected = _affected_orders(raw, winners)
+    old, new = (valued_orders(of_orders(view, affected)) for view in (raw, corrected(raw, winners)))
     return diff_snapshots(old, new)
 
 
-def _affected_orders(before: RawTables, winners: DataFrame) -> DataFrame:
+def _affected_orders(before: RawTables, winners: DataFrame) -> Touched:
     """Corrected orders, and the orders that a corrected line leaves or joins."""
     left = having_key(before.as_loaded("line_items"), changed_ids(winners, "line"), "line_item_id")
-    return touched("order_id", changed_ids(winners, "order"), left, new_rows(winners, "line"))
+    return Touched("order_id", changed_ids(winners, "order"), left, new_rows(winners, "line"))
 
 
 def _catch_up(raw: RawTables, target: str | None, batches: int, table: str, write: OrderWriter) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.incremental.batches import of_orders
-from tallyloom.operators.joins import having_key, union_all
+from tallyloom.incremental.batches import Touched, of_orders
+from tallyloom.operators.joins import union_all
 from tallyloom.plans.order_values import valued_orders
 from tallyloom.reporting.daily import daily_totals
 from tallyloom.sources.raw import RawTables
@@ -15,19 +15,19 @@ DAILY_TOTALS = "daily_totals"
 SUMS = ("revenue_cents", "orders")
 
 
-def revalue_orders(run: Transaction, current: RawTables, order_ids: DataFrame | None) -> None:
-    """Take what the given orders last contributed out of their old days, and add them to their new ones.
+def revalue_orders(run: Transaction, current: RawTables, touched: Touched | None) -> None:
+    """Take what the touched orders last contributed out of their old days, and add them to their new ones.
 
-    Without ids everything is built afresh. Totals are whole cents, so no error builds up, and a day that
+    Given None, everything is built afresh. Totals are whole cents, so no error builds up, and a day that
     loses its last order disappears.
     """
-    orders = valued_orders(current if order_ids is None else of_orders(current, order_ids))
+    orders = valued_orders(of_orders(current, touched) if touched else current)
     values = orders.select("order_id", "is_test", "ordered_at", "revenue_cents")
-    if order_ids is None:
+    if touched is None:
         run.replace(DAILY_TOTALS, daily_totals(run.replace(ORDER_VALUES_TABLE, values)))
         return
-    before = having_key(run.read(ORDER_VALUES_TABLE), order_ids, "order_id")
-    after = run.upsert(ORDER_VALUES_TABLE, values, "order_id", replacing=order_ids)
+    before = touched.rows_of(run.read(ORDER_VALUES_TABLE))
+    after = run.upsert(ORDER_VALUES_TABLE, values, "order_id", replacing=touched.ids)
     withdrawn = daily_totals(before).withColumns({name: -F.col(name) for name in SUMS})
     entries = union_all([run.read(DAILY_TOTALS), withdrawn, daily_totals(after)])
     totals = entries.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in SUMS))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import total
 from tallyloom.functions.times import moment
-from tallyloom.incremental.batches import of_orders, touched
+from tallyloom.incremental.batches import Touched, of_orders
 from tallyloom.incremental.schedule import LEGACY_RUNS, with_horizons
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import large, union_all
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, stamp
 from tallyloom.plans.legacy_order_fact import legacy_fact_rows
 from tallyloom.plans.order_fact import ORDER_FACT
@@ -37,11 +37,11 @@ def write_legacy_fact(run: Transaction, raw: RawTables, run_at: datetime, mark:
     if mark is None:
         return run.replace(ORDER_FACT, stamp(legacy_fact_rows(raw), run_at))
     orders = raw.as_loaded("orders").where(F.col("ordered_at") >= moment(mark))
-    # Order lines stay whole, because a shipment is priced by whichever line it names.
-    recent = of_orders(raw, touched("order_id", orders)).replacing(
-        orders=orders, line_items=raw.as_loaded("line_items")
-    )
-    return run.upsert(ORDER_FACT, stamp(legacy_fact_rows(recent), run_at), "order_id")
+    recent = of_orders(raw, Touched("order_id", orders))
+    # A shipment is priced by whichever lines it names, even those of older orders.
+    named_lines = Touched("line_item_id", recent.as_loaded("shipment_line_items")).rows_of(raw.as_loaded("line_items"))
+    rows = legacy_fact_rows(recent.replacing(orders=orders, line_items=named_lines))
+    return run.upsert(ORDER_FACT, stamp(rows, run_at), "order_id")
 
 
 def order_fact_incremental_as_is(
@@ -61,19 +61,19 @@ def incremental_mark_misses(spark: SparkSession, source: Source, mark: datetime
     """The orders that a legacy refresh from ``mark`` leaves ``missing`` or ``stale``, and their new rows."""
     raw = RawTables.of(spark, source)
     is_new = F.col("loaded_at") >= moment(mark)
-    new_contents = raw.unique("shipment_line_items", is_new).groupBy("shipment_id")
+    new_contents = raw.unique("shipment_line_items", is_new, by=["shipment_id"]).groupBy("shipment_id")
     by_shipment = (
         raw.unique("shipments")
-        .join(new_contents.agg(F.count("*").alias("new_shipment_lines")), "shipment_id", "left")
+        .join(large(new_contents.agg(F.count("*").alias("new_shipment_lines"))), "shipment_id", "left")
         .where(is_new | F.col("new_shipment_lines").isNotNull())
         .select("order_id", is_new.cast("long").alias("new_shipments"), "new_shipment_lines")
     )
-    by_line = raw.unique("line_items", is_new).select("order_id", F.lit(1).alias("new_lines"))
+    by_line = raw.unique("line_items", is_new, by=["order_id"]).select("order_id", F.lit(1).alias("new_lines"))
     counts = ["new_lines", "new_shipments", "new_shipment_lines"]
     news = union_all([by_line, by_shipment]).groupBy("order_id").agg(*(total(name).alias(name) for name in counts))
     skipped = raw.unique("orders", F.col("ordered_at").isNull() | (F.col("ordered_at") < moment(mark)))
     return (
-        skipped.join(news, "order_id", "left")
+        skipped.join(large(news), "order_id", "left")
         .where(is_new | F.col("new_lines").isNotNull())
         .select("order_id", F.when(is_new, "missing").otherwise("stale").alias("problem"), *counts)
         .fillna(0, counts)

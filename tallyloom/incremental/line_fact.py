@@ -17,10 +17,10 @@ from tallyloom.sources.store import TableStore
 
 def append_offered_lines(store: TableStore, changes: DataFrame) -> None:
     """Store the first line that a batch of the log offers for each unseen id. Edits and deletes are lost."""
-    offers = first_per_key(new_rows(changes, "line"), ["line_item_id"], ["loaded_at", "change_id"])
-    rows = as_line_fact(offers).withColumn("appended", F.lit(True))
     with store.transaction() as run:
-        run.append(LINE_FACT, stamp(unseen(rows, run, LINE_FACT, "line_item_id")))
+        offers = unseen(new_rows(changes, "line"), run, LINE_FACT, "line_item_id")
+        firsts = first_per_key(offers, ["line_item_id"], ["loaded_at", "change_id"])
+        run.append(LINE_FACT, stamp(as_line_fact(firsts).withColumn("appended", F.lit(True))))
 
 
 def order_line_fact_append(

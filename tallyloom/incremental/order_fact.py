@@ -5,9 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.incremental.batches import of_orders, touched
+from tallyloom.incremental.batches import Touched, of_orders
 from tallyloom.incremental.schedule import ROUTINE_RUNS, advance, with_horizons
-from tallyloom.operators.joins import distinct_keys, having_key
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, restamp, stamp
 from tallyloom.plans.order_fact import ORDER_FACT, measured_orders
 from tallyloom.sources.raw import RawTables, Source
@@ -17,16 +16,16 @@ from tallyloom.sources.store import TableStore
 MEASURES = ("shipped_at", "shipment_count", "line_count", "quantity_shipped", "revenue")
 
 
-def touched_orders(new: RawTables, seen: RawTables) -> DataFrame:
-    """The ids of orders that new rows belong to.
+def touched_orders(new: RawTables, seen: RawTables) -> Touched:
+    """The orders that new rows belong to.
 
     A shipment line whose shipment is still missing touches nothing yet; the shipment will, when it arrives.
     """
-    parcels = distinct_keys("shipment_id", new.as_loaded("shipment_line_items"))
-    return touched(
+    parcels = Touched("shipment_id", new.as_loaded("shipment_line_items"))
+    return Touched(
         "order_id",
         *(new.as_loaded(feed) for feed in ("orders", "line_items", "shipments")),
-        having_key(seen.as_loaded("shipments"), parcels, "shipment_id"),
+        parcels.rows_of(seen.as_loaded("shipments")),
     )
 
 
@@ -44,9 +43,9 @@ def refresh_order_fact(
         if start is None:
             run.replace(ORDER_FACT, stamp(measured_orders(seen), run_at))
         elif start < end:
-            order_ids = touched_orders(raw.loaded_between(start, end), seen)
-            stored = having_key(run.read(ORDER_FACT), order_ids, "order_id")
-            fresh = measured_orders(of_orders(seen, order_ids))
+            orders = touched_orders(raw.loaded_between(start, end), seen)
+            stored = orders.rows_of(run.read(ORDER_FACT))
+            fresh = measured_orders(of_orders(seen, orders))
             run.upsert(ORDER_FACT, restamp(fresh, stored, "order_id", run_at), "order_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import floor_div
 from tallyloom.functions.times import seconds_between, whole_seconds_between
-from tallyloom.operators.ordered import look_back
+from tallyloom.operators.ordered import has_large_group, look_back
 from tallyloom.plans.order_values import valued_real_orders, with_line_totals
 from tallyloom.sources.raw import RawTables, Source
 
@@ -29,7 +29,7 @@ def double_submitted_orders(spark: SparkSession, source: Source, within_seconds:
         [*BUYER, "line_count", *fingerprint],
         ["ordered_at", "order_id"],
         latest={"previous_order_id": F.col("order_id"), "previous_at": F.col("ordered_at")},
-        sized_by=raw.as_loaded("orders").select(BUYER).dropna(),
+        split=has_large_group(raw.as_loaded("orders").select(BUYER).dropna()),
     )
     return chained.where(seconds_between("previous_at", "ordered_at") <= within_seconds).select(
         "order_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.itemsets import frequent_itemsets
-from tallyloom.operators.joins import having_key
+from tallyloom.operators.joins import having_key, large
 from tallyloom.plans.order_values import real_orders
 from tallyloom.sources.raw import RawTables, Source
 
@@ -14,7 +14,8 @@ def frequent_product_bundles(
 ) -> DataFrame:
     """The product sets found in at least ``min_orders`` real orders and in one of every ``one_order_in``."""
     raw = RawTables.of(spark, source)
-    lines = having_key(raw.as_loaded("line_items").dropna(subset=["product_id"]), real_orders(raw), "order_id")
+    sold = raw.as_loaded("line_items").where(F.col("product_id").isNotNull())
+    lines = having_key(sold, large(real_orders(raw)), "order_id")
     bundles = frequent_itemsets(
         lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")),
         min_baskets=lambda baskets: max(min_orders, -(-baskets // one_order_in)),

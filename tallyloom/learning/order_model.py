@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import or_zero, total
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import large, lookup
 from tallyloom.session import concurrently
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.store import Snapshot, TableStore
@@ -86,14 +86,14 @@ class OrderModel:
                 encoded = lookup(encoded, sums, key).select(*encoded.columns, mean.alias(f"{key}_mean"))
             else:
                 means = lookup(_holders(orders, items, key), sums, key).groupBy("order_id")
-                encoded = encoded.join(means.agg(F.avg(mean).alias(f"{key}_mean")), "order_id", "left")
+                encoded = encoded.join(large(means.agg(F.avg(mean).alias(f"{key}_mean"))), "order_id", "left")
         encoded = encoded.fillna(saved.progress["label_mean"], [f"{key}_mean" for key in self.smoothing])
         return encoded.withColumn("inputs", F.array(*(feature.cast("double") for feature in self.features())))
 
 
 def _holders(orders: DataFrame, items: DataFrame | None, key: str) -> DataFrame:
     """The rows that carry an id, each with its order's columns."""
-    return orders if key in orders.columns else lookup(items, orders, "order_id", "inner")
+    return orders if key in orders.columns else lookup(items, large(orders), "order_id", "inner")
 
 
 def _label_sums(orders: DataFrame, items: DataFrame | None, key: str) -> DataFrame:

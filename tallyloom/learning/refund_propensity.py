@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_refund_eligible
 from tallyloom.functions.times import moment
 from tallyloom.learning.order_model import OrderModel, log_size
-from tallyloom.operators.joins import distinct_keys
+from tallyloom.operators.joins import distinct_keys, large
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_values import with_line_totals
 from tallyloom.sources.raw import RawTables, Source
@@ -49,7 +49,7 @@ def refund_propensity_model(
     refunded = distinct_keys("order_id", *map(raw.as_loaded, REFUND_FEEDS)).withColumn("label", F.lit(1.0))
     orders = materialize(
         with_line_totals(raw.unique("orders", is_refund_eligible()), raw)
-        .join(refunded, "order_id", "left")
+        .join(large(refunded), "order_id", "left")
         .fillna(0.0, ["label"])
         .transform(with_merchant, raw, "customer_type")
         .select("order_id", "merchant_id", "customer_type", "ordered_at", "line_count", "revenue_cents", "label")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import day_of, hours_between, moment
 from tallyloom.learning.order_model import OrderModel, log_size
+from tallyloom.operators.joins import large
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_values import valued_real_orders
 from tallyloom.plans.shipments import shipments_per_order
@@ -48,7 +49,7 @@ def ship_delay_model(
     wait = hours_between("ordered_at", "first_shipped_at")
     orders = materialize(
         valued_real_orders(raw)
-        .join(shipments_per_order(raw), "order_id", "left")
+        .join(large(shipments_per_order(raw)), "order_id", "left")
         .transform(with_merchant, raw, "customer_type", "tier")
         .select("order_id", "ordered_at", *SMOOTHING, *SIZES, F.when(wait >= 0, wait).alias("actual_hours"))
     )

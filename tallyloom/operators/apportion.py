@@ -10,9 +10,7 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordered import number_rows
 
 
-def apportion(
-    takers: DataFrame, keys: Sequence[str], tie_break: str, sized_by: DataFrame | None = None
-) -> DataFrame:
+def apportion(takers: DataFrame, keys: Sequence[str], tie_break: str, split: bool | None = None) -> DataFrame:
     """Add each taker's ``share`` of its group's ``amount`` by the method of largest remainders.
 
     Every row holds its group's ``amount``, its own positive ``weight`` and the group's ``total_weight``.
@@ -27,6 +25,6 @@ def apportion(
         }
     )
     left_over = floored.groupBy(*keys).agg((F.max("amount") - F.sum("share")).alias("_left_over"))
-    ranked = number_rows(floored, keys, ["_shortfall", tie_break], "_place", sized_by)
+    ranked = number_rows(floored, keys, ["_shortfall", tie_break], "_place", split)
     gets_one_more = (F.col("_place") <= F.col("_left_over")).cast("long")
     return lookup(ranked, left_over, keys).select(*takers.columns, (F.col("share") + gets_one_more).alias("share"))

@@ -14,7 +14,7 @@ def as_of_join(
     *,
     event_order: tuple[str, str],
     state_order: tuple[str, str],
-    sized_by: DataFrame | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's latest state at or before its time, or nulls without one.
 
@@ -36,6 +36,6 @@ def as_of_join(
         [on],
         [event_time, "_is_event", "_state_id", event_id],
         latest={"_state": F.col("_state")},
-        sized_by=sized_by,
+        split=split,
     )
     return timeline.where("_is_event").select(*events.columns, "_state.*")

@@ -25,6 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.where(has_key).withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def large(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the orders, so that it is never broadcast.
+
+    Spark would go by its compressed size on disk, which for sequential ids is a small part of that in memory.
+    """
+    return table.hint("merge")
+
+
 def having_key(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows whose ``on`` value occurs in ``keys``, which lists each value once."""
     return lookup(rows, keys.select(on), on, "left_semi")

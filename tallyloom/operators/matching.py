@@ -11,9 +11,12 @@ import sys
 from collections.abc import Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyloom.functions.money import floor_div
 from tallyloom.operators.joins import union_all
@@ -34,22 +37,16 @@ def match_nearest(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataF
     Equal gaps go to the smaller left id, then the smaller right id. The result has the keys, ``left_id``,
     ``right_id`` and ``gap``; an event without a partner has a row of its own with the other two null.
     """
-    sweep = F.udf(lambda block: settle_block([tuple(event) for event in block], max_gap), VERDICTS, useArrow=True)
     block_rows = max(4, max_group_rows(events.sparkSession))
     pending, verdicts = events.select(*keys, *EVENT), []
     for step in count():
-        fits = not has_large_group(pending.select(*keys))
-        if fits:
-            blocks = pending.withColumns({"block": F.lit(0), "outside": F.lit(False)})
-        else:
-            blocks = _cut_into_blocks(pending, keys, block_rows, shift=step % 2 * (block_rows // 2))
-        gathered = blocks.groupBy(*keys, "block").agg(F.collect_list(F.struct(*EVENT, "outside")).alias("events"))
-        swept = gathered.select(*keys, F.inline_outer(sweep("events")))
-        verdicts.append(swept if fits else materialize(swept))
-        if fits:
+        if not has_large_group(pending.select(*keys)):
             break
+        blocks = _cut_into_blocks(pending, keys, block_rows, shift=step % 2 * (block_rows // 2))
+        verdicts.append(materialize(_sweep(blocks, keys, max_gap)))
         pending = verdicts[-1].where(~F.col("settled")).select(*keys, *EVENT)
-    settled = union_all(verdicts).where("settled")
+    whole_groups = pending.withColumns({"block": F.lit(0), "outside": F.lit(False)})
+    settled = union_all([*verdicts, _sweep(whole_groups, keys, max_gap)]).where("settled")
     return settled.select(
         *keys,
         F.when(F.col("is_left"), F.col("id")).alias("left_id"),
@@ -58,9 +55,22 @@ def match_nearest(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataF
     )
 
 
+def _sweep(blocks: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """One verdict per pair and per unpaired event of each block."""
+    arrow_type = to_arrow_type(DataType.fromDDL(VERDICTS))
+
+    @F.arrow_udf(VERDICTS)
+    def settle(batch: pa.Array) -> pa.Array:
+        events = ([tuple(event.values()) for event in block] for block in batch.to_pylist())
+        return pa.array([settle_block(block, max_gap) for block in events], arrow_type)
+
+    gathered = blocks.groupBy(*keys, "block").agg(F.collect_list(F.struct(*EVENT, "outside")).alias("events"))
+    return gathered.select(*keys, F.inline_outer(settle("events")))
+
+
 def _cut_into_blocks(events: DataFrame, keys: Sequence[str], block_rows: int, shift: int) -> DataFrame:
     """Give each event its block, and show each block the nearest ``outside`` event of each kind either way."""
-    numbered = number_rows(events, keys, ["time"], "position")
+    numbered = number_rows(events, keys, ["time"], "position", split=True)
     inside = materialize(numbered.withColumn("block", floor_div(F.col("position") + shift, block_rows)))
     kinds = {"left": F.col("is_left"), "right": ~F.col("is_left")}
     ends = inside.groupBy(*keys, "block").agg(

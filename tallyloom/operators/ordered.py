@@ -40,7 +40,7 @@ def look_back(
     *,
     sums: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
-    sized_by: DataFrame | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Add to each row what came before it in its group.
 
@@ -49,12 +49,17 @@ def look_back(
         order: Columns that order a group completely, ascending with nulls first.
         sums: New columns holding the sum of an expression over the earlier rows, 0 for the first row.
         latest: New columns holding the last non-null value of an expression among the earlier rows.
-        sized_by: A cheaper frame whose most frequent row is at least as frequent as the largest group is
-            large, typically the key column of a raw table. By default ``rows`` itself is probed.
+        split: Whether a group may be too large for a task. By default ``rows`` is probed; callers can spare
+            that by asking ``has_large_group`` about something cheaper, like the key column of a raw table.
+
+    To split, the table is cut into even slices of its sort order. Each slice gets its own window, seeded with
+    one row that sums up the slices before it.
     """
     sums, latest = sums or {}, latest or {}
     inputs = rows.withColumns({**sums, **latest})
-    if keys and not has_large_group(rows.select(*keys) if sized_by is None else sized_by):
+    if split is None:
+        split = not keys or has_large_group(rows.select(*keys))
+    if not split:
         return _accumulate(inputs, _earlier_rows(keys, order), sums, latest)
 
     sliced = materialize(inputs.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
@@ -64,10 +69,10 @@ def look_back(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sized_by: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, split: bool | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 in a new column ``name``."""
-    counted = look_back(rows, keys, order, sums={name: F.lit(1)}, sized_by=sized_by)
+    counted = look_back(rows, keys, order, sums={name: F.lit(1)}, split=split)
     return counted.withColumn(name, F.col(name) + 1)
 
 

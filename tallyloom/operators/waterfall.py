@@ -9,9 +9,7 @@ from tallyloom.operators.joins import union_all
 from tallyloom.operators.ordered import look_back
 
 
-def waterfall(
-    demands: DataFrame, supplies: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
-) -> DataFrame:
+def waterfall(demands: DataFrame, supplies: DataFrame, keys: Sequence[str], split: bool | None = None) -> DataFrame:
     """Within each group, serve the demands one after another from the supplies, one after another.
 
     Both frames have the ``keys``, a positive ``amount``, and a column (``demand`` or ``supply``) that
@@ -28,7 +26,7 @@ def waterfall(
         keys,
         ["demand", "supply"],
         sums={"_demanded": F.when(is_demand, F.col("amount")), "_supplied": F.when(~is_demand, F.col("amount"))},
-        sized_by=sized_by,
+        split=split,
     )
     start = F.when(is_demand, F.col("_demanded")).otherwise(F.col("_supplied"))
     spans = queued.select(
@@ -43,7 +41,7 @@ def waterfall(
         keys,
         ["_minus_end", "_demand"],
         latest={"_next_demand": F.col("_demand"), "_next_supply": F.col("_supply")},
-        sized_by=sized_by,
+        split=split,
     )
     demand, supply = F.coalesce("_demand", "_next_demand"), F.coalesce("_supply", "_next_supply")
     piece = -F.col("_minus_end") - F.greatest(demand["start"], F.coalesce(supply["start"], "_capacity"))

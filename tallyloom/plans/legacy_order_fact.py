@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import dollars, or_zero
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import large, lookup
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, stamp
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_fact import ORDER_FACT_COLUMNS
@@ -32,7 +32,7 @@ def count_copies(rows: DataFrame, key: str, columns: Iterable[str], name: str) -
 def first_shipment_orders(raw: RawTables, *columns: str) -> DataFrame:
     """Each order with the given columns of its own and the totals of its first shipment."""
     orders = count_copies(raw.as_loaded("orders"), "order_id", columns, "copies")
-    return orders.join(_first_shipments(raw), "order_id", "left").select(
+    return orders.join(large(_first_shipments(raw)), "order_id", "left").select(
         "order_id",
         *columns,
         "first.shipped_at",
@@ -59,7 +59,7 @@ def order_fact_as_is(spark: SparkSession, source: Source, target: str | None = N
 def _first_shipments(raw: RawTables) -> DataFrame:
     shipments = count_copies(raw.as_loaded("shipments"), "shipment_id", ["order_id", "shipped_at"], "copies")
     return (
-        shipments.join(_contents_as_loaded(raw), "shipment_id", "left")
+        shipments.join(large(_contents_as_loaded(raw)), "shipment_id", "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("shipment_count"),
@@ -74,7 +74,7 @@ def _contents_as_loaded(raw: RawTables) -> DataFrame:
     prices = lines.agg(F.count("*").alias("copies"), F.sum("unit_price_in_cents").alias("price_of_copies"))
     shipped = raw.as_loaded("shipment_line_items").groupBy("shipment_id", "line_item_id")
     return (
-        lookup(shipped.agg(F.sum("quantity_shipped").alias("units")), prices, "line_item_id", "inner")
+        lookup(shipped.agg(F.sum("quantity_shipped").alias("units")), large(prices), "line_item_id", "inner")
         .groupBy("shipment_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import dollars, line_cents, or_zero, total
-from tallyloom.operators.joins import having_key, union_all
+from tallyloom.operators.joins import large, union_all
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, stamp
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_values import valued_orders
@@ -40,10 +40,10 @@ def measured_orders(raw: RawTables) -> DataFrame:
     Lines and shipments are each reduced to order grain on their own, so neither multiplies the other, and
     every join reuses the partitioning of the aggregation before it.
     """
-    units = raw.unique("shipment_line_items").groupBy("shipment_id").agg(F.sum("quantity_shipped").alias("units"))
+    contents = raw.unique("shipment_line_items", by=["shipment_id"]).groupBy("shipment_id")
     shipped = (
         raw.unique("shipments")
-        .join(units, "shipment_id", "left")
+        .join(large(contents.agg(F.sum("quantity_shipped").alias("units"))), "shipment_id", "left")
         .groupBy("order_id")
         .agg(
             F.min("shipped_at").alias("shipped_at"),
@@ -51,7 +51,7 @@ def measured_orders(raw: RawTables) -> DataFrame:
             F.sum("units").alias("quantity_shipped"),
         )
     )
-    orders = valued_orders(raw).drop("loaded_at").join(shipped, "order_id", "left")
+    orders = valued_orders(raw).drop("loaded_at").join(large(shipped), "order_id", "left")
     return orders.withColumns(
         {
             "shipment_count": or_zero("shipment_count"),
@@ -69,8 +69,9 @@ def order_fact_rows(raw: RawTables) -> DataFrame:
 
 def order_fact_checks(fact: DataFrame, raw: RawTables) -> list[Check]:
     """The fact has a sound key, is not empty, and totals exactly what the lines of known orders do."""
-    known_lines = having_key(raw.unique("line_items"), raw.unique("orders"), "order_id")
-    totals = union_all([fact.select("revenue_cents"), known_lines.select(line_cents().alias("line_cents"))]).agg(
+    values = raw.unique("line_items", by=["order_id"]).groupBy("order_id").agg(F.sum(line_cents()).alias("line_cents"))
+    of_known_orders = values.join(large(raw.unique("orders")), "order_id", "left_semi")
+    totals = union_all([fact.select("revenue_cents"), of_known_orders]).agg(
         F.count("revenue_cents").alias("orders"),
         total("revenue_cents").alias("fact_cents"),
         total("line_cents").alias("line_cents"),

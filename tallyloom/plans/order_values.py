@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import line_cents, or_zero
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import large, lookup
 from tallyloom.sources.raw import RawTables
 
 
@@ -17,7 +17,7 @@ def real_orders(raw: RawTables) -> DataFrame:
 def real_order_lines(raw: RawTables, *order_columns: str) -> DataFrame:
     """Each line of a real, known order once, with the given columns of that order."""
     orders = real_orders(raw).select("order_id", *order_columns)
-    return lookup(raw.unique("line_items"), orders, "order_id", "inner")
+    return lookup(raw.unique("line_items", by=["order_id", "product_id"]), large(orders), "order_id", "inner")
 
 
 def with_line_totals(orders: DataFrame, raw: RawTables, **further: Column) -> DataFrame:
@@ -32,9 +32,9 @@ def with_line_totals(orders: DataFrame, raw: RawTables, **further: Column) -> Da
         "revenue_cents": F.sum(line_cents()),
         **further,
     }
-    lines = raw.unique("line_items", F.col("order_id").isNotNull())
+    lines = raw.unique("line_items", F.col("order_id").isNotNull(), by=["order_id"])
     totals = lines.groupBy("order_id").agg(*(measure.alias(name) for name, measure in measures.items()))
-    return orders.join(totals, "order_id", "left").withColumns({name: or_zero(name) for name in measures})
+    return orders.join(large(totals), "order_id", "left").withColumns({name: or_zero(name) for name in measures})
 
 
 def valued_orders(raw: RawTables) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import or_zero, shipped_cents, total
-from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordered import look_back, number_rows
+from tallyloom.functions.money import shipped_cents, total
+from tallyloom.operators.joins import large, lookup, union_all
+from tallyloom.operators.ordered import has_large_group, look_back, number_rows
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.store import TableStore
 
@@ -14,7 +14,7 @@ SHIP_WITHIN_DAYS = 14
 
 def shipments_per_order(raw: RawTables) -> DataFrame:
     """The ``shipment_count`` and ``first_shipped_at`` of each order that has shipments."""
-    by_order = raw.unique("shipments").groupBy("order_id")
+    by_order = raw.unique("shipments", by=["order_id"]).groupBy("order_id")
     return by_order.agg(F.count("*").alias("shipment_count"), F.min("shipped_at").alias("first_shipped_at"))
 
 
@@ -26,14 +26,14 @@ def of_first_shipment(*columns: str) -> Column:
 def priced_shipment_lines(raw: RawTables) -> DataFrame:
     """Each shipment line that names a known order line, even of another order, with product and value."""
     lines = raw.unique("line_items").select("line_item_id", "product_id", "unit_price_in_cents")
-    priced = lookup(raw.unique("shipment_line_items").drop("loaded_at"), lines, "line_item_id", "inner")
+    priced = lookup(_shipment_lines(raw), large(lines), "line_item_id", "inner")
     return priced.withColumn("shipped_cents", shipped_cents())
 
 
 def dated_shipment_lines(raw: RawTables) -> DataFrame:
-    """Each line of a known shipment, with that shipment's ``shipped_at``."""
-    shipments = raw.unique("shipments").select("shipment_id", "shipped_at")
-    return lookup(raw.unique("shipment_line_items"), shipments, "shipment_id", "inner")
+    """Each line of a known shipment, with that shipment's ``order_id`` and ``shipped_at``."""
+    shipments = raw.unique("shipments").drop("loaded_at")
+    return lookup(_shipment_lines(raw), large(shipments), "shipment_id", "inner")
 
 
 def valued_shipments(raw: RawTables, keep_empty: bool = True) -> DataFrame:
@@ -47,7 +47,7 @@ def valued_shipments(raw: RawTables, keep_empty: bool = True) -> DataFrame:
             F.sum("shipped_cents").alias("revenue_cents"),
         )
     )
-    shipments = raw.unique("shipments").join(contents, "shipment_id", "left" if keep_empty else "inner")
+    shipments = raw.unique("shipments").join(large(contents), "shipment_id", "left" if keep_empty else "inner")
     return shipments.drop("loaded_at").fillna(0, ["line_count", "total_quantity", "revenue_cents"])
 
 
@@ -55,12 +55,13 @@ def shipment_fact(spark: SparkSession, source: Source, target: str | None = None
     """Rebuild the shipment fact: each parcel of a known order, its contents and its place in that order."""
     raw = RawTables.of(spark, source)
     orders = raw.unique("orders").select("order_id", "merchant_id")
+    parcels = lookup(valued_shipments(raw), large(orders), "order_id", "inner")
     numbered = number_rows(
-        lookup(valued_shipments(raw), orders, "order_id", "inner").withColumn("undated", F.isnull("shipped_at")),
+        parcels.withColumn("undated", F.isnull("shipped_at")),
         ["order_id"],
         ["undated", "shipped_at", "shipment_id"],
         "shipment_no",
-        sized_by=raw.as_loaded("shipments").select("order_id").dropna(),
+        split=has_large_group(raw.as_loaded("shipments").select("order_id").dropna()),
     )
     fact = numbered.select(
         "shipment_id",
@@ -76,33 +77,43 @@ def shipment_fact(spark: SparkSession, source: Source, target: str | None = None
 
 
 def order_line_fulfilment(spark: SparkSession, source: Source) -> DataFrame:
-    """Per order line: units shipped and still open, and when dated shipments first covered its quantity."""
+    """Per order line: units shipped and still open, and when dated shipments first covered its quantity.
+
+    Each line opens a timeline of its own deliveries, so one pass does the work of the joins and the window.
+    """
     raw = RawTables.of(spark, source)
-    lines = raw.unique("line_items").select("line_item_id", "order_id", "quantity")
-    steps = (
+    lines = raw.unique("line_items", by=["order_id"]).select("line_item_id", "order_id", "quantity")
+    deliveries = (
         dated_shipment_lines(raw)
+        .where(F.col("line_item_id").isNotNull())
         .groupBy("line_item_id", "shipped_at")
         .agg(F.count_distinct("shipment_id").alias("shipments"), total("quantity_shipped").alias("units"))
     )
-    dated = F.col("shipped_at").isNotNull()
-    progress = look_back(
-        lookup(steps, lines.drop("order_id"), "line_item_id", "inner"),
+    timeline = look_back(
+        union_all([lines, deliveries]).withColumn("is_delivery", F.col("shipments").isNotNull()),
         ["line_item_id"],
-        ["shipped_at"],
-        sums={"units_before": F.when(dated, F.col("units"))},
-        sized_by=raw.as_loaded("shipment_line_items").select("line_item_id").dropna(),
-    )
-    is_complete = (F.col("quantity") > 0) & (F.col("units_before") + F.col("units") >= F.col("quantity"))
-    shipped = progress.groupBy("line_item_id").agg(
-        F.sum("shipments").alias("shipments"),
-        F.sum("units").alias("units"),
-        F.min(F.when(is_complete, F.col("shipped_at"))).alias("completed_at"),
+        ["is_delivery", "shipped_at"],
+        sums={"units_before": F.when(F.col("shipped_at").isNotNull(), F.col("units"))},
+        latest={"ordered": F.col("quantity")},
+        split=has_large_group(raw.as_loaded("shipment_line_items").select("line_item_id").dropna()),
     )
-    outstanding = F.col("quantity") - or_zero("units")
-    return lines.join(shipped, "line_item_id", "left").select(
-        *lines.columns,
-        or_zero("shipments").alias("shipment_count"),
-        or_zero("units").alias("quantity_shipped"),
-        F.when(outstanding < 0, 0).otherwise(outstanding).alias("open_quantity"),
-        "completed_at",
+    is_complete = (F.col("ordered") > 0) & (F.col("units_before") + F.col("units") >= F.col("ordered"))
+    outstanding = F.max("quantity") - total("units")
+    return (
+        timeline.groupBy("line_item_id")
+        .agg(
+            F.max("order_id").alias("order_id"),
+            F.max("quantity").alias("quantity"),
+            total("shipments").alias("shipment_count"),
+            total("units").alias("quantity_shipped"),
+            F.when(outstanding < 0, 0).otherwise(outstanding).alias("open_quantity"),
+            F.min(F.when(is_complete, F.col("shipped_at"))).alias("completed_at"),
+            F.bool_and("is_delivery").alias("unknown_line"),
+        )
+        .where(~F.col("unknown_line"))
+        .drop("unknown_line")
     )
+
+
+def _shipment_lines(raw: RawTables) -> DataFrame:
+    return raw.unique("shipment_line_items", by=["shipment_id", "line_item_id"]).drop("loaded_at")

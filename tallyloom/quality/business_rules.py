@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_not_cancelled, is_unshippable
 from tallyloom.functions.money import shipped_cents
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import large, lookup
 from tallyloom.plans.order_values import with_line_totals
-from tallyloom.plans.shipments import shipments_per_order
 from tallyloom.sources.raw import RawTables, Source
 
 
 def dq_over_shipment(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines of which more units shipped than were ordered."""
     raw = RawTables.of(spark, source)
-    shipped = raw.unique("shipment_line_items").groupBy("line_item_id")
+    shipped = raw.unique("shipment_line_items", by=["line_item_id"]).groupBy("line_item_id")
     return (
         raw.unique("line_items")
         .select("line_item_id", "order_id", "quantity")
-        .join(shipped.agg(F.sum("quantity_shipped").alias("quantity_shipped")), "line_item_id")
+        .join(large(shipped.agg(F.sum("quantity_shipped").alias("quantity_shipped"))), "line_item_id")
         .withColumn("excess", F.col("quantity_shipped") - F.col("quantity"))
         .where(F.col("excess") > 0)
     )
@@ -28,7 +27,11 @@ def dq_unshippable_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Pending or cancelled orders that have shipments all the same."""
     raw = RawTables.of(spark, source)
     orders = raw.unique("orders", is_unshippable()).select("order_id", "order_status")
-    return orders.join(shipments_per_order(raw), "order_id")
+    return (
+        lookup(raw.as_loaded("shipments"), large(orders), "order_id", "inner")
+        .groupBy(orders.columns)
+        .agg(F.count_distinct("shipment_id").alias("shipment_count"), F.min("shipped_at").alias("first_shipped_at"))
+    )
 
 
 def dq_status_consistency(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,9 +66,9 @@ def dq_cross_order_shipment_lines(spark: SparkSession, source: Source) -> DataFr
     lines = raw.unique("line_items").select(
         "line_item_id", F.col("order_id").alias("line_order_id"), "unit_price_in_cents"
     )
-    shipped = lookup(raw.as_loaded("shipment_line_items"), shipments, "shipment_id", "inner")
+    shipped = lookup(raw.as_loaded("shipment_line_items"), large(shipments), "shipment_id", "inner")
     return (
-        lookup(shipped, lines, "line_item_id", "inner")
+        lookup(shipped, large(lines), "line_item_id", "inner")
         .where(F.col("shipment_order_id") != F.col("line_order_id"))
         .withColumn("misplaced_cents", shipped_cents())
         .select("shipment_line_item_id", "shipment_order_id", "line_order_id", "misplaced_cents")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import large, lookup, union_all
 from tallyloom.sources.raw import RawTables, Source
-from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, REFUND_FEEDS
+from tallyloom.sources.schemas import CATALOGUE_FEEDS, FEEDS, RAW_FEEDS, REFUND_FEEDS
 
 # Each parent feed with the feeds that carry its key as a foreign key.
 CHILDREN = {
@@ -43,5 +43,6 @@ def _orphans_of(raw: RawTables, parent: str) -> DataFrame:
         )
         for feed in CHILDREN[parent]
     )
-    orphans = lookup(children.where(F.col(key).isNotNull()), raw.unique(parent).select(key), key, "left_anti")
-    return orphans.withColumnRenamed(key, "missing_id")
+    known = raw.unique(parent).select(key)
+    orphans = lookup(children, known if parent in CATALOGUE_FEEDS else large(known), key, "left_anti")
+    return orphans.where(F.col(key).isNotNull()).withColumnRenamed(key, "missing_id")

@@ -27,7 +27,7 @@ def dq_enum_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows, and what share of its table, each value of each enumerated column has; null included."""
     raw = RawTables.of(spark, source).require(PROFILED_COLUMNS)
     values = union_all(
-        raw.unique(feed).unpivot([], columns, "column_name", "observed_value")
+        raw.unique(feed, by=columns).unpivot([], columns, "column_name", "observed_value")
         for feed, columns in PROFILED_COLUMNS.items()
     )
     counts = values.groupBy("column_name", "observed_value").agg(F.count("*").alias("row_count"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_not_cancelled
 from tallyloom.functions.money import line_cents, or_zero
 from tallyloom.operators.apportion import apportion
-from tallyloom.operators.joins import distinct_keys, having_key, lookup, union_all
+from tallyloom.operators.joins import distinct_keys, having_key, large, lookup, union_all
+from tallyloom.operators.ordered import has_large_group
 from tallyloom.refunds.fact import STOREFRONT, real_refunds, usable_refund_rows
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.scratch import materialize
@@ -43,9 +44,8 @@ def allocate_refunds(raw: RawTables) -> DataFrame:
     )
     lines = materialize(refundable_lines(raw, whole_order).withColumnRenamed("line_cents", "weight"))
     weighed = lookup(whole_order, lines.groupBy("order_id").agg(F.sum("weight").alias("total_weight")), "order_id")
-    shares = apportion(
-        weighed.join(lines, "order_id"), ["source", "refund_id"], "line_item_id", sized_by=lines.select("order_id")
-    )
+    split = has_large_group(lines.select("order_id"))
+    shares = apportion(weighed.join(lines, "order_id"), ["source", "refund_id"], "line_item_id", split)
     allocations = union_all(
         [
             named_line_refunds(raw, refunds).withColumnRenamed("amount_in_cents", "allocated_cents"),
@@ -60,7 +60,7 @@ def net_of_refunds(lines: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each line's gross value, what was allocated to it, and the difference, which may be negative."""
     received = allocations.groupBy("line_item_id").agg(F.sum("allocated_cents").alias("refunded_cents"))
     gross, refunded = or_zero(line_cents()), or_zero("refunded_cents")
-    return lines.join(received, "line_item_id", "left").select(
+    return lines.join(large(received), "line_item_id", "left").select(
         "line_item_id",
         "order_id",
         "product_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import or_zero
 from tallyloom.operators.joins import union_all
+from tallyloom.operators.ordered import has_large_group
 from tallyloom.operators.waterfall import waterfall
 from tallyloom.refunds.allocation import named_line_refunds, refundable_lines
 from tallyloom.refunds.fact import STOREFRONT, real_refunds
@@ -28,7 +29,7 @@ def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables.of(spark, source)
     claims = materialize(_claims(raw))
     lines = materialize(refundable_lines(raw, claims)).withColumn("supply", F.col("line_item_id"))
-    order_sizes = claims.select("order_id").union(lines.select("order_id"))
+    split = has_large_group(claims.select("order_id").union(lines.select("order_id")))
 
     payable = claims.where(F.col("amount") > 0)
     names_line = F.col("demand.source") == STOREFRONT
@@ -37,8 +38,8 @@ def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
     remaining = lines.join(claimed, SAME_LINE, "left").withColumn("amount", F.col("line_cents") - or_zero("claimed"))
     settled = union_all(
         [
-            waterfall(named, lines.withColumnRenamed("line_cents", "amount"), SAME_LINE, order_sizes),
-            waterfall(payable.where(~names_line), remaining.where(F.col("amount") > 0), ["order_id"], order_sizes),
+            waterfall(named, lines.withColumnRenamed("line_cents", "amount"), SAME_LINE, split),
+            waterfall(payable.where(~names_line), remaining.where(F.col("amount") > 0), ["order_id"], split),
             claims.where(F.col("amount") <= 0),
         ]
     )

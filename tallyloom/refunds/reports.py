@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_not_cancelled, is_refund_eligible
 from tallyloom.functions.money import line_cents, or_zero, total
+from tallyloom.operators.joins import distinct_keys, having_key, large
 from tallyloom.plans.order_values import valued_orders, with_line_totals
 from tallyloom.refunds.fact import PAYMENTS, SOURCES, STOREFRONT, TILL, real_refunds
 from tallyloom.sources.raw import RawTables, Source
+from tallyloom.sources.schemas import REFUND_FEEDS
 
 
 def refunds_per_order(raw: RawTables) -> DataFrame:
@@ -31,7 +33,7 @@ def refunds_per_order(raw: RawTables) -> DataFrame:
 def order_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Gross revenue, refunds and net revenue of every order, test orders too."""
     raw = RawTables.of(spark, source)
-    orders = valued_orders(raw).join(refunds_per_order(raw), "order_id", "left")
+    orders = valued_orders(raw).join(large(refunds_per_order(raw)), "order_id", "left")
     return orders.select(
         "order_id",
         "merchant_id",
@@ -46,8 +48,10 @@ def order_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def refund_ceiling_check(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, known or not, that were refunded for more than their non-cancelled lines are worth."""
     raw = RawTables.of(spark, source)
+    refunded = distinct_keys("order_id", *map(raw.as_loaded, REFUND_FEEDS))
+    of_refunded = raw.replacing(line_items=having_key(raw.as_loaded("line_items"), refunded, "order_id"))
     return (
-        with_line_totals(refunds_per_order(raw), raw, refundable_cents=_refundable_total())
+        with_line_totals(refunds_per_order(raw), of_refunded, refundable_cents=_refundable_total())
         .withColumn("excess_cents", F.col("refunded_cents") - F.col("refundable_cents"))
         .where(F.col("excess_cents") > 0)
         .select("order_id", "refunded_cents", "refundable_cents", "excess_cents")
@@ -72,7 +76,7 @@ def merchant_refund_patterns(spark: SparkSession, source: Source) -> DataFrame:
     feeds = F.concat_ws("+", *(F.when(F.bool_or(feed), feed) for feed in SOURCES))
     return (
         raw.unique("orders")
-        .join(refunds_per_order(raw), "order_id", "left")
+        .join(large(refunds_per_order(raw)), "order_id", "left")
         .groupBy("merchant_id")
         .agg(
             F.when(feeds == "", "none").otherwise(feeds).alias("feeds"),

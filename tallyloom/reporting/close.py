@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_not_cancelled, is_real_order
 from tallyloom.functions.money import floor_div, or_zero, total
 from tallyloom.functions.times import DAY_SECONDS, moment, month_of, whole_seconds_between
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import large, lookup, union_all
 from tallyloom.plans.order_values import real_orders, valued_real_orders
 from tallyloom.plans.shipments import dated_shipment_lines, valued_shipments
 from tallyloom.refunds.fact import real_refunds
@@ -61,7 +61,7 @@ def month_end_close(
         "order_id", month_of("refunded_at").alias("close_month"), F.col("amount_in_cents").alias("refunded_cents")
     )
     merchants = real_orders(raw).select("order_id", "merchant_id")
-    later_events = lookup(union_all([shipments, refunds]), merchants, "order_id", "inner")
+    later_events = lookup(union_all([shipments, refunds]), large(merchants), "order_id", "inner")
     close = roll_forward(union_all([bookings, later_events]), ["merchant_id"])
 
     label = F.col("close_month").cast("string")
@@ -76,7 +76,7 @@ def revenue_cutoff_matrix(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables.of(spark, source)
     orders = real_orders(raw).select("order_id", month_of("ordered_at").alias("order_month"))
     return (
-        lookup(valued_shipments(raw, keep_empty=False), orders, "order_id", "inner")
+        lookup(valued_shipments(raw, keep_empty=False), large(orders), "order_id", "inner")
         .groupBy("order_month", month_of("shipped_at").alias("ship_month"))
         .agg(
             F.count("*").alias("shipments"),
@@ -107,13 +107,13 @@ def open_backlog_aging(spark: SparkSession, source: Source, as_of: datetime = da
     open_units = F.col("quantity") - or_zero("units_shipped")
     backlog = (
         raw.unique("line_items", is_not_cancelled("line_status"))
-        .join(shipped, "line_item_id", "left")
+        .join(large(shipped), "line_item_id", "left")
         .where(open_units > 0)
         .groupBy("order_id")
         .agg(F.sum(open_units).alias("units"), total(open_units * F.col("unit_price_in_cents")).alias("cents"))
     )
     return (
-        backlog.join(orders, "order_id")
+        backlog.join(large(orders), "order_id")
         .groupBy("merchant_id", "age_bucket")
         .agg(F.count("*").alias("orders"), F.sum("units").alias("open_units"), F.sum("cents").alias("open_cents"))
     )

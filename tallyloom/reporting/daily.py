@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import dollars, line_cents, total
 from tallyloom.functions.times import day_of, moment, month_of
-from tallyloom.operators.joins import having_key, union_all
+from tallyloom.operators.joins import having_key, large, union_all
 from tallyloom.plans.legacy_order_fact import first_shipment_orders
 from tallyloom.plans.order_values import real_orders, valued_real_orders, with_line_totals
 from tallyloom.refunds.fact import real_refunds
@@ -63,7 +63,7 @@ def daily_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Gross revenue by day of ordering beside refunds by day of refunding, and the month's net so far."""
     raw = RawTables.of(spark, source)
     sales = valued_real_orders(raw).select(day_of("ordered_at").alias("report_date"), "revenue_cents")
-    refunds = having_key(real_refunds(raw), real_orders(raw), "order_id").select(
+    refunds = having_key(real_refunds(raw), large(real_orders(raw)), "order_id").select(
         day_of("refunded_at").alias("report_date"), "amount_in_cents"
     )
     month_so_far = Window.partitionBy(month_of("report_date")).orderBy("report_date")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import DAY_SECONDS, day_of, month_of, whole_seconds_between
+from tallyloom.operators.joins import large
 from tallyloom.operators.percentiles import exact_percentiles
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_values import real_orders, valued_real_orders
@@ -64,7 +65,7 @@ def fulfilment_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables.of(spark, source)
     waits = (
         real_orders(raw)
-        .join(shipments_per_order(raw), "order_id")
+        .join(large(shipments_per_order(raw)), "order_id")
         .withColumn("wait", whole_seconds_between("ordered_at", "first_shipped_at"))
         .where(F.col("wait") >= 0)
     )

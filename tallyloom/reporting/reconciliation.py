@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import WIDE_INTEGER, dollars, line_cents, or_zero, shipped_cents, total
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import large, lookup, union_all
 from tallyloom.plans.legacy_order_fact import count_copies, first_shipment_orders
 from tallyloom.plans.order_values import with_line_totals
 from tallyloom.plans.shipments import of_first_shipment
@@ -25,7 +25,7 @@ def order_values_as_loaded(orders: DataFrame, lines: DataFrame, keys: Sequence[s
     value = F.col("quantity").cast(WIDE_INTEGER) * F.col("unit_price_in_cents")
     values = lines.groupBy(*keys).agg(F.sum(value).alias("all_cents"))
     real_copies = orders.where(is_real_order()).groupBy(*keys).agg(F.count("*").alias("copies"))
-    return values.join(real_copies, list(keys), "left").select(
+    return values.join(large(real_copies), list(keys), "left").select(
         *keys, "all_cents", (F.col("all_cents") * F.col("copies")).alias("non_test_cents")
     )
 
@@ -35,13 +35,13 @@ def finance_revenue_totals(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables.of(spark, source)
     values = (
         raw.as_loaded("line_items")
-        .withColumn("cents", line_cents())
-        .transform(count_copies, "line_item_id", ["order_id", "cents"], "copies")
+        .groupBy("line_item_id", "order_id", line_cents().alias("cents"))
+        .agg(F.count("*").alias("copies"))
         .groupBy("order_id")
         .agg(F.sum("cents").alias("once"), F.sum(F.col("cents") * F.col("copies")).alias("repeated"))
     )
     real_copies = raw.as_loaded("orders").where(is_real_order()).groupBy("order_id").count()
-    totals = values.join(real_copies, "order_id", "left").agg(
+    totals = values.join(large(real_copies), "order_id", "left").agg(
         F.array(F.sum("repeated"), F.sum(F.col("repeated") * F.col("count"))).alias("as_loaded"),
         F.array(F.sum("once"), F.sum(F.when(F.col("count") > 0, F.col("once")))).alias("distinct"),
     )
@@ -94,15 +94,14 @@ def revenue_gap_by_order(spark: SparkSession, source: Source) -> DataFrame:
     ordered - as_is + repeated = later_shipments + no_shipment + unshipped, to the cent.
     """
     raw = RawTables.of(spark, source)
-    lines = count_copies(
-        raw.as_loaded("line_items"), "line_item_id", ["order_id", "quantity", "unit_price_in_cents"], "line_copies"
-    )
+    by_line = raw.as_loaded("line_items").groupBy("line_item_id", "order_id", "quantity", "unit_price_in_cents")
+    lines = by_line.agg(F.count("*").alias("line_copies"))
     orders = (
         raw.as_loaded("orders")
         .groupBy("order_id")
         .agg(F.count("*").alias("copies"))
-        .join(lines.groupBy("order_id").agg(F.sum(line_cents()).alias("ordered")), "order_id", "left")
-        .join(_shipped_values(raw, lines), "order_id", "left")
+        .join(large(lines.groupBy("order_id").agg(F.sum(line_cents()).alias("ordered"))), "order_id", "left")
+        .join(large(_shipped_values(raw, lines)), "order_id", "left")
     )
     ordered, shipped, first = or_zero("ordered"), F.col("shipped"), or_zero("first.once")
     as_is = or_zero(F.col("first.repeated") * F.col("first.copies") * F.col("copies"))
@@ -119,14 +118,10 @@ def revenue_gap_by_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def _shipped_values(raw: RawTables, lines: DataFrame) -> DataFrame:
     """Per order with shipments: the value of all, and of the first with and without its lines' repeats."""
-    shipment_lines = count_copies(
-        raw.as_loaded("shipment_line_items"),
-        "shipment_line_item_id",
-        ["shipment_id", "line_item_id", "quantity_shipped"],
-        "copies",
-    )
+    delivered = raw.as_loaded("shipment_line_items").drop("loaded_at")
+    shipment_lines = delivered.groupBy(delivered.columns).agg(F.count("*").alias("copies"))
     contents = (
-        lookup(shipment_lines, lines, "line_item_id", "inner")
+        lookup(shipment_lines, large(lines), "line_item_id", "inner")
         .groupBy("shipment_id")
         .agg(
             F.sum(shipped_cents()).alias("once"),
@@ -135,7 +130,7 @@ def _shipped_values(raw: RawTables, lines: DataFrame) -> DataFrame:
     )
     return (
         count_copies(raw.as_loaded("shipments"), "shipment_id", ["order_id", "shipped_at"], "copies")
-        .join(contents, "shipment_id", "left")
+        .join(large(contents), "shipment_id", "left")
         .groupBy("order_id")
         .agg(total("once").alias("shipped"), of_first_shipment("copies", "once", "repeated").alias("first"))
     )

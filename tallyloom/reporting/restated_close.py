@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import line_cents, total
+from tallyloom.functions.money import line_cents, shipped_cents, total
 from tallyloom.functions.times import month_of
 from tallyloom.history.tiers import with_tier_at_order
 from tallyloom.incremental.corrections import corrected, winning_changes
-from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.joins import large, lookup, union_all
 from tallyloom.plans.lookups import with_product
 from tallyloom.plans.order_values import real_orders
-from tallyloom.plans.shipments import priced_shipment_lines
+from tallyloom.plans.shipments import dated_shipment_lines
 from tallyloom.refunds.allocation import allocate_refunds
 from tallyloom.reporting.close import CLOSE_MEASURES, MOVEMENTS, roll_forward
 from tallyloom.session import concurrently
@@ -56,21 +56,20 @@ def restated_close_by_product_and_tier(
 
 def _monthly_movements(raw: RawTables) -> DataFrame:
     """Booked, shipped and refunded cents per account and month, by one view of the feeds."""
-    lines = raw.unique("line_items")
+    lines = raw.unique("line_items", by=["order_id", "product_id"])
     bookings = lines.select("order_id", "product_id", line_cents().alias("booked_cents"), F.lit(True).alias("booking"))
-    shipments = lookup(priced_shipment_lines(raw), raw.unique("shipments"), "shipment_id", "inner").select(
-        "order_id", "product_id", "shipped_cents", F.col("shipped_at").alias("moved_at")
-    )
-    refunds = lookup(allocate_refunds(raw), lines.select("line_item_id", "product_id"), "line_item_id").select(
-        "order_id",
-        "product_id",
-        F.col("allocated_cents").alias("refunded_cents"),
-        F.col("refunded_at").alias("moved_at"),
+    shipments = dated_shipment_lines(raw).select("order_id", "line_item_id", "quantity_shipped", "shipped_at")
+    refunds = allocate_refunds(raw).withColumnRenamed("allocated_cents", "refunded_cents")
+    products = lines.select("line_item_id", "product_id", "unit_price_in_cents", F.lit(True).alias("known_line"))
+    later_events = (
+        lookup(union_all([shipments, refunds]), large(products), "line_item_id")
+        .where(F.col("known_line") | F.col("refunded_at").isNotNull())
+        .withColumn("shipped_cents", shipped_cents())
     )
     orders = with_tier_at_order(real_orders(raw).select("order_id", "merchant_id", "ordered_at"), raw)
-    close_month = F.when(F.col("booking"), month_of("ordered_at")).otherwise(month_of("moved_at"))
     return (
-        lookup(union_all([bookings, shipments, refunds]), orders, "order_id", "inner")
-        .groupBy(*ACCOUNTS, close_month.alias("close_month"))
+        lookup(union_all([bookings, later_events]), large(orders), "order_id", "inner")
+        .withColumn("moved_at", F.coalesce("shipped_at", "refunded_at", F.when(F.col("booking"), F.col("ordered_at"))))
+        .groupBy(*ACCOUNTS, month_of("moved_at").alias("close_month"))
         .agg(*(total(name).alias(name) for name in MOVEMENTS))
     )

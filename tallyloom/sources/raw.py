@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from os import PathLike, fspath
@@ -49,10 +49,14 @@ class RawTables:
             self._opened[feed] = _conform(feed, self._open_feed(feed))
         return self._opened[feed]
 
-    def unique(self, feed: str, where: Column | None = None) -> DataFrame:
-        """Each row of the feed once. Filtering by ``where`` happens at the scan, before the shuffle."""
+    def unique(self, feed: str, where: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """Each row of the feed once. Filtering by ``where`` happens at the scan, before the shuffle.
+
+        The rows come partitioned by their key, ready for a join on it. A caller that regroups them by other
+        text columns names those as ``by``: the result is the same, but Spark hashes instead of sorting.
+        """
         rows = self.as_loaded(feed)
-        return (rows if where is None else rows.where(where)).dropDuplicates([FEEDS[feed].key])
+        return (rows if where is None else rows.where(where)).dropDuplicates([FEEDS[feed].key, *by])
 
     def require(self, feeds: Iterable[str]) -> RawTables:
         """Fail unless all the feeds are there with all their columns, naming everything that is not."""

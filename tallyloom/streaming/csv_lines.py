@@ -16,9 +16,10 @@ from tallyloom.streaming.runner import StreamJob
 def _append_lines(run: Transaction, files: DataFrame) -> None:
     """A line's first good record counts; the same id later on, or a file delivered again, adds nothing."""
     records = read_records(files, ["line_items"], require_key=True)
-    firsts = first_per_key(accepted(records, "line_items"), ["line_item_id"], ["loaded_at", "file_path", "line_no"])
-    run.append(LINE_FACT, stamp(unseen(as_line_fact(firsts, "file_path"), run, LINE_FACT, "line_item_id")))
-    run.append(REJECTED, unseen(rejected(records).distinct(), run, REJECTED, "file_path"))
+    offers = unseen(accepted(records, "line_items"), run, LINE_FACT, "line_item_id")
+    firsts = first_per_key(offers, ["line_item_id"], ["loaded_at", "file_path", "line_no"])
+    run.append(LINE_FACT, stamp(as_line_fact(firsts, "file_path")))
+    run.append(REJECTED, unseen(rejected(records), run, REJECTED, "file_path").distinct())
 
 
 CSV_LINES_JOB = StreamJob(("csv_drops",), _append_lines)

@@ -1,8 +1,10 @@
 """Running a stream job exactly once per batch, live or over history.
 
 The feeds deliver rows twice, months late, and children before their parents, and finance accepts no dropped
-row. Watermarked state would drop some, and unwatermarked stream joins would hold a dominant key in one task.
-So the jobs keep their memory in tables, and each micro-batch recomputes just the keys that it touches.
+row, so no job has a watermark. Where a job only needs minima and maxima, which repeats cannot disturb, it
+keeps them in Spark's state store. Jobs that count or sum must first remove repeats, and streaming
+de-duplication and joins would send a dominant key to one task. Those jobs keep their memory in tables, and
+each micro-batch recomputes just the keys that it touches.
 """
 
 from __future__ import annotations
@@ -25,6 +27,13 @@ from tallyloom.sources.store import TableStore, Transaction
 ARRIVALS = "arrivals"
 
 
+def by_feed(batch: DataFrame) -> RawTables:
+    """The feeds in a frame whose rows are tagged with their ``stream``."""
+    return RawTables(
+        batch.sparkSession, lambda feed: batch.where(F.col("stream") == feed).select(FEEDS[feed].schema.names)
+    )
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """The feeds' rows in this batch (``new``), and in this and all earlier batches (``seen``)."""
@@ -38,25 +47,18 @@ class Arrivals:
         return cls(new=by_feed(run.append(ARRIVALS, batch)), seen=by_feed(run.read(ARRIVALS)))
 
 
-def by_feed(batch: DataFrame) -> RawTables:
-    """The feeds in a batch, whose rows are tagged with their ``stream``."""
-    return RawTables(batch.sparkSession, lambda feed: batch.where(F.col("stream") == feed))
-
-
 @dataclass(frozen=True)
 class StreamJob:
-    """Feeds to read, and how one micro-batch of them changes the job's tables."""
+    """A streaming query over some feeds, whose rows come in one frame, tagged with their ``stream``.
+
+    Attributes:
+        apply: Changes the job's tables by one micro-batch.
+        aggregate: An optional stateful step; ``apply`` then receives the groups that a micro-batch updated.
+    """
 
     feeds: tuple[str, ...]
     apply: Callable[[Transaction, DataFrame], None]
-
-    def process(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        """Commit a batch's changes together with its id. Spark repeats a batch after a crash; this skips it."""
-        if batch_id <= store.progress.get("batch_id", -1):
-            return
-        with store.transaction() as run:
-            self.apply(run, batch)
-            run.progress["batch_id"] = batch_id
+    aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(
         self, store: TableStore, landing: str, every: str | None = None, max_files_per_batch: int | None = None
@@ -66,38 +68,52 @@ class StreamJob:
         The query triggers ``every`` interval, such as "1 minute"; without one it handles what has landed and
         ends. Its checkpoint lies beside the tables, so the two cannot be reset apart.
         """
-        streams = [_read_stream(store.spark, landing, feed, max_files_per_batch) for feed in self.feeds]
+        streams = union_all(_read_stream(store.spark, landing, feed, max_files_per_batch) for feed in self.feeds)
         return (
-            union_all(streams)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.process(store, batch, batch_id))
+            self.aggregate(streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: self.process(store, batch, batch_id))
             .option("checkpointLocation", f"{store.root.uri}/_stream_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
+    def process(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        """Commit a batch's changes together with its id, unless Spark is repeating it after a crash."""
+        if batch_id <= store.progress.get("batch_id", -1):
+            # Spark's own state moves on only when the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.transaction() as run:
+            self.apply(run, batch)
+            run.progress["batch_id"] = batch_id
+
+    def land(self, raw: RawTables, landing: str) -> None:
+        """Deliver the rows of the job's feeds to its landing folder."""
+        self.tagged(raw).write.parquet(landing, mode="append", partitionBy="stream")
+
     def replay(self, raw: RawTables, store: TableStore, batches: int = DEFAULT_BATCHES) -> TableStore:
         """Stream the loaded rows that the job has not had yet, in order of loading, restarting for each batch."""
         landing = f"{store.root.uri}/_landing"
         for _, horizon in raw.require(self.feeds).load_periods(self.feeds, batches):
             with store.transaction() as run:
-                rows = self.tagged(raw.loaded_between(*advance(run, raw, self.feeds, horizon)))
-                rows.write.parquet(landing, mode="append", partitionBy="stream")
+                self.land(raw.loaded_between(*advance(run, raw, self.feeds, horizon)), landing)
             self.start(store, landing).awaitTermination()
         if "batch_id" not in store.progress:
             # Empty feeds trigger no batch, yet the job's tables should exist.
             with store.transaction() as run:
-                self.apply(run, self.tagged(raw))
+                self.apply(run, self.aggregate(self.tagged(raw)))
         return store
 
     def tagged(self, raw: RawTables) -> DataFrame:
-        """The job's feeds in the shape of one batch."""
+        """The job's feeds in one frame."""
         return union_all(raw.as_loaded(feed).withColumn("stream", F.lit(feed)) for feed in self.feeds)
 
 
 def _read_stream(spark: SparkSession, landing: str, feed: str, max_files: int | None) -> DataFrame:
     folder = Location(spark, f"{landing}/stream={feed}")
     folder.make_folder()
-    options = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(FEEDS[feed].schema).options(**options).parquet(folder.uri).withColumn(
-        "stream", F.lit(feed)
-    )
+    reader = spark.readStream.schema(FEEDS[feed].schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder.uri).withColumn("stream", F.lit(feed))

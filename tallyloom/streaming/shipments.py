@@ -1,6 +1,6 @@
 """Live views of the shipment feed: parcels per hour, and orders that have waited too long."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_not_cancelled, is_real_order
 from tallyloom.functions.money import total
 from tallyloom.functions.times import HOUR_SECONDS, hour_of, moment, seconds_between
-from tallyloom.incremental.batches import DEFAULT_BATCHES, of_orders, touched, unseen
-from tallyloom.operators.joins import union_all
-from tallyloom.plans.shipments import SHIP_WITHIN_DAYS, shipments_per_order
+from tallyloom.incremental.batches import DEFAULT_BATCHES, unseen
+from tallyloom.plans.shipments import SHIP_WITHIN_DAYS
 from tallyloom.sources.raw import RawTables, Source
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.store import TableStore, Transaction
-from tallyloom.streaming.runner import Arrivals, StreamJob, by_feed
+from tallyloom.streaming.runner import StreamJob, by_feed
 
 LATE_AFTER_HOURS = 48
 COUNTED = "counted_shipments"
 SET_ASIDE = "late_or_undated_shipments"
 HOURLY = "hourly_shipments"
+WATCHLIST = "orders_without_timely_shipment"
 ALERTS = "late_shipment_alerts"
-TIME_TO_SHIP = timedelta(days=SHIP_WITHIN_DAYS)
 
 
 def _count_shipments(run: Transaction, batch: DataFrame) -> None:
     """Add the batch's unseen shipments to their hours. Lateness is the row's own, not the stream's."""
-    fresh = run.append(COUNTED, unseen(by_feed(batch).unique("shipments"), run, COUNTED, "shipment_id"))
+    arrived = unseen(by_feed(batch).as_loaded("shipments"), run, COUNTED, "shipment_id")
+    fresh = run.append(COUNTED, arrived.distinct())
     is_late = seconds_between("shipped_at", "loaded_at") > LATE_AFTER_HOURS * HOUR_SECONDS
     run.append(SET_ASIDE, fresh.where(is_late | F.col("shipped_at").isNull()))
     entries = fresh.where(F.col("shipped_at").isNotNull()).select(
@@ -38,41 +39,35 @@ def _count_shipments(run: Transaction, batch: DataFrame) -> None:
     run.replace(HOURLY, entries.groupBy("hour_start").agg(*(total(name).alias(name) for name in ("on_time", "late"))))
 
 
-def overdue_orders(raw: RawTables, clock: datetime | None) -> DataFrame:
-    """The real, uncancelled orders that were due before ``clock`` and had no shipment by their due time."""
+def _shipping_progress(rows: DataFrame) -> DataFrame:
+    """Per order so far: when it is due (null unless it is known, real and not cancelled) and first shipped."""
     due_at = F.col("ordered_at") + F.make_dt_interval(days=F.lit(SHIP_WITHIN_DAYS))
-    shipped_at = F.col("first_shipped_at")
-    return (
-        raw.unique("orders", is_real_order() & is_not_cancelled("order_status") & (due_at < moment(clock)))
-        .join(shipments_per_order(raw), "order_id", "left")
-        .where(shipped_at.isNull() | (shipped_at > due_at))
-        .select(
-            "order_id",
-            "merchant_id",
-            due_at.alias("due_at"),
-            shipped_at.alias("shipped_at"),
-            F.when(shipped_at.isNull(), "unshipped").otherwise("shipped_late").alias("alert"),
-        )
+    return rows.groupBy("order_id").agg(
+        F.max("merchant_id").alias("merchant_id"),
+        F.max(F.when(is_real_order() & is_not_cancelled("order_status"), due_at)).alias("due_at"),
+        F.min("shipped_at").alias("shipped_at"),
+        F.max("loaded_at").alias("loaded_at"),
     )
 
 
 def _update_alerts(run: Transaction, batch: DataFrame) -> None:
-    """Judge anew the orders with new rows and those whose due time the clock, the latest load, has passed."""
-    arrivals = Arrivals.record(run, batch)
-    new = [arrivals.new.as_loaded(feed) for feed in LATE_SHIPMENT_ALERTS_JOB.feeds]
-    previous = datetime.fromisoformat(run.progress["clock"]) if run.progress.get("clock") else None
-    clock = union_all(new).agg(F.greatest(F.max("loaded_at"), moment(previous))).first()[0]
-    run.progress["clock"] = clock and clock.isoformat()
-    if previous is None:
-        run.replace(ALERTS, overdue_orders(arrivals.seen, clock))
-        return
-    fell_due = F.col("ordered_at").between(moment(previous - TIME_TO_SHIP), moment(clock - TIME_TO_SHIP))
-    order_ids = touched("order_id", *new, arrivals.seen.as_loaded("orders").where(fell_due))
-    run.upsert(ALERTS, overdue_orders(of_orders(arrivals.seen, order_ids), clock), "order_id", replacing=order_ids)
+    """Judge anew the orders with news, and alert on the watched ones that the clock, the latest load, passes."""
+    changed = materialize(batch)
+    previous = datetime.fromisoformat(run.progress.get("clock", datetime.min.isoformat()))
+    clock = max(previous, changed.agg(F.max("loaded_at")).first()[0] or previous)
+    run.progress["clock"] = clock.isoformat()
+
+    due_at, shipped_at = F.col("due_at"), F.col("shipped_at")
+    at_risk = changed.where(due_at.isNotNull() & (shipped_at.isNull() | (shipped_at > due_at))).drop("loaded_at")
+    run.upsert(WATCHLIST, at_risk, "order_id", replacing=changed)
+    was_due = due_at < moment(previous)
+    overdue = at_risk.where(was_due).unionByName(run.read(WATCHLIST).where(~was_due & (due_at < moment(clock))))
+    alerts = overdue.withColumn("alert", F.when(shipped_at.isNull(), "unshipped").otherwise("shipped_late"))
+    run.upsert(ALERTS, alerts, "order_id", replacing=changed.where(was_due))
 
 
 HOURLY_SHIPMENTS_JOB = StreamJob(("shipments",), _count_shipments)
-LATE_SHIPMENT_ALERTS_JOB = StreamJob(("orders", "shipments"), _update_alerts)
+LATE_SHIPMENT_ALERTS_JOB = StreamJob(("orders", "shipments"), _update_alerts, aggregate=_shipping_progress)
 
 
 def hourly_shipments_stream(
@@ -85,6 +80,9 @@ def hourly_shipments_stream(
 def late_shipment_alerts_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream orders and shipments, raising and withdrawing alerts, and return those that stand."""
+    """Stream orders and shipments, and return an alert for each order that did not ship within 14 days.
+
+    An alert reads ``unshipped`` or ``shipped_late``. It is withdrawn if a timely shipment turns up later.
+    """
     store = LATE_SHIPMENT_ALERTS_JOB.replay(RawTables.of(spark, source), TableStore(spark, target), batches)
     return store.read(ALERTS)

@@ -88,14 +88,16 @@ def assert_matches_sql(actual: DataFrame, folder: str, query: str) -> int:
 
 
 @contextmanager
-def crash_on_commit(number: int = 1) -> Iterator[None]:
-    """The block must fail because its ``number``-th commit does, after all of that run's data is written."""
+def crash_on_commit(number: int = 1, just_after: bool = False) -> Iterator[None]:
+    """The block must die at its ``number``-th commit: with all of that run's data written, or also committed."""
     commit, commits = Location.create_text, count(1)
 
     def failing(location: Location, text: str) -> None:
-        if next(commits) == number:
+        is_fatal = next(commits) == number
+        if just_after or not is_fatal:
+            commit(location, text)
+        if is_fatal:
             raise OSError("power cut")
-        commit(location, text)
 
     with patch.object(Location, "create_text", failing), pytest.raises(Exception, match="power cut"):
         yield

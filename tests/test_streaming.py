@@ -1,6 +1,5 @@
 """Stream jobs lose and double nothing, whatever the order of arrival and wherever they are stopped."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.incremental.daily_totals import DAILY_TOTALS
@@ -21,6 +20,7 @@ from tallyloom.streaming.shipments import (
     LATE_SHIPMENT_ALERTS_JOB,
     SET_ASIDE,
     hourly_shipments_stream,
+    late_shipment_alerts_stream,
 )
 from tests.helpers import assert_matches_sql, at, crash_on_commit, rows_of, table, write_feeds
 
@@ -31,9 +31,10 @@ def day(number: int):
 
 def feed_day_by_day(spark, job, source, target, days):
     """Hand the job each day's loads as one batch, and yield its tables after each."""
-    raw, store = RawTables.of(spark, source), TableStore(spark, target)
-    for batch_id, number in enumerate(days):
-        job.process(store, job.tagged(raw.loaded_between(day(number), day(number + 1))), batch_id)
+    raw, store, landing = RawTables.of(spark, source), TableStore(spark, target), f"{target}-landing"
+    for number in days:
+        job.land(raw.loaded_between(day(number), day(number + 1)), landing)
+        job.start(store, landing).awaitTermination()
         yield store
 
 
@@ -49,6 +50,13 @@ def test_a_restart_after_a_crash_resumes(spark, messy, target):
     )
 
 
+def test_state_survives_a_crash_between_the_tables_commit_and_sparks(spark, messy, target):
+    with crash_on_commit(4, just_after=True):
+        late_shipment_alerts_stream(spark, messy, target)
+    assert TableStore(spark, target).progress["batch_id"] == 1
+    assert_matches_sql(late_shipment_alerts_stream(spark, messy, target), messy, plain_sql.LATE_SHIPMENT_ALERTS_STREAM)
+
+
 def test_a_batch_counts_once_under_its_old_id_or_a_new_one(spark, messy, target):
     store, batch = TableStore(spark, target), HOURLY_SHIPMENTS_JOB.tagged(RawTables.of(spark, messy))
     for batch_id in (0, 0, 1):

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import moment, month_of
-from tallyloom.incremental.batches import Touched, of_orders
+from tallyloom.incremental.batches import of_orders
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.order_values import valued_orders
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.store import TableStore
@@ -38,7 +39,7 @@ def backfill_months(
     for first in range(0, max(len(pending), 1), months_per_commit):
         labels = pending[first : first + months_per_commit]
         selected = orders.where(_month_label().isin(labels))
-        fact = valued_orders(of_orders(raw, Touched("order_id", selected)).replacing(orders=selected))
+        fact = valued_orders(of_orders(raw, KeySet.of("order_id", selected)).replacing(orders=selected))
         rows = fact.drop("loaded_at").withColumns({"order_month": month_of("ordered_at"), "attempt": F.lit(attempt)})
         finished.update(labels)
         with store.transaction() as run:

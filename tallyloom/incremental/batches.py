@@ -1,62 +1,39 @@
 """Building blocks of incremental jobs: batches of arrivals, and the part of the data that they touch."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyloom.operators.joins import distinct_keys, having_key, lookup
+from tallyloom.operators.joins import distinct_keys, lookup
+from tallyloom.operators.key_set import KeySet
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.schemas import FEEDS
-from tallyloom.sources.scratch import materialize
 from tallyloom.sources.store import Transaction
 
 DEFAULT_BATCHES = 3
 
 
-class Touched:
-    """The distinct values of a ``key`` in some frames, as a filter for much larger tables.
-
-    The ids are materialized, so Spark knows whether they are few enough to broadcast. Their range is pushed
-    down to the scan; as ids are handed out over time, that skips the files older than anything touched.
-    """
-
-    def __init__(self, key: str, *frames: DataFrame):
-        self.key = key
-        self.ids = materialize(distinct_keys(key, *frames))
-        self._in_range = _in_range_of(self.ids, key)
-
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        """The table's rows with one of the ids."""
-        return having_key(table.where(self._in_range), self.ids, self.key)
+def load_batches(raw: RawTables, feed: str, count: int) -> list[DataFrame]:
+    """All rows of a feed, cut into ``count`` consecutive batches by load time."""
+    return [raw.loaded_between(*period).as_loaded(feed) for period in raw.load_periods([feed], count)]
 
 
-def of_orders(raw: RawTables, orders: Touched) -> RawTables:
-    """The feeds narrowed to what belongs to the touched orders. Feeds unrelated to orders stay whole."""
+def of_orders(raw: RawTables, orders: KeySet) -> RawTables:
+    """The feeds narrowed to what belongs to the given orders, perhaps without repeats. Other feeds stay whole."""
 
     def open_feed(feed: str) -> DataFrame:
         rows = raw.as_loaded(feed)
         if feed == "shipment_line_items":
-            return Touched("shipment_id", open_feed("shipments")).rows_of(rows)
+            return KeySet.of("shipment_id", open_feed("shipments")).rows_of(rows)
         return orders.rows_of(rows) if "order_id" in FEEDS[feed].columns else rows
 
     return RawTables(raw.spark, open_feed)
 
 
-def load_batches(raw: RawTables, feed: str, count: int) -> list[DataFrame]:
-    """All rows of a feed, cut into ``count`` consecutive batches by load time."""
-    return [raw.loaded_between(*period).as_loaded(feed) for period in raw.load_periods([feed], count)]
-
-
 def unseen(rows: DataFrame, run: Transaction, table: str, key: str) -> DataFrame:
-    """The rows of a batch whose key the stored table lacks.
+    """The distinct rows of a batch whose key the stored table lacks.
 
     The table is first narrowed to the batch's keys, so that it need not be shuffled for a small batch.
     """
     if not run.has(table):
-        return rows
-    stored = run.read(table).select(key).where(_in_range_of(rows, key))
-    return lookup(rows, having_key(stored, distinct_keys(key, rows), key), key, "left_anti")
-
-
-def _in_range_of(rows: DataFrame, key: str) -> Column:
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(lowest), F.lit(highest))
+        return rows.distinct()
+    known = KeySet(distinct_keys(key, rows)).narrow(run.read(table).select(key))
+    return lookup(rows.distinct(), known.distinct(), key, "left_anti")

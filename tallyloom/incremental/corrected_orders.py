@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import dollars
-from tallyloom.incremental.batches import DEFAULT_BATCHES, Touched, load_batches, of_orders
+from tallyloom.incremental.batches import DEFAULT_BATCHES, load_batches, of_orders
 from tallyloom.incremental.corrections import (
     APPLIED_CHANGES,
     admit_changes,
@@ -16,7 +16,7 @@ from tallyloom.incremental.corrections import (
     winning_changes,
 )
 from tallyloom.incremental.daily_totals import DAILY_TOTALS, revalue_orders
-from tallyloom.operators.joins import having_key
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_values import valued_orders
 from tallyloom.reporting.daily import as_daily_report
@@ -28,7 +28,7 @@ from tallyloom.sources.store import TableStore, Transaction
 CORRECTED_FACT = "corrected_order_fact"
 
 # Writes a table from the current feeds: for the touched orders or, given None, for all orders.
-OrderWriter = Callable[[Transaction, RawTables, Touched | None], None]
+OrderWriter = Callable[[Transaction, RawTables, KeySet | None], None]
 
 
 def merge_corrections(store: TableStore, raw: RawTables, changes: DataFrame, write: OrderWriter) -> None:
@@ -39,7 +39,7 @@ def merge_corrections(store: TableStore, raw: RawTables, changes: DataFrame, wri
         write(run, corrected(raw, run.read(APPLIED_CHANGES)), affected)
 
 
-def write_corrected_fact(run: Transaction, current: RawTables, touched: Touched | None) -> None:
+def write_corrected_fact(run: Transaction, current: RawTables, touched: KeySet | None) -> None:
     """Insert, update and delete the touched orders in the stored fact."""
     orders = valued_orders(of_orders(current, touched) if touched else current)
     fact = with_merchant(orders, current, "merchant_name").select(
@@ -99,10 +99,10 @@ def order_fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     return diff_snapshots(old, new)
 
 
-def _affected_orders(before: RawTables, winners: DataFrame) -> Touched:
+def _affected_orders(before: RawTables, winners: DataFrame) -> KeySet:
     """Corrected orders, and the orders that a corrected line leaves or joins."""
-    left = having_key(before.as_loaded("line_items"), changed_ids(winners, "line"), "line_item_id")
-    return Touched("order_id", changed_ids(winners, "order"), left, new_rows(winners, "line"))
+    left = KeySet(changed_ids(winners, "line")).rows_of(before.as_loaded("line_items"))
+    return KeySet.of("order_id", changed_ids(winners, "order"), left, new_rows(winners, "line"))
 
 
 def _catch_up(raw: RawTables, target: str | None, batches: int, table: str, write: OrderWriter) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dedupe import last_per_key
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.key_set import KeySet
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.schemas import FEEDS
 from tallyloom.sources.store import Transaction
@@ -40,7 +40,7 @@ def corrected(raw: RawTables, winners: DataFrame) -> RawTables:
     def open_feed(feed: str) -> DataFrame:
         if feed not in entities:
             return raw.as_loaded(feed)
-        untouched = lookup(raw.as_loaded(feed), changed_ids(winners, entities[feed]), FEEDS[feed].key, "left_anti")
+        untouched = KeySet(changed_ids(winners, entities[feed])).other_rows_of(raw.as_loaded(feed))
         return untouched.unionByName(new_rows(winners, entities[feed]).drop("change_id"))
 
     return RawTables(raw.spark, open_feed)

@@ -1,10 +1,10 @@
 """Stored daily revenue, adjusted by the orders that change instead of being summed again."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.incremental.batches import Touched, of_orders
+from tallyloom.incremental.batches import of_orders
 from tallyloom.operators.joins import union_all
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.order_values import valued_orders
 from tallyloom.reporting.daily import daily_totals
 from tallyloom.sources.raw import RawTables
@@ -15,7 +15,7 @@ DAILY_TOTALS = "daily_totals"
 SUMS = ("revenue_cents", "orders")
 
 
-def revalue_orders(run: Transaction, current: RawTables, touched: Touched | None) -> None:
+def revalue_orders(run: Transaction, current: RawTables, touched: KeySet | None) -> None:
     """Take what the touched orders last contributed out of their old days, and add them to their new ones.
 
     Given None, everything is built afresh. Totals are whole cents, so no error builds up, and a day that

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import total
 from tallyloom.functions.times import moment
-from tallyloom.incremental.batches import Touched, of_orders
 from tallyloom.incremental.schedule import LEGACY_RUNS, with_horizons
 from tallyloom.operators.joins import large, union_all
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, stamp
 from tallyloom.plans.legacy_order_fact import legacy_fact_rows
 from tallyloom.plans.order_fact import ORDER_FACT
@@ -37,11 +37,12 @@ def write_legacy_fact(run: Transaction, raw: RawTables, run_at: datetime, mark:
     if mark is None:
         return run.replace(ORDER_FACT, stamp(legacy_fact_rows(raw), run_at))
     orders = raw.as_loaded("orders").where(F.col("ordered_at") >= moment(mark))
-    recent = of_orders(raw, Touched("order_id", orders))
+    shipments = KeySet.of("order_id", orders).narrow(raw.as_loaded("shipments"))
+    contents = KeySet.of("shipment_id", shipments).narrow(raw.as_loaded("shipment_line_items"))
     # A shipment is priced by whichever lines it names, even those of older orders.
-    named_lines = Touched("line_item_id", recent.as_loaded("shipment_line_items")).rows_of(raw.as_loaded("line_items"))
-    rows = legacy_fact_rows(recent.replacing(orders=orders, line_items=named_lines))
-    return run.upsert(ORDER_FACT, stamp(rows, run_at), "order_id")
+    lines = KeySet.of("line_item_id", contents).narrow(raw.as_loaded("line_items"))
+    recent = raw.replacing(orders=orders, shipments=shipments, shipment_line_items=contents, line_items=lines)
+    return run.upsert(ORDER_FACT, stamp(legacy_fact_rows(recent), run_at), "order_id")
 
 
 def order_fact_incremental_as_is(

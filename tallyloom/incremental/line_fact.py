@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.incremental.batches import DEFAULT_BATCHES, load_batches, unseen
 from tallyloom.incremental.corrections import admit_changes, changed_ids, new_rows
 from tallyloom.operators.dedupe import first_per_key
-from tallyloom.operators.joins import having_key
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, restamp, stamp
 from tallyloom.plans.line_fact import LINE_FACT, as_line_fact, line_fact_rows
 from tallyloom.sources.raw import RawTables, Source
@@ -39,10 +39,10 @@ def merge_line_changes(store: TableStore, changes: DataFrame, run_at: datetime |
     """Insert, update and delete stored lines by a batch of the log. Updates keep ``created_at_dwh``."""
     with store.transaction() as run:
         admitted = admit_changes(run, changes.where(F.col("entity") == "line"))
-        line_ids = changed_ids(admitted, "line")
+        lines = KeySet(changed_ids(admitted, "line"))
         rows = as_line_fact(new_rows(admitted, "line"), "change_id").withColumnRenamed("change_id", "last_change_id")
-        stored = having_key(run.read(LINE_FACT), line_ids, "line_item_id")
-        run.upsert(LINE_FACT, restamp(rows, stored, "line_item_id", run_at), "line_item_id", replacing=line_ids)
+        stored = lines.rows_of(run.read(LINE_FACT))
+        run.upsert(LINE_FACT, restamp(rows, stored, "line_item_id", run_at), "line_item_id", replacing=lines.ids)
 
 
 def order_line_fact_upsert(

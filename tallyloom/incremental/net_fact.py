@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.incremental.batches import Touched, of_orders
+from tallyloom.incremental.batches import of_orders
 from tallyloom.incremental.corrections import changed_ids, corrected, new_rows, winning_changes
 from tallyloom.incremental.schedule import ROUTINE_RUNS, advance, with_horizons
-from tallyloom.operators.joins import distinct_keys, having_key
+from tallyloom.operators.key_set import KeySet
 from tallyloom.refunds.allocation import ALLOCATION, NET_FACT, allocate_refunds, net_of_refunds
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import REFUND_FEEDS
@@ -52,18 +52,18 @@ def _reallocate(run: Transaction, current: RawTables, new: RawTables) -> None:
     new allocations and not through the touched orders.
     """
     changes, new_lines = new.as_loaded("order_changes"), new.as_loaded("line_items")
-    changed_lines = distinct_keys("line_item_id", new_lines, changed_ids(changes, "line"))
-    orders = Touched(
+    changed_lines = KeySet.of("line_item_id", new_lines, changed_ids(changes, "line"))
+    orders = KeySet.of(
         "order_id",
         *(new.as_loaded(feed) for feed in REFUND_FEEDS),
         new_lines,
         new_rows(changes, "line"),
-        having_key(run.read(NET_FACT), changed_lines, "line_item_id"),
+        changed_lines.rows_of(run.read(NET_FACT)),
     )
     before = orders.rows_of(run.read(ALLOCATION))
     after = run.upsert(ALLOCATION, allocate_refunds(of_orders(current, orders)), "order_id", replacing=orders.ids)
 
-    lines = Touched("line_item_id", changed_lines, before, after)
+    lines = KeySet.of("line_item_id", changed_lines.ids, before, after)
     remaining = lines.rows_of(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
     rows = net_of_refunds(remaining, lines.rows_of(run.read(ALLOCATION)))
     run.upsert(NET_FACT, rows, "line_item_id", replacing=lines.ids)

@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.incremental.batches import Touched, of_orders
+from tallyloom.incremental.batches import of_orders
 from tallyloom.incremental.schedule import ROUTINE_RUNS, advance, with_horizons
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, restamp, stamp
 from tallyloom.plans.order_fact import ORDER_FACT, measured_orders
 from tallyloom.sources.raw import RawTables, Source
@@ -16,13 +17,13 @@ from tallyloom.sources.store import TableStore
 MEASURES = ("shipped_at", "shipment_count", "line_count", "quantity_shipped", "revenue")
 
 
-def touched_orders(new: RawTables, seen: RawTables) -> Touched:
+def touched_orders(new: RawTables, seen: RawTables) -> KeySet:
     """The orders that new rows belong to.
 
     A shipment line whose shipment is still missing touches nothing yet; the shipment will, when it arrives.
     """
-    parcels = Touched("shipment_id", new.as_loaded("shipment_line_items"))
-    return Touched(
+    parcels = KeySet.of("shipment_id", new.as_loaded("shipment_line_items"))
+    return KeySet.of(
         "order_id",
         *(new.as_loaded(feed) for feed in ("orders", "line_items", "shipments")),
         parcels.rows_of(seen.as_loaded("shipments")),

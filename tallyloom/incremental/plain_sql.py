@@ -69,7 +69,8 @@ news AS (
     SELECT * FROM (
         SELECT order_id, 'line' AS kind, loaded_at FROM each_line
         UNION ALL SELECT order_id, 'shipment', loaded_at FROM each_shipment
-        UNION ALL SELECT order_id, 'content', c.loaded_at FROM each_shipment_line c JOIN each_shipment USING (shipment_id)
+        UNION ALL SELECT order_id, 'content', c.loaded_at
+            FROM each_shipment_line c JOIN each_shipment USING (shipment_id)
     ) WHERE loaded_at >= '2026-02-01'
 )
 SELECT order_id, if(o.loaded_at >= '2026-02-01', 'missing', 'stale') AS problem,

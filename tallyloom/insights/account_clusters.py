@@ -22,10 +22,10 @@ def clusters_of_test_accounts(spark: SparkSession, source: Source) -> DataFrame:
     orders = RawTables.of(spark, source).as_loaded("orders").dropna(subset=PARTIES)
     accounts = materialize(_clustered_accounts(materialize(orders.where(is_test_order()).select(PARTIES).distinct())))
 
-    real = orders.where(is_real_order()).select("order_id", *PARTIES)
+    real = orders.where(is_real_order()).select("order_id", *PARTIES).distinct()
     at_merchant = lookup(real, _members(accounts, "merchant"), "merchant_id", "inner")
     inside = lookup(at_merchant, _members(accounts, "customer"), ["customer_id", "cluster_id"], "left_semi")
-    suspects = _as_accounts(inside.distinct()).groupBy(ACCOUNT).agg(F.count("*").alias("suspect_orders"))
+    suspects = _as_accounts(inside).groupBy(ACCOUNT).agg(F.count("*").alias("suspect_orders"))
     sizes = accounts.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(accounts, sizes, "cluster_id").join(suspects, ACCOUNT, "left").fillna(0, ["suspect_orders"])
 

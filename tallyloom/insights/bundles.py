@@ -14,7 +14,7 @@ def frequent_product_bundles(
 ) -> DataFrame:
     """The product sets found in at least ``min_orders`` real orders and in one of every ``one_order_in``."""
     raw = RawTables.of(spark, source)
-    sold = raw.as_loaded("line_items").where(F.col("product_id").isNotNull())
+    sold = raw.as_loaded("line_items").select("order_id", "product_id").dropna().distinct()
     lines = having_key(sold, large(real_orders(raw)), "order_id")
     bundles = frequent_itemsets(
         lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")),

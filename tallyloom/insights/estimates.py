@@ -62,9 +62,11 @@ def _heavy_values(rows: DataFrame, column: str, one_row_in: int) -> DataFrame:
     candidates = values.freqItems(["value"], support=0.5 / one_row_in).select(
         F.explode("value_freqItems").alias("key_value")
     )
-    counts = values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left").groupBy(
-        F.lit(column).alias("column_name"), "key_value"
-    ).agg(F.count("*").alias("estimated_rows"))
+    counts = (
+        values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")
+        .groupBy(F.lit(column).alias("column_name"), "key_value")
+        .agg(F.count("*").alias("estimated_rows"))
+    )
     totals = counts.groupBy("column_name").agg(F.sum("estimated_rows").alias("total_rows"))
     is_heavy = F.col("estimated_rows") * one_row_in >= F.col("total_rows")
     return lookup(counts, totals, "column_name").where(F.col("key_value").isNotNull() & is_heavy)

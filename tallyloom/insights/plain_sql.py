@@ -48,6 +48,6 @@ FROM grown WHERE len(bundle) > 1 GROUP BY bundle
 APPROX_HEAVY_KEYS = " UNION ALL ".join(
     f"""(SELECT '{column}' AS column_name, {column} AS key_value, count(*) AS estimated_rows,
         sum(count(*)) OVER ()::BIGINT AS total_rows
-    FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY estimated_rows * 200 >= total_rows)"""
-    for column, table in (("merchant_id", "raw_orders"), ("customer_id", "raw_orders"), ("product_id", "raw_line_items"))
+    FROM raw_{feed} WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY estimated_rows * 200 >= total_rows)"""
+    for column, feed in (("merchant_id", "orders"), ("customer_id", "orders"), ("product_id", "line_items"))
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import WIDE_INTEGER, floor_div, total
-from tallyloom.functions.times import EPOCH, day_of
+from tallyloom.functions.times import EPOCH
 from tallyloom.reporting.merchants import merchant_days
 from tallyloom.sources.raw import RawTables, Source
 
@@ -23,7 +23,8 @@ def merchant_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = RawTables.of(spark, source)
     orders = raw.as_loaded("orders").where(is_real_order() & F.col("merchant_id").isNotNull())
-    first, last = (day or EPOCH.date() for day in orders.agg(F.min(day_of("ordered_at")), F.max(day_of("ordered_at"))).first())
+    span = orders.agg(F.min("ordered_at"), F.max("ordered_at")).first()
+    first, last = ((time or EPOCH).date() for time in span)
     history_days = (last - first).days + 1
     dates_per_weekday = [len(range(weekday, history_days, WEEK)) for weekday in range(WEEK)]
 
@@ -32,7 +33,8 @@ def merchant_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     distance = 2 * floor_div(elapsed, WEEK) - F.get(F.lit(dates_per_weekday), elapsed % WEEK) + 1
     squared_distances = sum(dates * (dates * dates - 1) // 3 for dates in dates_per_weekday)
     cents = F.col("revenue_cents").cast(WIDE_INTEGER)
-    sums = merchant_days(raw).groupBy("merchant_id").agg(
+    by_merchant = merchant_days(raw).groupBy("merchant_id")
+    sums = by_merchant.agg(
         F.sum(cents * distance).alias("moment"),
         F.array(*(total(cents, where=elapsed % WEEK == weekday) for weekday in range(WEEK))).alias("weekday_cents"),
     )

@@ -20,10 +20,10 @@ SET = ["stem", "item"]
 def frequent_itemsets(members: DataFrame, min_baskets: Callable[[int], int], max_size: int) -> DataFrame:
     """The sets of 2 to ``max_size`` items that enough baskets contain.
 
-    ``members`` has a ``basket`` and an ``item`` per row; ``min_baskets`` turns the number of baskets into the
+    ``members`` has each ``basket`` and ``item`` once; ``min_baskets`` turns the number of baskets into the
     threshold. The result has the sorted ``items``, the ``baskets`` containing them, and their ``support``.
     """
-    members = materialize(members.select("basket", "item").distinct())
+    members = materialize(members)
     sizes = materialize(members.groupBy("basket").agg((F.count("*") > BULK_ITEMS).alias("bulk")))
     basket_count = sizes.count()
     threshold = min_baskets(basket_count)

@@ -2,27 +2,28 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_lookups = count()
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with one row per key. Nulls never match.
 
-    Spark broadcasts the table if its measured size allows, and otherwise splits oversized partitions of the
-    join. But it can only split when both sides come straight from a shuffle of their own, and a table that
-    was just aggregated by the key would skip that shuffle. Null-safe equality hashes differently from the
-    aggregation, which keeps the shuffle and with it the split.
+    Spark broadcasts the table if its size allows, and otherwise splits oversized partitions of the join. But
+    it splits only if both sides come straight from a shuffle and nothing after the join relies on that
+    shuffle's partitioning. An aggregation or another join on the same key would spoil either. So each lookup
+    also matches on a hash of the keys with a seed of its own, which no neighbouring step can share.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    if how in ("inner", "left_semi"):
-        rows = rows.where(has_key)
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.where(has_key).withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    others = [f"_lookup_{key}" for key in keys]
+    seed = F.lit(f"lookup {next(_lookups)}")
+    matches = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *others)]
+    matches += [F.col(key) == F.col(other) for key, other in zip(keys, others)]
+    return rows.join(table.withColumnsRenamed(dict(zip(keys, others))), matches, how).drop(*others)
 
 
 def large(table: DataFrame) -> DataFrame:

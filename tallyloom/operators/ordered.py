@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import union_all
 from tallyloom.sources.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.tallyloom.maxGroupRows"
@@ -63,7 +64,8 @@ def look_back(
         return _accumulate(inputs, _earlier_rows(keys, order), sums, latest)
 
     sliced = materialize(inputs.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    seeded = sliced.unionByName(_carried_over(sliced, keys, order, sums, latest), allowMissingColumns=True)
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seeded = union_all([sliced, _carried_over(sliced, keys, order, sums, latest)]).repartitionById(slices, "_slice")
     within_slice = _earlier_rows(["_slice", *keys], [F.col("_carried").isNull(), *order])
     return _accumulate(seeded, within_slice, sums, latest).where("_carried IS NULL").drop("_slice", "_carried")
 

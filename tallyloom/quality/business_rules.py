@@ -7,6 +7,7 @@ from tallyloom.functions.flags import is_not_cancelled, is_unshippable
 from tallyloom.functions.money import shipped_cents
 from tallyloom.operators.joins import large, lookup
 from tallyloom.plans.order_values import with_line_totals
+from tallyloom.plans.shipments import dated_shipment_lines, shipments_per_order
 from tallyloom.sources.raw import RawTables, Source
 
 
@@ -27,11 +28,7 @@ def dq_unshippable_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Pending or cancelled orders that have shipments all the same."""
     raw = RawTables.of(spark, source)
     orders = raw.unique("orders", is_unshippable()).select("order_id", "order_status")
-    return (
-        lookup(raw.as_loaded("shipments"), large(orders), "order_id", "inner")
-        .groupBy(orders.columns)
-        .agg(F.count_distinct("shipment_id").alias("shipment_count"), F.min("shipped_at").alias("first_shipped_at"))
-    )
+    return orders.join(large(shipments_per_order(raw)), "order_id")
 
 
 def dq_status_consistency(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,17 +59,13 @@ def dq_paid_at(spark: SparkSession, source: Source) -> DataFrame:
 def dq_cross_order_shipment_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Shipment lines whose line belongs to another order than their shipment, and the revenue they move."""
     raw = RawTables.of(spark, source)
-    shipments = raw.unique("shipments").select("shipment_id", F.col("order_id").alias("shipment_order_id"))
-    lines = raw.unique("line_items").select(
-        "line_item_id", F.col("order_id").alias("line_order_id"), "unit_price_in_cents"
-    )
-    shipped = lookup(raw.as_loaded("shipment_line_items"), large(shipments), "shipment_id", "inner")
+    shipped = dated_shipment_lines(raw).withColumnRenamed("order_id", "shipment_order_id")
+    lines = raw.unique("line_items").withColumnRenamed("order_id", "line_order_id")
     return (
         lookup(shipped, large(lines), "line_item_id", "inner")
         .where(F.col("shipment_order_id") != F.col("line_order_id"))
         .withColumn("misplaced_cents", shipped_cents())
         .select("shipment_line_item_id", "shipment_order_id", "line_order_id", "misplaced_cents")
-        .distinct()
     )
 
 
@@ -82,10 +75,9 @@ def dq_refund_lines(spark: SparkSession, source: Source) -> DataFrame:
     refunds = raw.unique("refunds_shopify")
     returned = refunds.groupBy("line_item_id").agg(F.sum("qty_refunded").alias("units_returned"))
     named_lines = (
-        raw.as_loaded("line_items")
+        raw.unique("line_items")
         .select("line_item_id", F.struct("order_id", "quantity", "unit_price_in_cents").alias("line"))
-        .transform(lookup, returned, "line_item_id", "inner")
-        .dropDuplicates(["line_item_id"])
+        .join(large(returned), "line_item_id")
     )
     problems = {
         "unknown_line": F.col("line").isNull(),

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import large, lookup, union_all
+from tallyloom.operators.joins import union_all
+from tallyloom.operators.key_set import KeySet
 from tallyloom.sources.raw import RawTables, Source
-from tallyloom.sources.schemas import CATALOGUE_FEEDS, FEEDS, RAW_FEEDS, REFUND_FEEDS
+from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, REFUND_FEEDS
+from tallyloom.sources.scratch import materialize
 
 # Each parent feed with the feeds that carry its key as a foreign key.
 CHILDREN = {
@@ -29,20 +31,27 @@ def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dq_orphans(spark: SparkSession, source: Source) -> DataFrame:
-    """Every row whose non-null foreign key names no parent, once per such key."""
-    raw = RawTables.of(spark, source).require(RAW_FEEDS)
-    return union_all(_orphans_of(raw, parent) for parent in CHILDREN).distinct()
-
+    """Every row whose non-null foreign key names no parent, once per such key.
 
-def _orphans_of(raw: RawTables, parent: str) -> DataFrame:
-    """All children meet their parent in one join, so that the parent is read and shuffled once."""
-    key = FEEDS[parent].key
-    children = union_all(
-        raw.as_loaded(feed).select(
-            F.lit(feed).alias("feed"), F.col(FEEDS[feed].key).alias("row_id"), F.lit(key).alias("column_name"), key
-        )
-        for feed in CHILDREN[parent]
+    One aggregation over all ids, of parents and children alike, finds those that no parent has. Only ids are
+    shuffled, and the few that are missing then pick out their rows.
+    """
+    raw = RawTables.of(spark, source).require(RAW_FEEDS)
+    parents = union_all(_ids(raw, parent, parent) for parent in CHILDREN).withColumn("is_parent", F.lit(True))
+    children = union_all(_ids(raw, child, parent) for parent in CHILDREN for child in CHILDREN[parent])
+    owners = union_all([parents, children]).groupBy("address").agg(F.count("is_parent").alias("parents"))
+    missing = KeySet(materialize(owners.where(F.col("parents") == 0).select("address")))
+    return missing.rows_of(children).select("feed", "row_id", "column_name", F.col("id").alias("missing_id")).distinct()
+
+
+def _ids(raw: RawTables, feed: str, parent: str) -> DataFrame:
+    """The parent's ids as they occur in a feed; ``address`` tells them from equal ids of other parents."""
+    column = FEEDS[parent].key
+    filled = raw.as_loaded(feed).where(F.col(column).isNotNull())
+    return filled.select(
+        F.lit(feed).alias("feed"),
+        F.col(FEEDS[feed].key).alias("row_id"),
+        F.lit(column).alias("column_name"),
+        F.col(column).alias("id"),
+        F.concat(F.lit(f"{parent}:"), column).alias("address"),
     )
-    known = raw.unique(parent).select(key)
-    orphans = lookup(children, known if parent in CATALOGUE_FEEDS else large(known), key, "left_anti")
-    return orphans.where(F.col(key).isNotNull()).withColumnRenamed(key, "missing_id")

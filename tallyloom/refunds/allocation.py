@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_not_cancelled
 from tallyloom.functions.money import line_cents, or_zero
 from tallyloom.operators.apportion import apportion
-from tallyloom.operators.joins import distinct_keys, having_key, large, lookup, union_all
+from tallyloom.operators.joins import distinct_keys, large, lookup, union_all
+from tallyloom.operators.key_set import KeySet
 from tallyloom.operators.ordered import has_large_group
 from tallyloom.refunds.fact import STOREFRONT, real_refunds, usable_refund_rows
 from tallyloom.sources.raw import RawTables, Source
@@ -21,7 +22,7 @@ def refundable_lines(raw: RawTables, refunds: DataFrame) -> DataFrame:
     """The lines of the refunds' orders that can take a refund: not cancelled, with positive ``line_cents``."""
     lines = raw.as_loaded("line_items").where(is_not_cancelled("line_status") & (line_cents() > 0))
     valued = lines.select("line_item_id", "order_id", line_cents().alias("line_cents"))
-    return having_key(valued, distinct_keys("order_id", refunds), "order_id").distinct()
+    return KeySet(distinct_keys("order_id", refunds)).rows_of(valued).distinct()
 
 
 def named_line_refunds(raw: RawTables, refunds: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ GROUP BY merchant_id, close_month
 # Needs the relations ``current_orders`` and ``current_lines``.
 PRODUCT_LEDGER = f"""{ALLOCATIONS}, {SAVES},
 entries AS (
-    SELECT order_id, product_id, ordered_at AS moved_at, coalesce(cents, 0) AS booked, 0::BIGINT AS sent, 0::BIGINT AS refunded
+    SELECT order_id, product_id, ordered_at AS moved_at, coalesce(cents, 0) AS booked,
+        0::BIGINT AS sent, 0::BIGINT AS refunded
     FROM current_lines JOIN current_orders USING (order_id)
     UNION ALL
     SELECT s.order_id, product_id, shipped_at, 0, coalesce(quantity_shipped * unit_price_in_cents, 0), 0

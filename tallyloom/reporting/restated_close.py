@@ -37,8 +37,9 @@ def restated_close_by_product_and_tier(
     """
     feeds = [*ORDER_FEEDS, *REFUND_FEEDS, "products", "merchant_versions", "order_changes"]
     raw = RawTables.of(spark, source).require(feeds)
-    views = [raw.loaded_before(closed_at), corrected(raw, winning_changes(raw.as_loaded("order_changes")))]
     with TableStore(spark, target).transaction() as run:
+        winners = materialize(winning_changes(raw.as_loaded("order_changes")))
+        views = [raw.loaded_before(closed_at), corrected(raw, winners)]
         earlier, restated = concurrently(spark, lambda view: materialize(_monthly_movements(view)), views)
         earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in MOVEMENTS})
         close = roll_forward(union_all([restated, earlier]), ACCOUNTS, prefixes=("", "earlier_"))

@@ -19,7 +19,7 @@ def _append_lines(run: Transaction, files: DataFrame) -> None:
     offers = unseen(accepted(records, "line_items"), run, LINE_FACT, "line_item_id")
     firsts = first_per_key(offers, ["line_item_id"], ["loaded_at", "file_path", "line_no"])
     run.append(LINE_FACT, stamp(as_line_fact(firsts, "file_path")))
-    run.append(REJECTED, unseen(rejected(records), run, REJECTED, "file_path").distinct())
+    run.append(REJECTED, unseen(rejected(records), run, REJECTED, "file_path"))
 
 
 CSV_LINES_JOB = StreamJob(("csv_drops",), _append_lines)

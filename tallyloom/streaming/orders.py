@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.incremental.batches import DEFAULT_BATCHES, Touched, of_orders
+from tallyloom.incremental.batches import DEFAULT_BATCHES, of_orders
 from tallyloom.incremental.corrections import changed_ids, new_rows, winning_changes
 from tallyloom.incremental.daily_totals import DAILY_TOTALS, revalue_orders
 from tallyloom.incremental.order_fact import MEASURES, touched_orders
 from tallyloom.operators.joins import large
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.lookups import with_merchant
 from tallyloom.plans.order_fact import ORDER_FACT, measured_orders
 from tallyloom.reporting.daily import as_daily_report
@@ -35,12 +36,12 @@ def order_fact_job(catalogue: RawTables) -> StreamJob:
 def _update_daily_revenue(run: Transaction, batch: DataFrame) -> None:
     arrivals = Arrivals.record(run, batch)
     new_rows_of_orders = map(arrivals.new.as_loaded, DAILY_REVENUE_JOB.feeds)
-    revalue_orders(run, arrivals.seen, Touched("order_id", *new_rows_of_orders) if run.has(DAILY_TOTALS) else None)
+    revalue_orders(run, arrivals.seen, KeySet.of("order_id", *new_rows_of_orders) if run.has(DAILY_TOTALS) else None)
 
 
 def _update_order_state(run: Transaction, batch: DataFrame) -> None:
     arrivals = Arrivals.record(run, batch.where(F.col("entity") == "order"))
-    orders = Touched("order_id", changed_ids(arrivals.new.as_loaded("order_changes"), "order"))
+    orders = KeySet.of("order_id", changed_ids(arrivals.new.as_loaded("order_changes"), "order"))
     changes = orders.rows_of(arrivals.seen.as_loaded("order_changes").withColumn("order_id", F.col("row_id")))
     counts = changes.groupBy("order_id").agg(F.count_distinct("change_id").alias("change_count"))
     states = new_rows(winning_changes(changes), "order").join(large(counts), "order_id")

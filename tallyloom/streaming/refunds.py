@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.incremental.batches import DEFAULT_BATCHES, Touched, of_orders
+from tallyloom.incremental.batches import DEFAULT_BATCHES, of_orders
+from tallyloom.operators.key_set import KeySet
 from tallyloom.refunds.fact import REFUND_FACT, real_refunds
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import REFUND_FEEDS
@@ -13,7 +14,7 @@ from tallyloom.streaming.runner import Arrivals, StreamJob
 def _update_refunds(run: Transaction, batch: DataFrame) -> None:
     """Derive the touched orders' refunds again; they replace whatever was stored for those orders."""
     arrivals = Arrivals.record(run, batch)
-    orders = Touched("order_id", *map(arrivals.new.as_loaded, REFUND_FEEDS))
+    orders = KeySet.of("order_id", *map(arrivals.new.as_loaded, REFUND_FEEDS))
     run.upsert(REFUND_FACT, real_refunds(of_orders(arrivals.seen, orders)), "order_id", replacing=orders.ids)
 
 

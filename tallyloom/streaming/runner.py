@@ -27,13 +27,6 @@ from tallyloom.sources.store import TableStore, Transaction
 ARRIVALS = "arrivals"
 
 
-def by_feed(batch: DataFrame) -> RawTables:
-    """The feeds in a frame whose rows are tagged with their ``stream``."""
-    return RawTables(
-        batch.sparkSession, lambda feed: batch.where(F.col("stream") == feed).select(FEEDS[feed].schema.names)
-    )
-
-
 @dataclass(frozen=True)
 class Arrivals:
     """The feeds' rows in this batch (``new``), and in this and all earlier batches (``seen``)."""
@@ -44,7 +37,7 @@ class Arrivals:
     @classmethod
     def record(cls, run: Transaction, batch: DataFrame) -> Arrivals:
         """Add a batch to the job's log of arrivals."""
-        return cls(new=by_feed(run.append(ARRIVALS, batch)), seen=by_feed(run.read(ARRIVALS)))
+        return cls(new=_by_feed(run.append(ARRIVALS, batch)), seen=_by_feed(run.read(ARRIVALS)))
 
 
 @dataclass(frozen=True)
@@ -110,6 +103,13 @@ class StreamJob:
         return union_all(raw.as_loaded(feed).withColumn("stream", F.lit(feed)) for feed in self.feeds)
 
 
+def _by_feed(rows: DataFrame) -> RawTables:
+    def open_feed(feed: str) -> DataFrame:
+        return rows.where(F.col("stream") == feed).select(FEEDS[feed].schema.names)
+
+    return RawTables(rows.sparkSession, open_feed)
+
+
 def _read_stream(spark: SparkSession, landing: str, feed: str, max_files: int | None) -> DataFrame:
     folder = Location(spark, f"{landing}/stream={feed}")
     folder.make_folder()

@@ -13,7 +13,7 @@ from tallyloom.plans.shipments import SHIP_WITHIN_DAYS
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.store import TableStore, Transaction
-from tallyloom.streaming.runner import StreamJob, by_feed
+from tallyloom.streaming.runner import StreamJob
 
 LATE_AFTER_HOURS = 48
 COUNTED = "counted_shipments"
@@ -25,8 +25,7 @@ ALERTS = "late_shipment_alerts"
 
 def _count_shipments(run: Transaction, batch: DataFrame) -> None:
     """Add the batch's unseen shipments to their hours. Lateness is the row's own, not the stream's."""
-    arrived = unseen(by_feed(batch).as_loaded("shipments"), run, COUNTED, "shipment_id")
-    fresh = run.append(COUNTED, arrived.distinct())
+    fresh = run.append(COUNTED, unseen(batch.drop("stream"), run, COUNTED, "shipment_id"))
     is_late = seconds_between("shipped_at", "loaded_at") > LATE_AFTER_HOURS * HOUR_SECONDS
     run.append(SET_ASIDE, fresh.where(is_late | F.col("shipped_at").isNull()))
     entries = fresh.where(F.col("shipped_at").isNotNull()).select(

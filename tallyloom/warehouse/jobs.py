@@ -18,9 +18,14 @@ from tallyloom.sources.store import TableStore
 from tallyloom.warehouse.build import Warehouse
 
 REVENUE_PER_PRODUCT_QUESTION = f"""
-    WITH sales AS (
-        SELECT product_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units, sum(line_revenue) AS revenue
-        FROM order_line_fact JOIN order_fact USING (order_id)
+    WITH ordered AS (
+        SELECT order_id, product_id, sum(quantity) AS units, sum(line_revenue) AS revenue
+        FROM order_line_fact
+        GROUP BY order_id, product_id
+    ),
+    sales AS (
+        SELECT product_id, count(*) AS orders, sum(units) AS units, round(sum(ordered.revenue), 2) AS revenue
+        FROM ordered JOIN order_fact USING (order_id)
         WHERE NOT {IS_TEST_ORDER_SQL}
         GROUP BY product_id
     )

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING
 from tallyloom.operators.ordered import GROUP_ROWS_SETTING
 from tallyloom.session import build_session
 from tests.helpers import write_feeds
@@ -45,15 +46,16 @@ def settings(spark):
 
 
 @pytest.fixture
-def split_groups(settings):
-    """Makes a handful of rows a large group, so that small inputs take the plans meant for dominant keys."""
-    settings({GROUP_ROWS_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def large_data_plans(settings):
+    """Lowers the size limits, so that small inputs take the plans meant for dominant keys and huge key sets."""
+    limits = {GROUP_ROWS_SETTING: "6", BROADCAST_BYTES_SETTING: "0"}
+    settings({**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.fixture(params=["whole groups", "split groups"])
+@pytest.fixture(params=["small-data plan", "large-data plan"])
 def either_plan(request):
-    if request.param == "split groups":
-        request.getfixturevalue("split_groups")
+    if request.param == "large-data plan":
+        request.getfixturevalue("large_data_plans")
 
 
 @pytest.fixture(scope="session")

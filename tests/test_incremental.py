@@ -46,7 +46,9 @@ def test_only_touched_orders_are_rewritten_and_children_may_come_first(spark, tm
         tmp_path / "raw",
         orders=table("order_id loaded_at", ("quiet", DAYS[0]), ("busy", DAYS[0])),
         shipment_line_items=table(
-            "shipment_line_item_id shipment_id quantity_shipped loaded_at", ("X1", "S", 1, DAYS[1]), ("X2", "S", 2, DAYS[3])
+            "shipment_line_item_id shipment_id quantity_shipped loaded_at",
+            ("X1", "S", 1, DAYS[1]),
+            ("X2", "S", 2, DAYS[3]),
         ),
         shipments=table("shipment_id order_id loaded_at", ("S", "busy", DAYS[2])),
     )
@@ -85,7 +87,9 @@ def test_a_day_that_loses_its_last_order_disappears(spark, tmp_path):
         tmp_path,
         orders=table("order_id ordered_at", ("O", DAYS[0])),
         line_items=table("line_item_id order_id quantity unit_price_in_cents", ("L", "O", 1, 250)),
-        order_changes=table("change_id entity row_id op order_row", (1, "order", "O", "upsert", {"ordered_at": DAYS[1]})),
+        order_changes=table(
+            "change_id entity row_id op order_row", (1, "order", "O", "upsert", {"ordered_at": DAYS[1]})
+        ),
     )
     assert rows_of(daily_revenue_change_merge(spark, source, batches=1)) == [(DAYS[1].date(), 2.5, 1)]
 
@@ -123,12 +127,18 @@ def test_a_correction_and_a_late_twin_reallocate_a_stored_refund(spark, tmp_path
     source = write_feeds(
         tmp_path / "raw",
         line_items=table(
-            "line_item_id order_id quantity unit_price_in_cents", ("A", "O", 1, 100), ("B", "O", 1, 100), ("C", "P", 1, 100)
+            "line_item_id order_id quantity unit_price_in_cents",
+            ("A", "O", 1, 100),
+            ("B", "O", 1, 100),
+            ("C", "P", 1, 100),
         ),
         refunds_stripe=table("refund_id order_id amount_in_cents processed_at", ("R", "O", 40, DAYS[0])),
-        order_changes=table("change_id entity row_id op line_row loaded_at", (1, "line", "B", "upsert", repriced, DAYS[1])),
+        order_changes=table(
+            "change_id entity row_id op line_row loaded_at", (1, "line", "B", "upsert", repriced, DAYS[1])
+        ),
         refunds_shopify=table(
-            "refund_id order_id line_item_id amount_in_cents refunded_at loaded_at", ("R", "O", "C", 40, DAYS[0], DAYS[2])
+            "refund_id order_id line_item_id amount_in_cents refunded_at loaded_at",
+            ("R", "O", "C", 40, DAYS[0], DAYS[2]),
         ),
     )
     raw, store = RawTables.of(spark, source), TableStore(spark, target)

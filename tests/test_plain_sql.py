@@ -29,10 +29,14 @@ WITHOUT_SQL = {
     "stg_orders_from_csv",
     "warehouse_setup_from_csv",
 }
-ORDERED_WITHIN_GROUPS = [
+PLANNED_BY_SIZE = [
     "double_submitted_orders",
+    "dq_orphans",
     "merchant_history",
     "merchant_tier_at_order",
+    "order_fact_incremental",
+    "order_fact_incremental_as_is",
+    "order_fact_snapshot_diff",
     "order_line_fulfilment",
     "refund_allocation",
     "revenue_audit_sample",
@@ -51,6 +55,6 @@ def test_job_matches_its_statement(spark, source, name):
     assert assert_matches_sql(JOBS[name](spark, source), source, statement_of(name)) > 0
 
 
-@pytest.mark.parametrize("name", ORDERED_WITHIN_GROUPS)
-def test_job_matches_when_its_groups_are_split(spark, messy, split_groups, name):
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_job_matches_on_its_plan_for_large_data(spark, messy, large_data_plans, name):
     assert_matches_sql(JOBS[name](spark, messy), messy, statement_of(name))

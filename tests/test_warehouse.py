@@ -19,7 +19,9 @@ CLEAN = {
     "orders": table("order_id ordered_at", ("O1", at("2025-05-01 09:30"))),
     "line_items": table("line_item_id order_id quantity unit_price_in_cents", ("L1", "O1", 2, 500)),
     "shipments": table("shipment_id order_id", ("S1", "O1")),
-    "shipment_line_items": table("shipment_line_item_id shipment_id line_item_id quantity_shipped", ("X", "S1", "L1", 1)),
+    "shipment_line_items": table(
+        "shipment_line_item_id shipment_id line_item_id quantity_shipped", ("X1", "S1", "L1", 1)
+    ),
 }
 
 

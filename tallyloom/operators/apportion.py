@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import WIDE_INTEGER, floor_div
+from tallyloom.functions.money import WIDE_INTEGER, floor_div, total
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordered import number_rows
 
@@ -28,3 +28,45 @@ def apportion(takers: DataFrame, keys: Sequence[str], tie_break: str, split: boo
     ranked = number_rows(floored, keys, ["_shortfall", tie_break], "_place", split)
     gets_one_more = (F.col("_place") <= F.col("_left_over")).cast("long")
     return lookup(ranked, left_over, keys).select(*takers.columns, (F.col("share") + gets_one_more).alias("share"))
+
+
+def apportion_instalments(
+    instalments: DataFrame, takers: DataFrame, keys: Sequence[str], taker: str, split: bool | None = None
+) -> DataFrame:
+    """Divide a group's successive instalments so that no taker ever gets more in all than its ``weight``.
+
+    An instalment raises the group's total from ``paid_before`` to ``paid_after``, at most the sum of the
+    weights. The result adds each ``taker`` with a positive ``share`` to the instalment's columns.
+
+    Each share is what the taker is due of the new total less what it was due of the old one, so no instalment
+    waits for another. Largest remainders could take a unit back as the total grows. Halving cannot: a total is
+    split between two halves of the takers by their weights, rounding to the nearest unit, then each half's
+    part again, and so on. Each halving is at most half a unit off.
+    """
+    paths = _halving_paths(takers, keys, taker, split)
+
+    def halve(amount: Column, step: Column) -> Column:
+        first_half = floor_div(amount.cast(WIDE_INTEGER) * step["first"] + floor_div(step["both"], 2), step["both"])
+        return F.when(step["in_first"], first_half).otherwise(amount - first_half)
+
+    share = F.aggregate("path", "paid_after", halve) - F.aggregate("path", "paid_before", halve)
+    shares = instalments.where(F.col("paid_after") > F.col("paid_before")).join(paths, list(keys))
+    return shares.select(*instalments.columns, taker, share.alias("share")).where(F.col("share") > 0)
+
+
+def _halving_paths(takers: DataFrame, keys: Sequence[str], taker: str, split: bool | None) -> DataFrame:
+    """Each taker's halvings from the whole group down to itself. The bits of its place tell its halves."""
+    sizes = takers.groupBy(*keys).agg(F.length(F.bin(F.count("*") - 1)).alias("_bits"))
+    place = F.col("_place") - 1
+    steps = (
+        lookup(number_rows(takers, keys, [taker], "_place", split), sizes, keys)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
+        .withColumn("_pair", F.call_function("shiftright", place, F.col("_bit") + 1))
+        .withColumn("in_first", F.getbit(place, F.col("_bit")) == 0)
+    )
+    halving = [*keys, "_bit", "_pair"]
+    weights = steps.groupBy(halving).agg(
+        total("weight", where=F.col("in_first")).alias("first"), F.sum("weight").alias("both")
+    )
+    path = F.sort_array(F.collect_list(F.struct("_bit", "in_first", "first", "both")), asc=False)
+    return lookup(steps, weights, halving).groupBy(*keys, taker).agg(path.alias("path"))

@@ -21,8 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     others = [f"_lookup_{key}" for key in keys]
     seed = F.lit(f"lookup {next(_lookups)}")
-    matches = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *others)]
-    matches += [F.col(key) == F.col(other) for key, other in zip(keys, others)]
+    matches = [F.col(key) == F.col(other) for key, other in zip(keys, others)]
+    matches.append(F.xxhash64(seed, *keys) == F.xxhash64(seed, *others))
     return rows.join(table.withColumnsRenamed(dict(zip(keys, others))), matches, how).drop(*others)
 
 

@@ -46,7 +46,8 @@ def first_shipment_orders(raw: RawTables, *columns: str) -> DataFrame:
 def legacy_fact_rows(raw: RawTables) -> DataFrame:
     """One row per order; quantity and revenue are null when the first shipment has nothing to add."""
     orders = with_merchant(first_shipment_orders(raw, *ORDER_VALUES), raw, "merchant_name", "customer_type")
-    return orders.withColumn("revenue", dollars("revenue_cents")).select(*LEGACY_FACT_COLUMNS)
+    fact = orders.withColumn("revenue", dollars("revenue_cents")).select(*LEGACY_FACT_COLUMNS)
+    return fact.sortWithinPartitions("order_id")
 
 
 def order_fact_as_is(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

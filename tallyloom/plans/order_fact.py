@@ -62,9 +62,9 @@ def measured_orders(raw: RawTables) -> DataFrame:
 
 
 def order_fact_rows(raw: RawTables) -> DataFrame:
-    """One row per order, test and cancelled orders too."""
+    """One row per order, test and cancelled orders too; sorted by id, so that readers can skip by ranges."""
     orders = with_merchant(measured_orders(raw), raw, "merchant_name", "customer_type")
-    return orders.select(*ORDER_FACT_COLUMNS)
+    return orders.select(*ORDER_FACT_COLUMNS).sortWithinPartitions("order_id")
 
 
 def order_fact_checks(fact: DataFrame, raw: RawTables) -> list[Check]:

@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import or_zero
-from tallyloom.operators.joins import union_all
-from tallyloom.operators.ordered import has_large_group
-from tallyloom.operators.waterfall import waterfall
+from tallyloom.functions.money import or_zero, total
+from tallyloom.operators.apportion import apportion_instalments
+from tallyloom.operators.joins import lookup, union_all
+from tallyloom.operators.ordered import has_large_group, look_back
 from tallyloom.refunds.allocation import named_line_refunds, refundable_lines
 from tallyloom.refunds.fact import STOREFRONT, real_refunds
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.scratch import materialize
 
 SAME_LINE = ["order_id", "line_item_id"]
+OLDEST_FIRST = ["refunded_at", "source", "refund_id"]
+OUTCOMES = ("allocated_cents", "excess_cents", "reversed_cents")
 
 
 def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
     """Apply each order's refunds, one after another, to what remains of its refundable lines.
 
     Refunds that name a line come first, oldest first, because they have nowhere else to go. Refunds of the
-    whole order follow, oldest first, and use up what is left of the lines in the order of their ids.
+    whole order follow, oldest first, each spread over the lines in proportion to what remains of them.
 
     There is one row per refund and line with ``allocated_cents``, and one with a null line for the rest:
     ``excess_cents`` found no room (also on a line that is cancelled, unknown or another order's), and
@@ -28,37 +30,45 @@ def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = RawTables.of(spark, source)
     claims = materialize(_claims(raw))
-    lines = materialize(refundable_lines(raw, claims)).withColumn("supply", F.col("line_item_id"))
+    lines = materialize(refundable_lines(raw, claims))
     split = has_large_group(claims.select("order_id").union(lines.select("order_id")))
 
-    payable = claims.where(F.col("amount") > 0)
-    names_line = F.col("demand.source") == STOREFRONT
-    named = payable.where(names_line)
-    claimed = named.groupBy(SAME_LINE).agg(F.sum("amount").alias("claimed"))
-    remaining = lines.join(claimed, SAME_LINE, "left").withColumn("amount", F.col("line_cents") - or_zero("claimed"))
-    settled = union_all(
-        [
-            waterfall(named, lines.withColumnRenamed("line_cents", "amount"), SAME_LINE, split),
-            waterfall(payable.where(~names_line), remaining.where(F.col("amount") > 0), ["order_id"], split),
-            claims.where(F.col("amount") <= 0),
-        ]
-    )
-    amount, placed = F.col("amount"), F.col("supply").isNotNull()
-    return settled.groupBy(
-        "demand.source", "demand.refund_id", F.col("supply").alias("line_item_id"), "order_id", "demand.refunded_at"
-    ).agg(
-        F.sum(F.when(placed, amount).otherwise(0)).alias("allocated_cents"),
-        F.sum(F.when(~placed & (amount > 0), amount).otherwise(0)).alias("excess_cents"),
-        F.sum(F.least(amount, F.lit(0))).alias("reversed_cents"),
+    amount, names_line = F.col("amount_in_cents"), F.col("source") == STOREFRONT
+    of_lines, of_orders = (claims.where((amount > 0) & kind) for kind in (names_line, ~names_line))
+    direct = _pay_in_turn(of_lines, lines.withColumnRenamed("line_cents", "room"), SAME_LINE, split)
+    remaining = (
+        lines.join(of_lines.groupBy(SAME_LINE).agg(F.sum(amount).alias("claimed")), SAME_LINE, "left")
+        .select(*SAME_LINE, (F.col("line_cents") - or_zero("claimed")).alias("weight"))
+        .where(F.col("weight") > 0)
     )
+    room = remaining.groupBy("order_id").agg(F.sum("weight").alias("room"))
+    general = _pay_in_turn(of_orders.drop("line_item_id"), room, ["order_id"], split)
+    shares = apportion_instalments(general, remaining, ["order_id"], "line_item_id", split)
+
+    paid = F.col("paid_after") - F.col("paid_before")
+    short = union_all([direct, general]).where(paid < amount)
+    outcomes = [
+        direct.where(paid > 0).withColumn("allocated_cents", paid),
+        shares.withColumnRenamed("share", "allocated_cents"),
+        short.withColumn("excess_cents", amount - paid).drop("line_item_id"),
+        claims.where(amount <= 0).withColumn("reversed_cents", amount).drop("line_item_id"),
+    ]
+    by_line = union_all(outcomes).groupBy("source", "refund_id", "line_item_id", "order_id", "refunded_at")
+    return by_line.agg(*(total(name).alias(name) for name in OUTCOMES))
 
 
 def _claims(raw: RawTables) -> DataFrame:
-    """What each refund asks of a line or of its whole order; ``demand`` identifies and orders the refund."""
+    """What each refund asks of a line or of its whole order."""
     refunds = real_refunds(raw)
     claims = union_all([named_line_refunds(raw, refunds), refunds.where(F.col("source") != STOREFRONT)])
-    return claims.select(
-        *SAME_LINE,
-        F.struct("refunded_at", "source", "refund_id").alias("demand"),
-        F.col("amount_in_cents").alias("amount"),
+    return claims.select(*SAME_LINE, *OLDEST_FIRST, "amount_in_cents")
+
+
+def _pay_in_turn(claims: DataFrame, room: DataFrame, keys: list[str], split: bool) -> DataFrame:
+    """Add how much of its group's ``room`` is used up before and after each claim: a capped running total."""
+    queued = look_back(claims, keys, OLDEST_FIRST, sums={"claimed": F.col("amount_in_cents")}, split=split)
+    return lookup(queued, room, keys).select(
+        *claims.columns,
+        F.least("claimed", or_zero("room")).alias("paid_before"),
+        F.least(F.col("claimed") + F.col("amount_in_cents"), or_zero("room")).alias("paid_after"),
     )

@@ -80,6 +80,13 @@ FROM valued v JOIN legacy f USING (order_id) LEFT JOIN parcels p USING (order_id
 GROUP BY order_id, v.cents, f.cents
 """
 
+REVENUE_BRIDGE_BY_MONTH = f"""
+SELECT date_trunc('month', ordered_at)::DATE AS order_month, count(*) AS orders,
+    count(*) FILTER (g.ordered_cents <> g.as_is_cents) AS misstated_orders, sum(COLUMNS('_cents$'))::BIGINT
+FROM ({REVENUE_GAP_BY_ORDER}) g JOIN (SELECT DISTINCT * FROM raw_orders WHERE {REAL}) USING (order_id)
+GROUP BY order_month
+"""
+
 MONTH_END_CLOSE = f"""{WITH_REFUNDS},
 entries AS (
     SELECT order_id, ordered_at AS moved_at, cents AS booked, 0::BIGINT AS sent, 0::BIGINT AS refunded FROM valued

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import WIDE_INTEGER, dollars, line_cents, or_zero, shipped_cents, total
+from tallyloom.functions.times import month_of
 from tallyloom.operators.joins import large, lookup, union_all
 from tallyloom.plans.legacy_order_fact import count_copies, first_shipment_orders
-from tallyloom.plans.order_values import with_line_totals
+from tallyloom.plans.order_values import real_orders, with_line_totals
 from tallyloom.plans.shipments import of_first_shipment
 from tallyloom.quality.checks import WARN, Check
 from tallyloom.sources.raw import RawTables, Source
@@ -116,6 +117,24 @@ def revenue_gap_by_order(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_bridge_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """From legacy to documented revenue of real orders, per month of ordering and cause.
+
+    This is the correction that moving to the documented fact makes to each month already published.
+    """
+    raw = RawTables.of(spark, source)
+    gaps = revenue_gap_by_order(spark, raw)
+    return (
+        gaps.join(large(real_orders(raw)), "order_id")
+        .groupBy(month_of("ordered_at").alias("order_month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("ordered_cents") != F.col("as_is_cents")).alias("misstated_orders"),
+            *(F.sum(name).alias(name) for name in gaps.columns if name != "order_id"),
+        )
+    )
+
+
 def _shipped_values(raw: RawTables, lines: DataFrame) -> DataFrame:
     """Per order with shipments: the value of all, and of the first with and without its lines' repeats."""
     delivered = raw.as_loaded("shipment_line_items").drop("loaded_at")

@@ -181,6 +181,8 @@ class Transaction(Snapshot):
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         table.writes += 1
+        if table.key:
+            rows = rows.sortWithinPartitions(table.key)
         rows.withColumn("_write", F.lit(table.writes)).write.parquet(f"{self.root.uri}/{folder}")
         table.parts[str(table.writes)] = folder
         return folder

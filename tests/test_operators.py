@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyloom.operators.apportion import apportion
+from tallyloom.operators.apportion import apportion, apportion_instalments
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.itemsets import frequent_itemsets
 from tallyloom.operators.joins import lookup
@@ -18,7 +19,6 @@ from tallyloom.operators.key_set import KeySet
 from tallyloom.operators.matching import match_nearest, settle_block
 from tallyloom.operators.ordered import has_large_group, look_back
 from tallyloom.operators.percentiles import exact_percentiles
-from tallyloom.operators.waterfall import waterfall
 from tests.brute_force import components_of, greedy_pairs
 from tests.helpers import frame, ordered, rows_of
 
@@ -113,21 +113,31 @@ def test_apportion_hands_out_every_cent(spark, either_plan):
     )
 
 
-def test_waterfall_equals_serving_unit_by_unit(spark, either_plan):
+def test_instalments_add_up_stay_proportional_and_never_overfill(spark, either_plan):
     make = random.Random(2)
-    demands, supplies, expected = [], [], Counter()
-    for key in range(40):
-        wanted, offered = ([make.randint(1, 4) for _ in range(make.choice([0, 1, 3, 30]))] for _ in range(2))
-        demands += [(key, turn, amount) for turn, amount in enumerate(wanted)]
-        supplies += [(key, turn, amount) for turn, amount in enumerate(offered)]
-        units = (turn for turn, amount in enumerate(offered) for _ in range(amount))
-        expected.update((key, turn, next(units, None)) for turn, amount in enumerate(wanted) for _ in range(amount))
-    result = waterfall(
-        frame(spark, "key long, demand long, amount long", demands),
-        frame(spark, "key long, supply long, amount long", supplies),
+    groups = [[5], [6, 6, 2], [1] * 9, [make.randint(1, 50) for _ in range(21)], [10**18, 3 * 10**18, 1]]
+    takers, instalments = [], []
+    for key, weights in enumerate(groups):
+        whole = sum(weights)
+        totals = sorted({*range(min(whole, 15)), *(make.randint(0, whole) for _ in range(5)), whole})
+        takers += [(key, taker, weight) for taker, weight in enumerate(weights)]
+        instalments += [(key, *step) for step in zip(totals, totals[1:])]
+    result = apportion_instalments(
+        frame(spark, "key long, paid_before long, paid_after long", instalments),
+        frame(spark, "key long, taker long, weight long", takers),
         ["key"],
+        "taker",
     )
-    assert rows_of(result) == ordered((*meeting, amount) for meeting, amount in expected.items())
+    shares, received = {row[:-1]: row[-1] for row in rows_of(result)}, Counter()
+    for key, before, after in instalments:
+        weights = groups[key]
+        paid = [shares.get((key, before, after, taker), 0) for taker in range(len(weights))]
+        assert sum(paid) == after - before
+        for taker, weight in enumerate(weights):
+            received[key, taker] += paid[taker]
+            due = Fraction(after * weight, sum(weights))
+            assert abs(received[key, taker] - due) <= (len(weights) - 1).bit_length() / 2
+    assert received == {(key, taker): weight for key, taker, weight in takers}
 
 
 @hypothesis_settings(max_examples=1500, deadline=None, database=None)

@@ -1,5 +1,6 @@
 """Every job that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -50,11 +51,27 @@ def statement_of(name: str) -> str:
     return named_otherwise.get(name) or getattr(import_module(f"{package}.plain_sql"), name.upper())
 
 
+def compare(spark, source: str, name: str) -> int:
+    return assert_matches_sql(JOBS[name](spark, source), source, statement_of(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side; on inputs this small a job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (tables, name): pool.submit(compare, spark, request.getfixturevalue(tables), name)
+            for tables, name in ((params["tables"], params["name"]) for params in selected)
+        }
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
-def test_job_matches_its_statement(spark, source, name):
-    assert assert_matches_sql(JOBS[name](spark, source), source, statement_of(name)) > 0
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_job_matches_its_statement(comparisons, tables, name):
+    assert comparisons[tables, name].result() > 0
 
 
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)
 def test_job_matches_on_its_plan_for_large_data(spark, messy, large_data_plans, name):
-    assert_matches_sql(JOBS[name](spark, messy), messy, statement_of(name))
+    assert compare(spark, messy, name) > 0

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from fractions import Fraction
 
 import pytest
 
@@ -67,45 +68,49 @@ def test_capped_refunds_use_up_the_lines_and_report_the_rest(spark, shop):
     assert rows_of(refund_allocation_capped(spark, shop), columns) == [
         ("A1", "L2", 45, 0, 0),
         ("B3", None, 0, 10, 0),
-        ("B3", "L3", 35, 0, 0),
-        ("C1", "L1", 60, 0, 0),
-        ("C1", "L2", 15, 0, 0),
-        ("C1", "L3", 25, 0, 0),
+        ("B3", "L1", 15, 0, 0),
+        ("B3", "L2", 4, 0, 0),
+        ("B3", "L3", 16, 0, 0),
+        ("C1", "L1", 45, 0, 0),
+        ("C1", "L2", 11, 0, 0),
+        ("C1", "L3", 44, 0, 0),
         ("C2", None, 0, 0, -5),
     ]
 
 
-def test_capped_allocation_equals_applying_refunds_one_by_one(spark, source):
+def test_capped_allocation_follows_applying_refunds_one_by_one_in_exact_fractions(spark, source):
     def query(sql: str) -> list[tuple]:
         return [tuple(row.values()) for row in run_sql(source, f"{WITH_REFUNDS} {sql}").to_pylist()]
 
-    room, expected = defaultdict(dict), defaultdict(Counter)
+    room, values, totals, exact_shares = defaultdict(dict), {}, defaultdict(Counter), Counter()
     for order, line, cents in query(
         "SELECT order_id, line_item_id, cents FROM each_line"
         " WHERE cents > 0 AND line_status IS DISTINCT FROM 'cancelled' ORDER BY line_item_id"
     ):
-        room[order][line] = cents
+        room[order][line] = values[line] = cents
     for whole_order, _, feed, refund, order, named, amount in query(
         "SELECT false, refunded_at, source, first_id, order_id, line_item_id, sum(amount_in_cents)::BIGINT"
         " FROM refund_rows WHERE source = 'shopify' GROUP BY ALL UNION ALL"
         " SELECT true, refunded_at, source, refund_id, order_id, NULL, amount_in_cents"
         " FROM refunds WHERE source <> 'shopify' ORDER BY ALL"
     ):
-        if amount <= 0:
-            expected[feed, refund, None]["reversed"] += amount
-            continue
-        for line in room[order] if whole_order else [named]:
-            if taken := min(amount, room[order].get(line, 0)):
-                expected[feed, refund, line]["allocated"] += taken
-                room[order][line] -= taken
-                amount -= taken
-        if amount:
-            expected[feed, refund, None]["excess"] += amount
-
-    columns = "source refund_id line_item_id allocated_cents excess_cents reversed_cents"
-    assert rows_of(refund_allocation_capped(spark, source), columns) == ordered(
-        (*key, cents["allocated"], cents["excess"], cents["reversed"]) for key, cents in expected.items()
-    )
+        open_lines = {line: cents for line, cents in room[order].items() if cents and (whole_order or line == named)}
+        available = sum(open_lines.values())
+        paid = min(max(amount, 0), available)
+        totals[feed, refund].update(allocated=paid, excess=max(amount, 0) - paid, reversed=min(amount, 0))
+        for line, cents in open_lines.items():
+            exact_shares[feed, refund, line] = Fraction(paid * cents, available)
+            room[order][line] -= exact_shares[feed, refund, line]
+
+    reported, shares, received = defaultdict(Counter), Counter(), Counter()
+    for feed, refund, line, _, _, allocated, excess, negative in refund_allocation_capped(spark, source).collect():
+        reported[feed, refund].update(allocated=allocated, excess=excess, reversed=negative)
+        shares[feed, refund, line] = allocated
+        received[line] += allocated
+    assert reported == totals
+    assert all(0 <= cents <= values.get(line, 0) for line, cents in received.items())
+    # Rounding costs at most a cent per halving, and no order here has more than 512 lines.
+    assert all(abs(shares[key] - exact_shares[key]) <= 9 for key in shares.keys() | exact_shares.keys())
 
 
 def test_near_matches_equal_trying_all_pairs(spark, source):

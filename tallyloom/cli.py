@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from datetime import date, datetime
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.ingest.export import load_csv_folder
@@ -21,7 +23,7 @@ from tallyloom.sources.raw import RawTables, SourceError
 from tallyloom.sources.store import TableStore
 from tallyloom.warehouse.build import Warehouse
 
-OPTION_TYPES = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+OPTION_TYPES = {bool: json.loads, int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -33,9 +35,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return _jobs()
     try:
         args.command(spark or build_session(), args)
-    except (ChecksFailed, SourceError, LookupError, ValueError) as error:
+    except (ChecksFailed, SourceError, LookupError) as error:
         print(f"error: {error}", file=sys.stderr)
-        return 2 if isinstance(error, ValueError) else 1
+        return 1
+    except (ValueError, AnalysisException) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 2
     return 0
 
 

@@ -20,16 +20,16 @@ from tallyloom.plans.legacy_order_fact import legacy_fact_rows
 from tallyloom.plans.order_fact import ORDER_FACT
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import ORDER_FEEDS
-from tallyloom.sources.store import TableStore, Transaction
+from tallyloom.sources.store import Snapshot, TableStore, Transaction
 
 EMPTY_TABLE_MARK = datetime(1900, 1, 1)
 
 
-def high_water_mark(run: Transaction) -> datetime | None:
-    """The latest ``updated_at_dwh`` of the stored order fact, or None if there is no such table yet."""
-    if not run.has(ORDER_FACT):
+def high_water_mark(tables: Snapshot, table: str = ORDER_FACT, column: str = "updated_at_dwh") -> datetime | None:
+    """The latest time in a column of a stored table, or None if there is no such table yet."""
+    if not tables.has(table):
         return None
-    return run.read(ORDER_FACT).agg(F.max("updated_at_dwh")).first()[0] or EMPTY_TABLE_MARK
+    return tables.read(table).agg(F.max(column)).first()[0] or EMPTY_TABLE_MARK
 
 
 def write_legacy_fact(run: Transaction, raw: RawTables, run_at: datetime, mark: datetime | None) -> DataFrame:

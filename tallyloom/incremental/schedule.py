@@ -21,7 +21,8 @@ def advance(
 ) -> tuple[datetime | None, datetime]:
     """Move the stored reading position to ``horizon``, by default just past the feeds' latest load.
 
-    Returns the old position (None in a first run) and the new one. The position never moves back.
+    Returns the old position (None in a first run) and the new one. The position never moves back, so a
+    horizon must be a time before which the loader has finished: rows stamped earlier must not appear later.
     """
     stored = run.progress.get("read_until")
     start = datetime.fromisoformat(stored) if stored else None

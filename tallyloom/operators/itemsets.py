@@ -51,6 +51,9 @@ def _pair_occurrences(members: DataFrame, threshold: int) -> DataFrame:
     An item that is in fewer bulk baskets than the threshold can only form a frequent pair that small baskets
     also hold. So bulk baskets leave such items out of their expansion, and are asked afterwards for just
     those pairs that they could lift over the threshold.
+
+    A gathered basket holds frequent items only. With the threshold at one basket in k, there are at most k
+    times as many of those as a basket holds on average, however large the data.
     """
     bulk = members.where("bulk").drop("bulk")
     in_bulk = bulk.groupBy("item").agg(F.count("*").alias("in_bulk"))

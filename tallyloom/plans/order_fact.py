@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.flags import is_not_cancelled
 from tallyloom.functions.money import dollars, line_cents, or_zero, total
 from tallyloom.operators.joins import large, union_all
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, stamp
@@ -80,9 +81,16 @@ def order_fact_checks(fact: DataFrame, raw: RawTables) -> list[Check]:
     return [*key_checks(ORDER_FACT, fact, "order_id"), Check("order_fact_reconciles_with_lines", unreconciled)]
 
 
-def order_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the order fact and return it. Readers see the new table only if it passes its checks."""
+def order_fact(
+    spark: SparkSession, source: Source, target: str | None = None, exclude_cancelled: bool = False
+) -> DataFrame:
+    """Rebuild the order fact and return it. Readers see the new table only if it passes its checks.
+
+    Finance's figure is gross, so cancelled lines count unless ``exclude_cancelled`` is set.
+    """
     raw = RawTables.of(spark, source).require([*ORDER_FEEDS, "merchants"])
+    if exclude_cancelled:
+        raw = raw.replacing(line_items=raw.as_loaded("line_items").where(is_not_cancelled("line_status")))
     with TableStore(spark, target).transaction() as run:
         fact = run.replace(ORDER_FACT, stamp(order_fact_rows(raw)))
         enforce(order_fact_checks(fact, raw))

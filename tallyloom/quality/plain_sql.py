@@ -143,14 +143,14 @@ calendar AS (
     SELECT feed, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
     FROM loads GROUP BY feed
 ),
-judged AS (
+compared AS (
     SELECT feed, load_date, coalesce(loaded, 0) AS row_count, count(*) OVER recent AS days_before,
         median(coalesce(loaded, 0)::DOUBLE) OVER recent AS baseline
     FROM calendar LEFT JOIN loads USING (feed, load_date)
     WINDOW recent AS (PARTITION BY feed ORDER BY load_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
 )
 SELECT feed, load_date, row_count, baseline, if(row_count < baseline, 'low', 'high') AS direction
-FROM judged
+FROM compared
 WHERE days_before = 28 AND (row_count < baseline / 2 OR row_count > baseline * 2)
 """
 

@@ -107,7 +107,8 @@ class Snapshot:
         return rows.join(newest, F.expr(self._is_overridden(table)), "left_anti")
 
     def _relation(self, folders: list[str]) -> str:
-        return f"parquet.`{self.root.uri}/{{{','.join(folders)}}}`"
+        scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{self.root.uri}/{folder}`" for folder in folders)
+        return f"({scans})"
 
     @staticmethod
     def _is_overridden(table: _Table) -> str:
@@ -183,7 +184,8 @@ class Transaction(Snapshot):
         table.writes += 1
         if table.key:
             rows = rows.sortWithinPartitions(table.key)
-        rows.withColumn("_write", F.lit(table.writes)).write.parquet(f"{self.root.uri}/{folder}")
+        numbered = rows.select(*table.columns, F.lit(table.writes).alias("_write"), "_deleted")
+        numbered.write.parquet(f"{self.root.uri}/{folder}")
         table.parts[str(table.writes)] = folder
         return folder
 

@@ -20,26 +20,29 @@ from tallyloom.streaming.runner import Arrivals, StreamJob
 ORDER_STATE = "order_state"
 
 
-def order_fact_job(catalogue: RawTables) -> StreamJob:
-    """Upserts the documented order fact; merchant names come from ``catalogue``, which is not streamed."""
+def order_fact_job(catalogue: Source) -> StreamJob:
+    """Upserts the documented order fact. Merchants are not streamed; each batch reads them from ``catalogue``."""
 
     def apply(run: Transaction, batch: DataFrame) -> None:
         arrivals = Arrivals.record(run, batch)
         scope = arrivals.seen
         if run.has(ORDER_FACT):
             scope = of_orders(scope, touched_orders(arrivals.new, arrivals.seen))
-        run.upsert(ORDER_FACT, with_merchant(measured_orders(scope), catalogue, "merchant_name"), "order_id")
+        rows = with_merchant(measured_orders(scope), RawTables.of(run.spark, catalogue), "merchant_name")
+        run.upsert(ORDER_FACT, rows, "order_id")
 
     return StreamJob(ORDER_FEEDS, apply)
 
 
 def _update_daily_revenue(run: Transaction, batch: DataFrame) -> None:
+    """Value the touched orders again from all their rows so far, and move the difference into their days."""
     arrivals = Arrivals.record(run, batch)
-    new_rows_of_orders = map(arrivals.new.as_loaded, DAILY_REVENUE_JOB.feeds)
-    revalue_orders(run, arrivals.seen, KeySet.of("order_id", *new_rows_of_orders) if run.has(DAILY_TOTALS) else None)
+    news = (arrivals.new.as_loaded(feed) for feed in ("orders", "line_items"))
+    revalue_orders(run, arrivals.seen, KeySet.of("order_id", *news) if run.has(DAILY_TOTALS) else None)
 
 
 def _update_order_state(run: Transaction, batch: DataFrame) -> None:
+    """Let each touched order's whole log decide, so that an old change cannot revive a deleted order."""
     arrivals = Arrivals.record(run, batch.where(F.col("entity") == "order"))
     orders = KeySet.of("order_id", changed_ids(arrivals.new.as_loaded("order_changes"), "order"))
     changes = orders.rows_of(arrivals.seen.as_loaded("order_changes").withColumn("order_id", F.col("row_id")))

@@ -50,7 +50,7 @@ def _shipping_progress(rows: DataFrame) -> DataFrame:
 
 
 def _update_alerts(run: Transaction, batch: DataFrame) -> None:
-    """Judge anew the orders with news, and alert on the watched ones that the clock, the latest load, passes."""
+    """Look again at orders with news, and alert on the watched ones that the clock, the latest load, passes."""
     changed = materialize(batch)
     previous = datetime.fromisoformat(run.progress.get("clock", datetime.min.isoformat()))
     clock = max(previous, changed.agg(F.max("loaded_at")).first()[0] or previous)

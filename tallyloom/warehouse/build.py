@@ -75,6 +75,13 @@ class Warehouse:
                 return _log_entry(name, written, run.read(name), run_at, mark if name == ORDER_FACT else None)
 
             run.append(RUN_LOG, union_all(concurrently(self.spark, write, writers)))
+            run.progress["last_run_at"] = run_at.isoformat()
+
+    @property
+    def last_run_at(self) -> datetime | None:
+        """The time of the latest finished run, or None if the warehouse has not been built."""
+        stored = self.tables.progress.get("last_run_at")
+        return datetime.fromisoformat(stored) if stored else None
 
     def publish(self) -> None:
         """Make the models readable in their namespaces; needed once per session without a metastore."""

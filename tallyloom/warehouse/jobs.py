@@ -42,10 +42,11 @@ def warehouse_full_refresh(spark: SparkSession, source: str, target: str | None
 def warehouse_incremental_run(
     spark: SparkSession, source: str, target: str | None = None, run_times: Sequence[datetime] = ROUTINE_RUNS
 ) -> DataFrame:
-    """Do the routine refresh at each of the run times, and return the run log."""
+    """Do the routine refresh at each of the run times that is still to come, and return the run log."""
     warehouse = Warehouse(spark, source, target)
     for run_at, horizon in with_horizons(run_times):
-        warehouse.refresh_tables(run_at=run_at, loaded_before=horizon)
+        if run_at > (warehouse.last_run_at or datetime.min):
+            warehouse.refresh_tables(run_at=run_at, loaded_before=horizon)
     warehouse.publish()
     return warehouse.run_log()
 
@@ -60,7 +61,7 @@ def warehouse_sql_query(
 ) -> DataFrame:
     """Answer read-only SQL over the models, by default on revenue per product. An empty target is built."""
     warehouse = Warehouse(spark, source, target)
-    if not warehouse.tables.version:
+    if warehouse.last_run_at is None:
         warehouse.refresh_tables()
     warehouse.publish()
     return warehouse.catalog.sql(query)

@@ -73,6 +73,12 @@ def test_documented_revenue_is_everything_ordered(spark, shop):
     ]
 
 
+def test_cancelled_lines_count_unless_excluded(spark, tmp_path):
+    lines = [{**SHOP["line_items"][0], "line_status": "cancelled"}, SHOP["line_items"][1]]
+    source = write_feeds(tmp_path, orders=SHOP["orders"][:1], line_items=lines)
+    assert [order_fact(spark, source, exclude_cancelled=flag).first().revenue for flag in (False, True)] == [14.0, 4.0]
+
+
 def test_legacy_revenue_is_the_first_shipment_times_all_repeats(spark, shop):
     assert rows_of(order_fact_as_is(spark, shop), "order_id shipped_at line_count total_quantity revenue") == [
         ("empty", None, 0, None, None),

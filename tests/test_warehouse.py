@@ -12,7 +12,9 @@ from tallyloom.reporting.plain_sql import DAILY_REVENUE_AS_IS
 from tallyloom.sources.raw import SourceError
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS
 from tallyloom.warehouse.build import Warehouse
+from tallyloom.warehouse.jobs import warehouse_incremental_run
 from tallyloom.warehouse.models import MODELS
+from tallyloom.warehouse.plain_sql import WAREHOUSE_INCREMENTAL_RUN
 from tests.helpers import assert_matches_sql, at, crash_on_commit, rows_of, table, write_feeds
 
 CLEAN = {
@@ -112,6 +114,12 @@ def test_routine_runs_keep_stored_rows_and_a_full_refresh_forgets_them(spark, tm
     assert rows_of(spark.table("orders_dw.order_line_fact"), "line_item_id quantity") == [("L1", None), ("L2", None)]
 
 
+def test_an_interrupted_series_of_runs_goes_on_without_doubles(spark, messy, target):
+    with crash_on_commit(2):
+        warehouse_incremental_run(spark, messy, target)
+    assert_matches_sql(warehouse_incremental_run(spark, messy, target), messy, WAREHOUSE_INCREMENTAL_RUN)
+
+
 def test_command_line_from_csv_files_to_a_tested_warehouse(spark, tmp_path, target, capsys, caplog):
     for feed in RAW_FEEDS:
         with (tmp_path / f"{feed}.csv").open("w", newline="") as file:

@@ -52,7 +52,7 @@ def merge_versions(store: TableStore, versions: DataFrame) -> None:
 def merchant_history(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Merge all merchant versions into the stored history, in batches by load time, and return it."""
+    """Merge merchant versions, in batches by load time, into one validity period per merchant state."""
     store = TableStore(spark, target)
     for versions in load_batches(RawTables.of(spark, source), "merchant_versions", batches):
         merge_versions(store, versions)

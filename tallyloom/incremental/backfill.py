@@ -64,7 +64,7 @@ def control_totals(store: TableStore) -> DataFrame:
 def order_fact_month_backfill(
     spark: SparkSession, source: Source, target: str | None = None, pause_before: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Backfill all months in two sittings, pausing before one month, and return the control totals."""
+    """Rebuild the order fact by month, stopping once and resuming, and report each month's control totals."""
     raw, store = RawTables.of(spark, source), TableStore(spark, target)
     backfill_months(store, raw, end=pause_before)
     backfill_months(store, raw, resume=True)

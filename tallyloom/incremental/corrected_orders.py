@@ -58,14 +58,14 @@ def write_corrected_fact(run: Transaction, current: RawTables, touched: KeySet |
 def order_fact_change_merge(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Store the order fact from the raw tables, merge the log into it batch by batch, and return it."""
+    """Store the order fact, then merge the log of corrections into it, batch by batch."""
     return _catch_up(RawTables.of(spark, source), target, batches, CORRECTED_FACT, write_corrected_fact)
 
 
 def daily_revenue_change_merge(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Store daily revenue from the raw tables, merge the log into it batch by batch, and return it."""
+    """Store daily revenue, then keep it right under corrections that move, reprice, flag or delete orders."""
     return as_daily_report(_catch_up(RawTables.of(spark, source), target, batches, DAILY_TOTALS, revalue_orders))
 
 
@@ -91,7 +91,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def order_fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """What the whole log does to the order fact. Only orders that it can affect are valued and compared."""
+    """The orders that the corrections insert, delete or update. Only those they can affect are compared."""
     raw = RawTables.of(spark, source)
     winners = materialize(winning_changes(raw.as_loaded("order_changes")))
     affected = _affected_orders(raw, winners)

@@ -48,7 +48,7 @@ def write_legacy_fact(run: Transaction, raw: RawTables, run_at: datetime, mark:
 def order_fact_incremental_as_is(
     spark: SparkSession, source: Source, target: str | None = None, run_times: Sequence[datetime] = LEGACY_RUNS
 ) -> DataFrame:
-    """Refresh the legacy order fact by its mark at each of the run times, and return it."""
+    """Refresh the legacy order fact by its high-water mark at each run time, missing late rows as it does."""
     raw, store = RawTables.of(spark, source).require([*ORDER_FEEDS, "merchants"]), TableStore(spark, target)
     for run_at, horizon in with_horizons(run_times):
         with store.transaction() as run:

@@ -26,7 +26,7 @@ def append_offered_lines(store: TableStore, changes: DataFrame) -> None:
 def order_line_fact_append(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Store the raw lines, append the log's unseen lines in order of arrival, and return the table."""
+    """Store the line fact, then add lines with unseen ids from the corrections, never touching a stored one."""
     raw, store = RawTables.of(spark, source), TableStore(spark, target)
     if not store.has(LINE_FACT):
         store.publish(LINE_FACT, stamp(line_fact_rows(raw).withColumn("appended", F.lit(False))))
@@ -48,7 +48,7 @@ def merge_line_changes(store: TableStore, changes: DataFrame, run_at: datetime |
 def order_line_fact_upsert(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Store the raw lines, merge the log into them batch by batch, and return the table."""
+    """Store the line fact, then keep it in step with lines that corrections edit, add or delete."""
     raw, store = RawTables.of(spark, source), TableStore(spark, target)
     if not store.has(LINE_FACT):
         store.publish(LINE_FACT, stamp(line_fact_rows(raw).withColumn("last_change_id", F.lit(None).cast("long"))))

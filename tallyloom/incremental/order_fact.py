@@ -53,7 +53,7 @@ def refresh_order_fact(
 def order_fact_incremental(
     spark: SparkSession, source: Source, target: str | None = None, run_times: Sequence[datetime] = ROUTINE_RUNS
 ) -> DataFrame:
-    """Refresh the order fact at each of the run times and return it; it equals a full rebuild."""
+    """Recompute, at each run time, just the orders that newly loaded rows touch; it equals a full rebuild."""
     raw, store = RawTables.of(spark, source).require(ORDER_FEEDS), TableStore(spark, target)
     for run_at, horizon in with_horizons(run_times):
         refresh_order_fact(store, raw, run_at, horizon)

@@ -14,6 +14,7 @@ from tallyloom.sources.schemas import FEEDS, RAW_FEEDS
 from tallyloom.sources.store import Snapshot, TableStore
 
 DROP_STATUS = "drop_status"
+MISSING_FILES = "missing_files"
 REJECTED = "rejected_records"
 
 log = logging.getLogger(__name__)
@@ -41,21 +42,22 @@ def complete_drops(tables: Snapshot) -> DataFrame:
 def load_drops(store: TableStore, files: DataFrame) -> None:
     """Replace the nine raw tables, all together, with the good records of the complete drops.
 
-    Before anything is loaded, the ``drop_status`` table names every missing file. Bad records go to
+    Before anything is loaded, the ``missing_files`` table names every missing file. Bad records go to
     ``rejected_records``. Afterwards the store's folder can serve as the source of the warehouse.
     """
+    status = drop_status(files)
+    missing = store.publish(MISSING_FILES, status.where(F.col("status") == "missing").drop("status")).count()
+    if missing:
+        log.warning("%d files are missing and their drops are refused; see table %s", missing, MISSING_FILES)
     with store.transaction() as run:
-        status = run.replace(DROP_STATUS, drop_status(files))
-        missing = status.where(F.col("status") == "missing").count()
-        if missing:
-            log.warning("%d files are missing and their drops are refused; see table %s", missing, DROP_STATUS)
+        run.replace(DROP_STATUS, status)
         records = read_records(having_key(files, complete_drops(run), "drop_id"), RAW_FEEDS)
         tables = {FEEDS[feed].table: accepted(records, feed) for feed in RAW_FEEDS} | {REJECTED: rejected(records)}
         concurrently(store.spark, lambda name: run.replace(name, tables[name]), tables)
 
 
 def raw_csv_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load all drops, and report each one's status and its good and bad records per feed."""
+    """Load the complete CSV drops into the raw tables, and count good and bad records per drop and feed."""
     store = TableStore(spark, target)
     load_drops(store, RawTables.of(spark, source).as_loaded("csv_drops"))
     good = [store.read(FEEDS[feed].table).select("drop_id", "feed", F.lit(1).alias("good")) for feed in RAW_FEEDS]

@@ -38,12 +38,8 @@ def raw_csv_export(spark: SparkSession, source: Source, target: str | None = Non
     store = TableStore(spark, target)
     export_raw_tables(store, RawTables.of(spark, source).require(RAW_FEEDS))
     cells = union_all(_cells(read_csv(spark, feed, path), feed) for feed, path in exported_folders(store).items())
-    declared = [(feed, name, kind == TEXT) for feed in RAW_FEEDS for name, kind in FEEDS[feed].columns.items()]
-    columns = spark.range(1).select(
-        F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in declared))).alias("feed", "column_name", "is_text")
-    )
     return (
-        union_all([cells.groupBy("feed", "column_name", "value").count(), columns])
+        union_all([cells.groupBy("feed", "column_name", "value").count(), _declared_columns(spark)])
         .groupBy("feed", "column_name")
         .agg(
             total("count").alias("row_count"),
@@ -70,6 +66,12 @@ def load_csv_folder(store: TableStore, folder: str) -> None:
         concurrently(run.spark, load, RAW_FEEDS)
 
 
+def _declared_columns(spark: SparkSession) -> DataFrame:
+    """One row per column, so that those of an empty table are profiled too."""
+    rows = (f"('{feed}', '{name}', {kind == TEXT})" for feed in RAW_FEEDS for name, kind in FEEDS[feed].columns.items())
+    return spark.sql(f"VALUES {', '.join(rows)} AS declared(feed, column_name, is_text)")
+
+
 def _cells(rows: DataFrame, feed: str) -> DataFrame:
     as_text = rows.select(F.lit(feed).alias("feed"), *(F.col(name).cast("string") for name in rows.columns))
     return as_text.unpivot("feed", rows.columns, "column_name", "value")

@@ -75,22 +75,25 @@ class OrderModel:
         return scored.select(*orders.columns, self.score().alias("score"))
 
     def _with_inputs(self, saved: Snapshot, orders: DataFrame, items: DataFrame | None) -> DataFrame:
-        encoded = orders
+        """Add the ``inputs``. An order with several values of an id gets the average of their means."""
+        encoded, overall = orders, saved.progress["label_mean"]
         for key, weight in self.smoothing.items():
-            labels, count = (
-                or_zero(name) - or_zero(F.get(f"{name}_by_fold", "fold")) for name in ("label_sum", "label_count")
-            )
-            mean = (labels + weight * saved.progress["label_mean"]) / (count + weight)
+            mean = (_outside_fold("label_sum") + weight * overall) / (_outside_fold("label_count") + weight)
             sums = saved.read(f"{key}_labels")
             if key in orders.columns:
                 encoded = lookup(encoded, sums, key).select(*encoded.columns, mean.alias(f"{key}_mean"))
             else:
-                means = lookup(_holders(orders, items, key), sums, key).groupBy("order_id")
-                encoded = encoded.join(large(means.agg(F.avg(mean).alias(f"{key}_mean"))), "order_id", "left")
-        encoded = encoded.fillna(saved.progress["label_mean"], [f"{key}_mean" for key in self.smoothing])
+                by_order = lookup(_holders(orders, items, key), sums, key).groupBy("order_id")
+                encoded = encoded.join(large(by_order.agg(F.avg(mean).alias(f"{key}_mean"))), "order_id", "left")
+        encoded = encoded.fillna(overall, [f"{key}_mean" for key in self.smoothing])
         return encoded.withColumn("inputs", F.array(*(feature.cast("double") for feature in self.features())))
 
 
+def _outside_fold(name: str) -> Column:
+    """A saved sum without the part of the row's own fold. Orders to be scored have no fold."""
+    return or_zero(name) - or_zero(F.get(f"{name}_by_fold", "fold"))
+
+
 def _holders(orders: DataFrame, items: DataFrame | None, key: str) -> DataFrame:
     """The rows that carry an id, each with its order's columns."""
     return orders if key in orders.columns else lookup(items, large(orders), "order_id", "inner")

@@ -56,7 +56,7 @@ def match_nearest(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataF
 
 
 def _sweep(blocks: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """One verdict per pair and per unpaired event of each block."""
+    """One verdict per pair and per unpaired event of each block. Most events are alone and skip Python."""
     arrow_type = to_arrow_type(DataType.fromDDL(VERDICTS))
 
     @F.arrow_udf(VERDICTS)
@@ -65,7 +65,9 @@ def _sweep(blocks: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
         return pa.array([settle_block(block, max_gap) for block in events], arrow_type)
 
     gathered = blocks.groupBy(*keys, "block").agg(F.collect_list(F.struct(*EVENT, "outside")).alias("events"))
-    return gathered.select(*keys, F.inline_outer(settle("events")))
+    is_alone = F.size("events") == 1
+    alone = gathered.where(is_alone).select(*keys, F.inline("events"), F.lit(True).alias("settled"))
+    return union_all([gathered.where(~is_alone).select(*keys, F.inline_outer(settle("events"))), alone.drop("outside")])
 
 
 def _cut_into_blocks(events: DataFrame, keys: Sequence[str], block_rows: int, shift: int) -> DataFrame:

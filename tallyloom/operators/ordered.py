@@ -56,10 +56,13 @@ def look_back(
     To split, the table is cut into even slices of its sort order. Each slice gets its own window, seeded with
     one row that sums up the slices before it.
     """
+    if not keys:
+        one_group = rows.withColumn("_table", F.lit(0))
+        return look_back(one_group, ["_table"], order, sums=sums, latest=latest, split=True).drop("_table")
     sums, latest = sums or {}, latest or {}
     inputs = rows.withColumns({**sums, **latest})
     if split is None:
-        split = not keys or has_large_group(rows.select(*keys))
+        split = has_large_group(rows.select(*keys))
     if not split:
         return _accumulate(inputs, _earlier_rows(keys, order), sums, latest)
 
@@ -103,10 +106,9 @@ def _carried_over(
     Slices are consecutive ranges of the sorted table, so only a slice's last group can continue. Every frame
     made here has one row per slice, that is per shuffle partition.
     """
-    if keys:
-        last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*keys)).alias("_last_group"))
-        sliced = sliced.join(F.broadcast(last_groups), "_slice").where(F.struct(*keys) == F.col("_last_group"))
-    tails = sliced.groupBy("_slice", *keys).agg(
+    last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*keys)).alias("_last_group"))
+    continuing = sliced.join(F.broadcast(last_groups), "_slice").where(F.struct(*keys) == F.col("_last_group"))
+    tails = continuing.groupBy("_slice", *keys).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in latest),
     )

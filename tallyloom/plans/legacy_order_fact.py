@@ -51,7 +51,7 @@ def legacy_fact_rows(raw: RawTables) -> DataFrame:
 
 
 def order_fact_as_is(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the legacy order fact and return it."""
+    """Rebuild the legacy order fact: one row per order, valued by its first shipment with repeats included."""
     raw = RawTables.of(spark, source).require([*ORDER_FEEDS, "merchants"])
     fact = TableStore(spark, target).publish("order_fact_as_is", stamp(legacy_fact_rows(raw)))
     return fact.drop("revenue_cents", *AUDIT_COLUMNS)

@@ -31,6 +31,6 @@ def line_fact_rows(raw: RawTables) -> DataFrame:
 
 
 def order_line_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the line fact and return it."""
+    """Rebuild the line fact: every order line once, with price and revenue in dollars, null where unknown."""
     rows = stamp(line_fact_rows(RawTables.of(spark, source)))
     return TableStore(spark, target).publish(LINE_FACT, rows).drop(*AUDIT_COLUMNS)

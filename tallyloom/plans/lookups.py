@@ -32,10 +32,10 @@ def with_product(rows: DataFrame, raw: RawTables, *columns: str) -> DataFrame:
 
 
 def lkp_merchants(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Replace the merchant lookup table and return its rows."""
+    """Replace the merchant lookup: each merchant's current state, once and unchanged."""
     return TableStore(spark, target).publish("lkp_merchants", merchant_lookup(RawTables.of(spark, source)))
 
 
 def lkp_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Replace the product lookup table and return its rows."""
+    """Replace the product lookup: each product once, with its list price in dollars."""
     return TableStore(spark, target).publish("lkp_products", product_lookup(RawTables.of(spark, source)))

@@ -84,9 +84,10 @@ def order_fact_checks(fact: DataFrame, raw: RawTables) -> list[Check]:
 def order_fact(
     spark: SparkSession, source: Source, target: str | None = None, exclude_cancelled: bool = False
 ) -> DataFrame:
-    """Rebuild the order fact and return it. Readers see the new table only if it passes its checks.
+    """Rebuild the documented order fact: one row per order, with revenue from all its lines.
 
-    Finance's figure is gross, so cancelled lines count unless ``exclude_cancelled`` is set.
+    Readers see the new table only if it passes its checks. Finance's figure is gross, so cancelled lines count
+    unless ``exclude_cancelled`` is set.
     """
     raw = RawTables.of(spark, source).require([*ORDER_FEEDS, "merchants"])
     if exclude_cancelled:

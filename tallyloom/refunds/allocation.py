@@ -72,13 +72,13 @@ def net_of_refunds(lines: DataFrame, allocations: DataFrame) -> DataFrame:
 
 
 def refund_allocation(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the allocation table and return it."""
+    """Rebuild the table that allocates every refund to order lines, in cents that add up exactly."""
     with TableStore(spark, target).transaction() as run:
         return run.replace(ALLOCATION, allocate_refunds(RawTables.of(spark, source))).drop("refunded_at")
 
 
 def order_line_net_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the line fact with refunds and net revenue, and return it."""
+    """Rebuild the net line fact: each line's gross value, its share of refunds, and what is left."""
     raw = RawTables.of(spark, source)
     with TableStore(spark, target).transaction() as run:
         return run.replace(NET_FACT, net_of_refunds(raw.unique("line_items"), allocate_refunds(raw)))

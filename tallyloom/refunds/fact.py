@@ -67,7 +67,7 @@ def real_refunds(raw: RawTables, sources: Iterable[str] = SOURCES) -> DataFrame:
 
 
 def refunds_unified(spark: SparkSession, source: Source) -> DataFrame:
-    """The three feeds in one schema. Only the loader's repeats are removed."""
+    """The three refund feeds in one schema. Only the loader's repeats are removed."""
     return refund_rows(RawTables.of(spark, source)).select(
         "source",
         "refund_id",
@@ -98,7 +98,10 @@ def refund_tenders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def refund_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the refund fact and return it. Readers see the new table only if its key is sound."""
+    """Rebuild the refund fact: one row per real refund, counting once what two feeds both report.
+
+    Readers see the new table only if its key is sound.
+    """
     with TableStore(spark, target).transaction() as run:
         fact = run.replace(REFUND_FACT, real_refunds(RawTables.of(spark, source)))
         enforce(key_checks(REFUND_FACT, fact, "source", "refund_id"))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.schemas import FEEDS, TIME, struct_of
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(rows: DataFrame, feed: str, path: str) -> None:

@@ -25,7 +25,7 @@ from tallyloom.sources.scratch import scratch_folder, scratch_scope
 
 COMMITS = "_commits"
 MAX_PARTS = 32
-REWRITE_AT_SHARE = 0.25
+PART_GROWTH = 2
 
 
 @dataclass
@@ -190,14 +190,18 @@ class Transaction(Snapshot):
         return folder
 
     def _compact(self, name: str, table: _Table) -> None:
-        """Fold the later parts into one, and take in the first only once they are a fair share of it."""
-        first, *later = table.folders
-        later_bytes = sum((self.root / folder).size() for folder in later)
-        if later_bytes < REWRITE_AT_SHARE * (self.root / first).size():
-            rows, table.parts = self._current(table, later), {"first": first}
-        else:
-            rows, table.parts = self._current(table, table.folders).where("NOT _deleted"), {}
-        self._write(name, table, rows)
+        """Fold the newer half of the parts into one, with as many older parts as are not much larger.
+
+        Parts thus grow geometrically with age, and a row is rewritten only a logarithmic number of times.
+        """
+        folders = table.folders
+        sizes = [(self.root / folder).size() for folder in folders]
+        kept = MAX_PARTS // 2
+        while kept and sizes[kept - 1] <= PART_GROWTH * sum(sizes[kept:]):
+            kept -= 1
+        rows = self._current(table, folders[kept:])
+        table.parts = dict(list(table.parts.items())[:kept])
+        self._write(name, table, rows if kept else rows.where("NOT _deleted"))
 
 
 class TableStore(Snapshot):

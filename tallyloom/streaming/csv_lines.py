@@ -1,6 +1,7 @@
 """The line fact, fed by resellers' line-item files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.incremental.batches import DEFAULT_BATCHES, unseen
 from tallyloom.ingest.drops import REJECTED
@@ -28,6 +29,8 @@ CSV_LINES_JOB = StreamJob(("csv_drops",), _append_lines)
 def order_line_fact_csv_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the delivered files, append their unseen lines, keep their bad records, and return the fact."""
-    store = CSV_LINES_JOB.replay(RawTables.of(spark, source), TableStore(spark, target), batches)
+    """Stream resellers' line-item files into the line fact, appending unseen lines and keeping bad records."""
+    raw = RawTables.of(spark, source)
+    line_files = raw.replacing(csv_drops=raw.as_loaded("csv_drops").where(F.col("feed") == "line_items"))
+    store = CSV_LINES_JOB.replay(line_files, TableStore(spark, target), batches)
     return store.read(LINE_FACT).drop(*AUDIT_COLUMNS)

@@ -59,7 +59,7 @@ ORDER_STATE_JOB = StreamJob(("order_changes",), _update_order_state)
 def order_fact_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream orders, lines, shipments and shipment lines into the order fact, and return it."""
+    """Stream orders, lines, shipments and shipment lines into the documented order fact."""
     raw = RawTables.of(spark, source)
     store = order_fact_job(raw).replay(raw, TableStore(spark, target), batches)
     return store.read(ORDER_FACT).select("order_id", "merchant_id", "merchant_name", "ordered_at", *MEASURES)
@@ -68,7 +68,7 @@ def order_fact_stream(
 def daily_revenue_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream orders and their lines into the daily revenue table, and return it."""
+    """Stream orders and their lines into the daily revenue table, whichever arrive first."""
     store = DAILY_REVENUE_JOB.replay(RawTables.of(spark, source), TableStore(spark, target), batches)
     return as_daily_report(store.read(DAILY_TOTALS))
 
@@ -76,7 +76,7 @@ def daily_revenue_stream(
 def order_state_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Start from the raw orders, stream the corrections into their current state, and return it."""
+    """Mirror the current state of every order: the raw orders, changed by a stream of corrections."""
     raw, store = RawTables.of(spark, source), TableStore(spark, target)
     if not store.has(ORDER_STATE):
         unchanged = {"change_count": F.lit(0).cast("long"), "last_change_id": F.lit(None).cast("long")}

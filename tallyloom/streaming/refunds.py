@@ -24,6 +24,6 @@ REFUND_FACT_JOB = StreamJob(REFUND_FEEDS, _update_refunds)
 def refund_fact_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the three refund feeds into the refund fact, and return it."""
+    """Stream the three refund feeds into the refund fact, merging tenders and twins that arrive apart."""
     store = REFUND_FACT_JOB.replay(RawTables.of(spark, source), TableStore(spark, target), batches)
     return store.read(REFUND_FACT).drop("tender_count")

@@ -72,7 +72,7 @@ LATE_SHIPMENT_ALERTS_JOB = StreamJob(("orders", "shipments"), _update_alerts, ag
 def hourly_shipments_stream(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream shipments into hourly counts of those loaded within 48 hours and later, and return them."""
+    """Stream shipments into hourly counts of those loaded within 48 hours and those loaded later."""
     return HOURLY_SHIPMENTS_JOB.replay(RawTables.of(spark, source), TableStore(spark, target), batches).read(HOURLY)
 
 

@@ -72,11 +72,14 @@ class Catalog:
         if model.materialized != "view":
             return tables.columns(model.name), tables.as_sql(model.name)
         if model.layer == "staging":
-            columns, rest = staging_columns(model.feed), self.qualified(f"base_{model.feed}")
-        else:
-            columns = DAILY_REVENUE_COLUMNS
-            rest = f"{self.qualified('order_fact')} WHERE NOT {IS_TEST_ORDER_SQL} GROUP BY 1 ORDER BY 1 NULLS LAST"
-        return list(columns), f"SELECT {', '.join(f'{sql} AS {name}' for name, sql in columns.items())} FROM {rest}"
+            return _select(staging_columns(model.feed), f"FROM {self.qualified(f'base_{model.feed}')}")
+        real_orders = f"{self.qualified('order_fact')} WHERE NOT {IS_TEST_ORDER_SQL}"
+        return _select(DAILY_REVENUE_COLUMNS, f"FROM {real_orders} GROUP BY order_date ORDER BY order_date NULLS LAST")
+
+
+def _select(columns: dict[str, str], clauses: str) -> tuple[list[str], str]:
+    expressions = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return list(columns), f"SELECT {expressions} {clauses}"
 
 
 def _quoted(text: str) -> str:

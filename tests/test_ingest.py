@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.csv_fields import split_fields
-from tallyloom.ingest.drops import DROP_STATUS, REJECTED, raw_csv_load, source_schema_drift, stg_orders_from_csv
+from tallyloom.ingest.drops import MISSING_FILES, REJECTED, raw_csv_load, source_schema_drift, stg_orders_from_csv
 from tallyloom.ingest.export import exported_folders, load_csv_folder, raw_csv_export
 from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.raw import SourceError
@@ -18,7 +19,7 @@ from tallyloom.sources.store import TableStore
 from tallyloom.streaming.csv_lines import order_line_fact_csv_stream
 from tallyloom.warehouse.jobs import warehouse_setup_from_csv
 from tests.brute_force import fields_of, lines_of, records_of
-from tests.helpers import crash_on_commit, frame, ordered, read_feed, rows_of
+from tests.helpers import at, crash_on_commit, frame, ordered, read_feed, rows_of, table, write_feeds
 
 
 def drops_of(source: str) -> dict[int, dict[str, dict]]:
@@ -106,11 +107,13 @@ def test_setup_states_each_drops_figure_also_after_a_stop(spark, source, target)
             distinct = len({order["order_id"] for order in orders})
             expected.append((drop_id, distinct, dollars([cents for _, cents in values]), dollars(non_test)))
 
-    with crash_on_commit():
+    with crash_on_commit(2):
         warehouse_setup_from_csv(spark, source, target)
+    assert rows_of(TableStore(spark, target).read(MISSING_FILES)) == ordered(
+        (drop_id, feed) for drop_id, files in drops_of(source).items() for feed in RAW_FEEDS if feed not in files
+    )
     assert rows_of(warehouse_setup_from_csv(spark, source, target)) == ordered(expected)
     store = TableStore(spark, target)
-    assert not store.read(DROP_STATUS).where("status = 'missing'").isEmpty()
     assert spark.table("orders_dw.order_fact").count() == store.read("raw_orders").select("order_id").distinct().count()
 
 
@@ -153,6 +156,23 @@ def test_export_round_trips_every_value(spark, source, target):
     assert rows_of(profile) == ordered(expected)
 
 
+def test_export_keeps_every_mix_of_awkward_characters(spark, tmp_path, target):
+    # Made-up names of the characters that CSV readers and writers treat specially.
+    awkward = ['"', "\\", ",", "\r", "\n", " ", "\t", "#", "\0", "\ufeff", "\u2028", "a"]
+    names = ["".join(chars) for length in (1, 2, 3) for chars in product(awkward, repeat=length)] + ["null", "\\N"]
+    rows = [(name, name, None, name, at("0987-06-05 04:03:02.000100")) for name in names]
+    source = write_feeds(
+        tmp_path / "raw",
+        merchants=table(" ".join(FEEDS["merchants"].columns), *rows),
+        line_items=table("line_item_id line_status", *((name, name) for name in names)),
+    )
+    raw_csv_export(spark, source, target)
+    folders = exported_folders(TableStore(spark, target))
+    assert rows_of(read_csv(spark, "merchants", folders["merchants"])) == ordered(rows)
+    with next(Path(folders["line_items"].removeprefix("file:")).glob("*.csv")).open(newline="") as text:
+        assert [record["line_status"] for record in csv.DictReader(text)] == names
+
+
 def test_a_folder_that_lacks_files_is_refused_by_name(spark, tmp_path, target):
     (tmp_path / "orders.csv").write_text("order_id\n")
     with pytest.raises(SourceError) as refusal:

@@ -109,10 +109,10 @@ def test_rows_of_another_shape_or_key_are_refused(spark, store):
             run.upsert("t", pairs(spark, ("a", 1)), "value")
 
 
-@pytest.mark.parametrize("share", [0.0, 1000.0], ids=["into the first part", "among the later parts"])
-def test_compaction_keeps_rows_and_deletions(spark, store, monkeypatch, share):
+@pytest.mark.parametrize("growth", [1000, 0], ids=["into the first part", "among the later parts"])
+def test_compaction_keeps_rows_and_deletions(spark, store, monkeypatch, growth):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    monkeypatch.setattr(store_module, "REWRITE_AT_SHARE", share)
+    monkeypatch.setattr(store_module, "PART_GROWTH", growth)
     store.publish("t", pairs(spark, *((key, 0) for key in "abcdefg")))
     with store.transaction() as run:
         for step, doomed in enumerate("cdef", start=1):

@@ -41,7 +41,7 @@ def merge_line_changes(store: TableStore, changes: DataFrame, run_at: datetime |
         admitted = admit_changes(run, changes.where(F.col("entity") == "line"))
         lines = KeySet(changed_ids(admitted, "line"))
         rows = as_line_fact(new_rows(admitted, "line"), "change_id").withColumnRenamed("change_id", "last_change_id")
-        stored = lines.rows_of(run.read(LINE_FACT))
+        stored = lines.narrow(run.read(LINE_FACT))
         run.upsert(LINE_FACT, restamp(rows, stored, "line_item_id", run_at), "line_item_id", replacing=lines.ids)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.incremental.batches import of_orders
 from tallyloom.incremental.corrections import changed_ids, corrected, new_rows, winning_changes
 from tallyloom.incremental.schedule import ROUTINE_RUNS, advance, with_horizons
+from tallyloom.operators.joins import large
 from tallyloom.operators.key_set import KeySet
 from tallyloom.refunds.allocation import ALLOCATION, NET_FACT, allocate_refunds, net_of_refunds
 from tallyloom.sources.raw import RawTables, Source
@@ -52,18 +53,19 @@ def _reallocate(run: Transaction, current: RawTables, new: RawTables) -> None:
     new allocations and not through the touched orders.
     """
     changes, new_lines = new.as_loaded("order_changes"), new.as_loaded("line_items")
-    changed_lines = KeySet.of("line_item_id", new_lines, changed_ids(changes, "line"))
+    edited = KeySet.of("line_item_id", changed_ids(changes, "line"))
     orders = KeySet.of(
         "order_id",
         *(new.as_loaded(feed) for feed in REFUND_FEEDS),
         new_lines,
         new_rows(changes, "line"),
-        changed_lines.rows_of(run.read(NET_FACT)),
+        edited.rows_of(run.read(NET_FACT)),
     )
     before = orders.rows_of(run.read(ALLOCATION))
     after = run.upsert(ALLOCATION, allocate_refunds(of_orders(current, orders)), "order_id", replacing=orders.ids)
 
-    lines = KeySet.of("line_item_id", changed_lines.ids, before, after)
-    remaining = lines.rows_of(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
-    rows = net_of_refunds(remaining, lines.rows_of(run.read(ALLOCATION)))
+    lines = KeySet.of("line_item_id", new_lines, edited.ids, before, after)
+    nearby = lines.narrow(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
+    remaining = nearby.join(large(lines.ids), "line_item_id", "left_semi")
+    rows = net_of_refunds(remaining, lines.narrow(run.read(ALLOCATION)))
     run.upsert(NET_FACT, rows, "line_item_id", replacing=lines.ids)

@@ -26,7 +26,7 @@ def touched_orders(new: RawTables, seen: RawTables) -> KeySet:
     return KeySet.of(
         "order_id",
         *(new.as_loaded(feed) for feed in ("orders", "line_items", "shipments")),
-        parcels.rows_of(seen.as_loaded("shipments")),
+        parcels.rows_of(seen.as_loaded("shipments").select("shipment_id", "order_id")),
     )
 
 
@@ -45,7 +45,7 @@ def refresh_order_fact(
             run.replace(ORDER_FACT, stamp(measured_orders(seen), run_at))
         elif start < end:
             orders = touched_orders(raw.loaded_between(start, end), seen)
-            stored = orders.rows_of(run.read(ORDER_FACT))
+            stored = orders.narrow(run.read(ORDER_FACT))
             fresh = measured_orders(of_orders(seen, orders))
             run.upsert(ORDER_FACT, restamp(fresh, stored, "order_id", run_at), "order_id")
 

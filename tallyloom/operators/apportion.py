@@ -36,7 +36,7 @@ def apportion_instalments(
     """Divide a group's successive instalments so that no taker ever gets more in all than its ``weight``.
 
     An instalment raises the group's total from ``paid_before`` to ``paid_after``, at most the sum of the
-    weights. The result adds each ``taker`` with a positive ``share`` to the instalment's columns.
+    weights. The result adds each ``taker`` and its ``share``, never negative, to the instalment's columns.
 
     Each share is what the taker is due of the new total less what it was due of the old one, so no instalment
     waits for another. Largest remainders could take a unit back as the total grows. Halving cannot: a total is
@@ -46,12 +46,21 @@ def apportion_instalments(
     paths = _halving_paths(takers, keys, taker, split)
 
     def halve(amount: Column, step: Column) -> Column:
-        first_half = floor_div(amount.cast(WIDE_INTEGER) * step["first"] + floor_div(step["both"], 2), step["both"])
+        first_half = _nearest_part(amount, step["first"], step["both"])
         return F.when(step["in_first"], first_half).otherwise(amount - first_half)
 
-    share = F.aggregate("path", "paid_after", halve) - F.aggregate("path", "paid_before", halve)
+    def due(paid: str) -> Column:
+        return F.when(F.col(paid) == 0, 0).otherwise(F.aggregate("path", paid, halve))
+
     shares = instalments.where(F.col("paid_after") > F.col("paid_before")).join(paths, list(keys))
-    return shares.select(*instalments.columns, taker, share.alias("share")).where(F.col("share") > 0)
+    return shares.select(*instalments.columns, taker, (due("paid_after") - due("paid_before")).alias("share"))
+
+
+def _nearest_part(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` to the nearest unit, in slower wide arithmetic only where 64 bits overflow."""
+    half = F.shiftright(whole, 1)
+    scaled = (F.try_add(F.try_multiply(amount, part), half), amount.cast(WIDE_INTEGER) * part + half)
+    return F.coalesce(*(F.call_function("div", value, whole) for value in scaled))
 
 
 def _halving_paths(takers: DataFrame, keys: Sequence[str], taker: str, split: bool | None) -> DataFrame:
@@ -59,7 +68,7 @@ def _halving_paths(takers: DataFrame, keys: Sequence[str], taker: str, split: bo
     sizes = takers.groupBy(*keys).agg(F.length(F.bin(F.count("*") - 1)).alias("_bits"))
     place = F.col("_place") - 1
     steps = (
-        lookup(number_rows(takers, keys, [taker], "_place", split), sizes, keys)
+        number_rows(lookup(takers, sizes, keys), keys, [taker], "_place", split)
         .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
         .withColumn("_pair", F.call_function("shiftright", place, F.col("_bit") + 1))
         .withColumn("in_first", F.getbit(place, F.col("_bit")) == 0)

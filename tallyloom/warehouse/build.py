@@ -36,15 +36,19 @@ TESTED_KEYS = {
 class Warehouse:
     """The models over a folder of raw tables, with lookups and facts stored in ``target``.
 
-    Without a target the warehouse is temporary, and its namespaces get a unique prefix so that it cannot
-    displace the real one in a shared metastore.
+    Without a target the warehouse is temporary. Unless it is given a ``prefix`` for its namespaces, it then
+    takes a unique one, so that it cannot displace the real warehouse in the catalog.
     """
 
-    def __init__(self, spark: SparkSession, source: str | PathLike, target: str | None = None, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, source: str | PathLike, target: str | None = None, prefix: str | None = None
+    ):
+        if prefix is None:
+            prefix = "" if target else f"scratch_{uuid4().hex[:12]}_"
         self.spark = spark
         self.source = fspath(source)
         self.tables = TableStore(spark, target)
-        self.catalog = Catalog(spark, prefix if target else f"scratch_{uuid4().hex[:12]}_")
+        self.catalog = Catalog(spark, prefix)
 
     def run(self, full_refresh: bool = False, run_at: datetime | None = None) -> None:
         """Refresh the stored models and publish all models in the catalog."""

@@ -35,8 +35,13 @@ REVENUE_PER_PRODUCT_QUESTION = f"""
 
 
 def warehouse_full_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild all models, whatever was stored before, and list them with their sizes."""
-    return _rebuilt(spark, source, target).inventory()
+    """Rebuild all models, whatever was stored before, and list them with their sizes.
+
+    Afterwards they can be read by name, as in ``spark.table("orders_dw.order_fact")``. Only in a metastore
+    that others share does a run without a target keep to namespaces of its own.
+    """
+    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return _rebuilt(spark, source, target, prefix="" if is_private else None).inventory()
 
 
 def warehouse_incremental_run(
@@ -90,7 +95,7 @@ def warehouse_setup_from_csv(spark: SparkSession, source: Source, target: str |
     )
 
 
-def _rebuilt(spark: SparkSession, source: str, target: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, source, target)
+def _rebuilt(spark: SparkSession, source: str, target: str | None, prefix: str | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, source, target, prefix)
     warehouse.run(full_refresh=True)
     return warehouse

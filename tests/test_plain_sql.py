@@ -11,6 +11,7 @@ from tallyloom.warehouse.plain_sql import REVENUE_PER_PRODUCT
 from tests.helpers import assert_matches_sql
 
 JOBS = all_jobs()
+TABLES = ("sample", "messy")
 
 # These are tested against brute force, an exact round trip or error bounds instead.
 WITHOUT_SQL = {
@@ -59,15 +60,16 @@ def compare(spark, source: str, name: str) -> int:
 def comparisons(request, spark):
     """Runs the selected comparisons side by side; on inputs this small a job leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            (tables, name): pool.submit(compare, spark, request.getfixturevalue(tables), name)
-            for tables, name in ((params["tables"], params["name"]) for params in selected)
-        }
+    results = {}
+    for tables in TABLES:
+        with ThreadPoolExecutor(4) as pool:
+            for name in (params["name"] for params in selected if params["tables"] == tables):
+                results[tables, name] = pool.submit(compare, spark, request.getfixturevalue(tables), name)
+    return results
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
-@pytest.mark.parametrize("tables", ["sample", "messy"])
+@pytest.mark.parametrize("tables", TABLES)
 def test_job_matches_its_statement(comparisons, tables, name):
     assert comparisons[tables, name].result() > 0
 

@@ -12,7 +12,7 @@ from tallyloom.reporting.plain_sql import DAILY_REVENUE_AS_IS
 from tallyloom.sources.raw import SourceError
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS
 from tallyloom.warehouse.build import Warehouse
-from tallyloom.warehouse.jobs import warehouse_incremental_run
+from tallyloom.warehouse.jobs import warehouse_full_refresh, warehouse_incremental_run
 from tallyloom.warehouse.models import MODELS
 from tallyloom.warehouse.plain_sql import WAREHOUSE_INCREMENTAL_RUN
 from tests.helpers import assert_matches_sql, at, crash_on_commit, rows_of, table, write_feeds
@@ -93,6 +93,12 @@ def test_empty_and_writing_statements_are_refused(spark, built, statement):
     assert spark.catalog.tableExists("built_orders_dw.order_fact")
 
 
+def test_a_full_refresh_is_readable_where_it_says_and_other_temporary_ones_keep_apart(spark, messy, tmp_path):
+    inventory = warehouse_full_refresh(spark, write_feeds(tmp_path, **CLEAN)).collect()
+    Warehouse(spark, messy).run()
+    assert all(spark.table(f"{row.namespace}.{row.model}").count() == row.row_count for row in inventory)
+
+
 def test_missing_sources_are_all_named(spark, tmp_path):
     with pytest.raises(SourceError, match="raw_orders.*raw_line_items.*raw_merchants.*raw_products"):
         Warehouse(spark, tmp_path).run()

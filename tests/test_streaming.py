@@ -82,6 +82,19 @@ def test_files_in_any_order_with_repeats_across_them_give_the_batch_result(spark
     assert_matches_sql(as_daily_report(days.read(DAILY_TOTALS)), messy, DAILY_REVENUE)
 
 
+def test_a_live_query_picks_up_files_that_land_while_it_runs(spark, messy, tmp_path, target):
+    store, landing = TableStore(spark, target), str(tmp_path / "landing")
+    query = HOURLY_SHIPMENTS_JOB.start(store, landing, every="200 milliseconds")
+    try:
+        HOURLY_SHIPMENTS_JOB.land(RawTables.of(spark, messy), landing)
+        # The first wait may be ended by a trigger that listed the folder before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(store.read(HOURLY), messy, plain_sql.HOURLY_SHIPMENTS_STREAM)
+
+
 def test_alerts_rise_with_the_clock_change_and_are_withdrawn(spark, tmp_path, target):
     source = write_feeds(
         tmp_path / "raw",

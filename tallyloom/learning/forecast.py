@@ -25,11 +25,12 @@ def merchant_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     orders = raw.as_loaded("orders").where(is_real_order() & F.col("merchant_id").isNotNull())
     span = orders.agg(F.min("ordered_at"), F.max("ordered_at")).first()
     first, last = ((time or EPOCH).date() for time in span)
+    first_day = F.lit(first.isoformat()).cast("date")
     history_days = (last - first).days + 1
     dates_per_weekday = [len(range(weekday, history_days, WEEK)) for weekday in range(WEEK)]
 
     # Distances are in half weeks, which makes them whole numbers.
-    elapsed = F.datediff("order_date", F.lit(first))
+    elapsed = F.datediff("order_date", first_day)
     distance = 2 * floor_div(elapsed, WEEK) - F.get(F.lit(dates_per_weekday), elapsed % WEEK) + 1
     squared_distances = sum(dates * (dates * dates - 1) // 3 for dates in dates_per_weekday)
     cents = F.col("revenue_cents").cast(WIDE_INTEGER)
@@ -47,7 +48,7 @@ def merchant_revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("day", F.explode(F.lit(list(range(history_days, history_days + WEEK)))))
         .select(
             "merchant_id",
-            F.date_add(F.lit(first), day).alias("forecast_date"),
+            F.date_add(first_day, day).alias("forecast_date"),
             (scaled.cast("double") / (dates.cast("double") * squared_distances)).alias("forecast_cents"),
         )
     )

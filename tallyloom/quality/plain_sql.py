@@ -115,7 +115,8 @@ SOURCE_FRESHNESS = " UNION ALL ".join(
 
 LAGS = " UNION ALL ".join(
     f"""SELECT '{name}' AS feed, date_trunc('month', loaded_at)::DATE AS load_month,
-        floor((epoch_us(loaded_at) - epoch_us({feed.event_time})) / 1e6)::BIGINT AS lag
+        epoch_us(loaded_at) - epoch_us({feed.event_time}) AS micros,
+        micros // 1000000 - (micros % 1000000 < 0)::INT AS lag
     FROM (SELECT DISTINCT * FROM {feed.table})"""
     for name, feed in FEEDS.items()
     if feed.event_time

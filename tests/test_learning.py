@@ -99,9 +99,9 @@ def test_forecast_equals_least_squares_on_the_full_series(spark, source):
     assert result == pytest.approx(expected, rel=1e-12, abs=1e-6)
 
 
-@pytest.mark.parametrize(("last_day", "forecasts"), [("2025-01-13", 0), ("2025-01-14", 7)])
-def test_forecast_needs_two_weeks_of_history(spark, tmp_path, last_day, forecasts):
-    orders = table("order_id merchant_id ordered_at", ("O1", "M", at("2025-01-01 23:59")), ("O2", "M", at(last_day)))
+@pytest.mark.parametrize(("other_day", "forecasts"), [("2025-01-13", 0), ("2025-01-14", 7), ("0001-01-01", 7)])
+def test_forecast_needs_two_weeks_of_history_and_takes_any_more(spark, tmp_path, other_day, forecasts):
+    orders = table("order_id merchant_id ordered_at", ("O1", "M", at("2025-01-01 23:59")), ("O2", "M", at(other_day)))
     assert merchant_revenue_forecast(spark, write_feeds(tmp_path, orders=orders)).count() == forecasts
 
 

@@ -122,7 +122,7 @@ def test_near_matches_equal_trying_all_pairs(spark, source):
     for key, events in groups.items():
         for left, right, gap in greedy_pairs(events, timedelta(hours=24)):
             if gap is None:
-                expected.append((left, right, *key, None, "shopify_only" if left else "stripe_only"))
+                expected.append((left, right, *key, None, "stripe_only" if left is None else "shopify_only"))
             else:
                 expected.append((left, right, *key, gap // timedelta(seconds=1), "near" if gap else "exact"))
     assert rows_of(refund_near_matches(spark, source)) == ordered(expected)

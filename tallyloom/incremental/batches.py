@@ -26,9 +26,9 @@ def of_orders(raw: RawTables, orders: KeySet) -> RawTables:
     def open_feed(feed: str) -> DataFrame:
         rows = raw.as_loaded(feed)
         if feed == "shipment_line_items":
-            return KeySet.of("shipment_id", open_feed("shipments")).narrow(rows)
+            return KeySet.of("shipment_id", open_feed("shipments")).rows_of(rows)
         if feed in ("line_items", "shipments"):
-            return orders.narrow(rows)
+            return orders.rows_of(rows)
         return orders.rows_of(rows) if "order_id" in FEEDS[feed].columns else rows
 
     return RawTables(raw.spark, open_feed)
@@ -41,5 +41,5 @@ def unseen(rows: DataFrame, run: Transaction, table: str, key: str) -> DataFrame
     """
     if not run.has(table):
         return rows.distinct()
-    known = KeySet(distinct_keys(key, rows)).narrow(run.read(table).select(key))
+    known = KeySet(distinct_keys(key, rows)).rows_of(run.read(table).select(key))
     return lookup(rows.distinct(), known.distinct(), key, "left_anti")

@@ -37,10 +37,10 @@ def write_legacy_fact(run: Transaction, raw: RawTables, run_at: datetime, mark:
     if mark is None:
         return run.replace(ORDER_FACT, stamp(legacy_fact_rows(raw), run_at))
     orders = raw.as_loaded("orders").where(F.col("ordered_at") >= moment(mark))
-    shipments = KeySet.of("order_id", orders).narrow(raw.as_loaded("shipments"))
-    contents = KeySet.of("shipment_id", shipments).narrow(raw.as_loaded("shipment_line_items"))
+    shipments = KeySet.of("order_id", orders).rows_of(raw.as_loaded("shipments"))
+    contents = KeySet.of("shipment_id", shipments).rows_of(raw.as_loaded("shipment_line_items"))
     # A shipment is priced by whichever lines it names, even those of older orders.
-    lines = KeySet.of("line_item_id", contents).narrow(raw.as_loaded("line_items"))
+    lines = KeySet.of("line_item_id", contents).rows_of(raw.as_loaded("line_items"))
     recent = raw.replacing(orders=orders, shipments=shipments, shipment_line_items=contents, line_items=lines)
     return run.upsert(ORDER_FACT, stamp(legacy_fact_rows(recent), run_at), "order_id")
 

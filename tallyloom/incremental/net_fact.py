@@ -65,7 +65,7 @@ def _reallocate(run: Transaction, current: RawTables, new: RawTables) -> None:
     after = run.upsert(ALLOCATION, allocate_refunds(of_orders(current, orders)), "order_id", replacing=orders.ids)
 
     lines = KeySet.of("line_item_id", new_lines, edited.ids, before, after)
-    nearby = lines.narrow(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
+    nearby = lines.rows_of(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
     remaining = nearby.join(large(lines.ids), "line_item_id", "left_semi")
-    rows = net_of_refunds(remaining, lines.narrow(run.read(ALLOCATION)))
+    rows = net_of_refunds(remaining, lines.rows_of(run.read(ALLOCATION)))
     run.upsert(NET_FACT, rows, "line_item_id", replacing=lines.ids)

@@ -1,4 +1,4 @@
-"""Every job by name. A job is a public function whose first two parameters are ``spark`` and ``source``."""
+"""Every order job by name. A job is a public function whose first two parameters are ``spark`` and ``source``."""
 
 import inspect
 import pkgutil
@@ -7,15 +7,32 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import tallyloom
+JOB_PACKAGES = (
+    "history",
+    "incremental",
+    "ingest",
+    "insights",
+    "learning",
+    "plans",
+    "quality",
+    "refunds",
+    "reporting",
+    "streaming",
+    "warehouse",
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of all packages, sorted by package, module and name."""
-    modules = pkgutil.walk_packages(tallyloom.__path__, "tallyloom.")
+    """The jobs of those packages, sorted by package, module and name."""
+    packages = [import_module(f"tallyloom.{name}") for name in JOB_PACKAGES]
+    modules = [
+        import_module(f"{package.__name__}.{found.name}")
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
     return {
         name: function
-        for module in (import_module(found.name) for found in modules if found.name.count(".") > 1)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

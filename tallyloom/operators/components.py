@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    passes = Relay()
+    links = passes.materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = passes.materialize(_small_star(_large_star(links)).distinct())
     return links
 
 

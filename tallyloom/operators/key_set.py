@@ -17,10 +17,9 @@ HASH_ENTRY_BYTES = 48
 class KeySet:
     """A one-column frame of distinct ``ids``, as a filter on the column of the same name in other tables.
 
-    The ids' range is pushed down to the scan; as ids are handed out over time, that skips the files older than
-    any of them. Ids that fit into memory are broadcast, and the table is not shuffled at all. Otherwise the
-    table's repeated rows are removed before the join: copies compress so well that Spark, which looks for
-    skew in bytes, would leave a great many of them in one task.
+    Both filters are exact and keep the table's repeated rows. The ids' size only picks the join: ids that fit
+    into memory are broadcast, and otherwise the table is shuffled once. Their range is also pushed down to the
+    scan; as ids are handed out over time, that skips the files older than any of them.
     """
 
     def __init__(self, ids: DataFrame):
@@ -37,18 +36,15 @@ class KeySet:
         return cls(materialize(distinct_keys(key, *frames)))
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """The table's rows with one of the ids; repeats may be gone."""
+        """The table's rows with one of the ids."""
         return self._join(table.where(self._in_range), "left_semi")
 
     def other_rows_of(self, table: DataFrame) -> DataFrame:
-        """The table's rows with none of the ids; repeats may be gone."""
+        """The table's rows with none of the ids."""
         return self._join(table, "left_anti")
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """All rows with one of the ids, repeats included, and as few others as can be had without a shuffle."""
-        return self.rows_of(table) if self._fits else table.where(self._in_range)
-
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         if self._fits:
-            return table.join(F.broadcast(self.ids), self.key, how).select(table.columns)
-        return lookup(table.distinct(), large(self.ids), self.key, how)
+            ids = F.broadcast(self.ids.toDF("_key_set_id"))
+            return table.join(ids, F.col(self.key) == F.col("_key_set_id"), how)
+        return lookup(table, large(self.ids), self.key, how)

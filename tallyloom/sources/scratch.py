@@ -1,7 +1,7 @@
 """Intermediate results, written to the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,27 +25,50 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, lets several consumers share the work, and tells Spark the true size of the
     result, from which it decides whether a later join may broadcast it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    _scoped_folders.get([]).append(folder)
-    path = f"{folder.uri}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _scoped_folders.get([]), partition_by)[0]
+
+
+class Relay:
+    """Materializes the successive states of a loop, releasing each as soon as the next is written."""
+
+    def __init__(self):
+        self._held: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. Frames made from the one before can no longer be read."""
+        stored, folder = _write(rows, _scoped_folders.get([]))
+        if self._held:
+            self._held.release()
+        self._held = folder
+        return stored
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release what is materialized inside the block when it ends, so that long-lived jobs do not pile up."""
-    folders: list[TemporaryFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release what is materialized inside the block when it ends, so that long-lived jobs do not pile up.
+
+    The block is given a function that materializes a result which is to outlast it.
+    """
+    outer, folders = _scoped_folders.get([]), []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: _write(rows, outer)[0]
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.release()
 
 
+def _write(
+    rows: DataFrame, scope: list[TemporaryFolder], partition_by: str | None = None
+) -> tuple[DataFrame, TemporaryFolder]:
+    folder = scratch_folder(rows.sparkSession)
+    scope.append(folder)
+    path = f"{folder.uri}/rows"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

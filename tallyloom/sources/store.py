@@ -227,7 +227,7 @@ class TableStore(Snapshot):
         if (run._tables, run.progress) != (self._tables, self.progress):
             tables = {name: asdict(table) for name, table in run._tables.items()}
             commit = self.root / f"{COMMITS}/{self.version + 1:012d}.json"
-            commit.create_text(json.dumps({"tables": tables, "progress": run.progress}))
+            commit.create(json.dumps({"tables": tables, "progress": run.progress}).encode())
             self._tables, self.progress, self.version = run._tables, run.progress, self.version + 1
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

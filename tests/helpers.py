@@ -90,16 +90,16 @@ def assert_matches_sql(actual: DataFrame, folder: str, query: str) -> int:
 @contextmanager
 def crash_on_commit(number: int = 1, just_after: bool = False) -> Iterator[None]:
     """The block must die at its ``number``-th commit: with all of that run's data written, or also committed."""
-    commit, commits = Location.create_text, count(1)
+    commit, commits = Location.create, count(1)
 
-    def failing(location: Location, text: str) -> None:
+    def failing(location: Location, content: bytes) -> None:
         is_fatal = next(commits) == number
         if just_after or not is_fatal:
-            commit(location, text)
+            commit(location, content)
         if is_fatal:
             raise OSError("power cut")
 
-    with patch.object(Location, "create_text", failing), pytest.raises(Exception, match="power cut"):
+    with patch.object(Location, "create", failing), pytest.raises(Exception, match="power cut"):
         yield
 
 

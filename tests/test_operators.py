@@ -41,9 +41,8 @@ def test_lookup_never_matches_nulls(spark, how, expected):
 def test_key_sets_filter_alike_broadcast_or_not(spark, either_plan):
     rows = frame(spark, "value long, key string", [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (4, "d"), (5, None)])
     keys = KeySet.of("key", frame(spark, "key string", [("b",), ("d",), ("d",), (None,)]))
-    assert set(rows_of(keys.rows_of(rows))) == {(2, "b"), (4, "d")}
-    assert set(rows_of(keys.other_rows_of(rows))) == {(1, "a"), (3, "c"), (5, None)}
-    assert [row for row in rows_of(keys.narrow(rows)) if row != (3, "c")] == [(2, "b"), (2, "b"), (4, "d")]
+    assert rows_of(keys.rows_of(rows)) == [(2, "b"), (2, "b"), (4, "d")]
+    assert rows_of(keys.other_rows_of(rows.union(rows))) == ordered([(1, "a"), (3, "c"), (5, None)] * 2)
     assert KeySet.of("key", rows.limit(0)).rows_of(rows).isEmpty()
 
 

@@ -1,12 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING
-from tallyloom.operators.ordered import GROUP_ROWS_SETTING
 from tallyloom.session import build_session
-from tests.helpers import write_feeds
+from tests.helpers import LARGE_DATA_PLANS, changed_settings, write_feeds
 from tests.messy import messy_feeds
 
 
@@ -30,26 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    original = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            original.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def large_data_plans(settings):
-    """Lowers the size limits, so that small inputs take the plans meant for dominant keys and huge key sets."""
-    limits = {GROUP_ROWS_SETTING: "6", BROADCAST_BYTES_SETTING: "0"}
-    settings({**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(LARGE_DATA_PLANS)
 
 
 @pytest.fixture(params=["small-data plan", "large-data plan"])
@@ -60,6 +46,8 @@ def either_plan(request):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

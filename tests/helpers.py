@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING
+from tallyloom.operators.ordered import GROUP_ROWS_SETTING
 from tallyloom.sources.folders import Location
 from tallyloom.sources.schemas import FEEDS
 
 LOADED = datetime(2025, 6, 1)
+# Size limits so low that small inputs take the plans meant for dominant keys and huge key sets.
+LARGE_DATA_PLANS = {
+    GROUP_ROWS_SETTING: "6",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def at(text: str) -> datetime:
@@ -87,6 +95,21 @@ def assert_matches_sql(actual: DataFrame, folder: str, query: str) -> int:
     return len(actual_rows)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    original = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in original.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def crash_on_commit(number: int = 1, just_after: bool = False) -> Iterator[None]:
     """The block must die at its ``number``-th commit: with all of that run's data written, or also committed."""

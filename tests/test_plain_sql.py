@@ -8,10 +8,11 @@ import pytest
 from tallyloom.jobs import all_jobs
 from tallyloom.reporting.plain_sql import DAILY_REVENUE
 from tallyloom.warehouse.plain_sql import REVENUE_PER_PRODUCT
-from tests.helpers import assert_matches_sql
+from tests.helpers import LARGE_DATA_PLANS, assert_matches_sql, changed_settings
 
 JOBS = all_jobs()
-TABLES = ("sample", "messy")
+# The tables of each kind of run, and its settings.
+RUNS = {"sample": ("sample", {}), "messy": ("messy", {}), "large-data plans": ("messy", LARGE_DATA_PLANS)}
 
 # These are tested against brute force, an exact round trip or error bounds instead.
 WITHOUT_SQL = {
@@ -29,20 +30,40 @@ WITHOUT_SQL = {
     "ship_delay_model",
     "source_schema_drift",
     "stg_orders_from_csv",
+    "warehouse_describe",
     "warehouse_setup_from_csv",
 }
+# These filter by a key set or probe for large groups.
 PLANNED_BY_SIZE = [
+    "daily_revenue_change_merge",
+    "daily_revenue_stream",
     "double_submitted_orders",
     "dq_orphans",
+    "dq_summary",
+    "hourly_shipments_stream",
+    "incremental_mark_misses",
+    "late_shipment_alerts_stream",
     "merchant_history",
     "merchant_tier_at_order",
+    "order_fact_change_merge",
     "order_fact_incremental",
     "order_fact_incremental_as_is",
+    "order_fact_month_backfill",
     "order_fact_snapshot_diff",
+    "order_fact_stream",
+    "order_line_fact_append",
+    "order_line_fact_upsert",
     "order_line_fulfilment",
+    "order_line_net_fact",
+    "order_line_net_fact_incremental",
+    "order_state_stream",
     "refund_allocation",
+    "refund_fact_stream",
+    "restated_close_by_product_and_tier",
     "revenue_audit_sample",
+    "revenue_by_tier_at_order",
     "shipment_fact",
+    "warehouse_incremental_run",
 ]
 
 
@@ -61,19 +82,20 @@ def comparisons(request, spark):
     """Runs the selected comparisons side by side; on inputs this small a job leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     results = {}
-    for tables in TABLES:
-        with ThreadPoolExecutor(4) as pool:
-            for name in (params["name"] for params in selected if params["tables"] == tables):
-                results[tables, name] = pool.submit(compare, spark, request.getfixturevalue(tables), name)
+    for run, (tables, settings) in RUNS.items():
+        with changed_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+            for name in (params["name"] for params in selected if params["run"] == run):
+                results[run, name] = pool.submit(compare, spark, request.getfixturevalue(tables), name)
     return results
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
-@pytest.mark.parametrize("tables", TABLES)
-def test_job_matches_its_statement(comparisons, tables, name):
-    assert comparisons[tables, name].result() > 0
+@pytest.mark.parametrize("run", ["sample", "messy"])
+def test_job_matches_its_statement(comparisons, run, name):
+    assert comparisons[run, name].result() > 0
 
 
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)
-def test_job_matches_on_its_plan_for_large_data(spark, messy, large_data_plans, name):
-    assert compare(spark, messy, name) > 0
+@pytest.mark.parametrize("run", ["large-data plans"])
+def test_job_matches_on_its_plan_for_large_data(comparisons, run, name):
+    assert comparisons[run, name].result() > 0

@@ -11,7 +11,7 @@ from tallyloom.functions.times import hour_of, moment, month_of, whole_seconds_b
 from tallyloom.plans.lookups import lkp_products
 from tallyloom.sources import store as store_module
 from tallyloom.sources.raw import RawTables, SourceError
-from tallyloom.sources.scratch import materialize, scratch_scope
+from tallyloom.sources.scratch import Relay, materialize, scratch_scope
 from tallyloom.sources.store import TableStore
 from tests.helpers import at, crash_on_commit, frame, rows_of, write_feeds
 
@@ -138,3 +138,17 @@ def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark):
         assert str(file).startswith(spark.conf.get("spark.checkpoint.dir", "/"))
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_loops_and_scopes_hold_only_the_copies_still_needed(spark):
+    def exists(file: str) -> bool:
+        return Path(file.removeprefix("file://")).exists()
+
+    with scratch_scope() as keep:
+        states = Relay()
+        first = states.materialize(spark.range(3))
+        second = states.materialize(first.where("id > 0"))
+        assert [exists(state.inputFiles()[0]) for state in (first, second)] == [False, True]
+        result = keep(second)
+    assert not exists(second.inputFiles()[0])
+    assert rows_of(result) == [(1,), (2,)]

@@ -17,18 +17,12 @@ def load_batches(raw: RawTables, feed: str, count: int) -> list[DataFrame]:
 
 
 def of_orders(raw: RawTables, orders: KeySet) -> RawTables:
-    """The feeds cut down to the given orders and their refunds. Feeds unrelated to orders stay whole.
-
-    Lines, shipments and shipment lines are only narrowed. They are joined to their orders anyway, which drops
-    any others for less than a shuffle of their own would cost.
-    """
+    """The feeds cut down to exactly the rows of the given orders. Feeds unrelated to orders stay whole."""
 
     def open_feed(feed: str) -> DataFrame:
         rows = raw.as_loaded(feed)
         if feed == "shipment_line_items":
             return KeySet.of("shipment_id", open_feed("shipments")).rows_of(rows)
-        if feed in ("line_items", "shipments"):
-            return orders.rows_of(rows)
         return orders.rows_of(rows) if "order_id" in FEEDS[feed].columns else rows
 
     return RawTables(raw.spark, open_feed)

@@ -1,5 +1,6 @@
 """Stored daily revenue, adjusted by the orders that change instead of being summed again."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.incremental.batches import of_orders
@@ -16,19 +17,23 @@ SUMS = ("revenue_cents", "orders")
 
 
 def revalue_orders(run: Transaction, current: RawTables, touched: KeySet | None) -> None:
-    """Take what the touched orders last contributed out of their old days, and add them to their new ones.
-
-    Given None, everything is built afresh. Totals are whole cents, so no error builds up, and a day that
-    loses its last order disappears.
-    """
+    """Value the touched orders again and move them between their days. Given None, everything is built afresh."""
     orders = valued_orders(of_orders(current, touched) if touched else current)
     values = orders.select("order_id", "is_test", "ordered_at", "revenue_cents")
     if touched is None:
         run.replace(DAILY_TOTALS, daily_totals(run.replace(ORDER_VALUES_TABLE, values)))
         return
     before = touched.rows_of(run.read(ORDER_VALUES_TABLE))
-    after = run.upsert(ORDER_VALUES_TABLE, values, "order_id", replacing=touched.ids)
+    move_between_days(run, before, run.upsert(ORDER_VALUES_TABLE, values, "order_id", replacing=touched.ids))
+
+
+def move_between_days(run: Transaction, before: DataFrame, after: DataFrame) -> None:
+    """Take what some orders contributed ``before`` out of their old days, and add them as they are ``after``.
+
+    Totals are whole cents, so no error builds up, and a day that loses its last order disappears.
+    """
     withdrawn = daily_totals(before).withColumns({name: -F.col(name) for name in SUMS})
-    entries = union_all([run.read(DAILY_TOTALS), withdrawn, daily_totals(after)])
+    stored = [run.read(DAILY_TOTALS)] if run.has(DAILY_TOTALS) else []
+    entries = union_all([*stored, withdrawn, daily_totals(after)])
     totals = entries.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in SUMS))
     run.replace(DAILY_TOTALS, totals.where(F.col("orders") > 0))

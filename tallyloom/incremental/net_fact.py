@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.incremental.batches import of_orders
 from tallyloom.incremental.corrections import changed_ids, corrected, new_rows, winning_changes
-from tallyloom.incremental.schedule import ROUTINE_RUNS, advance, with_horizons
-from tallyloom.operators.joins import large
+from tallyloom.incremental.positions import read_on
+from tallyloom.incremental.schedule import ROUTINE_RUNS, with_horizons
 from tallyloom.operators.key_set import KeySet
 from tallyloom.refunds.allocation import ALLOCATION, NET_FACT, allocate_refunds, net_of_refunds
 from tallyloom.sources.raw import RawTables, Source
@@ -23,17 +23,16 @@ INPUT_FEEDS = ("line_items", "order_changes", *REFUND_FEEDS)
 def refresh_net_fact(store: TableStore, raw: RawTables, loaded_before: datetime | None = None) -> None:
     """Bring the allocations and the net line fact, together, up to the rows loaded before a time."""
     with store.transaction() as run:
-        start, end = advance(run, raw, INPUT_FEEDS, loaded_before)
-        if start == end:
+        rows = read_on(run, raw, INPUT_FEEDS, loaded_before)
+        if run.has(NET_FACT) and not rows.has_news:
             return
-        seen = raw.loaded_before(end)
-        line_changes = seen.as_loaded("order_changes").where(F.col("entity") == "line")
-        current = corrected(seen, materialize(winning_changes(line_changes)))
-        if start is None:
+        line_changes = rows.seen.as_loaded("order_changes").where(F.col("entity") == "line")
+        current = corrected(rows.seen, materialize(winning_changes(line_changes)))
+        if not run.has(NET_FACT):
             allocations = run.replace(ALLOCATION, allocate_refunds(current))
             run.replace(NET_FACT, net_of_refunds(current.unique("line_items"), allocations))
         else:
-            _reallocate(run, current, new=raw.loaded_between(start, end))
+            _reallocate(run, current, rows.new)
 
 
 def order_line_net_fact_incremental(
@@ -65,7 +64,6 @@ def _reallocate(run: Transaction, current: RawTables, new: RawTables) -> None:
     after = run.upsert(ALLOCATION, allocate_refunds(of_orders(current, orders)), "order_id", replacing=orders.ids)
 
     lines = KeySet.of("line_item_id", new_lines, edited.ids, before, after)
-    nearby = lines.rows_of(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
-    remaining = nearby.join(large(lines.ids), "line_item_id", "left_semi")
+    remaining = lines.rows_of(current.as_loaded("line_items")).dropDuplicates(["line_item_id"])
     rows = net_of_refunds(remaining, lines.rows_of(run.read(ALLOCATION)))
     run.upsert(NET_FACT, rows, "line_item_id", replacing=lines.ids)

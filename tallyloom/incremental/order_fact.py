@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.incremental.batches import of_orders
-from tallyloom.incremental.schedule import ROUTINE_RUNS, advance, with_horizons
+from tallyloom.incremental.positions import read_on
+from tallyloom.incremental.schedule import ROUTINE_RUNS, with_horizons
 from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.audit_columns import AUDIT_COLUMNS, restamp, stamp
 from tallyloom.plans.order_fact import ORDER_FACT, measured_orders
@@ -39,14 +40,13 @@ def refresh_order_fact(
     the fact: a run that stops midway changes nothing, and one that is repeated finds nothing to do.
     """
     with store.transaction() as run:
-        start, end = advance(run, raw, ORDER_FEEDS, loaded_before)
-        seen = raw.loaded_before(end)
-        if start is None:
-            run.replace(ORDER_FACT, stamp(measured_orders(seen), run_at))
-        elif start < end:
-            orders = touched_orders(raw.loaded_between(start, end), seen)
+        rows = read_on(run, raw, ORDER_FEEDS, loaded_before)
+        if not run.has(ORDER_FACT):
+            run.replace(ORDER_FACT, stamp(measured_orders(rows.seen), run_at))
+        elif rows.has_news:
+            orders = touched_orders(rows.new, rows.seen)
             stored = orders.rows_of(run.read(ORDER_FACT))
-            fresh = measured_orders(of_orders(seen, orders))
+            fresh = measured_orders(of_orders(rows.seen, orders))
             run.upsert(ORDER_FACT, restamp(fresh, stored, "order_id", run_at), "order_id")
 
 

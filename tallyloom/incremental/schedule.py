@@ -1,11 +1,8 @@
-"""When refresh jobs run, and how far they have read."""
+"""When refresh jobs run."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from tallyloom.sources.raw import RawTables
-from tallyloom.sources.store import Transaction
-
 # The run times at which the refresh jobs go through the loaded history unless they are given others.
 ROUTINE_RUNS = (datetime(2026, 1, 1), datetime(2026, 3, 1), datetime(2026, 5, 1))
 LEGACY_RUNS = (datetime(2026, 2, 1), datetime(2026, 5, 1))
@@ -14,20 +11,3 @@ LEGACY_RUNS = (datetime(2026, 2, 1), datetime(2026, 5, 1))
 def with_horizons(run_times: Sequence[datetime]) -> list[tuple[datetime, datetime | None]]:
     """Pair each run with the load time before which it sees rows. The last run catches up and sees all."""
     return list(zip(run_times, [*run_times[:-1], None]))
-
-
-def advance(
-    run: Transaction, raw: RawTables, feeds: Iterable[str], horizon: datetime | None
-) -> tuple[datetime | None, datetime]:
-    """Move the stored reading position to ``horizon``, by default just past the feeds' latest load.
-
-    Returns the old position (None in a first run) and the new one. The position never moves back, so a
-    horizon must be a time before which the loader has finished: rows stamped earlier must not appear later.
-    """
-    stored = run.progress.get("read_until")
-    start = datetime.fromisoformat(stored) if stored else None
-    if horizon is None:
-        ((_, horizon),) = raw.load_periods(feeds, 1)
-    end = max(start or horizon, horizon)
-    run.progress["read_until"] = end.isoformat()
-    return start, end

@@ -3,53 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.incremental.batches import DEFAULT_BATCHES, of_orders
-from tallyloom.incremental.corrections import changed_ids, new_rows, winning_changes
-from tallyloom.incremental.daily_totals import DAILY_TOTALS, revalue_orders
-from tallyloom.incremental.order_fact import MEASURES, touched_orders
-from tallyloom.operators.joins import large
-from tallyloom.operators.key_set import KeySet
+from tallyloom.functions.money import dollars, line_cents, total
+from tallyloom.incremental.batches import DEFAULT_BATCHES
+from tallyloom.incremental.daily_totals import DAILY_TOTALS, move_between_days
+from tallyloom.incremental.order_fact import MEASURES
 from tallyloom.plans.lookups import with_merchant
-from tallyloom.plans.order_fact import ORDER_FACT, measured_orders
+from tallyloom.plans.order_fact import ORDER_FACT
 from tallyloom.reporting.daily import as_daily_report
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import ORDER_FEEDS, ORDER_VALUES
 from tallyloom.sources.store import TableStore, Transaction
-from tallyloom.streaming.runner import Arrivals, StreamJob
+from tallyloom.streaming.memory import adjust_totals, first_arrivals
+from tallyloom.streaming.runner import StreamJob
 
 ORDER_STATE = "order_state"
+ORDER_TOTALS = "order_totals"
+PARCEL_TOTALS = "parcel_totals"
+CHANGE_TOTALS = "change_totals"
+ORDER_SUMS = ("line_count", "total_quantity", "revenue_cents", "shipment_count", "quantity_shipped")
 
 
 def order_fact_job(catalogue: Source) -> StreamJob:
     """Upserts the documented order fact. Merchants are not streamed; each batch reads them from ``catalogue``."""
 
     def apply(run: Transaction, batch: DataFrame) -> None:
-        arrivals = Arrivals.record(run, batch)
-        scope = arrivals.seen
-        if run.has(ORDER_FACT):
-            scope = of_orders(scope, touched_orders(arrivals.new, arrivals.seen))
-        rows = with_merchant(measured_orders(scope), RawTables.of(run.spark, catalogue), "merchant_name")
-        run.upsert(ORDER_FACT, rows, "order_id")
+        new = first_arrivals(run, batch, ORDER_FEEDS)
+        parcels = new.as_loaded("shipments").withColumn("shipment_count", F.lit(1))
+        entries = [*_orders_and_lines(new), parcels, *_shipped_units(run, new)]
+        merges = dict.fromkeys([*ORDER_VALUES, "known"], F.max) | dict.fromkeys(ORDER_SUMS, total)
+        orders = adjust_totals(run, ORDER_TOTALS, "order_id", entries, merges | {"shipped_at": F.min}).after
+        rows = orders.where("known").drop("known").withColumn("revenue", dollars("revenue_cents"))
+        run.upsert(ORDER_FACT, with_merchant(rows, RawTables.of(run.spark, catalogue), "merchant_name"), "order_id")
 
     return StreamJob(ORDER_FEEDS, apply)
 
 
+def _orders_and_lines(new: RawTables) -> list[DataFrame]:
+    """Entries for the orders' totals. Lines add up before their order is ``known``, too."""
+    line = {"line_count": F.lit(1), "total_quantity": F.col("quantity"), "revenue_cents": line_cents()}
+    return [new.as_loaded("orders").withColumn("known", F.lit(True)), new.as_loaded("line_items").withColumns(line)]
+
+
+def _shipped_units(run: Transaction, new: RawTables) -> list[DataFrame]:
+    """Signed entries for the orders' shipped units. A parcel's units wait in its total until it names its order."""
+    entries = [new.as_loaded("shipments"), new.as_loaded("shipment_line_items")]
+    parcels = adjust_totals(run, PARCEL_TOTALS, "shipment_id", entries, {"order_id": F.max, "quantity_shipped": total})
+    return [parcels.after, parcels.before.withColumn("quantity_shipped", -F.col("quantity_shipped"))]
+
+
 def _update_daily_revenue(run: Transaction, batch: DataFrame) -> None:
-    """Value the touched orders again from all their rows so far, and move the difference into their days."""
-    arrivals = Arrivals.record(run, batch)
-    news = (arrivals.new.as_loaded(feed) for feed in ("orders", "line_items"))
-    revalue_orders(run, arrivals.seen, KeySet.of("order_id", *news) if run.has(DAILY_TOTALS) else None)
+    """Add the batch to its orders' values, and move the difference into their days."""
+    entries = _orders_and_lines(first_arrivals(run, batch, ("orders", "line_items")))
+    merges = dict.fromkeys(["is_test", "ordered_at", "known"], F.max) | {"revenue_cents": total}
+    orders = adjust_totals(run, ORDER_TOTALS, "order_id", entries, merges)
+    move_between_days(run, orders.before.where("known"), orders.after.where("known"))
 
 
 def _update_order_state(run: Transaction, batch: DataFrame) -> None:
-    """Let each touched order's whole log decide, so that an old change cannot revive a deleted order."""
-    arrivals = Arrivals.record(run, batch.where(F.col("entity") == "order"))
-    orders = KeySet.of("order_id", changed_ids(arrivals.new.as_loaded("order_changes"), "order"))
-    changes = orders.rows_of(arrivals.seen.as_loaded("order_changes").withColumn("order_id", F.col("row_id")))
-    counts = changes.groupBy("order_id").agg(F.count_distinct("change_id").alias("change_count"))
-    states = new_rows(winning_changes(changes), "order").join(large(counts), "order_id")
-    rows = states.select("order_id", *ORDER_VALUES, "change_count", F.col("change_id").alias("last_change_id"))
-    run.upsert(ORDER_STATE, rows, "order_id", replacing=orders.ids)
+    """Each order's latest change stays on record, so that an old one cannot revive a deleted order."""
+    changes = first_arrivals(run, batch.where(F.col("entity") == "order"), ["order_changes"]).as_loaded("order_changes")
+    latest = F.struct("change_id", "op", "order_row").alias("latest")
+    entries = changes.select(F.col("row_id").alias("order_id"), F.lit(1).alias("change_count"), latest)
+    orders = adjust_totals(run, CHANGE_TOTALS, "order_id", [entries], {"change_count": total, "latest": F.max}).after
+    is_deleted, last_id = F.col("latest.op") == "delete", F.col("latest.change_id").alias("last_change_id")
+    rows = orders.where(~is_deleted).select("order_id", "latest.order_row.*", "change_count", last_id)
+    run.upsert(ORDER_STATE, rows, "order_id", replacing=orders.where(is_deleted))
 
 
 DAILY_REVENUE_JOB = StreamJob(("orders", "line_items"), _update_daily_revenue)

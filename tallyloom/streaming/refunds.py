@@ -8,14 +8,16 @@ from tallyloom.refunds.fact import REFUND_FACT, real_refunds
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import REFUND_FEEDS
 from tallyloom.sources.store import TableStore, Transaction
-from tallyloom.streaming.runner import Arrivals, StreamJob
+from tallyloom.streaming.memory import first_arrivals, seen_table
+from tallyloom.streaming.runner import StreamJob
 
 
 def _update_refunds(run: Transaction, batch: DataFrame) -> None:
     """Derive the touched orders' refunds again; they replace whatever was stored for those orders."""
-    arrivals = Arrivals.record(run, batch)
-    orders = KeySet.of("order_id", *map(arrivals.new.as_loaded, REFUND_FEEDS))
-    run.upsert(REFUND_FACT, real_refunds(of_orders(arrivals.seen, orders)), "order_id", replacing=orders.ids)
+    new = first_arrivals(run, batch, REFUND_FEEDS, whole_rows=True)
+    seen = RawTables(run.spark, lambda feed: run.read(seen_table(feed)))
+    orders = KeySet.of("order_id", *map(new.as_loaded, REFUND_FEEDS))
+    run.upsert(REFUND_FACT, real_refunds(of_orders(seen, orders)), "order_id", replacing=orders.ids)
 
 
 REFUND_FACT_JOB = StreamJob(REFUND_FEEDS, _update_refunds)

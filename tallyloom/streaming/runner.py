@@ -1,14 +1,11 @@
 """Running a stream job exactly once per batch, live or over history.
 
 The feeds deliver rows twice, months late, and children before their parents, and finance accepts no dropped
-row, so no job has a watermark. Where a job only needs minima and maxima, which repeats cannot disturb, it
-keeps them in Spark's state store. Jobs that count or sum must first remove repeats, and streaming
-de-duplication and joins would send a dominant key to one task. Those jobs keep their memory in tables, and
-each micro-batch recomputes just the keys that it touches.
+row, so no job has a watermark. Spark's stateful operators would then hold every key on the executors for ever,
+and send a dominant one to a single task. So jobs keep their memory in tables (see ``memory``), and a micro-batch
+aggregates only its own rows and the stored totals of the keys that they touch.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,27 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.incremental.batches import DEFAULT_BATCHES
-from tallyloom.incremental.schedule import advance
+from tallyloom.incremental.positions import read_on
 from tallyloom.operators.joins import union_all
 from tallyloom.sources.folders import Location
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.schemas import FEEDS
 from tallyloom.sources.store import TableStore, Transaction
 
-ARRIVALS = "arrivals"
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """The feeds' rows in this batch (``new``), and in this and all earlier batches (``seen``)."""
-
-    new: RawTables
-    seen: RawTables
-
-    @classmethod
-    def record(cls, run: Transaction, batch: DataFrame) -> Arrivals:
-        """Add a batch to the job's log of arrivals."""
-        return cls(new=_by_feed(run.append(ARRIVALS, batch)), seen=_by_feed(run.read(ARRIVALS)))
+# Raised whenever jobs change what they remember, since they cannot go on from what an older one stored.
+MEMORY_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -46,12 +31,10 @@ class StreamJob:
 
     Attributes:
         apply: Changes the job's tables by one micro-batch.
-        aggregate: An optional stateful step; ``apply`` then receives the groups that a micro-batch updated.
     """
 
     feeds: tuple[str, ...]
     apply: Callable[[Transaction, DataFrame], None]
-    aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(
         self, store: TableStore, landing: str, every: str | None = None, max_files_per_batch: int | None = None
@@ -61,11 +44,11 @@ class StreamJob:
         The query triggers ``every`` interval, such as "1 minute"; without one it handles what has landed and
         ends. Its checkpoint lies beside the tables, so the two cannot be reset apart.
         """
+        if "batch_id" in store.progress and store.progress.get("memory_version") != MEMORY_VERSION:
+            raise ValueError(f"{store.root.uri} was written by another version of this job; stream into a new target")
         streams = union_all(_read_stream(store.spark, landing, feed, max_files_per_batch) for feed in self.feeds)
         return (
-            self.aggregate(streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.process(store, batch, batch_id))
+            streams.writeStream.foreachBatch(lambda batch, batch_id: self.process(store, batch, batch_id))
             .option("checkpointLocation", f"{store.root.uri}/_stream_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -74,12 +57,10 @@ class StreamJob:
     def process(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes together with its id, unless Spark is repeating it after a crash."""
         if batch_id <= store.progress.get("batch_id", -1):
-            # Spark's own state moves on only when the batch is read.
-            batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as run:
             self.apply(run, batch)
-            run.progress["batch_id"] = batch_id
+            run.progress.update(batch_id=batch_id, memory_version=MEMORY_VERSION)
 
     def land(self, raw: RawTables, landing: str) -> None:
         """Deliver the rows of the job's feeds to its landing folder."""
@@ -90,12 +71,14 @@ class StreamJob:
         landing = f"{store.root.uri}/_landing"
         for _, horizon in raw.require(self.feeds).load_periods(self.feeds, batches):
             with store.transaction() as run:
-                self.land(raw.loaded_between(*advance(run, raw, self.feeds, horizon)), landing)
+                rows = read_on(run, raw, self.feeds, horizon)
+                if rows.has_news:
+                    self.land(rows.new, landing)
             self.start(store, landing).awaitTermination()
         if "batch_id" not in store.progress:
             # Empty feeds trigger no batch, yet the job's tables should exist.
             with store.transaction() as run:
-                self.apply(run, self.aggregate(self.tagged(raw)))
+                self.apply(run, self.tagged(raw))
         return store
 
     def tagged(self, raw: RawTables) -> DataFrame:
@@ -103,13 +86,6 @@ class StreamJob:
         return union_all(raw.as_loaded(feed).withColumn("stream", F.lit(feed)) for feed in self.feeds)
 
 
-def _by_feed(rows: DataFrame) -> RawTables:
-    def open_feed(feed: str) -> DataFrame:
-        return rows.where(F.col("stream") == feed).select(FEEDS[feed].schema.names)
-
-    return RawTables(rows.sparkSession, open_feed)
-
-
 def _read_stream(spark: SparkSession, landing: str, feed: str, max_files: int | None) -> DataFrame:
     folder = Location(spark, f"{landing}/stream={feed}")
     folder.make_folder()

@@ -11,14 +11,15 @@ from tallyloom.functions.times import HOUR_SECONDS, hour_of, moment, seconds_bet
 from tallyloom.incremental.batches import DEFAULT_BATCHES, unseen
 from tallyloom.plans.shipments import SHIP_WITHIN_DAYS
 from tallyloom.sources.raw import RawTables, Source
-from tallyloom.sources.scratch import materialize
 from tallyloom.sources.store import TableStore, Transaction
+from tallyloom.streaming.memory import adjust_totals
 from tallyloom.streaming.runner import StreamJob
 
 LATE_AFTER_HOURS = 48
 COUNTED = "counted_shipments"
 SET_ASIDE = "late_or_undated_shipments"
 HOURLY = "hourly_shipments"
+SHIPPING_PROGRESS = "shipping_progress"
 WATCHLIST = "orders_without_timely_shipment"
 ALERTS = "late_shipment_alerts"
 
@@ -38,35 +39,32 @@ def _count_shipments(run: Transaction, batch: DataFrame) -> None:
     run.replace(HOURLY, entries.groupBy("hour_start").agg(*(total(name).alias(name) for name in ("on_time", "late"))))
 
 
-def _shipping_progress(rows: DataFrame) -> DataFrame:
-    """Per order so far: when it is due (null unless it is known, real and not cancelled) and first shipped."""
-    due_at = F.col("ordered_at") + F.make_dt_interval(days=F.lit(SHIP_WITHIN_DAYS))
-    return rows.groupBy("order_id").agg(
-        F.max("merchant_id").alias("merchant_id"),
-        F.max(F.when(is_real_order() & is_not_cancelled("order_status"), due_at)).alias("due_at"),
-        F.min("shipped_at").alias("shipped_at"),
-        F.max("loaded_at").alias("loaded_at"),
-    )
-
-
 def _update_alerts(run: Transaction, batch: DataFrame) -> None:
-    """Look again at orders with news, and alert on the watched ones that the clock, the latest load, passes."""
-    changed = materialize(batch)
+    """Look again at orders with news, and alert on the watched ones that the clock, the latest load, passes.
+
+    An order has a due time only if it is known, real and not cancelled. Repeats cannot disturb minima and maxima.
+    """
     previous = datetime.fromisoformat(run.progress.get("clock", datetime.min.isoformat()))
-    clock = max(previous, changed.agg(F.max("loaded_at")).first()[0] or previous)
+    clock = max(previous, batch.agg(F.max("loaded_at")).first()[0] or previous)
     run.progress["clock"] = clock.isoformat()
 
+    deadline = F.col("ordered_at") + F.make_dt_interval(days=F.lit(SHIP_WITHIN_DAYS))
+    entries = batch.withColumn("due_at", F.when(is_real_order() & is_not_cancelled("order_status"), deadline))
+    merges = {"merchant_id": F.max, "due_at": F.max, "shipped_at": F.min}
+    orders = adjust_totals(run, SHIPPING_PROGRESS, "order_id", [entries], merges)
+
     due_at, shipped_at = F.col("due_at"), F.col("shipped_at")
-    at_risk = changed.where(due_at.isNotNull() & (shipped_at.isNull() | (shipped_at > due_at))).drop("loaded_at")
-    run.upsert(WATCHLIST, at_risk, "order_id", replacing=changed)
+    is_at_risk = due_at.isNotNull() & (shipped_at.isNull() | (shipped_at > due_at))
+    watched, at_risk = orders.before.where(is_at_risk), orders.after.where(is_at_risk)
+    run.upsert(WATCHLIST, at_risk, "order_id", replacing=watched)
     was_due = due_at < moment(previous)
     overdue = at_risk.where(was_due).unionByName(run.read(WATCHLIST).where(~was_due & (due_at < moment(clock))))
     alerts = overdue.withColumn("alert", F.when(shipped_at.isNull(), "unshipped").otherwise("shipped_late"))
-    run.upsert(ALERTS, alerts, "order_id", replacing=changed.where(was_due))
+    run.upsert(ALERTS, alerts, "order_id", replacing=watched.where(was_due))
 
 
 HOURLY_SHIPMENTS_JOB = StreamJob(("shipments",), _count_shipments)
-LATE_SHIPMENT_ALERTS_JOB = StreamJob(("orders", "shipments"), _update_alerts, aggregate=_shipping_progress)
+LATE_SHIPMENT_ALERTS_JOB = StreamJob(("orders", "shipments"), _update_alerts)
 
 
 def hourly_shipments_stream(

@@ -1,5 +1,6 @@
 """Stream jobs lose and double nothing, whatever the order of arrival and wherever they are stopped."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.incremental.daily_totals import DAILY_TOTALS
@@ -10,8 +11,10 @@ from tallyloom.reporting.daily import as_daily_report
 from tallyloom.reporting.plain_sql import DAILY_REVENUE
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.store import TableStore
+from tallyloom.streaming import orders as order_streams
 from tallyloom.streaming import plain_sql
-from tallyloom.streaming.orders import DAILY_REVENUE_JOB, order_fact_job
+from tallyloom.streaming.memory import adjust_totals
+from tallyloom.streaming.orders import DAILY_REVENUE_JOB, ORDER_TOTALS, order_fact_job
 from tallyloom.streaming.refunds import REFUND_FACT_JOB
 from tallyloom.streaming.shipments import (
     ALERTS,
@@ -19,6 +22,7 @@ from tallyloom.streaming.shipments import (
     HOURLY_SHIPMENTS_JOB,
     LATE_SHIPMENT_ALERTS_JOB,
     SET_ASIDE,
+    WATCHLIST,
     hourly_shipments_stream,
     late_shipment_alerts_stream,
 )
@@ -127,3 +131,49 @@ def test_late_tenders_complete_and_then_break_a_match(spark, tmp_path, target):
         [("A", 20, "B1")],
         [("A", 20, None), ("B1", 30, None)],
     ]
+
+
+def test_a_small_batch_after_a_long_history_aggregates_only_its_own_rows(spark, tmp_path, target, monkeypatch):
+    history = [(f"L{number}", f"O{number % 50:02}", 1, 10, day(1)) for number in range(2000)]
+    source = write_feeds(
+        tmp_path / "raw",
+        orders=table("order_id", *((f"O{number:02}",) for number in range(50))),
+        line_items=table(
+            "line_item_id order_id quantity unit_price_in_cents loaded_at",
+            *history,
+            ("A", "O00", 1, 5, day(2)),
+            ("Z", "O49", 1, 5, day(2)),
+        ),
+    )
+    aggregated = []
+
+    def counting(run, name, key, entries, merges):
+        change = adjust_totals(run, name, key, entries, merges)
+        aggregated.append((name, sum(rows.count() for rows in (*entries, change.before))))
+        return change
+
+    monkeypatch.setattr(order_streams, "adjust_totals", counting)
+    *_, store = feed_day_by_day(spark, order_fact_job(source), source, target, [1, 2])
+    assert aggregated[-1] == (ORDER_TOTALS, 4)
+    assert rows_of(store.read(ORDER_FACT).where("revenue_cents = 405"), "order_id") == [("O00",), ("O49",)]
+
+
+def test_orders_that_were_never_watched_leave_no_tombstone(spark, tmp_path, target):
+    source = write_feeds(
+        tmp_path / "raw",
+        orders=table("order_id ordered_at loaded_at", ("waits", day(1), day(1)), ("prompt", day(2), day(2))),
+        shipments=table(
+            "shipment_id order_id shipped_at loaded_at", *((name, name, day(2), day(2)) for name in ("waits", "prompt"))
+        ),
+    )
+    list(feed_day_by_day(spark, LATE_SHIPMENT_ALERTS_JOB, source, target, [1, 2]))
+    written = spark.read.parquet(f"{target}/{WATCHLIST}", recursiveFileLookup=True)
+    assert rows_of(written, "order_id _deleted") == [("waits", False), ("waits", True)]
+
+
+def test_a_target_with_an_older_kind_of_memory_is_refused(spark, target):
+    store = TableStore(spark, target)
+    with store.transaction() as run:
+        run.progress["batch_id"] = 0
+    with pytest.raises(ValueError, match="new target"):
+        DAILY_REVENUE_JOB.start(store, f"{target}-landing")

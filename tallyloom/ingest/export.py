@@ -1,5 +1,7 @@
 """Exporting the nine raw tables as CSV, and loading a folder of such files."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,35 +11,47 @@ from tallyloom.operators.joins import union_all
 from tallyloom.quality.checks import Check, enforce
 from tallyloom.session import concurrently
 from tallyloom.sources.csv_files import read_csv, write_csv
-from tallyloom.sources.folders import Location
+from tallyloom.sources.folders import Location, TemporaryFolder
 from tallyloom.sources.raw import RawTables, Source, SourceError
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, TEXT
-from tallyloom.sources.store import TableStore
+from tallyloom.sources.store import REPLACED, TableStore
 
 
-def export_raw_tables(store: TableStore, raw: RawTables) -> None:
-    """Write one CSV folder per raw table. They replace the previous export only if they read back intact."""
-    with store.transaction() as run:
-        folders = run.progress["csv_folders"] = {feed: run.new_folder(f"{feed}_csv") for feed in RAW_FEEDS}
+def export_raw_tables(raw: RawTables, folder: Location) -> None:
+    """Write each raw table to ``<folder>/<feed>.csv``, where ``load_csv_folder`` looks for it.
+
+    All nine are first written aside and read back. Only if they are intact are they renamed into place, one by one;
+    a run that stops among the renames can simply be repeated. Nothing is deleted: what lay there before is kept in a
+    hidden folder that ``TableStore.unused_folders`` lists.
+    """
+    raw.require(RAW_FEEDS)
+    staging, replaced = TemporaryFolder(folder), folder / f"{REPLACED}/{uuid4().hex}"
+    staged, retired = csv_folders(staging), csv_folders(replaced)
 
-        def export(feed: str) -> Check:
-            path = f"{run.root.uri}/{folders[feed]}"
-            write_csv(raw.as_loaded(feed), feed, path)
-            return _reads_back_intact(feed, raw.as_loaded(feed), read_csv(run.spark, feed, path))
+    def export(feed: str) -> Check:
+        write_csv(raw.as_loaded(feed), feed, staged[feed].uri)
+        return _reads_back_intact(feed, raw.as_loaded(feed), read_csv(raw.spark, feed, staged[feed].uri))
 
-        enforce(concurrently(run.spark, export, RAW_FEEDS))
+    try:
+        enforce(concurrently(raw.spark, export, RAW_FEEDS))
+        for feed, published in csv_folders(folder).items():
+            if published.exists():
+                published.move_to(retired[feed])
+            staged[feed].move_to(published)
+    finally:
+        staging.release()
 
 
-def exported_folders(store: TableStore) -> dict[str, str]:
-    """Where each feed's current export lies."""
-    return {feed: f"{store.root.uri}/{folder}" for feed, folder in store.progress["csv_folders"].items()}
+def csv_folders(folder: Location) -> dict[str, Location]:
+    """Where each feed lies in an export."""
+    return {feed: folder / f"{feed}.csv" for feed in RAW_FEEDS}
 
 
 def raw_csv_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export the raw tables, and profile every column as read back: rows, nulls, values and characters."""
-    store = TableStore(spark, target)
-    export_raw_tables(store, RawTables.of(spark, source).require(RAW_FEEDS))
-    cells = union_all(_cells(read_csv(spark, feed, path), feed) for feed, path in exported_folders(store).items())
+    folder = TableStore(spark, target).root
+    export_raw_tables(RawTables.of(spark, source), folder)
+    cells = union_all(_cells(read_csv(spark, feed, path.uri), feed) for feed, path in csv_folders(folder).items())
     return (
         union_all([cells.groupBy("feed", "column_name", "value").count(), _declared_columns(spark)])
         .groupBy("feed", "column_name")
@@ -52,7 +66,7 @@ def raw_csv_export(spark: SparkSession, source: Source, target: str | None = Non
 
 def load_csv_folder(store: TableStore, folder: str) -> None:
     """Replace the nine raw tables with the ``<feed>.csv`` files of a folder, or name all that are missing."""
-    paths = {feed: Location(store.spark, f"{folder}/{feed}.csv") for feed in RAW_FEEDS}
+    paths = csv_folders(Location(store.spark, folder))
     missing = [path.uri for path in paths.values() if not path.exists()]
     if missing:
         raise SourceError(f"missing files: {', '.join(missing)}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.sources.folders import Location
 from tallyloom.sources.schemas import FEEDS, TIME, struct_of
 
 DIALECT = {
@@ -25,6 +26,17 @@ def write_csv(rows: DataFrame, feed: str, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    """Read a file or folder against the feed's declared schema, failing on a wrong header or a bad record."""
+    """Read a file or folder against the feed's declared schema, failing on a wrong header or a bad record.
+
+    A large file is read by many tasks, unless it has line breaks within quotes: then no task can tell from the
+    middle of the file where a record begins, and each file goes to one task.
+    """
+    one_split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    whole_files = Location(spark, path).largest_file() <= one_split or _has_quoted_line_break(spark, path)
     schema = struct_of(FEEDS[feed].columns)
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT)
+    return spark.read.csv(path, schema, multiLine=whole_files, enforceSchema=False, mode="FAILFAST", **DIALECT)
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Inner quotes are doubled, so only a line that opens or closes such a field has an odd number of them."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -29,6 +29,10 @@ class Location:
         """The bytes of all files at or below this location."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def largest_file(self) -> int:
+        """The bytes of this file, or of the largest one directly in this folder."""
+        return max((entry.getLen() for entry in self._files.listStatus(self._path)), default=0)
+
     def names(self, pattern: str) -> list[str]:
         """The names of this folder's entries that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -61,6 +65,12 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def move_to(self, destination: Location) -> None:
+        """Rename this file or folder within its file system. An existing destination is never replaced."""
+        self._files.mkdirs(destination._path.getParent())
+        if destination.exists() or not self._files.rename(self._path, destination._path):
+            raise OSError(f"cannot move {self.uri} to {destination.uri}")
+
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
 

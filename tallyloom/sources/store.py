@@ -24,6 +24,8 @@ from tallyloom.sources.folders import Location
 from tallyloom.sources.scratch import scratch_folder, scratch_scope
 
 COMMITS = "_commits"
+REPLACED = "_replaced"
+PART_NAME = "[0-9a-f]" * 32
 MAX_PARTS = 32
 PART_GROWTH = 2
 
@@ -236,10 +238,7 @@ class TableStore(Snapshot):
             return run.replace(name, rows)
 
     def unused_folders(self) -> list[str]:
-        """Parts that replaced tables and failed runs have left behind, for a retention policy to remove."""
-        unused = []
-        for name, table in self._tables.items():
-            in_use = {folder.split("/")[1] for folder in table.folders}
-            folder = self.root / name
-            unused += [f"{folder.uri}/{part}" for part in folder.names("*") if part not in in_use]
-        return unused
+        """What replaced tables, models and exports and failed runs have left, for a retention policy to remove."""
+        in_use = json.dumps([[table.folders for table in self._tables.values()], self.progress])
+        parts = (f"{name}/{part}" for name in self.root.names("*") for part in (self.root / name).names(PART_NAME))
+        return [f"{self.root.uri}/{part}" for part in parts if part not in in_use]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.csv_fields import split_fields
 from tallyloom.ingest.drops import MISSING_FILES, REJECTED, raw_csv_load, source_schema_drift, stg_orders_from_csv
-from tallyloom.ingest.export import exported_folders, load_csv_folder, raw_csv_export
+from tallyloom.ingest.export import load_csv_folder, raw_csv_export
 from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.raw import SourceError
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, TEXT
@@ -137,8 +137,8 @@ def test_streamed_files_append_each_lines_first_good_record(spark, source, targe
 
 def test_export_round_trips_every_value(spark, source, target):
     profile, expected = raw_csv_export(spark, source, target), []
-    for feed, folder in exported_folders(TableStore(spark, target)).items():
-        columns = FEEDS[feed].columns
+    for feed in RAW_FEEDS:
+        folder, columns = f"{target}/{feed}.csv", FEEDS[feed].columns
         original = pq.read_table(f"{source}/raw_{feed}.parquet", columns=list(columns)).to_pylist()
         rows = [tuple(None if value == "" else value for value in row.values()) for row in original]
         assert rows_of(read_csv(spark, feed, folder)) == ordered(rows)
@@ -148,7 +148,7 @@ def test_export_round_trips_every_value(spark, source, target):
             expected.append((feed, name, len(values), len(values) - len(filled), len(set(filled)), chars))
 
         records = 0
-        for part in Path(folder.removeprefix("file:")).glob("*.csv"):
+        for part in Path(folder).glob("*.csv"):
             assert part.read_bytes().startswith(",".join(columns).encode() + b"\n")
             with part.open(newline="", encoding="utf-8") as text:
                 records += len(list(csv.DictReader(text)))
@@ -167,12 +167,35 @@ def test_export_keeps_every_mix_of_awkward_characters(spark, tmp_path, target):
         line_items=table("line_item_id line_status", *((name, name) for name in names)),
     )
     raw_csv_export(spark, source, target)
-    folders = exported_folders(TableStore(spark, target))
-    assert rows_of(read_csv(spark, "merchants", folders["merchants"])) == ordered(rows)
-    with next(Path(folders["line_items"].removeprefix("file:")).glob("*.csv")).open(newline="") as text:
+    assert rows_of(read_csv(spark, "merchants", f"{target}/merchants.csv")) == ordered(rows)
+    with next(Path(target, "line_items.csv").glob("*.csv")).open(newline="") as text:
         assert [record["line_status"] for record in csv.DictReader(text)] == names
 
 
+def test_a_second_export_replaces_the_first_and_loads_as_it_lies(spark, tmp_path, target):
+    for order in ("first", "second"):
+        raw_csv_export(spark, write_feeds(tmp_path / order, orders=table("order_id", (order,))), target)
+    assert {path.name for path in Path(target).glob("[!_.]*")} == {f"{feed}.csv" for feed in RAW_FEEDS}
+    loaded = TableStore(spark, str(tmp_path / "loaded"))
+    load_csv_folder(loaded, target)
+    assert rows_of(loaded.read("raw_orders"), "order_id") == [("second",)]
+    (retired,) = TableStore(spark, target).unused_folders()
+    assert rows_of(read_csv(spark, "orders", f"{retired}/orders.csv"), "order_id") == [("first",)]
+
+
+@pytest.mark.parametrize(("last_name", "is_split"), [("plain", True), ("two\nlines", False), ("two\rlines", False)])
+def test_a_large_file_is_split_unless_it_has_a_quoted_line_break(spark, tmp_path, settings, last_name, is_split):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    # Made-up names of the characters that CSV readers treat specially.
+    names = [*map("".join, product(['"', "\\", ",", " ", "#", "\0", "\ufeff", "é"], repeat=3)), last_name]
+    rows, path = [(name, name, 1) for name in names], tmp_path / "products.csv"
+    with path.open("w", newline="", encoding="utf-8") as text:
+        csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([FEEDS["products"].columns, *rows])
+    products = read_csv(spark, "products", str(path))
+    assert rows_of(products) == ordered(rows)
+    assert (products.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_a_folder_that_lacks_files_is_refused_by_name(spark, tmp_path, target):
     (tmp_path / "orders.csv").write_text("order_id\n")
     with pytest.raises(SourceError) as refusal:

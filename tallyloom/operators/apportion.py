@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import WIDE_INTEGER, floor_div, total
+from tallyloom.operators.fan_out import fan_out
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordered import number_rows
+from tallyloom.operators.ordered import has_large_group, number_rows
+from tallyloom.sources.scratch import materialize
 
 
 def apportion(takers: DataFrame, keys: Sequence[str], tie_break: str, split: bool | None = None) -> DataFrame:
@@ -24,10 +26,14 @@ def apportion(takers: DataFrame, keys: Sequence[str], tie_break: str, split: boo
             "_shortfall": -F.pmod(scaled, F.col("total_weight")).cast("long"),
         }
     )
-    left_over = floored.groupBy(*keys).agg((F.max("amount") - F.sum("share")).alias("_left_over"))
+    split = has_large_group(takers.select(*keys)) if split is None else split
     ranked = number_rows(floored, keys, ["_shortfall", tie_break], "_place", split)
-    gets_one_more = (F.col("_place") <= F.col("_left_over")).cast("long")
-    return lookup(ranked, left_over, keys).select(*takers.columns, (F.col("share") + gets_one_more).alias("share"))
+    if split:
+        ranked = lookup(ranked, ranked.groupBy(*keys).agg(F.sum("share").alias("_given")), keys)
+    else:
+        ranked = ranked.withColumn("_given", F.sum("share").over(Window.partitionBy(*keys)))
+    gets_one_more = (F.col("_place") <= F.col("amount") - F.col("_given")).cast("long")
+    return ranked.select(*takers.columns, (F.col("share") + gets_one_more).alias("share"))
 
 
 def apportion_instalments(
@@ -43,7 +49,7 @@ def apportion_instalments(
     split between two halves of the takers by their weights, rounding to the nearest unit, then each half's
     part again, and so on. Each halving is at most half a unit off.
     """
-    paths = _halving_paths(takers, keys, taker, split)
+    paths = materialize(_halving_paths(takers, keys, taker, split))
 
     def halve(amount: Column, step: Column) -> Column:
         first_half = _nearest_part(amount, step["first"], step["both"])
@@ -52,7 +58,7 @@ def apportion_instalments(
     def due(paid: str) -> Column:
         return F.when(F.col(paid) == 0, 0).otherwise(F.aggregate("path", paid, halve))
 
-    shares = instalments.where(F.col("paid_after") > F.col("paid_before")).join(paths, list(keys))
+    shares = fan_out(instalments.where(F.col("paid_after") > F.col("paid_before")), paths, keys)
     return shares.select(*instalments.columns, taker, (due("paid_after") - due("paid_before")).alias("share"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_not_cancelled
 from tallyloom.functions.money import line_cents, or_zero
 from tallyloom.operators.apportion import apportion
+from tallyloom.operators.fan_out import fan_out
 from tallyloom.operators.joins import distinct_keys, large, lookup, union_all
 from tallyloom.operators.key_set import KeySet
 from tallyloom.operators.ordered import has_large_group
@@ -46,7 +47,7 @@ def allocate_refunds(raw: RawTables) -> DataFrame:
     lines = materialize(refundable_lines(raw, whole_order).withColumnRenamed("line_cents", "weight"))
     weighed = lookup(whole_order, lines.groupBy("order_id").agg(F.sum("weight").alias("total_weight")), "order_id")
     split = has_large_group(lines.select("order_id"))
-    shares = apportion(weighed.join(lines, "order_id"), ["source", "refund_id"], "line_item_id", split)
+    shares = apportion(fan_out(weighed, lines, ["order_id"]), ["source", "refund_id"], "line_item_id", split)
     allocations = union_all(
         [
             named_line_refunds(raw, refunds).withColumnRenamed("amount_in_cents", "allocated_cents"),

@@ -1,4 +1,11 @@
-"""Refunds allocated so that no line is refunded for more than it is worth."""
+"""Refunds allocated in the order of their time, so that no line is refunded for more than it is worth.
+
+An order's refunds fall into *phases*: some that name a line, then some of the whole order. One phase has a closed
+form in running sums, for orders of any size. Nearly all orders have just one. Those with more are swept refund by
+refund if they fit into a task, and otherwise take the closed form once per phase; both ways give the same cents.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,22 +13,25 @@ from pyspark.sql import functions as F
 from tallyloom.functions.money import or_zero, total
 from tallyloom.operators.apportion import apportion_instalments
 from tallyloom.operators.joins import lookup, union_all
-from tallyloom.operators.ordered import has_large_group, look_back
+from tallyloom.operators.key_set import KeySet
+from tallyloom.operators.ordered import has_large_group, look_back, max_group_rows
 from tallyloom.refunds.allocation import named_line_refunds, refundable_lines
+from tallyloom.refunds.capped_sweep import sweep_orders
 from tallyloom.refunds.fact import STOREFRONT, real_refunds
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.scratch import materialize
 
 SAME_LINE = ["order_id", "line_item_id"]
-OLDEST_FIRST = ["refunded_at", "source", "refund_id"]
+OLDEST_FIRST = ["refunded_at", "whole_order", "source", "refund_id", "line_item_id"]
 OUTCOMES = ("allocated_cents", "excess_cents", "reversed_cents")
 
 
 def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
     """Apply each order's refunds, one after another, to what remains of its refundable lines.
 
-    Refunds that name a line come first, oldest first, because they have nowhere else to go. Refunds of the
-    whole order follow, oldest first, each spread over the lines in proportion to what remains of them.
+    Refunds take their turn by time, so a later one never changes an earlier one's rows. At the same time, those
+    that name a line come first, because they have nowhere else to go.
+    A storefront refund goes to the lines it names; any other is spread in proportion to what remains of the lines.
 
     There is one row per refund and line with ``allocated_cents``, and one with a null line for the rest:
     ``excess_cents`` found no room (also on a line that is cancelled, unknown or another order's), and
@@ -33,8 +43,42 @@ def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
     lines = materialize(refundable_lines(raw, claims))
     split = has_large_group(claims.select("order_id").union(lines.select("order_id")))
 
-    amount, names_line = F.col("amount_in_cents"), F.col("source") == STOREFRONT
-    of_lines, of_orders = (claims.where((amount > 0) & kind) for kind in (names_line, ~names_line))
+    owed = _in_phases(claims.where("amount_in_cents > 0"), split)
+    sizes = union_all([owed, lines]).groupBy("order_id").agg(F.max("phase").alias("last"), F.count("*").alias("rows"))
+    swept = KeySet.of("order_id", sizes.where((F.col("last") > 0) & (F.col("rows") <= max_group_rows(spark))))
+    reversals = claims.where("amount_in_cents <= 0").withColumnRenamed("amount_in_cents", "reversed_cents")
+    outcomes = [
+        sweep_orders(swept.rows_of(owed), swept.rows_of(lines)),
+        *_phase_by_phase(materialize(swept.other_rows_of(owed)), lines, split),
+        reversals.drop("line_item_id"),
+    ]
+    by_line = union_all(outcomes).groupBy("source", "refund_id", "line_item_id", "order_id", "refunded_at")
+    return by_line.agg(*(total(name).alias(name) for name in OUTCOMES))
+
+
+def _in_phases(claims: DataFrame, split: bool) -> DataFrame:
+    """Number each order's ``phase`` from 0. One begins where a named line follows a refund of the whole order."""
+    following = look_back(claims, ["order_id"], OLDEST_FIRST, latest={"previous": F.col("whole_order")}, split=split)
+    begins = F.when(F.col("previous") & ~F.col("whole_order"), 1).otherwise(0)
+    counted = look_back(following, ["order_id"], OLDEST_FIRST, sums={"phase": begins}, split=split)
+    return materialize(counted.withColumn("phase", F.col("phase") + begins).drop("previous"))
+
+
+def _phase_by_phase(claims: DataFrame, lines: DataFrame, split: bool) -> Iterator[DataFrame]:
+    """The outcomes of each phase, each on what the phases before it left of the lines."""
+    last = claims.agg(F.max("phase")).first()[0] or 0
+    for phase in range(last):
+        outcome = materialize(_settle_phase(claims.where(F.col("phase") == phase), lines, split))
+        yield outcome
+        spent = outcome.select(*SAME_LINE, (-F.col("allocated_cents")).alias("line_cents"))
+        entries = KeySet.of("order_id", claims.where(F.col("phase") > phase)).rows_of(lines.unionByName(spent))
+        lines = materialize(entries.groupBy(SAME_LINE).agg(total("line_cents").alias("line_cents")))
+    yield _settle_phase(claims.where(F.col("phase") == last), lines, split)
+
+
+def _settle_phase(claims: DataFrame, lines: DataFrame, split: bool) -> DataFrame:
+    """Pay the claims on named lines, then those on the whole order out of the rest."""
+    amount, of_lines, of_orders = F.col("amount_in_cents"), claims.where("NOT whole_order"), claims.where("whole_order")
     direct = _pay_in_turn(of_lines, lines.withColumnRenamed("line_cents", "room"), SAME_LINE, split)
     remaining = (
         lines.join(of_lines.groupBy(SAME_LINE).agg(F.sum(amount).alias("claimed")), SAME_LINE, "left")
@@ -42,26 +86,26 @@ def refund_allocation_capped(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("weight") > 0)
     )
     room = remaining.groupBy("order_id").agg(F.sum("weight").alias("room"))
-    general = _pay_in_turn(of_orders.drop("line_item_id"), room, ["order_id"], split)
+    general = materialize(_pay_in_turn(of_orders, room, ["order_id"], split).drop("line_item_id"))
     shares = apportion_instalments(general, remaining, ["order_id"], "line_item_id", split)
 
     paid = F.col("paid_after") - F.col("paid_before")
     short = union_all([direct, general]).where(paid < amount)
-    outcomes = [
-        direct.where(paid > 0).withColumn("allocated_cents", paid),
-        shares.withColumnRenamed("share", "allocated_cents"),
-        short.withColumn("excess_cents", amount - paid).drop("line_item_id"),
-        claims.where(amount <= 0).withColumn("reversed_cents", amount).drop("line_item_id"),
-    ]
-    by_line = union_all(outcomes).groupBy("source", "refund_id", "line_item_id", "order_id", "refunded_at")
-    return by_line.agg(*(total(name).alias(name) for name in OUTCOMES))
+    return union_all(
+        [
+            direct.where(paid > 0).withColumn("allocated_cents", paid),
+            shares.withColumnRenamed("share", "allocated_cents"),
+            short.withColumn("excess_cents", amount - paid).drop("line_item_id"),
+        ]
+    )
 
 
 def _claims(raw: RawTables) -> DataFrame:
     """What each refund asks of a line or of its whole order."""
     refunds = real_refunds(raw)
     claims = union_all([named_line_refunds(raw, refunds), refunds.where(F.col("source") != STOREFRONT)])
-    return claims.select(*SAME_LINE, *OLDEST_FIRST, "amount_in_cents")
+    claims = claims.withColumn("whole_order", F.col("source") != STOREFRONT)
+    return claims.select("order_id", *OLDEST_FIRST, "amount_in_cents")
 
 
 def _pay_in_turn(claims: DataFrame, room: DataFrame, keys: list[str], split: bool) -> DataFrame:

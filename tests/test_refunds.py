@@ -6,13 +6,14 @@ from fractions import Fraction
 
 import pytest
 
+from tallyloom.operators.ordered import GROUP_ROWS_SETTING
 from tallyloom.refunds.allocation import refund_allocation
 from tallyloom.refunds.capped import refund_allocation_capped
 from tallyloom.refunds.fact import refund_fact
 from tallyloom.refunds.near_matches import refund_near_matches
 from tallyloom.refunds.plain_sql import WITH_REFUNDS
 from tests.brute_force import greedy_pairs
-from tests.helpers import at, ordered, rows_of, run_sql, table, write_feeds
+from tests.helpers import LARGE_DATA_PLANS, at, changed_settings, ordered, rows_of, run_sql, table, write_feeds
 
 MONDAY, TUESDAY = at("2025-05-05"), at("2025-05-06")
 
@@ -88,10 +89,10 @@ def test_capped_allocation_follows_applying_refunds_one_by_one_in_exact_fraction
         " WHERE cents > 0 AND line_status IS DISTINCT FROM 'cancelled' ORDER BY line_item_id"
     ):
         room[order][line] = values[line] = cents
-    for whole_order, _, feed, refund, order, named, amount in query(
-        "SELECT false, refunded_at, source, first_id, order_id, line_item_id, sum(amount_in_cents)::BIGINT"
+    for _, whole_order, feed, refund, order, named, amount in query(
+        "SELECT refunded_at, false, source, first_id, order_id, line_item_id, sum(amount_in_cents)::BIGINT"
         " FROM refund_rows WHERE source = 'shopify' GROUP BY ALL UNION ALL"
-        " SELECT true, refunded_at, source, refund_id, order_id, NULL, amount_in_cents"
+        " SELECT refunded_at, true, source, refund_id, order_id, NULL, amount_in_cents"
         " FROM refunds WHERE source <> 'shopify' ORDER BY ALL"
     ):
         open_lines = {line: cents for line, cents in room[order].items() if cents and (whole_order or line == named)}
@@ -113,6 +114,38 @@ def test_capped_allocation_follows_applying_refunds_one_by_one_in_exact_fraction
     assert all(abs(shares[key] - exact_shares[key]) <= 9 for key in shares.keys() | exact_shares.keys())
 
 
+def alternating_refunds(folder, values: list[int], amounts: list[int]) -> str:
+    """One order with lines of these values, refunded month by month at the till and in the storefront in turn."""
+    refunds = [
+        {"refund_id": f"R{turn}", "order_id": "O", "amount_in_cents": cents, "refunded_at": at(f"2025-0{turn + 1}-01")}
+        for turn, cents in enumerate(amounts)
+    ]
+    lines = [(f"L{place}", "O", 1, cents) for place, cents in enumerate(values)]
+    return write_feeds(
+        folder,
+        line_items=table("line_item_id order_id quantity unit_price_in_cents", *lines),
+        refunds_internal_pos=refunds[::2],
+        refunds_shopify=[refund | {"line_item_id": "L0"} for refund in refunds[1::2]],
+    )
+
+
+def test_the_later_of_two_refunds_is_the_excess(spark, tmp_path):
+    result = refund_allocation_capped(spark, alternating_refunds(tmp_path, [100], [100, 100]))
+    assert rows_of(result, "refund_id allocated_cents excess_cents") == [("R0", 100, 0), ("R1", 0, 100)]
+
+
+def test_later_refunds_change_no_earlier_row_and_both_plans_give_the_same_cents(spark, tmp_path):
+    values, amounts = [10**11 + 1, 7, 3 * 10**11, 1, 999], [10**11, 5 * 10**10, 10**11 + 3, 10**11, 10**12]
+    early, full = (alternating_refunds(tmp_path / str(count), values, amounts[:count]) for count in (1, 5))
+    rows = rows_of(refund_allocation_capped(spark, full))
+    assert rows_of(refund_allocation_capped(spark, early)) == [row for row in rows if row[1] == "R0"]
+    assert [sum(row[5] for row in rows if row[2] == f"L{place}") for place in range(5)] == values
+    with changed_settings(spark, LARGE_DATA_PLANS):
+        assert rows_of(refund_allocation_capped(spark, full)) == rows
+    with changed_settings(spark, {GROUP_ROWS_SETTING: "10"}):
+        assert rows_of(refund_allocation_capped(spark, full)) == rows
+
+
 def test_near_matches_equal_trying_all_pairs(spark, source):
     groups = defaultdict(list)
     for refund in run_sql(source, f"{WITH_REFUNDS} FROM reported WHERE source <> 'internal_pos'").to_pylist():

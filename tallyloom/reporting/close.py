@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.flags import is_not_cancelled, is_real_order
-from tallyloom.functions.money import floor_div, or_zero, total
+from tallyloom.functions.money import floor_div, line_cents, or_zero, total
 from tallyloom.functions.times import DAY_SECONDS, moment, month_of, whole_seconds_between
 from tallyloom.operators.joins import large, lookup, union_all
-from tallyloom.plans.order_values import real_orders, valued_real_orders
+from tallyloom.plans.order_values import real_orders
 from tallyloom.plans.shipments import dated_shipment_lines, valued_shipments
 from tallyloom.refunds.fact import real_refunds
 from tallyloom.sources.raw import RawTables, Source
@@ -42,28 +42,43 @@ def roll_forward(entries: DataFrame, accounts: Sequence[str], prefixes: Sequence
     return close
 
 
-def month_end_close(
-    spark: SparkSession, source: Source, target: str | None = None, months: Sequence[date] | None = None
-) -> DataFrame:
-    """Write each merchant's booked, shipped, refunded and net revenue per month, and return the table.
+def ledger_entries(raw: RawTables) -> DataFrame:
+    """Bookings, shipments and refunds with their ``merchant_id`` and ``close_month``.
 
-    Bookings, shipments and refunds each fall into the month of their own time. A run replaces the given
-    ``months`` (by default all) and leaves the other stored months as they were closed.
+    All three are totalled per order and month, lines under no month, before they meet the orders in a single join.
+    Each joined row then yields two entries: what it books, in the order's month, and the rest, in its own.
     """
-    raw = RawTables.of(spark, source)
-    bookings = valued_real_orders(raw).select(
-        "merchant_id", month_of("ordered_at").alias("close_month"), F.col("revenue_cents").alias("booked_cents")
-    )
+    lines = raw.unique("line_items", by=["order_id"]).select("order_id", line_cents().alias("booked_cents"))
     shipments = valued_shipments(raw).select(
         "order_id", month_of("shipped_at").alias("close_month"), F.col("revenue_cents").alias("shipped_cents")
     )
     refunds = real_refunds(raw).select(
         "order_id", month_of("refunded_at").alias("close_month"), F.col("amount_in_cents").alias("refunded_cents")
     )
-    merchants = real_orders(raw).select("order_id", "merchant_id")
-    later_events = lookup(union_all([shipments, refunds]), large(merchants), "order_id", "inner")
-    close = roll_forward(union_all([bookings, later_events]), ["merchant_id"])
+    by_month = union_all([lines, shipments, refunds]).groupBy("order_id", "close_month")
+    movements = by_month.agg(*(F.sum(name).alias(name) for name in MOVEMENTS))
+    is_booking = F.col("is_booking")
+    return (
+        real_orders(raw)
+        .join(large(movements), "order_id", "left")
+        .withColumn("is_booking", F.explode(F.lit([True, False])))
+        .select(
+            "merchant_id",
+            F.when(is_booking, month_of("ordered_at")).otherwise(F.col("close_month")).alias("close_month"),
+            *(F.when(is_booking == (name == "booked_cents"), F.col(name)).alias(name) for name in MOVEMENTS),
+        )
+    )
+
+
+def month_end_close(
+    spark: SparkSession, source: Source, target: str | None = None, months: Sequence[date] | None = None
+) -> DataFrame:
+    """Write each merchant's booked, shipped, refunded and net revenue per month, and return the table.
 
+    Bookings, shipments and refunds each fall into the month of their own time. A run replaces the given
+    ``months`` (by default all) and leaves the other stored months as they were closed.
+    """
+    close = roll_forward(ledger_entries(RawTables.of(spark, source)), ["merchant_id"])
     label = F.col("close_month").cast("string")
     labels = None if months is None else [month.replace(day=1).isoformat() for month in months]
     with TableStore(spark, target).transaction() as run:

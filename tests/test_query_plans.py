@@ -5,15 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.incremental.batches import of_orders
+from tallyloom.incremental.corrections import corrected, winning_changes
+from tallyloom.operators.fan_out import fan_out
 from tallyloom.operators.joins import having_key, large, lookup
 from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
-from tallyloom.operators.ordered import look_back
+from tallyloom.operators.ordered import GROUP_ROWS_SETTING, look_back
 from tallyloom.plans.legacy_order_fact import legacy_fact_rows
 from tallyloom.plans.order_fact import order_fact_rows
+from tallyloom.plans.order_values import valued_orders
+from tallyloom.reporting.close import ledger_entries
 from tallyloom.reporting.daily import daily_revenue
 from tallyloom.reporting.products import top_products_per_merchant
 from tallyloom.sources.raw import RawTables
-from tests.helpers import at, frame
+from tallyloom.sources.scratch import materialize
+from tests.helpers import at, frame, read_feed
 
 
 @pytest.fixture
@@ -88,3 +94,39 @@ def test_key_sets_reach_the_scan_and_are_broadcast_only_if_they_fit(
     plan = executed_plan(keys.rows_of(lines), "formatted")
     assert re.search(r"PushedFilters: .*LessThan\(loaded_at.*GreaterThanOrEqual\(order_id,O1\)", plan)
     assert ("BroadcastExchange" in plan) == is_broadcast
+
+
+def test_a_huge_key_set_costs_one_shuffle_of_the_needed_columns(spark, messy, large_data_plans, executed_plan):
+    raw = RawTables.of(spark, messy)
+    current = corrected(raw, materialize(winning_changes(raw.as_loaded("order_changes"))))
+    plan = executed_plan(current.as_loaded("line_items").select("quantity"))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "ReadSchema: struct<line_item_id:string,quantity:bigint>" in plan
+    # Three as without corrections, and for each of the two feeds one of its rows and one of the corrected ids.
+    assert executed_plan(valued_orders(current)).count("Exchange hashpartitioning") <= 7
+
+
+def test_a_stray_low_id_brings_no_untouched_order_along(spark, messy, either_plan):
+    ids = sorted({row["order_id"] for row in read_feed(messy, "shipments")} - {None})
+    touched = {ids[0], ids[-1]}
+    keys = KeySet(frame(spark, "order_id string", [(order,) for order in touched]))
+    part = of_orders(RawTables.of(spark, messy), keys)
+    for feed in ("orders", "line_items", "shipments"):
+        assert {row.order_id for row in part.as_loaded(feed).collect()} <= touched
+    parcels = {row.shipment_id for row in part.as_loaded("shipments").collect()}
+    assert parcels and {row.shipment_id for row in part.as_loaded("shipment_line_items").collect()} <= parcels
+
+
+def test_the_close_reads_the_orders_once(spark, messy, executed_plan):
+    plan = executed_plan(ledger_entries(RawTables.of(spark, messy)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*is_test", plan)) == 1
+
+
+def test_one_keys_millions_of_pairs_are_made_in_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16", GROUP_ROWS_SETTING: "50000"})
+    key = F.greatest(F.col("id") - 1999, F.lit(0)).alias("key")
+    left, right = (spark.range(2010).select(key, F.col("id").alias(name)) for name in ("refund", "line"))
+    pairs = fan_out(left, right, ["key"]).groupBy(F.spark_partition_id())
+    _, counts, sums = zip(*pairs.agg(F.count("*"), F.sum(F.col("refund") * F.col("line"))).collect())
+    assert sum(counts) == 2000**2 + 10 and max(counts) < sum(counts) / 5
+    assert sum(sums) == sum(range(2000)) ** 2 + sum(number**2 for number in range(2000, 2010))

@@ -32,8 +32,11 @@ def approx_distinct_customers(spark: SparkSession, source: Source, target: str |
         .agg(buyers.alias("buyers"))
     )
     stored = TableStore(spark, target).publish("customer_sketches", sketches)
-    customers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
-    return stored.cube("merchant_id", "order_month").agg(customers.alias("customers"))
+    customers = F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers")
+    both = ["merchant_id", "order_month"]
+    # A cube has no overall row when it has no input; a plain aggregate always has.
+    subtotals = stored.groupingSets([both, ["merchant_id"], ["order_month"]], *both).agg(customers)
+    return subtotals.unionByName(stored.agg(customers), allowMissingColumns=True)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:

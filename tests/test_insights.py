@@ -74,3 +74,7 @@ def test_estimates_hold_for_a_group_too_large_to_keep_exactly(spark, tmp_path):
     )
     assert_distinct_counts_are_close(spark, source)
     assert_quantiles_are_close(spark, source)
+
+
+def test_no_orders_still_give_the_overall_number_of_customers(spark, tmp_path):
+    assert rows_of(approx_distinct_customers(spark, write_feeds(tmp_path))) == [(None, None, 0)]

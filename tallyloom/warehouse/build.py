@@ -55,6 +55,13 @@ class Warehouse:
         self.refresh_tables(full_refresh, run_at)
         self.publish()
 
+    def open(self) -> "Warehouse":
+        """Make the stored warehouse readable as it is. It is built only if it has never been."""
+        if self.last_run_at is None:
+            self.refresh_tables()
+        self.publish()
+        return self
+
     def refresh_tables(
         self, full_refresh: bool = False, run_at: datetime | None = None, loaded_before: datetime | None = None
     ) -> None:
@@ -108,6 +115,15 @@ class Warehouse:
 
         return union_all(concurrently(self.spark, describe, MODELS))
 
+    def dictionary(self) -> DataFrame:
+        """Each ``model`` and ``column_name`` with its ``data_type`` and ``description``, as DESCRIBE gives them."""
+
+        def describe(name: str) -> DataFrame:
+            columns = self.catalog.sql(f"DESCRIBE {name}").toDF("column_name", "data_type", "description")
+            return columns.select(F.lit(name).alias("model"), "*")
+
+        return union_all(concurrently(self.spark, describe, MODELS))
+
     def checks(self) -> list[Check]:
         """Eleven key tests that fail, and the revenue reconciliation, which only warns."""
         models = dict(zip(TESTED_KEYS, concurrently(self.spark, self.catalog.model, TESTED_KEYS)))

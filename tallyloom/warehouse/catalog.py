@@ -1,6 +1,5 @@
 """The models as documented views in Spark's catalog, and read-only SQL over them."""
 
-from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.flags import IS_TEST_ORDER_SQL
@@ -9,6 +8,7 @@ from tallyloom.session import concurrently
 from tallyloom.sources.raw import source_sql
 from tallyloom.sources.store import TableStore
 from tallyloom.warehouse.models import COLUMN_DESCRIPTIONS, MODELS, Model
+from tallyloom.warehouse.read_only import read_only_statement
 
 DAILY_REVENUE_COLUMNS = {
     "order_date": "CAST(ordered_at AS date)",
@@ -41,20 +41,10 @@ class Catalog:
             models = [model for model in MODELS.values() if model.layer in layers]
             concurrently(self.spark, lambda model: self._create_view(model, source, tables), models)
 
-    def sql(self, query: str) -> DataFrame:
-        """Answer a query that names models plainly or by namespace. Anything but a query is refused.
-
-        The text runs as a subquery, a place where Spark's grammar admits no statement that writes.
-        """
-        query = query.strip().rstrip(";")
-        if not query:
-            raise ValueError("the statement is empty")
-        mentioned = [name for name in MODELS if name in query.lower()]
-        aliases = "".join(f"{name} AS (TABLE {self.qualified(name)}), " for name in mentioned)
-        try:
-            return self.spark.sql(f"SELECT * FROM (WITH {aliases}answer AS (\n{query}\n) TABLE answer)")
-        except ParseException as error:
-            raise ValueError(f"only a single read-only query is allowed: {error}") from error
+    def sql(self, statement: str) -> DataFrame:
+        """Answer a query, DESCRIBE, EXPLAIN or SHOW that names models plainly or by namespace; refuse all else."""
+        full_names = {name: self.qualified(name) for name in MODELS}
+        return self.spark.sql(read_only_statement(self.spark, statement, full_names))
 
     def _create_view(self, model: Model, source: TableStore, tables: TableStore) -> None:
         columns, query = self._definition(model, source, tables)

@@ -6,11 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.flags import IS_TEST_ORDER_SQL
-from tallyloom.functions.money import dollars, total
+from tallyloom.functions.flags import IS_TEST_ORDER_SQL, is_real_order
+from tallyloom.functions.money import dollars, line_cents, total
 from tallyloom.incremental.schedule import ROUTINE_RUNS, with_horizons
 from tallyloom.ingest.drops import complete_drops, load_drops
-from tallyloom.operators.joins import union_all
+from tallyloom.ingest.export import export_raw_tables, load_csv_folder
+from tallyloom.operators.joins import large, lookup, union_all
+from tallyloom.plans.audit_columns import AUDIT_COLUMNS
 from tallyloom.quality.checks import summarize
 from tallyloom.reporting.reconciliation import order_values_as_loaded
 from tallyloom.sources.raw import RawTables, Source
@@ -19,12 +21,13 @@ from tallyloom.warehouse.build import Warehouse
 
 REVENUE_PER_PRODUCT_QUESTION = f"""
     WITH ordered AS (
-        SELECT order_id, product_id, sum(quantity) AS units, sum(line_revenue) AS revenue
+        SELECT order_id, product_id, sum(quantity) AS units,
+            sum(quantity * CAST(round(unit_price * 100) AS bigint)) AS cents
         FROM order_line_fact
         GROUP BY order_id, product_id
     ),
     sales AS (
-        SELECT product_id, count(*) AS orders, sum(units) AS units, round(sum(ordered.revenue), 2) AS revenue
+        SELECT product_id, count(*) AS orders, sum(units) AS units, CAST(sum(cents) AS double) / 100 AS revenue
         FROM ordered JOIN order_fact USING (order_id)
         WHERE NOT {IS_TEST_ORDER_SQL}
         GROUP BY product_id
@@ -57,19 +60,56 @@ def warehouse_incremental_run(
 
 
 def warehouse_tests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the warehouse and report every test's outcome. ``Warehouse.test`` raises on them instead."""
-    return summarize(_rebuilt(spark, source, target).checks())
+    """Report every test's outcome on the stored warehouse, changing nothing. An empty target is built first.
+
+    ``Warehouse.test`` raises on the outcomes instead.
+    """
+    return summarize(Warehouse(spark, source, target).open().checks())
 
 
 def warehouse_sql_query(
     spark: SparkSession, source: str, target: str | None = None, query: str = REVENUE_PER_PRODUCT_QUESTION
 ) -> DataFrame:
     """Answer read-only SQL over the models, by default on revenue per product. An empty target is built."""
-    warehouse = Warehouse(spark, source, target)
-    if warehouse.last_run_at is None:
-        warehouse.refresh_tables()
-    warehouse.publish()
-    return warehouse.catalog.sql(query)
+    return Warehouse(spark, source, target).open().catalog.sql(query)
+
+
+def warehouse_describe(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The data dictionary: each model's business columns with type and description, and its number of rows.
+
+    Left out are load and audit times, and the exact cents that models carry beside dollars. An empty target is built.
+    """
+    warehouse = Warehouse(spark, source, target).open()
+    name = F.col("column_name")
+    is_cents_twin = name.endswith("_cents") & ~F.col("model").startswith("base_")
+    columns = warehouse.dictionary().where(~name.isin("loaded_at", *AUDIT_COLUMNS) & ~is_cents_twin)
+    return columns.join(warehouse.inventory().select("model", "row_count"), "model")
+
+
+def warehouse_setup_from_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Seed a warehouse from a CSV export of the raw tables, and state each merchant's orders and finance figure.
+
+    The export lies in ``<target>/export``. It is written twice, so that the figures also prove that an export
+    replaces the one before it. ``non_test_cents`` counts the loader's repeats, as the finance figure does.
+    """
+    store = TableStore(spark, target)
+    for _ in range(2):
+        export_raw_tables(RawTables.of(spark, source), store.root / "export")
+    load_csv_folder(store, (store.root / "export").uri)
+    model = _rebuilt(spark, store.root.uri, target).catalog.model
+
+    line_totals = model("stg_line_items").groupBy("order_id").agg(F.sum(line_cents()).alias("cents"))
+    orders = model("stg_orders").groupBy("merchant_id", "order_id").agg(F.count_if(is_real_order()).alias("copies"))
+    has_id = F.col("merchant_id").isNotNull()
+    return (
+        union_all([lookup(orders, large(line_totals), "order_id"), model("stg_merchants")])
+        .groupBy("merchant_id")
+        .agg(
+            *(F.max(F.when(has_id, F.col(name))).alias(name) for name in ("merchant_name", "merchant_created_at")),
+            F.count("order_id").alias("orders"),
+            total(F.col("cents") * F.col("copies")).alias("non_test_cents"),
+        )
+    )
 
 
 def warehouse_setup_from_csv(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The warehouse's reports stated in plain DuckDB SQL over the raw tables. The tests hold the jobs to these."""
 
-from tallyloom.plans.plain_sql import SHARED
+from tallyloom.plans.plain_sql import REAL, SHARED
 from tallyloom.reporting.plain_sql import DAILY_REVENUE, REVENUE_RECONCILIATION_AS_IS
 from tallyloom.sources.schemas import CATALOGUE_FEEDS, ORDER_FEEDS
 
@@ -83,3 +83,23 @@ SELECT product_id, product_name, count(DISTINCT order_id) AS orders, sum(quantit
 FROM each_line l JOIN real_valued USING (order_id) LEFT JOIN each_product USING (product_id)
 GROUP BY ALL
 """
+
+WAREHOUSE_SETUP_FROM_EXPORT = f"""
+WITH merchants AS (
+    SELECT DISTINCT nullif(merchant_id, '') AS merchant_id, nullif(merchant_name, '') AS merchant_name,
+        merchant_created_at
+    FROM raw_merchants
+),
+sales AS (
+    SELECT nullif(merchant_id, '') AS merchant_id, count(DISTINCT nullif(o.order_id, '')) AS orders,
+        sum(quantity * unit_price_in_cents) FILTER ({REAL}) AS cents
+    FROM raw_orders o LEFT JOIN raw_line_items l ON l.order_id = nullif(o.order_id, '')
+    GROUP BY ALL
+),
+ids AS (SELECT merchant_id FROM merchants UNION SELECT merchant_id FROM sales)
+SELECT ids.merchant_id, merchant_name, merchant_created_at, coalesce(orders, 0) AS orders,
+    coalesce(cents, 0)::BIGINT AS non_test_cents
+FROM ids
+LEFT JOIN merchants m ON m.merchant_id = ids.merchant_id
+LEFT JOIN sales s ON s.merchant_id IS NOT DISTINCT FROM ids.merchant_id
+"""

@@ -6,16 +6,23 @@ from datetime import datetime
 import pytest
 
 from tallyloom.cli import main
+from tallyloom.incremental.high_water_mark import high_water_mark
 from tallyloom.plans import plain_sql
 from tallyloom.quality.checks import ChecksFailed
 from tallyloom.reporting.plain_sql import DAILY_REVENUE_AS_IS
 from tallyloom.sources.raw import SourceError
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS
+from tallyloom.sources.store import TableStore
 from tallyloom.warehouse.build import Warehouse
-from tallyloom.warehouse.jobs import warehouse_full_refresh, warehouse_incremental_run
-from tallyloom.warehouse.models import MODELS
-from tallyloom.warehouse.plain_sql import WAREHOUSE_INCREMENTAL_RUN
-from tests.helpers import assert_matches_sql, at, crash_on_commit, rows_of, table, write_feeds
+from tallyloom.warehouse.jobs import (
+    warehouse_describe,
+    warehouse_full_refresh,
+    warehouse_incremental_run,
+    warehouse_tests,
+)
+from tallyloom.warehouse.models import MODELS, SOURCE_FEEDS
+from tallyloom.warehouse.plain_sql import WAREHOUSE_FULL_REFRESH, WAREHOUSE_INCREMENTAL_RUN
+from tests.helpers import assert_matches_sql, at, crash_on_commit, rows_of, run_sql, table, write_feeds
 
 CLEAN = {
     "orders": table("order_id ordered_at", ("O1", at("2025-05-01 09:30"))),
@@ -64,12 +71,63 @@ def test_error_tests_fail_after_all_have_run_and_show_their_rows(built):
         "SELECT product_id FROM lkp_products ORDER BY 1 DESC LIMIT 2;",
         "select product_id from built_merchants_lookup.lkp_products where product_id > 'P2' order by 1 desc -- drop it",
         "WITH last AS (SELECT * FROM LKP_PRODUCTS WHERE product_id > 'P2') SELECT product_id FROM last ORDER BY 1 DESC",
+        "/* é😀; */ SELECT lkp_products.product_id FROM `lkp_products` ORDER BY 1 DESC LIMIT 2; -- reflect(x); DROP",
+        "WITH lkp_products AS (FROM lkp_products SELECT * WHERE product_id > 'P2') TABLE lkp_products ORDER BY 1 DESC",
+        "SELECT product_id FROM lkp_products p"
+        " WHERE (SELECT count(*) FROM lkp_products WHERE product_id > p.product_id) < 2"
+        " GROUP BY ALL HAVING count(*) > 0 ORDER BY 1 DESC",
     ],
 )
 def test_queries_may_name_models_plainly_or_in_full(built, query):
     assert [row.product_id for row in built.catalog.sql(query).collect()] == ["P4", "P3"]
 
 
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("DESCRIBE order_fact; -- all of it", "The number of parcels of the order."),
+        ("desc order_fact revenue", "double"),
+        ("DESCRIBE QUERY SELECT count(*) FROM order_fact", "bigint"),
+        ("EXPLAIN FORMATTED SELECT * FROM daily_revenue", "HashAggregate"),
+        ("SHOW COLUMNS IN lkp_products", "list_price"),
+        ("SHOW VIEWS IN built_orders_dw", "order_line_fact"),
+        ("SHOW DATABASES", "built_orders_dw"),
+    ],
+)
+def test_models_can_be_described_and_queries_explained(built, statement, expected):
+    assert expected in str(built.catalog.sql(statement).collect())
+
+
+def test_the_dictionary_lists_business_columns_and_changes_nothing(spark, built, messy):
+    dictionary = warehouse_describe(spark, messy, built.tables.root.uri).collect()
+    assert TableStore(spark, built.tables.root.uri).version == built.tables.version
+    assert {(row.model, row.row_count) for row in dictionary} == {
+        (row["model"], row["row_count"]) for row in run_sql(messy, WAREHOUSE_FULL_REFRESH).to_pylist()
+    }
+    types = {name: {row.column_name: row.data_type for row in dictionary if row.model == name} for name in MODELS}
+    for feed in SOURCE_FEEDS:
+        assert types[f"base_{feed}"] == {name: kind.simpleString() for name, kind in FEEDS[feed].columns.items()}
+        assert types[f"stg_{feed}"].keys() == {name.removesuffix("_in_cents") for name in FEEDS[feed].columns}
+    assert (types["lkp_merchants"], types["lkp_products"]) == (types["stg_merchants"], types["stg_products"])
+    assert types["order_line_fact"].keys() ^ types["stg_line_items"].keys() == {"line_revenue", "line_status"}
+    measures = "merchant_name customer_type shipped_at shipment_count line_count total_quantity revenue"
+    assert types["order_fact"].keys() ^ types["stg_orders"].keys() == set(measures.split())
+    assert types["daily_revenue"] == {"order_date": "date", "daily_revenue": "double", "orders": "bigint"}
+    assert all(row.description for row in dictionary if not row.model.startswith("base_"))
+
+
+def test_tests_judge_the_stored_warehouse_and_leave_it_alone(spark, tmp_path, target):
+    source = write_feeds(tmp_path / "raw", **CLEAN)
+    warehouse = Warehouse(spark, source, target)
+    warehouse.refresh_tables(run_at=at("2025-06-02"))
+    with warehouse.tables.transaction() as run:
+        run.append("order_line_fact", run.read("order_line_fact"))
+    outcomes = dict(rows_of(warehouse_tests(spark, source, target), "test_name status"))
+    assert outcomes["unique_order_line_fact_line_item_id"] == "fail"
+    after = TableStore(spark, target)
+    assert (after.version, high_water_mark(after)) == (warehouse.tables.version, at("2025-06-02"))
+
+
 @pytest.mark.parametrize(
     "statement",
     [
@@ -85,6 +143,21 @@ def test_queries_may_name_models_plainly_or_in_full(built, query):
         "DROP DATABASE built_orders_dw CASCADE",
         "USE built_orders_dw",
         "RESET",
+        "",
+        "SET spark.sql.ansi.enabled = false",
+        "CACHE TABLE order_fact",
+        "INSERT INTO IDENTIFIER('stolen' || '') SELECT 1",
+        "BEGIN DROP VIEW built_orders_dw.order_fact; END",
+        "EXPLAIN DROP VIEW built_orders_dw.order_fact",
+        "SELECT TRANSFORM(1) USING 'true' AS (x)",
+        "WITH x AS (SELECT TRANSFORM(1) USING 'true' AS (x)) TABLE x",
+        "SELECT 1 WHERE 1 IN (SELECT CASE WHEN EXISTS (SELECT TRANSFORM(1) USING 'true' AS (x)) THEN 1 END)",
+        "DESCRIBE QUERY SELECT TRANSFORM(1) USING 'true' AS (x)",
+        "SELECT (SELECT Reflect('java.lang.Math', 'abs', 1))",
+        "SELECT * FROM explode(array(`java_method`('java.lang.Math', 'abs', 1)))",
+        "EXPLAIN VALUES (transform(array(1), x -> try_reflect('java.lang.Math', 'abs', x)))",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', 1)",
+        "SELECT IDENTIFIER('reflect')('java.lang.Math', 'abs', 1)",
     ],
 )
 def test_empty_and_writing_statements_are_refused(spark, built, statement):

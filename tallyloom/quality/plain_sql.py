@@ -167,3 +167,20 @@ screened AS (
 )
 SELECT *, if(reasons = '', 'published', 'quarantined') AS destination FROM screened
 """
+
+DATED_ROWS = " UNION ".join(
+    f"SELECT '{feed}' AS feed, {FEEDS[feed].key} AS row_id, order_id, {FEEDS[feed].event_time} AS event_at, loaded_at"
+    f" FROM raw_{feed}"
+    for feed in ("orders", "shipments", *REFUND_FEEDS)
+)
+
+DQ_EVENT_ORDER = f"""{SHARED},
+dated AS ({DATED_ROWS})
+SELECT feed, row_id, 'after_load' AS problem, order_id, event_at, loaded_at AS limit_at
+FROM dated WHERE event_at > loaded_at
+UNION ALL
+SELECT feed, row_id, 'before_order', order_id, event_at, ordered_at
+FROM dated JOIN each_order USING (order_id) WHERE event_at < ordered_at
+UNION ALL
+SELECT 'orders', order_id, 'before_order', order_id, paid_at, ordered_at FROM each_order WHERE paid_at < ordered_at
+"""

@@ -230,3 +230,19 @@ FROM each_line l JOIN real_valued USING (order_id) JOIN each_product USING (prod
 WHERE l.cents IS NOT NULL AND list_price_in_cents IS NOT NULL
 GROUP BY product_id, order_month
 """
+
+CUSTOMER_COHORT_RETENTION = f"""{SHARED},
+joined AS (
+    SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM real_valued WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM joined GROUP BY ALL),
+cells AS (
+    SELECT cohort_month, date_diff('month', cohort_month, order_month)::INTEGER AS month_offset,
+        count(DISTINCT customer_id) AS active_customers, count(*) AS orders, sum(cents)::BIGINT AS revenue_cents
+    FROM joined GROUP BY ALL
+)
+SELECT *, active_customers / cohort_size AS retention,
+    (sum(revenue_cents) OVER (PARTITION BY cohort_month ORDER BY month_offset))::BIGINT AS cumulative_cents
+FROM cells JOIN sizes USING (cohort_month)
+"""

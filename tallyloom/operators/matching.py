@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 from tallyloom.functions.money import floor_div
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.ordered import has_large_group, max_group_rows, number_rows
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_scope
 
 EVENT = ("time", "is_left", "id")
 VERDICTS = "array<struct<time:long, is_left:boolean, id:string, partner:string, gap:long, settled:boolean>>"
@@ -42,8 +42,9 @@ def match_nearest(events: DataFrame, keys: Sequence[str], max_gap: int) -> DataF
     for step in count():
         if not has_large_group(pending.select(*keys)):
             break
-        blocks = _cut_into_blocks(pending, keys, block_rows, shift=step % 2 * (block_rows // 2))
-        verdicts.append(materialize(_sweep(blocks, keys, max_gap)))
+        with scratch_scope() as keep:
+            blocks = _cut_into_blocks(pending, keys, block_rows, shift=step % 2 * (block_rows // 2))
+            verdicts.append(keep(_sweep(blocks, keys, max_gap)))
         pending = verdicts[-1].where(~F.col("settled")).select(*keys, *EVENT)
     whole_groups = pending.withColumns({"block": F.lit(0), "outside": F.lit(False)})
     settled = union_all([*verdicts, _sweep(whole_groups, keys, max_gap)]).where("settled")

@@ -19,7 +19,7 @@ from tallyloom.refunds.allocation import named_line_refunds, refundable_lines
 from tallyloom.refunds.capped_sweep import sweep_orders
 from tallyloom.refunds.fact import STOREFRONT, real_refunds
 from tallyloom.sources.raw import RawTables, Source
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import Relay, materialize, scratch_scope
 
 SAME_LINE = ["order_id", "line_item_id"]
 OLDEST_FIRST = ["refunded_at", "whole_order", "source", "refund_id", "line_item_id"]
@@ -66,13 +66,14 @@ def _in_phases(claims: DataFrame, split: bool) -> DataFrame:
 
 def _phase_by_phase(claims: DataFrame, lines: DataFrame, split: bool) -> Iterator[DataFrame]:
     """The outcomes of each phase, each on what the phases before it left of the lines."""
-    last = claims.agg(F.max("phase")).first()[0] or 0
+    last, rooms = claims.agg(F.max("phase")).first()[0] or 0, Relay()
     for phase in range(last):
-        outcome = materialize(_settle_phase(claims.where(F.col("phase") == phase), lines, split))
+        with scratch_scope() as keep:
+            outcome = keep(_settle_phase(claims.where(F.col("phase") == phase), lines, split))
         yield outcome
         spent = outcome.select(*SAME_LINE, (-F.col("allocated_cents")).alias("line_cents"))
         entries = KeySet.of("order_id", claims.where(F.col("phase") > phase)).rows_of(lines.unionByName(spent))
-        lines = materialize(entries.groupBy(SAME_LINE).agg(total("line_cents").alias("line_cents")))
+        lines = rooms.materialize(entries.groupBy(SAME_LINE).agg(total("line_cents").alias("line_cents")))
     yield _settle_phase(claims.where(F.col("phase") == last), lines, split)
 
 

@@ -29,14 +29,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 class Relay:
-    """Materializes the successive states of a loop, releasing each as soon as the next is written."""
+    """Materializes the successive states of a loop, releasing each as soon as the next is written.
+
+    The states belong to the scope in which the relay was made, so each pass may have a scope of its own.
+    """
 
     def __init__(self):
+        self._scope = _scoped_folders.get([])
         self._held: TemporaryFolder | None = None
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store the next state. Frames made from the one before can no longer be read."""
-        stored, folder = _write(rows, _scoped_folders.get([]))
+        stored, folder = _write(rows, self._scope)
         if self._held:
             self._held.release()
         self._held = folder

@@ -15,7 +15,7 @@ from tallyloom.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 1000
-MIN_SCORE = 0.35
+MIN_SCORE = 0.2
 MAX_LANGUAGES = 512
 MAX_MACHINES = 4096
 PORTION_BYTES = 2**19

@@ -16,8 +16,8 @@ NGRAM_BYTES = (2, 3, 4)
 HASH_FACTOR = np.uint32(0x9E3779B9)
 # ASCII other than lower-case letters becomes a blank.
 LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).islower() else 0x20 for byte in range(256))
-# A text on an SVM's margin gets a confidence of 0.98.
-MARGIN_SLOPE = 4.0
+# A text on an SVM's margin scores 0.96.
+MARGIN_SLOPE = 2.0
 
 
 def profiles(texts: pa.Array) -> np.ndarray:
@@ -44,7 +44,7 @@ def profiles(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts, out=counts)
 
 
-def fit_svm(points: np.ndarray, positive: np.ndarray, cost: float = 10.0, epochs: int = 40) -> np.ndarray:
+def fit_svm(points: np.ndarray, positive: np.ndarray, cost: float = 1.0, epochs: int = 40) -> np.ndarray:
     """The weights of a linear SVM through the origin, by dual coordinate descent (Hsieh et al., ICML 2008).
 
     The loss is the squared hinge, and both sides weigh the same however many points they have.
@@ -82,23 +82,23 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's language, and a score: the confidence in its family times that in its closest duel.
+        """Each text's language, and a score for the closest call on the way there: 0 for a toss-up, 1 beyond doubt.
 
         The family with the highest margin wins. Within it the language with the most duels won does, then the one
         whose closest duel went best, then the first by name.
         """
         margins = (profiles(texts) @ self.weights.T).astype(np.float64)
-        odds = np.exp(MARGIN_SLOPE / 2 * margins[:, : len(self.families)])
-        chosen, scores = odds.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)
-        languages, first_duel = np.empty(len(texts), object), len(self.families)
+        first_duel, languages = len(self.families), np.empty(len(texts), object)
+        chosen = margins[:, :first_duel].argmax(axis=1)
+        leads = np.diff(np.sort(margins[:, :first_duel]), prepend=-np.inf)[:, -1] / 2
         for number, family in enumerate(self.families):
             rows, (first, second) = np.flatnonzero(chosen == number), np.triu_indices(len(family), 1)
             duels = np.full((len(rows), len(family), len(family)), np.inf)
             duels[:, first, second] = margins[rows, first_duel : first_duel + len(first)]
             duels[:, second, first] = -duels[:, first, second]
-            closest = 1 / (1 + np.exp(-MARGIN_SLOPE * duels.min(axis=2)))
-            winners = ((duels > 0).sum(axis=2) + closest / 2).argmax(axis=1)
+            closest = duels.min(axis=2)
+            winners = ((duels > 0).sum(axis=2) + np.tanh(closest) / 2).argmax(axis=1)
             languages[rows] = np.array(family, object)[winners]
-            scores[rows] *= closest[np.arange(len(rows)), winners]
+            leads[rows] = np.minimum(leads[rows], closest[np.arange(len(rows)), winners])
             first_duel += len(first)
-        return languages, scores.round(4)
+        return languages, np.tanh(MARGIN_SLOPE * np.maximum(leads, 0)).round(4)

@@ -88,7 +88,7 @@ class TokenLedger:
 def _read(tables: Snapshot, name: str) -> DataFrame:
     if tables.has(name):
         return tables.read(name)
-    return tables.spark.read.schema(TABLES[name]).parquet().limit(0)
+    return tables.spark.createDataFrame([], TABLES[name]).limit(0)
 
 
 def _signed(entries: DataFrame, sign: int) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.queries import WORD_END_ID, WORD_TOKENIZER, list_pieces, rotating_weights
 from tallyloom.llm.rows import read_documents
 from tallyloom.llm.tokenizing import tokenizer_file
-from tallyloom.sources.scratch import Relay
+from tallyloom.sources.scratch import Relay, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read back by the next."""
     docs, results = read_documents(spark, sf_dir), Relay()
     for _, stage in STAGES:
-        docs = results.materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = results.materialize(stage(spark, docs, sf_dir))
     return docs

@@ -6,11 +6,12 @@ words, each with the white space before it. Words repeat, and looking them up is
 
 import os
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,9 +20,9 @@ from tallyloom.llm.workers import binaries, flat_bytes, is_space
 
 TOKEN_ID = np.dtype("<u4")
 PORTION_BYTES = 2 * 2**20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 CACHED_WORD_BYTES = 32
-WORDS_PER_CALL = 1024
+WORDS_PER_CALL = 128
 PROBE = "It's one.\nTwo,\n\n  three 45 6\tcafé (x) \r\nNew York of the end; \n"
 
 
@@ -48,7 +49,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self.by_word = self._stops_at_word_ends()
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
@@ -64,18 +66,19 @@ class Encoder:
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """Words are remembered in two generations, so those not met for a whole generation are forgotten."""
         words = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+        found = np.fromiter(map(self._recent.get, words), object, len(words))
+        absent = np.flatnonzero(np.equal(found, None))
+        found[absent] = np.fromiter((self._older.pop(word, None) for word in words[absent]), object, len(absent))
+        missing = absent[np.equal(found[absent], None)]
         for first in range(0, len(missing), WORDS_PER_CALL):
             places = missing[first : first + WORDS_PER_CALL]
-            for place, word, ids in zip(places, words[places], self._encode_words(words[places])):
-                found[place] = ids
-                if len(word) <= CACHED_WORD_BYTES:
-                    self._known[word] = ids
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words are met early, so the oldest entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS * 3 // 4))
+            found[places] = self._encode_words(words[places])
+        short = absent[pc.binary_length(distinct).to_numpy()[absent] <= CACHED_WORD_BYTES]
+        self._recent.update(zip(words[short], found[short]))
+        if len(self._recent) > CACHED_WORDS:
+            self._older, self._recent = self._recent, {}
         return pa.array(found, pa.large_binary())
 
     def _encode_words(self, words: np.ndarray) -> np.ndarray:

@@ -40,7 +40,11 @@ def first_arrivals(run: Transaction, batch: DataFrame, feeds: Sequence[str], who
         run.append(table, rows.select(key).sortWithinPartitions(key))
         return rows
 
-    return RawTables.of(run.spark, dict(zip(feeds, concurrently(run.spark, admit, feeds))))
+    batch.persist()
+    try:
+        return RawTables.of(run.spark, dict(zip(feeds, concurrently(run.spark, admit, feeds))))
+    finally:
+        batch.unpersist()
 
 
 def adjust_totals(
@@ -48,12 +52,15 @@ def adjust_totals(
 ) -> Change:
     """Merge ``entries`` into a table with one row per ``key``, each column by its aggregate in ``merges``.
 
-    An entry may lack columns. A key's history enters as its one stored row, however many rows it came from.
+    An entry may lack columns. A key's history enters as its one stored row, however many rows it came from. The new
+    row carries the ``previous`` one, so that the table is searched only once.
     """
     news = union_all(entries).where(F.col(key).isNotNull()).select(key, *merges)
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-
-    before = KeySet(distinct_keys(key, news)).rows_of(run.read(table)) if run.has(table) else merged(news).limit(0)
-    return Change(before, run.upsert(table, merged(news.unionByName(before)), key))
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
+    if run.has(table):
+        stored = KeySet(distinct_keys(key, news)).rows_of(run.read(table))
+    else:
+        stored = news.groupBy(key).agg(*totals).limit(0)
+    merged = union_all([news, stored.withColumn("previous", F.struct(*merges))]).groupBy(key)
+    rows = run.upsert(table, merged.agg(*totals, F.max("previous").alias("previous")), key)
+    return Change(rows.where("previous IS NOT NULL").select(key, "previous.*"), rows.drop("previous"))

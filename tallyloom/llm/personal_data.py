@@ -52,8 +52,9 @@ SHORTEST_INSTANCE, LONGEST_INSTANCE = 5, 96
 # Groups of digits, or one token with a digit, an underscore or a written-out or real at sign in it.
 CANDIDATE = Finder(
     "contextual",
-    r"(?<![\p{L}\w@.+-])(?:[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++(?![\p{L}\w@])"
-    r"|[\p{L}.+-]*+(?:[0-9_@]|[(\[]at[)\]])(?:[.+:-]{0,2}[\p{L}\w@]|[(\[](?:at|dot)[)\]])*+)",
+    r"(?<![\p{L}\w@.+-])"
+    r"(?:[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++|[\p{L}.+-]*+(?:[0-9_@]|[(\[]at[)\]]))"
+    r"(?:[.+:-]{0,2}[\p{L}\w@]|[(\[](?:at|dot)[)\]])*+",
     lambda match: F.length(match).between(SHORTEST_INSTANCE, LONGEST_INSTANCE),
 )
 ANY_MATCH = r"[0-9_@(\[]"

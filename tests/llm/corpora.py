@@ -32,7 +32,8 @@ def prose(seed: int, words: int = 60, lang: str = "en") -> str:
 def odd_documents() -> list[tuple]:
     """Nulls in every column, blank and very long texts, copies, repeated rows and ids, and extreme ids."""
     plain = [(n, prose(n, 40 + 9 * n, lang), lang, f"s{n % 3}") for n, lang in enumerate(list(SYLLABLES) * 6)]
-    texts = [None, None, "", " \t\r\n", "12 34 !", "one", "ONE", "a\u00a0b \u2028 😀 e\u0301\x00 <|endoftext|>", "x\n\nx\n"]
+    texts = [None, None, "", " \t\r\n", "12 34 !", "one", "ONE"]
+    texts += ["a\u00a0b \u2028 😀 e\u0301\x00 <|endoftext|>", "x\n\nx\n"]
     texts += [prose(99, 30_000), "a" * 20_000, "ha " * 5_000, plain[0][1], f" {plain[0][1]}\n", f"{plain[23][1]} more"]
     return [
         *plain,

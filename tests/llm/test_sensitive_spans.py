@@ -63,7 +63,7 @@ def jumbled(tmp_path_factory) -> str:
     """Fragments of matches in random order, and runs long enough to overflow a recursive matcher."""
     choose = random.Random(0)
     texts = ["".join(choose.choices(FRAGMENTS, k=40)) for _ in range(1500)]
-    texts += ["7" * 100_000, "1 " * 50_000, "a@b" + ".c" * 50_000, "+1" + " " * 50_000]
+    texts += ["7" * 100_000, "1 " * 50_000 + "1kg", "a@b" + ".c" * 50_000, "+1" + " " * 50_000]
     texts.append("é a@b.c 0123456789abcdef" * 10_000)
     return write_documents(tmp_path_factory.mktemp("jumbled"), [(n, text, None, None) for n, text in enumerate(texts)])
 

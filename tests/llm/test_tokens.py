@@ -4,7 +4,6 @@ import zlib
 from collections import defaultdict
 from functools import cache
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa

@@ -1,7 +1,7 @@
 """Language identification in two steps: first the family, then one-versus-one linear SVMs among its languages."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -100,16 +100,16 @@ def _sample_profiles(labelled: DataFrame, limit: int) -> DataFrame:
     """The ``profile`` of each language's ``limit`` texts with the lowest hashes, and their ``rank`` among them."""
     labelled = labelled.withColumn("lot", F.xxhash64("text"))
     lots = materialize(labelled.select("lang", "lot").distinct())
-    if lots.select("lang").distinct().count() > MAX_LANGUAGES:
+    sizes = materialize(lots.groupBy("lang").agg(F.count("*").alias("texts")))
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    # Ranking within salts first keeps the dominant language from meeting in one task.
-    salt = F.pmod("lot", F.lit(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    for group in (["lang", salt], ["lang"]):
-        lots = lots.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("lot")))
-        lots = lots.where(F.col("rank") <= limit)
+    # Hashes are even, so those sought are among the lowest few of the range. Only these are ranked in one task.
+    is_low = (F.col("lot") / 2.0**64 + 0.5) * F.col("texts") <= 2 * limit + 50
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("rank")
+    lots = lots.join(F.broadcast(sizes), "lang").where(is_low).select("lang", "lot", rank).where(F.col("rank") <= limit)
     chosen = labelled.join(F.broadcast(lots), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
 
-    def describe(batches):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, PORTION_BYTES, PROFILE_COST_BYTES):
             yield batch.select(["lang", "rank"]).append_column("profile", pack_rows(profiles(batch["text"])))
 

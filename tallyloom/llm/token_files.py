@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.elias_fano import EliasFano
 from tallyloom.llm.rows import doc_id, text
-from tallyloom.llm.tokenizing import PORTION_BYTES, TOKEN_ID, encoder_for, share_tokenizer
+from tallyloom.llm.tokenizing import PORTION_BYTES, TOKEN_ID, encoder_for, narrowest_id_type, share_tokenizer
 from tallyloom.llm.workers import binaries, map_batches, portions
 from tallyloom.operators.ordered import look_back
 from tallyloom.sources.folders import Location
@@ -122,7 +122,7 @@ def _write_files(
     task, remaining = TaskContext.get().partitionId(), portions(batches, PORTION_BYTES)
     for place, first_portion in enumerate(remaining):
         encoder = encoder_for(tokenizer.value)
-        id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
+        id_type = max(encoder.id_type, narrowest_id_type(end_id))
         name, boundaries, names, documents = f"{task:06d}-{place:04d}-{uuid4().hex}.tokens", [[0]], [], 0
         system, path = _resolve(f"{folder}/{name}")
         with system.open_output_stream(path) as file:

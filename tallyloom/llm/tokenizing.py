@@ -11,17 +11,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyloom.llm.word_cache import WordCache
 from tallyloom.llm.workers import binaries, flat_bytes, is_space
 
 TOKEN_ID = np.dtype("<u4")
 PORTION_BYTES = 2 * 2**20
-CACHED_WORDS = 800_000
-CACHED_WORD_BYTES = 32
+# Two million words, in 96 MiB for each Python worker.
+CACHE_SLOT_BITS = 21
 WORDS_PER_CALL = 128
 PROBE = "It's one.\nTwo,\n\n  three 45 6\tcafé (x) \r\nNew York of the end; \n"
 
@@ -39,6 +39,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def narrowest_id_type(largest_id: int) -> np.dtype:
+    """Little-endian unsigned integers of 16 bits if that is enough, else of 32."""
+    return np.dtype("<u2") if largest_id < 2**16 else TOKEN_ID
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -49,43 +54,30 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cache = WordCache(self._encode_words, CACHE_SLOT_BITS)
         self.by_word = self._stops_at_word_ends()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self.id_type = narrowest_id_type(max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and the offsets that bound each."""
         data, bounds = flat_bytes(texts)
         cuts = _word_ends(data, bounds) if self.by_word else bounds
         words = binaries(data, cuts).dictionary_encode()
-        encoded, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-        ids, id_bounds = encoded.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
+        encoded, word_bounds = flat_bytes(self._cache.values_of(words.dictionary).take(words.indices))
+        ids = encoded.view(self.id_type).astype(TOKEN_ID)
+        id_bounds = word_bounds[np.searchsorted(cuts, bounds)] // self.id_type.itemsize
         if end_id is None:
             return ids, id_bounds
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """Words are remembered in two generations, so those not met for a whole generation are forgotten."""
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._recent.get, words), object, len(words))
-        absent = np.flatnonzero(np.equal(found, None))
-        found[absent] = np.fromiter((self._older.pop(word, None) for word in words[absent]), object, len(absent))
-        missing = absent[np.equal(found[absent], None)]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            found[places] = self._encode_words(words[places])
-        short = absent[pc.binary_length(distinct).to_numpy()[absent] <= CACHED_WORD_BYTES]
-        self._recent.update(zip(words[short], found[short]))
-        if len(self._recent) > CACHED_WORDS:
-            self._older, self._recent = self._recent, {}
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        bounds = np.cumsum([0, *map(len, ids)])
-        return binaries(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds).to_numpy(zero_copy_only=False)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts, ids, lengths = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [], [0]
+        for first in range(0, len(texts), WORDS_PER_CALL):
+            some = texts[first : first + WORDS_PER_CALL]
+            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids += chain.from_iterable(encoded)
+            lengths += map(len, encoded)
+        return binaries(np.array(ids, self.id_type), np.cumsum(lengths))
 
     def _stops_at_word_ends(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

@@ -54,10 +54,13 @@ def test_a_tokenizer_that_joins_words_gets_whole_texts():
     assert encode(Encoder(tokenizer.to_str()), ["a b\nc", ""]) == [tokenizer.encode("a b\nc").ids, []]
 
 
-def test_a_full_word_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 8)
-    encoder, tokenizer = both_ways(BYTE_TOKENIZER)
-    assert all(encode(encoder, [prose(seed)]) == [tokenizer.encode(prose(seed)).ids] for seed in (1, 2, 1))
+def test_words_that_compete_for_slots_or_fit_none_keep_their_ids(monkeypatch):
+    _, tokenizer = both_ways(BYTE_TOKENIZER)
+    monkeypatch.setattr(tokenizing, "CACHE_SLOT_BITS", 3)
+    encoder = Encoder(tokenizer.to_str())
+    growing = [letter * length for letter in "x\x00" for length in range(30)]
+    for text in [prose(1), prose(2), *growing, *reversed(growing), " ".join(growing), prose(1)]:
+        assert encode(encoder, [text]) == encode(encoder, [text]) == [tokenizer.encode(text).ids]
 
 
 @settings(deadline=None)

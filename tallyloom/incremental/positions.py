@@ -19,6 +19,7 @@ from tallyloom.sources.schemas import FEEDS
 from tallyloom.sources.store import Transaction
 
 KEYS_AT_POSITION = "keys_at_position"
+ADDRESS = ["_feed", "_row_key"]
 
 
 @dataclass(frozen=True)
@@ -35,34 +36,29 @@ def read_on(run: Transaction, raw: RawTables, feeds: Sequence[str], horizon: dat
 
     Positions never move back, and without unread rows the run is left unchanged.
     """
-    positions = _positions(run, feeds)
-    visible, loaded_at = raw.loaded_before(horizon), F.col("loaded_at")
+    positions, loaded_at = _positions(run, feeds), F.col("loaded_at")
 
-    def unread(feed: str, with_ties: bool) -> DataFrame:
-        rows, key = visible.as_loaded(feed), FEEDS[feed].key
-        if feed not in positions:
+    def not_taken(rows: DataFrame) -> DataFrame:
+        if not run.has(KEYS_AT_POSITION):
             return rows
-        later = rows.where(loaded_at > moment(positions[feed]))
-        if not with_ties:
-            return later
-        ties = rows.where(loaded_at == moment(positions[feed]))
-        if run.has(KEYS_AT_POSITION):
-            taken = run.read(KEYS_AT_POSITION).where(F.col("feed") == feed)
-            taken = taken.select(F.col("key").try_cast(FEEDS[feed].columns[key]).alias(key))
-            ties = lookup(ties, taken, key, "left_anti")
-        return later.unionByName(ties)
-
-    times = union_all(unread(feed, True).select(F.lit(feed).alias("feed"), loaded_at) for feed in feeds)
-    spans = times.groupBy("feed").agg(F.min(loaded_at), F.max(loaded_at)).dropna().collect()
-    tied = {feed for feed, first, _ in spans if first == positions.get(feed)}
-    new = raw.replacing(**{feed: unread(feed, feed in tied) for feed in feeds})
-
-    reached = positions | {feed: last for feed, _, last in spans}
+        return lookup(rows, run.read(KEYS_AT_POSITION), ADDRESS, "left_anti")
+
+    recent = {feed: _addressed(raw.loaded_between(positions.get(feed), horizon), feed) for feed in feeds}
+    unread = not_taken(union_all(rows.select(*ADDRESS, loaded_at) for rows in recent.values()))
+    spans = unread.groupBy("_feed").agg(F.min(loaded_at), F.max(loaded_at)).dropna().collect()
+    firsts, reached = {feed: first for feed, first, _ in spans}, positions | {feed: last for feed, _, last in spans}
+
+    def new_rows(feed: str) -> DataFrame:
+        rows = recent[feed].where(loaded_at >= moment(firsts.get(feed)))
+        return (not_taken(rows) if firsts.get(feed) == positions.get(feed) else rows).drop(*ADDRESS)
+
+    new = {feed: new_rows(feed) for feed in feeds}
     seen = {feed: raw.as_loaded(feed).where(loaded_at <= moment(reached.get(feed))) for feed in feeds}
     if spans:
         run.progress["positions"] = {feed: time.isoformat() for feed, time in reached.items()}
-        run.replace(KEYS_AT_POSITION, union_all(_keys_at(raw, *position) for position in reached.items()).distinct())
-    return Reading(new, raw.replacing(**seen), bool(spans))
+        last_rows = (_addressed(raw, feed).where(loaded_at == moment(time)) for feed, time in reached.items())
+        run.replace(KEYS_AT_POSITION, union_all(rows.select(ADDRESS) for rows in last_rows).distinct())
+    return Reading(raw.replacing(**new), raw.replacing(**seen), bool(spans))
 
 
 def _positions(run: Transaction, feeds: Sequence[str]) -> dict[str, datetime]:
@@ -71,6 +67,5 @@ def _positions(run: Transaction, feeds: Sequence[str]) -> dict[str, datetime]:
     return {feed: datetime.fromisoformat(time) for feed, time in stored.items() if time}
 
 
-def _keys_at(raw: RawTables, feed: str, time: datetime) -> DataFrame:
-    rows = raw.as_loaded(feed).where(F.col("loaded_at") == moment(time))
-    return rows.select(F.lit(feed).alias("feed"), F.col(FEEDS[feed].key).cast("string").alias("key"))
+def _addressed(raw: RawTables, feed: str) -> DataFrame:
+    return raw.as_loaded(feed).withColumns({"_feed": F.lit(feed), "_row_key": F.col(FEEDS[feed].key).cast("string")})

@@ -83,6 +83,12 @@ def test_capped_allocation_follows_applying_refunds_one_by_one_in_exact_fraction
     def query(sql: str) -> list[tuple]:
         return [tuple(row.values()) for row in run_sql(source, f"{WITH_REFUNDS} {sql}").to_pylist()]
 
+    reported, shares, received = defaultdict(Counter), Counter(), Counter()
+    for feed, refund, line, _, _, allocated, excess, negative in refund_allocation_capped(spark, source).collect():
+        reported[feed, refund].update(allocated=allocated, excess=excess, reversed=negative)
+        shares[feed, refund, line] = allocated
+        received[line] += allocated
+
     room, values, totals, exact_shares = defaultdict(dict), {}, defaultdict(Counter), Counter()
     for order, line, cents in query(
         "SELECT order_id, line_item_id, cents FROM each_line"
@@ -101,13 +107,9 @@ def test_capped_allocation_follows_applying_refunds_one_by_one_in_exact_fraction
         totals[feed, refund].update(allocated=paid, excess=max(amount, 0) - paid, reversed=min(amount, 0))
         for line, cents in open_lines.items():
             exact_shares[feed, refund, line] = Fraction(paid * cents, available)
-            room[order][line] -= exact_shares[feed, refund, line]
+            # A later refund of this line finds whole cents there, so the share leaves it as it was rounded.
+            room[order][line] -= shares[feed, refund, line]
 
-    reported, shares, received = defaultdict(Counter), Counter(), Counter()
-    for feed, refund, line, _, _, allocated, excess, negative in refund_allocation_capped(spark, source).collect():
-        reported[feed, refund].update(allocated=allocated, excess=excess, reversed=negative)
-        shares[feed, refund, line] = allocated
-        received[line] += allocated
     assert reported == totals
     assert all(0 <= cents <= values.get(line, 0) for line, cents in received.items())
     # Rounding costs at most a cent per halving, and no order here has more than 512 lines.

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import SPACES
 from tallyloom.llm.rows import doc_id, keep_rows, row_key, text
+from tallyloom.llm.sieve import SievedKeys
 from tallyloom.llm.workers import map_batches
 from tallyloom.operators.joins import having_key
-from tallyloom.operators.key_set import KeySet
 from tallyloom.sources.scratch import materialize, scratch_scope
 
 SALTS = 64
@@ -51,7 +51,7 @@ def find_exact_copies(
     with scratch_scope() as keep:
         digests = materialize(rows.select("row", "doc_id", digest(content).alias("digest")))
         shared = digests.groupBy("digest").count().where("count > 1")
-        suspects = KeySet.of("row", having_key(digests, shared, "digest"))
+        suspects = SievedKeys.of("row", having_key(digests, shared, "digest"))
         alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
         contents = suspects.rows_of(rows).select(content.alias("content"), _claim().alias("claim"))
         combined = _combine(contents.withColumn("digest", digest(F.col("content"))), salts)

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.minhash import Shingles, Similarity
 from tallyloom.llm.rows import doc_id, keep_rows, row_key, text
+from tallyloom.llm.sieve import SievedKeys
 from tallyloom.llm.workers import map_batches, portions
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.key_set import KeySet
 from tallyloom.operators.ordered import look_back
 from tallyloom.sources.scratch import materialize, scratch_scope
 
@@ -91,7 +91,8 @@ def _candidate_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> D
     """``node``, ``text``, ``bytes`` and ``home``, its least pivot, which near copies mostly have in common."""
     homes = members.groupBy("node").agg(F.min("pivot").alias("home"))
     homes = materialize(nodes.select("node", "row").join(homes, "node"))
-    texts = KeySet(homes.select("row")).rows_of(rows.select("row", "text")).dropDuplicates(["row"]).join(homes, "row")
+    texts = SievedKeys(homes.select("row")).rows_of(rows.select("row", "text"))
+    texts = texts.dropDuplicates(["row"]).join(homes, "row")
     return materialize(texts.select("node", "home", "text", (F.octet_length("text") + SKETCH_BYTES).alias("bytes")))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.key_set import KeySet
+from tallyloom.llm.sieve import SievedKeys
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,10 +34,10 @@ def keyed(docs: DataFrame) -> DataFrame:
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict (``row``, ``kept``) lets them stay; of a row that is both kept and not, one copy.
 
-    Only the keys of the dropped rows are joined, so texts are not shuffled while those keys fit a broadcast.
+    Only the keys of the dropped rows are joined, which spares most texts a shuffle (see ``SievedKeys``).
     """
-    dropped = KeySet.of("row", verdicts.where(~F.col("kept")))
-    repeated = KeySet.of("row", dropped.rows_of(verdicts.where("kept")))
+    dropped = SievedKeys.of("row", verdicts.where(~F.col("kept")))
+    repeated = SievedKeys.of("row", dropped.rows_of(verdicts.where("kept")))
     first_copies = repeated.rows_of(keyed(docs)).groupBy("row")
     first_copies = first_copies.agg(F.min_by("document", F.to_json("document")).alias("document"))
     return dropped.other_rows_of(keyed(docs)).unionByName(first_copies).select("document.*")

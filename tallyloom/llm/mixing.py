@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import floor_div
-from tallyloom.llm.columns import words
+from tallyloom.llm.columns import WORD, words
 from tallyloom.llm.rows import doc_id, keyed, row_key, text
 from tallyloom.llm.workers import map_batches
 from tallyloom.operators.joins import large, lookup
@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, source: str = "source", size: C
         plan = _plan_sources(sized, recipe)
         sources = F.broadcast(docs.sparkSession.createDataFrame(plan))
         ranked = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-        ranked = ranked.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "row"))
+        ranked = ranked.withColumn("lot", _ring_place(recipe.seed)["lot"])
         placed = keep(look_back(ranked, ["party"], ["lot", "row"], sums={"position": F.col("size")}, split=True))
 
     house = round(float(np.sum(plan["claim"].to_numpy())))
@@ -108,13 +108,19 @@ def mix_sources(docs: DataFrame, recipe: Recipe, source: str = "source", size: C
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe, source: str = "source", size: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it. One taken in part counts if at least half is taken."""
-    planned = mix_sources(docs, recipe, source, size).documents.where("size > 0")
-    page = F.concat_ws(":", "row", F.xxhash64("source")).alias("page")
-    copies = planned.groupBy(page).agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
-    rows = keyed(docs).withColumn("source", F.col("document")[source].cast("string")).select(page, "document")
-    chosen = lookup(rows, materialize(copies.where("copies > 0")), "page", "inner")
-    return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    """The rows of ``docs``, each as often as the mix takes it. One taken in part counts if at least half is taken.
+
+    No text is shuffled. A source's draw is whole turns of its ring and one arc, so one row per source says how often
+    each of its documents is taken, and there are at most ``MAX_SOURCES`` of those to broadcast.
+    """
+    with scratch_scope() as keep:
+        draws = keep(_draws(mix_sources(docs, recipe, source, size).documents, recipe.seed))
+    has_tokens = text().rlike(WORD) if size is None else size.cast("long") > 0
+    same_source = F.col("document")[source].cast("string").eqNullSafe(F.col("source"))
+    rows = keyed(docs.where(has_tokens)).join(F.broadcast(draws), same_source)
+    on_arc = _ring_place(recipe.seed).between(F.col("arc.first"), F.col("arc.last"))
+    copies = F.when(on_arc, F.col("arc.copies")).otherwise(F.col("copies_elsewhere"))
+    return rows.select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: int) -> list[Fraction]:
@@ -150,6 +156,25 @@ def sainte_lague(claims: np.ndarray, caps: np.ndarray, house: int) -> np.ndarray
     return seats + np.clip(house - seats.sum() - (np.cumsum(tied) - tied), 0, tied)
 
 
+def _ring_place(seed: int) -> Column:
+    """Orders the documents of a source on its ring."""
+    return F.struct(F.xxhash64(F.lit(seed), "row").alias("lot"), "row")
+
+
+def _draws(planned: DataFrame, seed: int) -> DataFrame:
+    """Per ``source``: the ``arc`` (first, last, copies) that is taken more or less often than ``copies_elsewhere``.
+
+    Along a ring the number of copies changes twice at most, so the number that turns up last covers one unbroken arc.
+    """
+    pages = planned.where("size > 0").groupBy("source", "row")
+    pages = pages.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+    place = _ring_place(seed)
+    arcs = pages.groupBy("source", "copies").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return arcs.groupBy("source").agg(
+        F.max(F.struct("first", "last", "copies")).alias("arc"), F.min_by("copies", "first").alias("copies_elsewhere")
+    )
+
+
 def _plan_sources(sized: DataFrame, recipe: Recipe) -> pa.Table:
     """Per source: its size, its target, the blocks in its ring, and how many blocks it claims."""
     totals = sized.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.language_model import FEATURES, LanguageModel, contests, fit_svm, profiles
 from tallyloom.llm.rows import text
-from tallyloom.llm.workers import map_batches, pack_rows, portions, supply_library, unpack_rows
+from tallyloom.llm.workers import map_batches, pack_rows, portions, supply_library, tidy_worker, unpack_rows
 from tallyloom.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -74,7 +74,8 @@ def predicted_language(spark: SparkSession, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         batches = portions([pa.record_batch({"text": texts})], PORTION_BYTES, PROFILE_COST_BYTES)
-        languages, scores = map(np.concatenate, zip(*(shared.value.predict(batch["text"]) for batch in batches)))
+        with tidy_worker():
+            languages, scores = map(np.concatenate, zip(*(shared.value.predict(batch["text"]) for batch in batches)))
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return F.when(_has_letter(), predict(text())).otherwise(unknown)
@@ -132,8 +133,8 @@ def _fit_machines(sample: DataFrame, families: list[list[str]], side_size: int)
 
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
-        points = unpack_rows(rows["profile"].combine_chunks(), np.float32)
-        fitted = fit_svm(points, rows["positive"].to_numpy())
+        with tidy_worker():
+            fitted = fit_svm(unpack_rows(rows["profile"].combine_chunks(), np.float32), rows["positive"].to_numpy())
         return pa.table({"machine": rows["machine"][:1], "weights": pack_rows(fitted[None])})
 
     spark = sample.sparkSession

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.minhash import Shingles, Similarity
 from tallyloom.llm.rows import doc_id, keep_rows, row_key, text
 from tallyloom.llm.sieve import SievedKeys
-from tallyloom.llm.workers import map_batches, portions
+from tallyloom.llm.workers import map_batches, portions, tidy_worker
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordered import look_back
@@ -151,7 +151,8 @@ def _compare(seats: DataFrame, blocks: DataFrame, texts: DataFrame, similarity:
         before = tile["group"].to_numpy()
         is_single_block = tile["low"][0] == tile["high"][0]
         sides = np.arange(len(tile)) if is_single_block else tile["block"].to_numpy()
-        after = merge_near_copies(tile["text"].combine_chunks(), before, sides, similarity)
+        with tidy_worker():
+            after = merge_near_copies(tile["text"].combine_chunks(), before, sides, similarity)
         changes = np.unique(np.column_stack([before, after])[before != after], axis=0)
         return pa.table({"group": changes[:, 0], "joins": changes[:, 1]})
 

@@ -5,7 +5,7 @@ words, each with the white space before it. Words repeat, and looking them up is
 """
 
 import os
-from functools import lru_cache
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -16,12 +16,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyloom.llm.word_cache import WordCache
-from tallyloom.llm.workers import binaries, flat_bytes, is_space
+from tallyloom.llm.workers import binaries, flat_bytes, is_space, kept_between_tasks
 
 TOKEN_ID = np.dtype("<u4")
-PORTION_BYTES = 2 * 2**20
-# Two million words, in 96 MiB for each Python worker.
-CACHE_SLOT_BITS = 21
+PORTION_BYTES = 2**20
+# A million words, in 48 MiB for each Python worker.
+CACHE_SLOT_BITS = 20
 WORDS_PER_CALL = 128
 PROBE = "It's one.\nTwo,\n\n  three 45 6\tcafé (x) \r\nNew York of the end; \n"
 
@@ -54,9 +54,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words, CACHE_SLOT_BITS)
         self.by_word = self._stops_at_word_ends()
         self.id_type = narrowest_id_type(max(self._tokenizer.get_vocab().values()))
+        self._cache = WordCache(partial(_encode_words, self._tokenizer, self.id_type), CACHE_SLOT_BITS)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and the offsets that bound each."""
@@ -70,15 +70,6 @@ class Encoder:
             return ids, id_bounds
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        texts, ids, lengths = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [], [0]
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[first : first + WORDS_PER_CALL]
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids += chain.from_iterable(encoded)
-            lengths += map(len, encoded)
-        return binaries(np.array(ids, self.id_type), np.cumsum(lengths))
-
     def _stops_at_word_ends(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -94,11 +85,20 @@ class Encoder:
         return split(PROBE) == [piece for word in words for piece in split(word.decode())]
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """This process's encoder, whose known words outlast a task. It uses one thread, as a task has one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return kept_between_tasks(Encoder, definition)
+
+
+def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, words: pa.Array) -> pa.Array:
+    texts, ids, lengths = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [], [0]
+    for first in range(0, len(texts), WORDS_PER_CALL):
+        some = texts[first : first + WORDS_PER_CALL]
+        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids += chain.from_iterable(encoded)
+        lengths += map(len, encoded)
+    return binaries(np.array(ids, id_type), np.cumsum(lengths))
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from importlib.resources import files
+from typing import TypeVar
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -14,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.scratch import scratch_folder
 
+Tool = TypeVar("Tool")
+
 _supplied_contexts = WeakSet()
+_kept_tools, _used_tools = {}, set()
 
 
 def supply_library(spark: SparkSession) -> None:
@@ -39,7 +44,38 @@ def supply_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, step: Callable[..., Iterator[pa.RecordBatch]], schema: str, **arguments) -> DataFrame:
     """Apply ``step(batches, **arguments)`` to each partition."""
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(partial(step, **arguments), schema)
+    return rows.mapInArrow(partial(_run_step, partial(step, **arguments)), schema)
+
+
+def _run_step(step: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with tidy_worker():
+        yield from step(batches)
+
+
+def kept_between_tasks(build: Callable[[str], Tool], definition: str) -> Tool:
+    """``build(definition)``, which this process holds on to until it needs another or does work without it."""
+    key = build, definition
+    if key not in _kept_tools:
+        _kept_tools.clear()
+        _kept_tools[key] = build(definition)
+    _used_tools.add(key)
+    return _kept_tools[key]
+
+
+@contextmanager
+def tidy_worker() -> Iterator[None]:
+    """After the block, drop a kept tool that it did not use and hand freed memory back to the system.
+
+    Spark reuses Python workers for the whole application, so each would otherwise stay as large as it ever was.
+    """
+    _used_tools.clear()
+    try:
+        yield
+    finally:
+        if not _used_tools:
+            _kept_tools.clear()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def portions(batches: Iterable[pa.RecordBatch], max_bytes: int, row_bytes: int = 64) -> Iterator[pa.RecordBatch]:

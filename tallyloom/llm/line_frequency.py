@@ -16,14 +16,15 @@ class LineLimits:
     """When a line is boilerplate, and when a document that lost such lines is depleted.
 
     Attributes:
-        max_documents: A line goes if it is in more than this many documents of a host, and also
-        max_host_share: in more than this share of the host's documents that have any words.
+        max_documents: A line goes if it is in more than this many documents of a host, however large the host.
+        max_host_share: If given, spares the lines in at most this share of the host's documents that have any words.
+            On a large host that can be very many documents, so by default nothing is spared.
         min_words_left: A document that lost lines is rejected with fewer words left than this, or
         min_share_left: with less than this share of its words left.
     """
 
     max_documents: int = 5
-    max_host_share: float = 0.005
+    max_host_share: float | None = None
     min_words_left: int = 10
     min_share_left: float = 0.25
 
@@ -72,11 +73,12 @@ def _hashed_lines(value: Column) -> Column:
 def _removals(pages: DataFrame, limits: LineLimits) -> DataFrame:
     """For each page that loses lines: their ``places``, ``words_removed`` and whether it is ``depleted``."""
     pages = materialize(pages.dropDuplicates(["page"]))
-    host_sizes = pages.groupBy("host").agg(F.count("*").alias("host_documents"))
     counts = pages.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line")
-    counts = counts.agg(F.count("*").alias("documents")).where(F.col("documents") > limits.max_documents)
-    frequent = lookup(counts, host_sizes, "host")
-    frequent = frequent.where(F.col("documents") > limits.max_host_share * F.col("host_documents"))
+    frequent = counts.agg(F.count("*").alias("documents")).where(F.col("documents") > limits.max_documents)
+    if limits.max_host_share is not None:
+        host_sizes = pages.groupBy("host").agg(F.count("*").alias("host_documents"))
+        frequent = lookup(frequent, host_sizes, "host")
+        frequent = frequent.where(F.col("documents") > limits.max_host_share * F.col("host_documents"))
 
     all_lines = pages.withColumn("page_words", array_sum(F.col("lines.words")))
     all_lines = all_lines.select("page", "host", "page_words", F.inline("lines"))

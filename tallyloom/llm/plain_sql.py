@@ -24,8 +24,7 @@ lines AS (
     WHERE line_words > 0
 ),
 judged_lines AS (
-    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, normal)
-        > greatest(5, 0.005 * count(DISTINCT page) OVER (PARTITION BY source)) AS removed
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, normal) > 5 AS removed
     FROM lines
 ),
 line_totals AS (

@@ -54,6 +54,17 @@ def test_lines_go_only_on_the_host_that_repeats_them_and_depleted_documents_are_
     assert remove_frequent_lines(docs, limits=LineLimits(2, max_host_share=1)).where("lines_removed > 0").isEmpty()
 
 
+def test_a_line_goes_at_the_same_count_however_large_its_host(spark, tmp_path):
+    endings = [FOOTER.format(1)] * 36 + ["Back to the top"] * 6 + ["Seen five times"] * 5
+    texts = [f"{prose(n, 12)}\n{ending}" for n, ending in enumerate(endings)] + [f"stub\n{FOOTER.format(2)}"]
+    texts += [prose(n, 4) for n in range(len(texts), 20_000)]
+    folder = write_documents(tmp_path, [(n, text, "en", "large") for n, text in enumerate(texts)])
+    result = document_quality(spark, folder)
+    expected = [*((n, 1, True) for n in range(42)), (47, 1, False)]
+    assert rows_of(result.where("lines_removed > 0"), "doc_id lines_removed kept") == expected
+    assert_matches_sql(result, folder, DOCUMENT_QUALITY)
+
+
 def test_other_columns_pass_through_and_no_python_runs(spark, odd, capsys):
     result = remove_frequent_lines(read_documents(spark, odd))
     assert "Kept" not in result.columns

@@ -70,8 +70,8 @@ class Bootstrap:
         iterations: The most times that patterns are scored; it stops early once nothing new is found.
         min_support: A trusted pattern has at least this many distinct known instances of one kind, and
         min_confidence: their confidences add up to at least this share of its distinct instances plus one.
-        min_trusted_share: A new instance has at least this share of its patterns trusted, which keeps out numbers
-            that turn up everywhere.
+        min_trusted_share: A new instance has a trusted pattern in at least this share of its mentions, which keeps
+            out numbers that turn up everywhere. Mentions with the same patterns count once, those with none not at all.
     """
 
     iterations: int = 3
@@ -96,9 +96,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         candidates = materialize(
             interval_join(candidates.distinct(), seeds.distinct(), LONGEST_INSTANCE, 0, ["row"], "left_anti")
         )
-        graph = seeds.unionByName(candidates).select("instance", F.explode(_patterns()).alias("pattern"))
+        contexts = seeds.unionByName(candidates).select("instance", _patterns().alias("patterns"))
         known = seeds.groupBy("instance").agg(F.min("kind").alias("resembles"), F.lit(1.0).alias("confidence"))
-        known = _grow(materialize(graph.distinct()), materialize(known), bootstrap)
+        known = _grow(materialize(contexts.distinct()), materialize(known), bootstrap)
 
         discovered = lookup(candidates, known, "instance", "inner").groupBy("row")
         discovered = discovered.agg(F.collect_list(F.struct(*FINDING)).alias("discovered"))
@@ -125,12 +125,15 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*filled))
 
 
-def _grow(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """``known`` (instance, resembles, confidence) with what the graph's (instance, pattern) edges add to it."""
+def _grow(contexts: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """``known`` (instance, resembles, confidence) with what the distinct mentions (instance, patterns) add to it."""
+    edges = contexts.select("instance", F.xxhash64("patterns").alias("mention"), F.explode("patterns").alias("pattern"))
+    graph = materialize(edges.select("instance", "pattern").distinct())
     for _ in range(bootstrap.iterations):
         trusted = materialize(_trusted_patterns(graph, known, bootstrap))
-        unknown = lookup(graph, known.select("instance"), "instance", "left_anti")
-        scored = lookup(unknown, trusted, "pattern").groupBy("instance")
+        unknown = lookup(edges, known.select("instance"), "instance", "left_anti")
+        mentions = lookup(unknown, trusted, "pattern").groupBy("instance", "mention").agg(F.max("best").alias("best"))
+        scored = mentions.groupBy("instance")
         scored = scored.agg(F.max("best").alias("best"), (F.count("best") / F.count("*")).alias("trusted_share"))
         accepted = F.col("best").isNotNull() & (F.col("trusted_share") >= bootstrap.min_trusted_share)
         new = materialize(scored.where(accepted).select("instance", "best.resembles", "best.confidence"))

@@ -123,3 +123,17 @@ def test_seeds_teach_patterns_whose_finds_teach_further_ones(spark):
     (_, [second_hand]), _, _, (_, [first_hand]), *_ = rows_of(result)
     assert second_hand.resembles == "phone" and second_hand.confidence < first_hand.confidence < 1
     assert found_in(texts, find_personal_data(docs, Bootstrap(iterations=1)))[:4] == [[], *found[1:4]]
+
+
+def test_an_identifier_after_a_trusted_cue_is_found_in_any_number_of_sentences(spark):
+    # The numbers are made up for the test.
+    numbers = ["555-0100", "555-0101", "555-0102", "555-0103", "555-0104", "555-0105"] * 50
+    cued = [f"{prose(n + 100, 3)} ring {number} {prose(n + 500, 3)}" for n, number in enumerate(numbers)]
+    taught = [*(f"my hotline: {number}" for number in numbers[:6]), "Hotline 020/7946.0000"]
+    everywhere = ["ring 20250"] * 50 + [f"{word} 20250" for word in prose(7, 30).split()]
+    seeded = [f"{prose(n, 3)} ring +1 555 010 {n:04} {prose(n + 50, 3)}" for n in range(40)]
+    texts = [*cued, *taught, *everywhere, *seeded]
+
+    found = found_in(texts, find_personal_data(documents(spark, texts)))
+    discovered = [[("contextual", number)] for number in [*numbers, *numbers[:6], "020/7946.0000"]]
+    assert found[: -len(seeded)] == discovered + [[]] * len(everywhere)

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import let
 from tallyloom.llm.rows import doc_id, row_key, text
-from tallyloom.llm.spans import SPAN, Finder, find_all, interval_join, sort_spans
+from tallyloom.llm.spans import SPAN, Finder, drop_overlapping, find_all, interval_join, sort_spans
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
 
 REACH = 256
-LONGEST_WEAK_PART = 320
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-GETS = r"""["']?\x20{0,16}[:=]\x20{0,16}["']?"""
+GETS = r"""["']?\x20*+[:=]\x20*+["']?"""
 ASSIGNS = "[:=]"
+URL_USER = r"://[^\s:/@]*+:"
 HOST = r"[a-z0-9](?:[a-z0-9.-]{0,251}[a-z0-9])?(?::[0-9]{1,5})?"
 
 
@@ -38,28 +38,28 @@ STRONG = (
 WEAK = (
     Finder(
         "identifier",
-        rf"(?i)(?<![a-z])(?:user_?(?:name|id)?|uid|login|(?:client|account|app|key)_?s?id){GETS}[\w.@+-]{{2,128}}"
-        r"|(?<=://)[^\s:/@]{1,128}(?=:[^\s/@]{1,128}@)",
+        rf"(?i)(?<![a-z])(?:user_?(?:name|id)?|uid|login|(?:client|account|app|key)_?s?id){GETS}[\w.@+-]{{2,}}+"
+        r"|(?<=://)[^\s:/@]++(?=:[^\s/@]++@)",
         hint=ASSIGNS,
     ),
     Finder(
         "secret",
-        rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api)?key){GETS}[^\s"',;]{{4,256}}"""
-        r"|(?<=:)(?<=://[^\s:/@]{0,128}:)[^\s/@]{1,128}(?=@)",
+        rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api)?key){GETS}[^\s"',;]{{4,}}+""",
         hint=ASSIGNS,
     ),
-    Finder("opaque", "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{24,256}+(?![A-Za-z0-9+/])={0,2}", _looks_random, hint="[0-9]"),
+    Finder("secret", rf"{URL_USER}[^\s/@]++(?=@)", hint="@", lead=URL_USER),
+    Finder("opaque", "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{24,}+={0,2}", _looks_random, hint="[0-9]"),
     Finder(
         "endpoint",
         rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){GETS}(?![a-z0-9+]{{2,16}}://){HOST}"
-        rf"|(?<![a-z0-9+])[a-z][a-z0-9+]{{1,15}}://(?![^\s/]{{1,257}}@){HOST}"
-        rf"|(?<=@)(?<=://[^\s/]{{1,257}}){HOST}",
+        rf"|(?<![a-z0-9+])[a-z][a-z0-9+]{{1,15}}://(?![^\s/@]*+@){HOST}",
         hint=ASSIGNS,
     ),
+    Finder("endpoint", rf"(?i)(?:://|\G(?!\A))[^\s/]*?@{HOST}", hint="://", lead="(?s).*@"),
 )
 # A scope ends at an empty line, a line of dashes, or a section heading such as [default].
 SCOPE_END = Finder("scope", r"\n[\x20\t\r]*+(?:---++|\[[^\]\n]{1,80}\])?[\x20\t\r]*+(?=\n)")
-KINDS = tuple(finder.kind for finder in (*STRONG, *WEAK))
+KINDS = tuple(dict.fromkeys(finder.kind for finder in (*STRONG, *WEAK)))
 SECRET_KINDS = ("assign", "hex", "secret", "opaque")
 
 
@@ -71,7 +71,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     start of the nearest such part, the earlier of two equally near. Null and empty texts have no spans. Repeated rows
     and null ids are treated like any others. Other columns are ignored; no rows give no rows.
 
-    Texts are read once and never shuffled, and no secret's value is stored.
+    Secrets and identifiers may be of any length. Texts are read once and never shuffled, and no secret's value is
+    stored.
     """
     parts = docs.select(row_key(), doc_id(), _parts(text()).alias("parts"))
     found = materialize(parts.select("row", "doc_id", "parts.*"))
@@ -94,14 +95,20 @@ def _parts(value: Column) -> Column:
 
 
 def _link(found: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complement nearby, each with the start of the nearest."""
+    """The weak parts that have a complement nearby, each with the start of the nearest.
+
+    A part that lies within another of its kind is left out.
+    """
     so_far = Window.partitionBy("row").orderBy("start")
+    earlier = Window.partitionBy("row", "kind").orderBy("start", F.desc("end"))
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("end")
     parts = found.select("row", F.inline(F.concat("strong", "weak", "scope_ends")))
-    parts = materialize(parts.withColumn("scope", F.count_if(F.col("kind") == SCOPE_END.kind).over(so_far)))
+    parts = parts.withColumn("scope", F.count_if(F.col("kind") == SCOPE_END.kind).over(so_far))
+    parts = materialize(parts.withColumn("covered", covered).where("covered IS NOT TRUE").drop("covered"))
     strong, weak = (parts.where(F.col("kind").isin([finder.kind for finder in group])) for group in (STRONG, WEAK))
-    weak = interval_join(weak, strong, LONGEST_WEAK_PART, 0, ["row"], "left_anti")
+    weak = drop_overlapping(weak, strong, ["row"])
 
-    pairs = interval_join(weak, strong.unionByName(weak), LONGEST_WEAK_PART, reach, ["row", "scope"], "inner")
+    pairs = interval_join(weak, strong.unionByName(weak), reach, ["row", "scope"])
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     complementary = F.col("kind").isin(*SECRET_KINDS) != F.col("other.kind").isin(*SECRET_KINDS)
     nearest = F.min_by("other.start", F.struct(gap, "other.start")).alias("linked_to")

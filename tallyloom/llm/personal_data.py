@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import array_sum, let
 from tallyloom.llm.rows import doc_id, row_key, text
-from tallyloom.llm.spans import SPAN, Finder, find_all, interval_join, sort_spans
+from tallyloom.llm.spans import SPAN, Finder, drop_overlapping, find_all, sort_spans
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize, scratch_scope
 
@@ -93,9 +93,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         found = materialize(docs.select(row_key(), doc_id(), matches.alias("matches")))
         mentions = found.select("row", F.inline("matches")).withColumn("instance", F.lower("value"))
         seeds, candidates = (mentions.where((F.col("kind") == CANDIDATE.kind) == side) for side in (False, True))
-        candidates = materialize(
-            interval_join(candidates.distinct(), seeds.distinct(), LONGEST_INSTANCE, 0, ["row"], "left_anti")
-        )
+        candidates = materialize(drop_overlapping(candidates.distinct(), seeds.distinct(), ["row"]))
         contexts = seeds.unionByName(candidates).select("instance", _patterns().alias("patterns"))
         known = seeds.groupBy("instance").agg(F.min("kind").alias("resembles"), F.lit(1.0).alias("confidence"))
         known = _grow(materialize(contexts.distinct()), materialize(known), bootstrap)

@@ -13,6 +13,7 @@ from tallyloom.llm.columns import let, running_sums
 
 SPAN = ("kind", "start", "end")
 CONTEXT_CHARACTERS = 48
+BIN_CHARACTERS = 256
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,14 @@ class Finder:
     Attributes:
         accept: Tells from a match's text whether it counts. A failing match is dropped, not tried again shorter.
         hint: A cheaper expression that every text with a match also matches, to pass over the others.
+        lead: An expression for the start of a match that is left out of its span: a look-behind of any length.
     """
 
     kind: str
     pattern: str
     accept: Callable[[Column], Column] | None = None
     hint: str | None = None
+    lead: str | None = None
 
     def matches(self, text: Column) -> Column:
         """The spans in a non-null text, each also with its ``value`` and some unmatched text ``before`` and ``after``.
@@ -39,11 +42,12 @@ class Finder:
             values, gaps = parts["values"], parts["gaps"]
 
             def span(end: Column, place: Column) -> Column:
+                value = F.regexp_replace(values[place], f"^(?:{self.lead})", "") if self.lead else values[place]
                 return F.struct(
                     F.lit(self.kind).alias("kind"),
-                    (end - F.length(values[place])).alias("start"),
+                    (end - F.length(value)).alias("start"),
                     end.alias("end"),
-                    values[place].alias("value"),
+                    value.alias("value"),
                     F.right(gaps[place], F.lit(CONTEXT_CHARACTERS)).alias("before"),
                     F.left(gaps[place + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
                 )
@@ -66,20 +70,32 @@ def find_all(text: Column, finders: Sequence[Finder]) -> Column:
     return F.concat(*(finder.matches(text) for finder in finders))
 
 
-def interval_join(
-    short: DataFrame, others: DataFrame, longest: int, reach: int, keys: Sequence[str], how: str
-) -> DataFrame:
-    """Join spans of at most ``longest`` characters to the ``other`` spans with fewer than ``reach`` between them.
+def interval_join(spans: DataFrame, others: DataFrame, reach: int, keys: Sequence[str]) -> DataFrame:
+    """Pair spans of any length with the ``other`` spans that have fewer than ``reach`` characters between them.
 
-    A reach of 0 thus asks for an overlap. Positions are cut into bins: a short span goes to the bin of its start, the
-    other to each bin from which it can be reached. So a pair meets once, and a crowded text yields no crowded key.
+    A reach of 0 thus asks for an overlap. Positions are cut into bins: a span goes to each bin that it covers, the
+    other to each bin from which it can be reached, and a pair counts only in the first that they share. So a pair
+    meets once, and a crowded text yields no crowded key.
     """
-    width = longest + reach
-    bins = F.sequence(F.floor((F.col("start") - width) / width), F.floor((F.col("end") + reach) / width))
-    spread = others.select(F.struct("*").alias("other"), F.explode(bins).alias("bin"))
+
+    def bin_of(position: Column) -> Column:
+        return F.floor(position / (BIN_CHARACTERS + reach))
+
+    def bins(margin: int) -> Column:
+        return F.explode(F.sequence(bin_of(F.col("start") - margin), bin_of(F.col("end") + margin)))
+
+    spread = others.select(F.struct("*").alias("other"), bins(reach).alias("other_bin"))
     near = [F.col("other.start") < F.col("end") + reach, F.col("start") < F.col("other.end") + reach]
-    same = [F.floor(F.col("start") / width) == F.col("bin"), *(F.col(key) == F.col(f"other.{key}") for key in keys)]
-    return short.join(spread, [*same, *near], how).drop("bin")
+    same = [F.col("bin") == F.col("other_bin"), *(F.col(key) == F.col(f"other.{key}") for key in keys)]
+    first = F.col("bin") == bin_of(F.greatest("start", F.col("other.start") - reach))
+    return spans.withColumn("bin", bins(0)).join(spread, [*same, *near, first]).drop("bin", "other_bin")
+
+
+def drop_overlapping(spans: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The spans that overlap none of the ``others`` with the same keys."""
+    place = [*keys, "start", "end"]
+    overlapping = interval_join(spans.select(place), others.select(place), 0, keys)
+    return spans.join(overlapping.select(place), place, "left_anti")
 
 
 def describe_spans(spans: Column) -> Column:

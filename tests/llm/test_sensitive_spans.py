@@ -103,6 +103,23 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
     assert found_in(list(cases), find_credentials(documents(spark, list(cases)))) == list(cases.values())
 
 
+def test_weak_parts_of_any_length_are_reported_whole(spark):
+    # The credentials are made up for the test.
+    access, key, phrase, name = "AKIA" + "MADEUP" * 3, "MadeUp/4Ky" * 200, "made-up😀!?" * 10_000, "bob" * 200
+    user, host = ("identifier", "user=bob"), ("endpoint", "my-host:5432")
+    cases = {
+        f"{access}, {key}": [("access", access), ("opaque", key)],
+        f"{key} user=bob": [("opaque", key), user],
+        f"server: db\nclient-key-data: {key}==": [("endpoint", "server: db"), ("opaque", f"{key}==")],
+        f"pwd={phrase}{' ' * 255}user=bob": [("secret", f"pwd={phrase}"), user],
+        f"pwd={phrase}{' ' * 256}user=bob": [],
+        f"user={name} pwd=tiny1": [("identifier", f"user={name}"), ("secret", "pwd=tiny1")],
+        f"pg://{name}:{phrase}@my-host:5432/x": [("identifier", name), ("secret", phrase), host],
+        f"user=bob {key}{access}": [("access", access)],
+    }
+    assert found_in(list(cases), find_credentials(documents(spark, list(cases)))) == list(cases.values())
+
+
 def test_each_part_of_a_long_dump_is_linked_to_its_nearest_complement(spark):
     dump = documents(spark, ["user=bob pwd=tiny1   \n" * 3000])
     for _, spans in rows_of(find_credentials(dump.union(dump))):

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.incremental.batches import unseen
-from tallyloom.operators.joins import distinct_keys, union_all
+from tallyloom.operators.joins import union_all
 from tallyloom.operators.key_set import KeySet
 from tallyloom.session import concurrently
 from tallyloom.sources.raw import RawTables
@@ -29,22 +28,23 @@ def seen_table(feed: str) -> str:
 
 
 def first_arrivals(run: Transaction, batch: DataFrame, feeds: Sequence[str], whole_rows: bool = False) -> RawTables:
-    """Each row of a batch that the job has not had before, once. Only keys are remembered, or the ``whole_rows``."""
+    """Each row of a batch that the job has not had before, once. Only keys are remembered, or the ``whole_rows``.
+
+    A feed's rows are read and shuffled once. Only their keys meet the memory, and the few found there are left out.
+    """
 
     def admit(feed: str) -> DataFrame:
         table, key = seen_table(feed), FEEDS[feed].key
-        rows = unseen(batch.where(F.col("stream") == feed).select(FEEDS[feed].schema.names), run, table, key)
+        rows = materialize(batch.where(F.col("stream") == feed).select(FEEDS[feed].schema.names).distinct())
+        if run.has(table):
+            repeated = KeySet(rows.select(key)).rows_of(run.read(table).select(key))
+            rows = KeySet.of(key, repeated).other_rows_of(rows)
         if whole_rows:
             return run.append(table, rows)
-        rows = materialize(rows)
         run.append(table, rows.select(key).sortWithinPartitions(key))
         return rows
 
-    batch.persist()
-    try:
-        return RawTables.of(run.spark, dict(zip(feeds, concurrently(run.spark, admit, feeds))))
-    finally:
-        batch.unpersist()
+    return RawTables.of(run.spark, dict(zip(feeds, concurrently(run.spark, admit, feeds))))
 
 
 def adjust_totals(
@@ -58,7 +58,7 @@ def adjust_totals(
     news = union_all(entries).where(F.col(key).isNotNull()).select(key, *merges)
     totals = [merge(name).alias(name) for name, merge in merges.items()]
     if run.has(table):
-        stored = KeySet(distinct_keys(key, news)).rows_of(run.read(table))
+        stored = KeySet.of(key, news).rows_of(run.read(table))
     else:
         stored = news.groupBy(key).agg(*totals).limit(0)
     merged = union_all([news, stored.withColumn("previous", F.struct(*merges))]).groupBy(key)

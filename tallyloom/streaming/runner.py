@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.incremental.batches import DEFAULT_BATCHES
 from tallyloom.incremental.positions import read_on
 from tallyloom.operators.joins import union_all
+from tallyloom.session import concurrently
 from tallyloom.sources.folders import Location
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.schemas import FEEDS
@@ -64,7 +65,12 @@ class StreamJob:
 
     def land(self, raw: RawTables, landing: str) -> None:
         """Deliver the rows of the job's feeds to its landing folder."""
-        self.tagged(raw).write.parquet(landing, mode="append", partitionBy="stream")
+
+        def deliver(feed: str) -> None:
+            raw.as_loaded(feed).write.parquet(f"{landing}/stream={feed}", mode="append")
+
+        raw.require(self.feeds)
+        concurrently(raw.spark, deliver, self.feeds)
 
     def replay(self, raw: RawTables, store: TableStore, batches: int = DEFAULT_BATCHES) -> TableStore:
         """Stream the loaded rows that the job has not had yet, in order of loading, restarting for each batch."""

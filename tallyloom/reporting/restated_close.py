@@ -2,26 +2,29 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import line_cents, shipped_cents, total
-from tallyloom.functions.times import month_of
+from tallyloom.functions.times import moment, month_of
 from tallyloom.history.tiers import with_tier_at_order
-from tallyloom.incremental.corrections import corrected, winning_changes
+from tallyloom.incremental.corrections import ENTITY_FEEDS, changed_ids, corrected, new_rows, winning_changes
 from tallyloom.operators.joins import large, lookup, union_all
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.lookups import with_product
-from tallyloom.plans.order_values import real_orders
-from tallyloom.plans.shipments import dated_shipment_lines
 from tallyloom.refunds.allocation import allocate_refunds
 from tallyloom.reporting.close import CLOSE_MEASURES, MOVEMENTS, roll_forward
 from tallyloom.session import concurrently
 from tallyloom.sources.raw import RawTables, Source
-from tallyloom.sources.schemas import ORDER_FEEDS, REFUND_FEEDS
+from tallyloom.sources.schemas import FEEDS, ORDER_FEEDS, REFUND_FEEDS
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.store import TableStore
 
 ACCOUNTS = ("product_id", "tier_at_order")
+# The bits of ``closes``, which says where a row counts. Most count in both closes, and pass through the joins once.
+EARLIER, RESTATED = 1, 2
+PREFIXES = {RESTATED: "", EARLIER: "earlier_"}
 
 
 def restated_close_by_product_and_tier(
@@ -39,10 +42,8 @@ def restated_close_by_product_and_tier(
     raw = RawTables.of(spark, source).require(feeds)
     with TableStore(spark, target).transaction() as run:
         winners = materialize(winning_changes(raw.as_loaded("order_changes")))
-        views = [raw.loaded_before(closed_at), corrected(raw, winners)]
-        earlier, restated = concurrently(spark, lambda view: materialize(_monthly_movements(view)), views)
-        earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in MOVEMENTS})
-        close = roll_forward(union_all([restated, earlier]), ACCOUNTS, prefixes=("", "earlier_"))
+        movements = materialize(_monthly_movements(raw, winners, closed_at))
+        close = roll_forward(movements, ACCOUNTS, prefixes=tuple(PREFIXES.values()))
         report = with_product(close, raw, "product_name").select(
             "close_month",
             "product_id",
@@ -55,22 +56,80 @@ def restated_close_by_product_and_tier(
         return run.replace("restated_close", report)
 
 
-def _monthly_movements(raw: RawTables) -> DataFrame:
-    """Booked, shipped and refunded cents per account and month, by one view of the feeds."""
-    lines = raw.unique("line_items", by=["order_id", "product_id"])
-    bookings = lines.select("order_id", "product_id", line_cents().alias("booked_cents"), F.lit(True).alias("booking"))
-    shipments = dated_shipment_lines(raw).select("order_id", "line_item_id", "quantity_shipped", "shipped_at")
-    refunds = allocate_refunds(raw).withColumnRenamed("allocated_cents", "refunded_cents")
-    products = lines.select("line_item_id", "product_id", "unit_price_in_cents", F.lit(True).alias("known_line"))
-    later_events = (
-        lookup(union_all([shipments, refunds]), large(products), "line_item_id")
-        .where(F.col("known_line") | F.col("refunded_at").isNotNull())
-        .withColumn("shipped_cents", shipped_cents())
-    )
-    orders = with_tier_at_order(real_orders(raw).select("order_id", "merchant_id", "ordered_at"), raw)
+def _monthly_movements(raw: RawTables, winners: DataFrame, closed_at: datetime | None) -> DataFrame:
+    """Booked, shipped and refunded cents per account and month, as restated and as ``earlier_...``."""
+    views = {EARLIER: raw.loaded_before(closed_at), RESTATED: corrected(raw, winners)}
+    in_time = F.col("loaded_at") < moment(closed_at) if closed_at else F.lit(True)
+    closes = F.when(in_time, EARLIER | RESTATED).otherwise(RESTATED).alias("closes")
+
+    bookings = _versions(raw, winners, "line", closes, "order_id", "product_id", line_cents().alias("booked_cents"))
+    prices = _versions(raw, winners, "line", closes, "product_id", "unit_price_in_cents")
+    parcels = _once(raw, "shipments", closes, "order_id", month_of("shipped_at").alias("close_month"))
+    contents = _once(raw, "shipment_line_items", closes, "shipment_id", "line_item_id", "quantity_shipped")
+    shipments = _match(_match(contents, parcels, "shipment_id"), prices, "line_item_id")
+    refunds = concurrently(raw.spark, lambda close: _refunds(views[close]).withColumn("closes", F.lit(close)), views)
+    entries = [
+        _entries(bookings, "booked_cents"),
+        _entries(shipments.withColumn("shipped_cents", shipped_cents()), "shipped_cents", "close_month"),
+        _entries(union_all(refunds), "refunded_cents", month_of("refunded_at").alias("close_month")),
+    ]
+
+    orders = _versions(raw, winners, "order", closes, "merchant_id", "ordered_at", is_real_order().alias("is_real"))
+    orders = orders.where("is_real").drop("is_real")
+    # A close that knew only some of the merchants' versions may have credited other tiers.
+    histories = views if closed_at else {EARLIER | RESTATED: raw}
+    tiers = union_all(with_tier_at_order(_within(orders, F.lit(close)), view) for close, view in histories.items())
+    tiers = tiers.select("order_id", "closes", "tier_at_order", month_of("ordered_at").alias("order_month"))
+
+    def moved(name: str, close: int) -> Column:
+        counts = (F.col("movement") == MOVEMENTS.index(name)) & (F.col("closes").bitwiseAND(close) != 0)
+        return total("cents", where=counts).alias(PREFIXES[close] + name)
+
+    is_booking = F.col("movement") == MOVEMENTS.index("booked_cents")
     return (
-        lookup(union_all([bookings, later_events]), large(orders), "order_id", "inner")
-        .withColumn("moved_at", F.coalesce("shipped_at", "refunded_at", F.when(F.col("booking"), F.col("ordered_at"))))
-        .groupBy(*ACCOUNTS, month_of("moved_at").alias("close_month"))
-        .agg(*(total(name).alias(name) for name in MOVEMENTS))
+        _match(union_all(entries), tiers, "order_id")
+        .withColumn("close_month", F.when(is_booking, F.col("order_month")).otherwise(F.col("close_month")))
+        .groupBy(*ACCOUNTS, "close_month")
+        .agg(*(moved(name, close) for close in PREFIXES for name in MOVEMENTS))
     )
+
+
+def _once(raw: RawTables, feed: str, *columns: Column | str) -> DataFrame:
+    """Each row of a feed once, cut down to its key and the columns before it is shuffled."""
+    return raw.as_loaded(feed).select(FEEDS[feed].key, *columns).distinct()
+
+
+def _versions(raw: RawTables, winners: DataFrame, entity: str, closes: Column, *columns: Column | str) -> DataFrame:
+    """An entity's rows. A corrected one counts only in the earlier close, and its successor in the restated one."""
+    feed = ENTITY_FEEDS[entity]
+    key = FEEDS[feed].key
+    rows = raw.as_loaded(feed).select(key, closes, *columns)
+    changed = KeySet(changed_ids(winners, entity))
+    successors = new_rows(winners, entity).select(key, F.lit(RESTATED).alias("closes"), *columns)
+    superseded = _within(changed.rows_of(rows), F.lit(EARLIER))
+    return union_all([changed.other_rows_of(rows), superseded, successors]).distinct()
+
+
+def _within(rows: DataFrame, closes: Column) -> DataFrame:
+    """The rows as far as they count in the given closes."""
+    return rows.withColumn("closes", F.col("closes").bitwiseAND(closes)).where(F.col("closes") != 0)
+
+
+def _match(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Join each row to the versions of its key, at most one per close, for the closes that know both."""
+    joined = lookup(rows, large(versions.withColumnRenamed("closes", "known_in")), key, "inner")
+    return _within(joined, F.col("known_in")).drop("known_in")
+
+
+def _refunds(view: RawTables) -> DataFrame:
+    """The allocated refunds by one view of the feeds, with the product of their line if it is known."""
+    shares = materialize(allocate_refunds(view).select("order_id", "line_item_id", "allocated_cents", "refunded_at"))
+    lines = KeySet.of("line_item_id", shares).rows_of(view.as_loaded("line_items").select("line_item_id", "product_id"))
+    refunds = lookup(shares, large(lines.distinct()), "line_item_id")
+    return refunds.withColumnRenamed("allocated_cents", "refunded_cents")
+
+
+def _entries(rows: DataFrame, movement: str, *month: Column | str) -> DataFrame:
+    """Rows with the cents of one movement, in the narrow form that all movements share."""
+    kind = F.lit(MOVEMENTS.index(movement)).alias("movement")
+    return rows.select("order_id", "product_id", "closes", kind, F.col(movement).alias("cents"), *month)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyloom.reporting.close import MOVEMENTS
+from tallyloom.reporting.restated_close import restated_close_by_product_and_tier
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.store import TableStore
 from tallyloom.streaming.memory import first_arrivals
-from tests.helpers import at, table, write_feeds
+from tests.helpers import at, rows_of, table, write_feeds
 
 ORDERS, LATE = 2000, 100
 
@@ -96,3 +98,23 @@ def test_a_batch_is_shuffled_whole_only_once(spark, history, target, large_data_
             new = first_arrivals(run, batch, ["line_items"]).as_loaded("line_items")
         assert new.count() == ORDERS - 10
     assert moved["quantity"] == ORDERS
+
+
+def test_both_closes_share_one_pass_over_the_shipments(spark, history):
+    with shuffles() as moved:
+        close = restated_close_by_product_and_tier(spark, history)
+    assert rows_of(close, "earlier_shipped_cents shipped_cents") == [(10 * ORDERS, 10 * (ORDERS - LATE))]
+    assert moved["quantity_shipped"] == 3 * ORDERS
+
+
+def test_an_earlier_close_knows_only_the_rows_loaded_before_it(spark, sample):
+    def movements(close, prefix):
+        names = [prefix + name for name in MOVEMENTS]
+        moved = close.where(" OR ".join(f"{name} != 0" for name in names))
+        return rows_of(moved.select("close_month", "product_id", "tier_at_order", *names))
+
+    raw, closed_at = RawTables.of(spark, sample), at("2025-09-01")
+    close = restated_close_by_product_and_tier(spark, raw, closed_at=closed_at)
+    then, now = (restated_close_by_product_and_tier(spark, view) for view in (raw.loaded_before(closed_at), raw))
+    assert movements(close, "earlier_") == movements(then, "earlier_") != movements(now, "earlier_")
+    assert movements(close, "") == movements(now, "")

@@ -1,60 +1,17 @@
 """Picking documents by key while shuffling little more than the texts that are meant."""
 
-from functools import cached_property, reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallyloom.operators.joins import large, lookup
 from tallyloom.operators.key_set import KeySet
 
 MAX_WORDS_SETTING = "spark.tallyloom.maxSieveWords"
 DEFAULT_MAX_WORDS = 2**21
-PROBES = 3
-# With this many keys in each 64-bit word, about one in 100 and one in two of all other keys pass.
-ROOMY_LOAD, FULL_LOAD = 4, 32
 
 
 class SievedKeys(KeySet):
-    """A key set for tables whose rows cost more to shuffle than to read twice. Its results are those of ``KeySet``.
+    """A key set for tables of texts, whose filter pays off however few bytes of keys may be broadcast.
 
-    Keys that are too many to broadcast are folded into a blocked Bloom filter of at most ``MAX_WORDS_SETTING`` words,
-    and that is broadcast instead. It settles most rows where they are read, and only those that pass it are shuffled
-    for the exact join. Keys that would overfill it, by default 67 million, are joined without it.
+    The filter has at most ``MAX_WORDS_SETTING`` words. Keys that would overfill it, by default 67 million, are joined
+    without it.
     """
 
-    @cached_property
-    def _words(self) -> int:
-        """The size of the filter, or 0 if it would not help."""
-        if self._fits:
-            return 0
-        keys = self.ids.count()
-        most = int(self.ids.sparkSession.conf.get(MAX_WORDS_SETTING, str(DEFAULT_MAX_WORDS)))
-        return min(-(-keys // ROOMY_LOAD), most) if keys <= most * FULL_LOAD else 0
-
-    def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The table's rows that may have one of the keys, and the others, which surely have none."""
-        if not self._words:
-            return table, table.limit(0)
-        word, mask = F.pmod(F.xxhash64(self.key), F.lit(self._words)), _mask(F.col(self.key))
-        sieve = self.ids.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
-        probed = table.join(F.broadcast(sieve), word == F.col("_sieve_word"), "left")
-        passes = F.col("_sieve_bits").bitwiseAND(mask).eqNullSafe(mask)
-        return probed.where(passes).drop(*sieve.columns), probed.where(~passes).drop(*sieve.columns)
-
-    def _join(self, table: DataFrame, how: str) -> DataFrame:
-        if not self._words:
-            return super()._join(table, how)
-        # Spark would move a semi or anti join ahead of the filter's join, and so shuffle every row after all.
-        suspects, cleared = self.sift(table)
-        if how == "left_semi":
-            return lookup(suspects, large(self.ids), self.key, "inner")
-        marked = lookup(suspects, large(self.ids.withColumn("_sieve_match", F.lit(True))), self.key)
-        return cleared.unionByName(marked.where(F.isnull("_sieve_match")).drop("_sieve_match"))
-
-
-def _mask(key: Column) -> Column:
-    """The bits that a key sets in its word."""
-    places = (F.pmod(F.xxhash64(F.lit(probe), key), F.lit(64)).cast("int") for probe in range(PROBES))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    def _most_words(self) -> int:
+        return int(self.ids.sparkSession.conf.get(MAX_WORDS_SETTING, str(DEFAULT_MAX_WORDS)))

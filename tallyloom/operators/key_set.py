@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import total
+from tallyloom.operators.bloom import filter_words, sift
 from tallyloom.operators.joins import distinct_keys, large, lookup
 from tallyloom.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tallyloom.maxBroadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 48
+FILTER_WORDS_PER_KIB = 64
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size of the largest set of ids that is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def max_filter_words(spark: SparkSession) -> int:
+    """The size of the largest Bloom filter that is broadcast in place of the ids."""
+    return max_broadcast_bytes(spark) // 1024 * FILTER_WORDS_PER_KIB
 
 
 class KeySet:
     """A one-column frame of distinct ``ids``, as a filter on the column of the same name in other tables.
 
     Both filters are exact and keep the table's repeated rows. The ids' size only picks the join: ids that fit
-    into memory are broadcast, and otherwise the table is shuffled once. Their range is also pushed down to the
-    scan; as ids are handed out over time, that skips the files older than any of them.
+    into memory are broadcast. More are folded into a Bloom filter, and only the rows that pass it are shuffled for
+    the exact join; if they would overfill it, by default at 67 million, the table is shuffled once. Their range is
+    also pushed down to the scan; as ids are handed out over time, that skips the files older than any of them.
     """
 
     def __init__(self, ids: DataFrame):
         self.ids = ids
         (self.key,) = ids.columns
         entry_bytes = F.octet_length(F.col(self.key).cast("string")) + HASH_ENTRY_BYTES
-        lowest, highest, size = ids.agg(F.min(self.key), F.max(self.key), total(entry_bytes)).first()
+        measures = ids.agg(F.min(self.key), F.max(self.key), F.count("*"), total(entry_bytes))
+        lowest, highest, count, size = measures.first()
         self._in_range = F.col(self.key).between(F.lit(lowest), F.lit(highest))
-        self._fits = size <= int(ids.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._fits = size <= max_broadcast_bytes(ids.sparkSession)
+        self._words = 0 if self._fits else filter_words(count, self._most_words())
 
     @classmethod
     def of(cls, key: str, *frames: DataFrame) -> KeySet:
@@ -43,8 +58,26 @@ class KeySet:
         """The table's rows with none of the ids."""
         return self._join(table, "left_anti")
 
+    def candidates_of(self, table: DataFrame) -> DataFrame:
+        """All of ``rows_of`` and maybe the rows of some other ids, which spares the exact join its shuffle."""
+        return self.sift(table.where(self._in_range))[0] if self._words else self.rows_of(table)
+
+    def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The table's rows that may have one of the ids, and the others, which surely have none."""
+        return sift(table, self.ids, self._words)
+
+    def _most_words(self) -> int:
+        return max_filter_words(self.ids.sparkSession)
+
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         if self._fits:
             ids = F.broadcast(self.ids.toDF("_key_set_id"))
             return table.join(ids, F.col(self.key) == F.col("_key_set_id"), how)
-        return lookup(table, large(self.ids), self.key, how)
+        if not self._words:
+            return lookup(table, large(self.ids), self.key, how)
+        # Spark would move a semi or anti join ahead of the filter's join, and so shuffle every row after all.
+        suspects, cleared = self.sift(table)
+        if how == "left_semi":
+            return lookup(suspects, large(self.ids), self.key, "inner")
+        marked = lookup(suspects, large(self.ids.withColumn("_sieve_match", F.lit(True))), self.key)
+        return cleared.unionByName(marked.where(F.isnull("_sieve_match")).drop("_sieve_match"))

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.bloom import filter_words, sift
+from tallyloom.operators.key_set import max_broadcast_bytes, max_filter_words
 from tallyloom.sources.folders import Location
 from tallyloom.sources.scratch import scratch_folder, scratch_scope
 
@@ -106,7 +108,21 @@ class Snapshot:
             return rows
         changes = self._scan(table, table.overriding_folders)
         newest = changes.groupBy(F.col(table.key).alias("_key")).agg(F.max("_write").alias("_newest"))
-        return rows.join(newest, F.expr(self._is_overridden(table)), "left_anti")
+        is_overridden = F.expr(self._is_overridden(table))
+        if not self._is_worth_sifting(table, folders):
+            return rows.join(newest, is_overridden, "left_anti")
+        words = filter_words(changes.count(), max_filter_words(self.spark))
+        suspects, cleared = sift(self._scan(table, folders[:1]), changes.select(table.key), words)
+        # As an anti join this would move ahead of the filter.
+        marked = suspects.unionByName(changes).join(newest, is_overridden, "left")
+        return cleared.unionByName(marked.where(F.isnull("_newest")).drop(*newest.columns))
+
+    def _is_worth_sifting(self, table: _Table, folders: list[str]) -> bool:
+        """Whether changes too large to broadcast would have a still larger first part shuffled for their sake."""
+        first, limit = (self.root / folders[0]).size(), max_broadcast_bytes(self.spark)
+        if folders != table.folders or first <= limit:
+            return False
+        return limit < sum((self.root / folder).size() for folder in table.overriding_folders) < first
 
     def _relation(self, folders: list[str]) -> str:
         scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{self.root.uri}/{folder}`" for folder in folders)

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyloom.incremental.net_fact import order_line_net_fact_incremental
+from tallyloom.incremental.plain_sql import ORDER_LINE_NET_FACT_INCREMENTAL
+from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
 from tallyloom.reporting.close import MOVEMENTS
 from tallyloom.reporting.restated_close import restated_close_by_product_and_tier
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.store import TableStore
 from tallyloom.streaming.memory import first_arrivals
-from tests.helpers import at, rows_of, table, write_feeds
+from tests.helpers import assert_matches_sql, at, rows_of, table, write_feeds
 
 ORDERS, LATE = 2000, 100
 
@@ -118,3 +121,34 @@ def test_an_earlier_close_knows_only_the_rows_loaded_before_it(spark, sample):
     then, now = (restated_close_by_product_and_tier(spark, view) for view in (raw.loaded_before(closed_at), raw))
     assert movements(close, "earlier_") == movements(then, "earlier_") != movements(now, "earlier_")
     assert movements(close, "") == movements(now, "")
+
+
+@pytest.fixture
+def sifted_keys(settings):
+    """Room for a Bloom filter of the late orders' ids, but not for the ids themselves."""
+    settings({BROADCAST_BYTES_SETTING: "2048", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.mark.parametrize(("pick", "rows"), [(KeySet.rows_of, LATE), (KeySet.other_rows_of, ORDERS - LATE)])
+def test_keys_too_many_to_broadcast_leave_other_rows_unshuffled(spark, history, sifted_keys, pick, rows):
+    lines = RawTables.of(spark, history).as_loaded("line_items")
+    picked = pick(KeySet.of("line_item_id", lines.where("year(loaded_at) = 2026")), lines)
+    assert picked.count() == rows
+    assert shuffled_values(picked)["quantity"] < 2 * LATE
+
+
+def test_reading_an_upserted_table_shuffles_little_more_than_its_changes(spark, target, sifted_keys):
+    rows = spark.range(5000).select(F.nullif("id", F.lit(0)).alias("key"), F.md5(F.bin("id")).alias("value"))
+    store = TableStore(spark, target)
+    with store.transaction() as run:
+        run.replace("rows", rows)
+        run.upsert("rows", rows.where("key % 50 = 1 OR key IS NULL").withColumn("value", F.lit("second")), "key")
+        third = rows.where("key % 100 = 1").withColumn("value", F.lit("third"))
+        run.upsert("rows", third, "key", replacing=rows.where("key % 100 IN (1, 2)"))
+    values = Counter(row.value for row in store.read("rows").collect())
+    assert (values["second"], values["third"], values.total()) == (51, 50, 4950)
+    assert shuffled_values(store.read("rows"))["value"] < 500
+
+
+def test_the_net_fact_is_exact_with_sifted_keys(spark, sample, sifted_keys):
+    assert_matches_sql(order_line_net_fact_incremental(spark, sample), sample, ORDER_LINE_NET_FACT_INCREMENTAL)

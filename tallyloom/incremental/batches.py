@@ -28,6 +28,23 @@ def of_orders(raw: RawTables, orders: KeySet) -> RawTables:
     return RawTables(raw.spark, open_feed)
 
 
+def for_measuring(raw: RawTables, orders: KeySet) -> RawTables:
+    """Exactly the given orders, with all of their rows in the other feeds and maybe some of other orders.
+
+    Totals that are joined to the orders are those of ``of_orders``, but lines and shipments are picked unshuffled.
+    """
+
+    def open_feed(feed: str) -> DataFrame:
+        rows = raw.as_loaded(feed)
+        if feed == "orders":
+            return orders.rows_of(rows)
+        if feed == "shipment_line_items":
+            return KeySet.of("shipment_id", open_feed("shipments")).candidates_of(rows)
+        return orders.candidates_of(rows) if "order_id" in FEEDS[feed].columns else rows
+
+    return RawTables(raw.spark, open_feed)
+
+
 def unseen(rows: DataFrame, run: Transaction, table: str, key: str) -> DataFrame:
     """The distinct rows of a batch whose key the stored table lacks.
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.incremental.batches import of_orders
+from tallyloom.incremental.batches import for_measuring
 from tallyloom.incremental.positions import read_on
 from tallyloom.incremental.schedule import ROUTINE_RUNS, with_horizons
 from tallyloom.operators.key_set import KeySet
@@ -45,8 +45,8 @@ def refresh_order_fact(
             run.replace(ORDER_FACT, stamp(measured_orders(rows.seen), run_at))
         elif rows.has_news:
             orders = touched_orders(rows.new, rows.seen)
-            stored = orders.rows_of(run.read(ORDER_FACT))
-            fresh = measured_orders(of_orders(rows.seen, orders))
+            stored = orders.candidates_of(run.read(ORDER_FACT))
+            fresh = measured_orders(for_measuring(rows.seen, orders))
             run.upsert(ORDER_FACT, restamp(fresh, stored, "order_id", run_at), "order_id")
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyloom.incremental.net_fact import order_line_net_fact_incremental
+from tallyloom.incremental.order_fact import refresh_order_fact
 from tallyloom.incremental.plain_sql import ORDER_LINE_NET_FACT_INCREMENTAL
 from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
+from tallyloom.plans.order_fact import ORDER_FACT
 from tallyloom.reporting.close import MOVEMENTS
 from tallyloom.reporting.restated_close import restated_close_by_product_and_tier
 from tallyloom.sources.raw import RawTables
@@ -152,3 +154,12 @@ def test_reading_an_upserted_table_shuffles_little_more_than_its_changes(spark,
 
 def test_the_net_fact_is_exact_with_sifted_keys(spark, sample, sifted_keys):
     assert_matches_sql(order_line_net_fact_incremental(spark, sample), sample, ORDER_LINE_NET_FACT_INCREMENTAL)
+
+
+def test_a_refresh_shuffles_only_the_touched_orders_rows(spark, history, target, sifted_keys):
+    raw, store = RawTables.of(spark, history), TableStore(spark, target)
+    refresh_order_fact(store, raw, at("2026-01-01"), at("2026-01-01"))
+    with shuffles() as moved:
+        refresh_order_fact(store, raw, at("2026-03-01"))
+    assert moved["line_item_id"] < 2 * LATE and moved["shipment_line_item_id"] < 2 * LATE
+    assert rows_of(store.read(ORDER_FACT), "line_count quantity_shipped revenue_cents") == [(1, 1, 10)] * ORDERS

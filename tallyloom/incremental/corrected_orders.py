@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import dollars
-from tallyloom.incremental.batches import DEFAULT_BATCHES, load_batches, of_orders
+from tallyloom.incremental.batches import DEFAULT_BATCHES, for_measuring, load_batches, of_orders
 from tallyloom.incremental.corrections import (
     APPLIED_CHANGES,
     admit_changes,
@@ -95,7 +95,7 @@ def order_fact_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables.of(spark, source)
     winners = materialize(winning_changes(raw.as_loaded("order_changes")))
     affected = _affected_orders(raw, winners)
-    old, new = (valued_orders(of_orders(view, affected)) for view in (raw, corrected(raw, winners)))
+    old, new = (valued_orders(for_measuring(view, affected)) for view in (raw, corrected(raw, winners)))
     return diff_snapshots(old, new)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyloom.incremental.corrected_orders import order_fact_snapshot_diff
 from tallyloom.incremental.net_fact import order_line_net_fact_incremental
 from tallyloom.incremental.order_fact import refresh_order_fact
 from tallyloom.incremental.plain_sql import ORDER_LINE_NET_FACT_INCREMENTAL
@@ -163,3 +164,9 @@ def test_a_refresh_shuffles_only_the_touched_orders_rows(spark, history, target,
         refresh_order_fact(store, raw, at("2026-03-01"))
     assert moved["line_item_id"] < 2 * LATE and moved["shipment_line_item_id"] < 2 * LATE
     assert rows_of(store.read(ORDER_FACT), "line_count quantity_shipped revenue_cents") == [(1, 1, 10)] * ORDERS
+
+
+def test_a_snapshot_diff_shuffles_only_the_corrected_orders_lines(spark, history, sifted_keys):
+    diff = order_fact_snapshot_diff(spark, history)
+    assert rows_of(diff, "changed_columns old_cents new_cents") == [("revenue", 10, 0)] * LATE
+    assert shuffled_values(diff)["line_item_id"] < 3 * LATE

@@ -17,19 +17,19 @@ from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, TEXT
 from tallyloom.sources.store import REPLACED, TableStore
 
 
-def export_raw_tables(raw: RawTables, folder: Location) -> None:
+def export_raw_tables(raw: RawTables, folder: Location, compress: bool = False) -> None:
     """Write each raw table to ``<folder>/<feed>.csv``, where ``load_csv_folder`` looks for it.
 
     All nine are first written aside and read back. Only if they are intact are they renamed into place, one by one;
     a run that stops among the renames can simply be repeated. Nothing is deleted: what lay there before is kept in a
-    hidden folder that ``TableStore.unused_folders`` lists.
+    hidden folder that ``TableStore.unused_folders`` lists. With ``compress`` each feed's files are gzipped.
     """
     raw.require(RAW_FEEDS)
     staging, replaced = TemporaryFolder(folder), folder / f"{REPLACED}/{uuid4().hex}"
     staged, retired = csv_folders(staging), csv_folders(replaced)
 
     def export(feed: str) -> Check:
-        write_csv(raw.as_loaded(feed), feed, staged[feed].uri)
+        write_csv(raw.as_loaded(feed), feed, staged[feed].uri, compress)
         return _reads_back_intact(feed, raw.as_loaded(feed), read_csv(raw.spark, feed, staged[feed].uri))
 
     try:

@@ -27,7 +27,9 @@ def as_line_fact(lines: DataFrame, *keep: str) -> DataFrame:
 
 def line_fact_rows(raw: RawTables) -> DataFrame:
     """Every line once, whatever its status and whether or not its order is known."""
-    return first_per_key(as_line_fact(raw.as_loaded("line_items")), ["line_item_id"])
+    # Dollars are derived after the shuffle, and what the fact lacks has no say in which of a line's rows is kept.
+    lines = raw.as_loaded("line_items").drop("line_status", "loaded_at")
+    return as_line_fact(first_per_key(lines, ["line_item_id"]).withColumn("line_status", F.lit(None)))
 
 
 def order_line_fact(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

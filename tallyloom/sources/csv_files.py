@@ -14,15 +14,17 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A gzipped file is read by one task, so its records are limited.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 1_000_000}
 
 
-def write_csv(rows: DataFrame, feed: str, path: str) -> None:
+def write_csv(rows: DataFrame, feed: str, path: str, compress: bool = False) -> None:
     """Write a feed's own columns to a new folder. Times show fractions of a second only if they have any."""
     columns = [
         F.translate(F.col(name).cast("string"), " ", "T").alias(name) if kind == TIME else name
         for name, kind in FEEDS[feed].columns.items()
     ]
-    rows.select(columns).write.csv(path, lineSep="\n", emptyValue="", **DIALECT)
+    rows.select(columns).write.options(**(GZIP if compress else {})).csv(path, lineSep="\n", emptyValue="", **DIALECT)
 
 
 def read_csv(spark: SparkSession, feed: str, path: str) -> DataFrame:

@@ -86,15 +86,18 @@ def warehouse_describe(spark: SparkSession, source: str, target: str | None = No
     return columns.join(warehouse.inventory().select("model", "row_count"), "model")
 
 
-def warehouse_setup_from_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def warehouse_setup_from_export(
+    spark: SparkSession, source: Source, target: str | None = None, plain_text: bool = False
+) -> DataFrame:
     """Seed a warehouse from a CSV export of the raw tables, and state each merchant's orders and finance figure.
 
     The export lies in ``<target>/export``. It is written twice, so that the figures also prove that an export
     replaces the one before it. ``non_test_cents`` counts the loader's repeats, as the finance figure does.
+    The CSV files are gzipped unless ``plain_text`` is set, since they take several times the room of the tables.
     """
     store = TableStore(spark, target)
     for _ in range(2):
-        export_raw_tables(RawTables.of(spark, source), store.root / "export")
+        export_raw_tables(RawTables.of(spark, source), store.root / "export", compress=not plain_text)
     load_csv_folder(store, (store.root / "export").uri)
     model = _rebuilt(spark, store.root.uri, target).catalog.model
 

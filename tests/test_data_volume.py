@@ -1,7 +1,9 @@
 """Jobs shuffle and write little more than they need, and their tasks stay small."""
 
+import gzip
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -19,6 +21,7 @@ from tallyloom.reporting.restated_close import restated_close_by_product_and_tie
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.store import TableStore
 from tallyloom.streaming.memory import first_arrivals
+from tallyloom.warehouse.jobs import warehouse_setup_from_export
 from tests.helpers import assert_matches_sql, at, rows_of, table, write_feeds
 
 ORDERS, LATE = 2000, 100
@@ -170,3 +173,12 @@ def test_a_snapshot_diff_shuffles_only_the_corrected_orders_lines(spark, history
     diff = order_fact_snapshot_diff(spark, history)
     assert rows_of(diff, "changed_columns old_cents new_cents") == [("revenue", 10, 0)] * LATE
     assert shuffled_values(diff)["line_item_id"] < 3 * LATE
+
+
+def test_the_export_that_seeds_a_warehouse_is_gzipped_csv(spark, history, target):
+    report = warehouse_setup_from_export(spark, history, target)
+    assert rows_of(report, "orders non_test_cents") == [(ORDERS, 10 * ORDERS)]
+    (file,) = Path(target, "export/shipments.csv").glob("part-*")
+    text = gzip.decompress(file.read_bytes()).decode()
+    assert text.startswith("shipment_id,order_id,shipped_at\nS0000,O0000,2025-06-01T00:00:00\n")
+    assert text.count("\n") == ORDERS + 1 and file.stat().st_size < len(text) / 3

@@ -9,11 +9,13 @@ from tallyloom.functions.flags import is_real_order
 from tallyloom.functions.money import WIDE_INTEGER, dollars, line_cents, or_zero, shipped_cents, total
 from tallyloom.functions.times import month_of
 from tallyloom.operators.joins import large, lookup, union_all
+from tallyloom.operators.task_size import in_small_tasks
 from tallyloom.plans.legacy_order_fact import count_copies, first_shipment_orders
 from tallyloom.plans.order_values import real_orders, with_line_totals
 from tallyloom.plans.shipments import of_first_shipment
 from tallyloom.quality.checks import WARN, Check
 from tallyloom.sources.raw import RawTables, Source
+from tallyloom.sources.schemas import ORDER_FEEDS
 
 TOLERANCE_CENTS = 100
 
@@ -73,7 +75,8 @@ def revenue_reconciliation_as_is(spark: SparkSession, source: Source) -> DataFra
     """The legacy fact's total against the lines' total: one row, a warning, if they disagree."""
     raw = RawTables.of(spark, source)
     fact = first_shipment_orders(raw, "is_test")
-    return revenue_reconciliation(fact, raw.as_loaded("orders"), raw.as_loaded("line_items")).violations
+    check = revenue_reconciliation(fact, raw.as_loaded("orders"), raw.as_loaded("line_items"))
+    return in_small_tasks(check.violations, map(raw.as_loaded, ORDER_FEEDS))
 
 
 def revenue_reconciliation_by_order(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,8 +15,11 @@ from tallyloom.incremental.net_fact import order_line_net_fact_incremental
 from tallyloom.incremental.order_fact import refresh_order_fact
 from tallyloom.incremental.plain_sql import ORDER_LINE_NET_FACT_INCREMENTAL
 from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
+from tallyloom.operators.task_size import TASK_ROWS_SETTING
 from tallyloom.plans.order_fact import ORDER_FACT
 from tallyloom.reporting.close import MOVEMENTS
+from tallyloom.reporting.plain_sql import REVENUE_RECONCILIATION_AS_IS
+from tallyloom.reporting.reconciliation import revenue_reconciliation_as_is
 from tallyloom.reporting.restated_close import restated_close_by_product_and_tier
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.store import TableStore
@@ -182,3 +185,19 @@ def test_the_export_that_seeds_a_warehouse_is_gzipped_csv(spark, history, target
     text = gzip.decompress(file.read_bytes()).decode()
     assert text.startswith("shipment_id,order_id,shipped_at\nS0000,O0000,2025-06-01T00:00:00\n")
     assert text.count("\n") == ORDERS + 1 and file.stat().st_size < len(text) / 3
+
+
+@pytest.fixture
+def partition_counts(settings):
+    """The numbers of partitions of the shuffles behind all that a test writes, in tasks of 4,000 rows."""
+    settings({TASK_ROWS_SETTING: "4000"})
+    counts = set()
+    with before_writes(lambda rows: counts.update(shuffle.numPartitions() for shuffle in exchanges(rows))):
+        yield counts
+
+
+def test_the_reconciliation_gets_more_tasks_for_more_rows(spark, sample, partition_counts):
+    before = spark.conf.getAll
+    assert assert_matches_sql(revenue_reconciliation_as_is(spark, sample), sample, REVENUE_RECONCILIATION_AS_IS)
+    assert partition_counts == {20, 1}
+    assert spark.conf.getAll == before

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import moment, utc_now
 from tallyloom.incremental.high_water_mark import high_water_mark, write_legacy_fact
-from tallyloom.operators.joins import union_all
+from tallyloom.operators.joins import large, lookup, union_all
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.audit_columns import stamp
 from tallyloom.plans.line_fact import LINE_FACT, line_fact_rows
 from tallyloom.plans.lookups import merchant_lookup, product_lookup
@@ -139,11 +140,12 @@ class Warehouse:
 
 
 def _write_line_fact(run: Transaction, raw: RawTables, run_at: datetime, full_refresh: bool) -> DataFrame:
-    lines = stamp(line_fact_rows(raw), run_at)
+    """Rebuild, or compare the ids alone with the stored ones and build rows only for those that are missing."""
     if full_refresh or not run.has(LINE_FACT):
-        return run.replace(LINE_FACT, lines)
-    identified = lines.where(F.col("line_item_id").isNotNull())
-    return run.append(LINE_FACT, identified.join(run.read(LINE_FACT), "line_item_id", "left_anti"))
+        return run.replace(LINE_FACT, stamp(line_fact_rows(raw), run_at))
+    lines, key = raw.as_loaded("line_items"), "line_item_id"
+    missing = KeySet.of(key, lookup(lines.select(key), large(run.read(LINE_FACT).select(key)), key, "left_anti"))
+    return run.append(LINE_FACT, stamp(line_fact_rows(raw.replacing(line_items=missing.rows_of(lines))), run_at))
 
 
 def _log_entry(name: str, written: DataFrame, stored: DataFrame, run_at: datetime, mark: datetime | None) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyloom.incremental.order_fact import refresh_order_fact
 from tallyloom.incremental.plain_sql import ORDER_LINE_NET_FACT_INCREMENTAL
 from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
 from tallyloom.operators.task_size import TASK_ROWS_SETTING
+from tallyloom.plans.line_fact import line_fact_rows
 from tallyloom.plans.order_fact import ORDER_FACT
 from tallyloom.reporting.close import MOVEMENTS
 from tallyloom.reporting.plain_sql import REVENUE_RECONCILIATION_AS_IS
@@ -24,6 +25,7 @@ from tallyloom.reporting.restated_close import restated_close_by_product_and_tie
 from tallyloom.sources.raw import RawTables
 from tallyloom.sources.store import TableStore
 from tallyloom.streaming.memory import first_arrivals
+from tallyloom.warehouse.build import Warehouse
 from tallyloom.warehouse.jobs import warehouse_setup_from_export
 from tests.helpers import assert_matches_sql, at, rows_of, table, write_feeds
 
@@ -201,3 +203,19 @@ def test_the_reconciliation_gets_more_tasks_for_more_rows(spark, sample, partiti
     assert assert_matches_sql(revenue_reconciliation_as_is(spark, sample), sample, REVENUE_RECONCILIATION_AS_IS)
     assert partition_counts == {20, 1}
     assert spark.conf.getAll == before
+
+
+def test_a_routine_run_builds_rows_only_for_unseen_lines(spark, history, target, sifted_keys):
+    warehouse = Warehouse(spark, history, target)
+    warehouse.refresh_tables(run_at=at("2026-01-01"), loaded_before=at("2026-01-01"))
+    offered = []
+
+    def counting(raw):
+        offered.append(raw.as_loaded("line_items").count())
+        return line_fact_rows(raw)
+
+    with patch("tallyloom.warehouse.build.line_fact_rows", counting):
+        warehouse.refresh_tables(run_at=at("2026-03-01"))
+    assert offered == [LATE]
+    log = warehouse.run_log().where("model = 'order_line_fact'")
+    assert rows_of(log, "rows_written row_count") == [(LATE, ORDERS), (ORDERS - LATE, ORDERS - LATE)]

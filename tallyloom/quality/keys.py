@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.key_set import KeySet
+from tallyloom.operators.task_size import in_small_tasks
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, REFUND_FEEDS
 from tallyloom.sources.scratch import materialize
@@ -27,7 +28,7 @@ def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
         for feed in RAW_FEEDS
     )
     counted = keys.dropna().groupBy("feed", "key_value").agg(F.count("*").alias("copies"))
-    return counted.where(F.col("copies") > 1)
+    return in_small_tasks(counted.where(F.col("copies") > 1), map(raw.as_loaded, RAW_FEEDS))
 
 
 def dq_orphans(spark: SparkSession, source: Source) -> DataFrame:

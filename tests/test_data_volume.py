@@ -18,6 +18,8 @@ from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
 from tallyloom.operators.task_size import TASK_ROWS_SETTING
 from tallyloom.plans.line_fact import line_fact_rows
 from tallyloom.plans.order_fact import ORDER_FACT
+from tallyloom.quality.keys import dq_duplicate_keys
+from tallyloom.quality.plain_sql import DQ_DUPLICATE_KEYS
 from tallyloom.reporting.close import MOVEMENTS
 from tallyloom.reporting.plain_sql import REVENUE_RECONCILIATION_AS_IS
 from tallyloom.reporting.reconciliation import revenue_reconciliation_as_is
@@ -219,3 +221,8 @@ def test_a_routine_run_builds_rows_only_for_unseen_lines(spark, history, target,
     assert offered == [LATE]
     log = warehouse.run_log().where("model = 'order_line_fact'")
     assert rows_of(log, "rows_written row_count") == [(LATE, ORDERS), (ORDERS - LATE, ORDERS - LATE)]
+
+
+def test_the_search_for_repeated_keys_gets_more_tasks_for_more_rows(spark, sample, partition_counts):
+    assert assert_matches_sql(dq_duplicate_keys(spark, sample), sample, DQ_DUPLICATE_KEYS)
+    assert partition_counts and min(partition_counts) >= 20

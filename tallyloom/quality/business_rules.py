@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.flags import is_not_cancelled, is_unshippable
 from tallyloom.functions.money import shipped_cents
 from tallyloom.operators.joins import large, lookup
+from tallyloom.operators.key_set import KeySet
 from tallyloom.plans.order_values import with_line_totals
-from tallyloom.plans.shipments import dated_shipment_lines, shipments_per_order
+from tallyloom.plans.shipments import shipments_per_order
 from tallyloom.sources.raw import RawTables, Source
+from tallyloom.sources.scratch import materialize
 
 
 def dq_over_shipment(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,21 +30,22 @@ def dq_unshippable_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Pending or cancelled orders that have shipments all the same."""
     raw = RawTables.of(spark, source)
     orders = raw.unique("orders", is_unshippable()).select("order_id", "order_status")
-    return orders.join(large(shipments_per_order(raw)), "order_id")
+    shipments = KeySet.of("order_id", orders).candidates_of(raw.as_loaded("shipments"))
+    return orders.join(large(shipments_per_order(raw.replacing(shipments=shipments))), "order_id")
 
 
 def dq_status_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Shipped orders with a cancelled line, and partially cancelled orders without one."""
     raw = RawTables.of(spark, source)
     status = F.col("order_status")
-    orders = with_line_totals(
-        raw.unique("orders", status.isin("shipped", "partially_cancelled")),
-        raw,
-        cancelled_lines=F.count_if(~is_not_cancelled("line_status")),
-    )
+    cancelled = raw.unique("line_items", ~is_not_cancelled("line_status"), by=["order_id"]).groupBy("order_id").count()
+    orders = raw.as_loaded("orders").where(status.isin("shipped", "partially_cancelled")).select("order_id", status)
+    judged = lookup(orders, large(cancelled.toDF("order_id", "cancelled_lines")), "order_id").fillna(0)
     has_cancelled_line = F.col("cancelled_lines") > 0
+    offenders = materialize(judged.where(has_cancelled_line == (status == "shipped")).distinct())
+    lines = KeySet.of("order_id", offenders).candidates_of(raw.as_loaded("line_items"))
     problem = F.when(has_cancelled_line, "shipped_with_cancelled_line").otherwise("no_cancelled_line")
-    return orders.where(has_cancelled_line == (status == "shipped")).select(
+    return with_line_totals(offenders, raw.replacing(line_items=lines)).select(
         "order_id", "order_status", problem.alias("problem"), "line_count", "cancelled_lines"
     )
 
@@ -59,13 +62,15 @@ def dq_paid_at(spark: SparkSession, source: Source) -> DataFrame:
 def dq_cross_order_shipment_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Shipment lines whose line belongs to another order than their shipment, and the revenue they move."""
     raw = RawTables.of(spark, source)
-    shipped = dated_shipment_lines(raw).withColumnRenamed("order_id", "shipment_order_id")
-    lines = raw.unique("line_items").withColumnRenamed("order_id", "line_order_id")
+    parcels = raw.unique("shipments", by=["order_id"]).selectExpr("shipment_id", "order_id AS shipment_order_id")
+    shipped = lookup(raw.as_loaded("shipment_line_items").drop("loaded_at"), large(parcels), "shipment_id", "inner")
+    lines = raw.unique("line_items", by=["order_id"]).withColumnRenamed("order_id", "line_order_id")
     return (
         lookup(shipped, large(lines), "line_item_id", "inner")
         .where(F.col("shipment_order_id") != F.col("line_order_id"))
         .withColumn("misplaced_cents", shipped_cents())
         .select("shipment_line_item_id", "shipment_order_id", "line_order_id", "misplaced_cents")
+        .dropDuplicates(["shipment_line_item_id", "shipment_order_id", "line_order_id"])
     )
 
 
@@ -74,8 +79,9 @@ def dq_refund_lines(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables.of(spark, source)
     refunds = raw.unique("refunds_shopify")
     returned = refunds.groupBy("line_item_id").agg(F.sum("qty_refunded").alias("units_returned"))
+    lines = KeySet.of("line_item_id", raw.as_loaded("refunds_shopify")).candidates_of(raw.as_loaded("line_items"))
     named_lines = (
-        raw.unique("line_items")
+        lines.dropDuplicates(["line_item_id"])
         .select("line_item_id", F.struct("order_id", "quantity", "unit_price_in_cents").alias("line"))
         .join(large(returned), "line_item_id")
     )

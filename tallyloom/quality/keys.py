@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import union_all
 from tallyloom.operators.key_set import KeySet
 from tallyloom.operators.task_size import in_small_tasks
+from tallyloom.session import concurrently
 from tallyloom.sources.raw import RawTables, Source
 from tallyloom.sources.schemas import FEEDS, RAW_FEEDS, REFUND_FEEDS
 from tallyloom.sources.scratch import materialize
@@ -34,25 +35,23 @@ def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 def dq_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Every row whose non-null foreign key names no parent, once per such key.
 
-    One aggregation over all ids, of parents and children alike, finds those that no parent has. Only ids are
-    shuffled, and the few that are missing then pick out their rows.
+    One aggregation per parent, over its own ids and those that its children name, finds the ones it lacks. Only ids
+    are shuffled, and the few that are missing then pick out their rows.
     """
     raw = RawTables.of(spark, source).require(RAW_FEEDS)
-    parents = union_all(_ids(raw, parent, parent) for parent in CHILDREN).withColumn("is_parent", F.lit(True))
-    children = union_all(_ids(raw, child, parent) for parent in CHILDREN for child in CHILDREN[parent])
-    owners = union_all([parents, children]).groupBy("address").agg(F.count("is_parent").alias("parents"))
-    missing = KeySet(materialize(owners.where(F.col("parents") == 0).select("address")))
-    return missing.rows_of(children).select("feed", "row_id", "column_name", F.col("id").alias("missing_id")).distinct()
+    return union_all(concurrently(spark, lambda parent: _orphans_of(raw, parent), CHILDREN)).distinct()
 
 
-def _ids(raw: RawTables, feed: str, parent: str) -> DataFrame:
-    """The parent's ids as they occur in a feed; ``address`` tells them from equal ids of other parents."""
+def _orphans_of(raw: RawTables, parent: str) -> DataFrame:
+    """The rows that name an id which the parent feed lacks, repeats included."""
     column = FEEDS[parent].key
-    filled = raw.as_loaded(feed).where(F.col(column).isNotNull())
-    return filled.select(
-        F.lit(feed).alias("feed"),
-        F.col(FEEDS[feed].key).alias("row_id"),
-        F.lit(column).alias("column_name"),
-        F.col(column).alias("id"),
-        F.concat(F.lit(f"{parent}:"), column).alias("address"),
+    children = union_all(
+        raw.as_loaded(feed).select(F.lit(feed).alias("feed"), F.col(FEEDS[feed].key).alias("row_id"), column)
+        for feed in CHILDREN[parent]
+    ).where(F.col(column).isNotNull())
+    ids = union_all([raw.as_loaded(parent).select(column, F.lit(True).alias("is_parent")), children.select(column)])
+    owners = ids.groupBy(column).agg(F.count("is_parent").alias("parents"))
+    missing = KeySet(materialize(owners.where(F.col("parents") == 0).select(column)))
+    return missing.rows_of(children).select(
+        "feed", "row_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
     )

@@ -18,6 +18,7 @@ from tallyloom.operators.key_set import BROADCAST_BYTES_SETTING, KeySet
 from tallyloom.operators.task_size import TASK_ROWS_SETTING
 from tallyloom.plans.line_fact import line_fact_rows
 from tallyloom.plans.order_fact import ORDER_FACT
+from tallyloom.quality.business_rules import dq_refund_lines, dq_status_consistency, dq_unshippable_orders
 from tallyloom.quality.keys import dq_duplicate_keys
 from tallyloom.quality.plain_sql import DQ_DUPLICATE_KEYS
 from tallyloom.reporting.close import MOVEMENTS
@@ -226,3 +227,17 @@ def test_a_routine_run_builds_rows_only_for_unseen_lines(spark, history, target,
 def test_the_search_for_repeated_keys_gets_more_tasks_for_more_rows(spark, sample, partition_counts):
     assert assert_matches_sql(dq_duplicate_keys(spark, sample), sample, DQ_DUPLICATE_KEYS)
     assert partition_counts and min(partition_counts) >= 20
+
+
+@pytest.mark.parametrize(
+    ("check", "feed", "key"),
+    [
+        (dq_refund_lines, "line_items", "line_item_id"),
+        (dq_status_consistency, "line_items", "line_item_id"),
+        (dq_unshippable_orders, "shipments", "shipment_id"),
+    ],
+)
+def test_checks_shuffle_only_the_rows_that_can_offend(spark, sample, check, feed, key):
+    with shuffles() as moved:
+        offenders = check(spark, sample)
+    assert (moved + shuffled_values(offenders))[key] < RawTables.of(spark, sample).as_loaded(feed).count() / 2

@@ -2,9 +2,11 @@
 
 Most tokenizers never let a token run from a word into the white space after it, so a text's ids are those of its
 words, each with the white space before it. Words repeat, and looking them up is many times faster than encoding.
+Where the tokenizer allows, the punctuation after a word is looked up apart and new words go straight to its model.
 """
 
 import os
+from array import array
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -15,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyloom.llm.plain_words import PlainWords, is_letterwise, model_inputs
 from tallyloom.llm.word_cache import WordCache
 from tallyloom.llm.workers import binaries, flat_bytes, is_space, kept_between_tasks
 
@@ -56,12 +59,14 @@ class Encoder:
         self._tokenizer.no_padding()
         self.by_word = self._stops_at_word_ends()
         self.id_type = narrowest_id_type(max(self._tokenizer.get_vocab().values()))
-        self._cache = WordCache(partial(_encode_words, self._tokenizer, self.id_type), CACHE_SLOT_BITS)
+        self._plain = PlainWords(self._tokenizer) if self.by_word and is_letterwise(self._tokenizer) else None
+        self._cache = WordCache(partial(_encode_words, self._tokenizer, self._plain, self.id_type), CACHE_SLOT_BITS)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and the offsets that bound each."""
         data, bounds = flat_bytes(texts)
-        cuts = _word_ends(data, bounds) if self.by_word else bounds
+        breaks = np.append(bounds, self._plain.stops(data)) if self._plain else bounds
+        cuts = _word_ends(data, breaks) if self.by_word else bounds
         words = binaries(data, cuts).dictionary_encode()
         encoded, word_bounds = flat_bytes(self._cache.values_of(words.dictionary).take(words.indices))
         ids = encoded.view(self.id_type).astype(TOKEN_ID)
@@ -71,15 +76,10 @@ class Encoder:
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
 
     def _stops_at_word_ends(self) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        splitter, split = self._tokenizer.pre_tokenizer, partial(model_inputs, self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         if splitter is None or any(token.rstrip or any(map(str.isspace, token.content)) for token in added):
             return False
-
-        def split(text: str) -> list[str]:
-            text = normalizer.normalize_str(text) if normalizer is not None else text
-            return [piece for piece, _ in splitter.pre_tokenize_str(text)]
-
         data, bounds = flat_bytes(pa.array([PROBE]))
         words = binaries(data, _word_ends(data, bounds)).to_pylist()
         return split(PROBE) == [piece for word in words for piece in split(word.decode())]
@@ -91,12 +91,15 @@ def encoder_for(definition: str) -> Encoder:
     return kept_between_tasks(Encoder, definition)
 
 
-def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, words: pa.Array) -> pa.Array:
-    texts, ids, lengths = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [], [0]
+def _encode_words(tokenizer: Tokenizer, plain: PlainWords | None, id_type: np.dtype, words: pa.Array) -> pa.Array:
+    texts, ids, lengths = words.cast(pa.large_string()), array("I"), [0]
     for first in range(0, len(texts), WORDS_PER_CALL):
-        some = texts[first : first + WORDS_PER_CALL]
-        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids += chain.from_iterable(encoded)
+        some = texts[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        direct = list(map(plain.ids, some)) if plain else [None] * len(some)
+        others = [word for word, own in zip(some, direct) if own is None]
+        encodings = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        encoded = [next(encodings).ids if own is None else own for own in direct]
+        ids.extend(chain.from_iterable(encoded))
         lengths += map(len, encoded)
     return binaries(np.array(ids, id_type), np.cumsum(lengths))
 

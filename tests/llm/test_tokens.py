@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from tallyloom.llm import tokenizing
 from tallyloom.llm.elias_fano import EliasFano
@@ -54,6 +54,49 @@ def test_a_tokenizer_that_joins_words_gets_whole_texts():
     assert encode(Encoder(tokenizer.to_str()), ["a b\nc", ""]) == [tokenizer.encode("a b\nc").ids, []]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_new_plain_words_are_not_normalized_and_split_one_by_one(name, monkeypatch):
+    _, tokenizer = both_ways(name)
+    in_full, encode_batch = [], Tokenizer.encode_batch_fast
+
+    def watched(self, texts, **options):
+        in_full.extend(texts)
+        return encode_batch(self, texts, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", watched)
+    text = f"{prose(1).title()}, {prose(2, lang='de')}. {prose(3, lang='fr').upper()}, {prose(4, lang='es')}. x2"
+    assert encode(Encoder(tokenizer.to_str()), [text]) == [tokenizer.encode(text).ids]
+    assert sorted(in_full) == [" x2", ",", "."]
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_short_character_keeps_its_ids_beside_letters_gaps_and_stops(name):
+    encoder, _ = both_ways(name)
+    form = "{0}. {0}{0}, a{0}b;\n{0}É!? x{0}...\t{0}a:) Σ{0} {0}Σ.'s  {0}'s, é{0}.\u0301"
+    texts = [form.format(chr(code)) for code in range(0x1200)]
+    assert encode(encoder, texts) == plain_ids(name, texts)
+
+
+@pytest.mark.parametrize(
+    "parts, added",
+    [
+        ({"normalizer": normalizers.Replace("ph", "f")}, []),
+        ({"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}, []),
+        ({"pre_tokenizer": pre_tokenizers.Split(Regex(r"\S{1,8}"), "removed", invert=True)}, []),
+        ({}, ["graph"]),
+        ({}, ["e.g"]),
+    ],
+)
+def test_a_tokenizer_with_its_own_rules_within_words_keeps_them(parts, added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    for name, part in parts.items():
+        setattr(tokenizer, name, part)
+    tokenizer.add_tokens(added)
+    encoder, text = Encoder(tokenizer.to_str()), "some photographers, e.g. these."
+    assert encoder.by_word
+    assert encode(encoder, [text]) == [tokenizer.encode(text).ids]
+
+
 def test_words_that_compete_for_slots_or_fit_none_keep_their_ids(monkeypatch):
     _, tokenizer = both_ways(BYTE_TOKENIZER)
     monkeypatch.setattr(tokenizing, "CACHE_SLOT_BITS", 3)

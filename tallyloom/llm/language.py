@@ -5,12 +5,13 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.language_model import FEATURES, LanguageModel, contests, fit_svm, profiles
 from tallyloom.llm.rows import text
-from tallyloom.llm.workers import map_batches, pack_rows, portions, supply_library, tidy_worker, unpack_rows
+from tallyloom.llm.workers import map_batches, pack_rows, portions, prepare_workers, tidy_worker, unpack_rows
 from tallyloom.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -68,15 +69,16 @@ def predicted_language(spark: SparkSession, model: LanguageModel) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.families:
         return unknown
-    supply_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        batches = portions([pa.record_batch({"text": texts})], PORTION_BYTES, PROFILE_COST_BYTES)
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": some}) for some in texts)
         with tidy_worker():
-            languages, scores = map(np.concatenate, zip(*(shared.value.predict(batch["text"]) for batch in batches)))
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
+            for portion in portions(batches, PORTION_BYTES, PROFILE_COST_BYTES):
+                names, scores = shared.value.predict(portion["text"])
+                yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return F.when(_has_letter(), predict(text())).otherwise(unknown)
 
@@ -132,9 +134,11 @@ def _fit_machines(sample: DataFrame, families: list[list[str]], side_size: int)
         return weights
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
+        # Sorting the table itself would copy all profiles several times.
+        order = pc.sort_indices(rows, [("lang", "ascending"), ("rank", "ascending")]).to_numpy()
+        points = [point for chunk in rows["profile"].chunks for point in unpack_rows(chunk, np.float32)]
         with tidy_worker():
-            fitted = fit_svm(unpack_rows(rows["profile"].combine_chunks(), np.float32), rows["positive"].to_numpy())
+            fitted = fit_svm(np.stack([points[row] for row in order]), rows["positive"].to_numpy()[order])
         return pa.table({"machine": rows["machine"][:1], "weights": pack_rows(fitted[None])})
 
     spark = sample.sparkSession

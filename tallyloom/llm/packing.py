@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.rows import doc_id, text
-from tallyloom.llm.tokenizing import PORTION_BYTES, encoder_for, share_tokenizer
-from tallyloom.llm.workers import map_batches, portions
+from tallyloom.llm.tokenizing import PORTION_BYTES, TOKEN_ID, encoder_for, share_tokenizer
+from tallyloom.llm.workers import BATCH_BYTES, map_batches, portions
 
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCES_PER_TASK = 2**32
-TOKENS_PER_BATCH = 2**20
+TOKENS_PER_BATCH = BATCH_BYTES // TOKEN_ID.itemsize
 
 
 class Piece(NamedTuple):

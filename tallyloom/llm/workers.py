@@ -18,10 +18,25 @@ from tallyloom.sources.scratch import scratch_folder
 
 Tool = TypeVar("Tool")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Arrow's buffers grow by doubling. This leaves room in 2 MiB for the row that fills the batch.
+BATCH_BYTES = 2_000_000
+
 _supplied_contexts = WeakSet()
 _kept_tools, _used_tools = {}, set()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the library, and limit the session's Arrow batches to ``BATCH_BYTES`` unless it has set a limit itself.
+
+    Spark's own limit is 64 MiB, and a task holds its batch several times over outside the heap, in the JVM and in
+    Python. The setting is read when a frame is computed, so it has to stay in place. A larger row still passes whole.
+    """
+    supply_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed on them."""
     if spark.sparkContext in _supplied_contexts:
@@ -43,7 +58,7 @@ def supply_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[..., Iterator[pa.RecordBatch]], schema: str, **arguments) -> DataFrame:
     """Apply ``step(batches, **arguments)`` to each partition."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(partial(_run_step, partial(step, **arguments)), schema)
 
 

@@ -51,6 +51,7 @@ def train_language_model(
     with a null label or without a letter teach nothing; if there are no others, the model knows no language.
     More than ``MAX_LANGUAGES`` labels or ``MAX_MACHINES`` SVMs are an error, which bounds the model at 128 MiB.
     """
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text()).where(_has_letter()).dropna()
     with scratch_scope():
         sample = materialize(_sample_profiles(labelled, texts_per_language))

@@ -21,20 +21,29 @@ Tool = TypeVar("Tool")
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Arrow's buffers grow by doubling. This leaves room in 2 MiB for the row that fills the batch.
 BATCH_BYTES = 2_000_000
+SMALL_BUFFERS = {
+    # Spark's own limit is 64 MiB, and a task holds its batch several times over, in the JVM and in Python.
+    BATCH_BYTES_SETTING: str(BATCH_BYTES),
+    # A vectored read takes all texts of a row group through a native buffer, which each reading thread then keeps.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    # A plain read may take a native copy of one such piece, 8 MiB by default.
+    "parquet.read.allocation.size": str(2**18),
+}
 
 _supplied_contexts = WeakSet()
 _kept_tools, _used_tools = {}, set()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Supply the library, and limit the session's Arrow batches to ``BATCH_BYTES`` unless it has set a limit itself.
+    """Supply the library, and give the session those of ``SMALL_BUFFERS`` that it has not set itself.
 
-    Spark's own limit is 64 MiB, and a task holds its batch several times over outside the heap, in the JVM and in
-    Python. The setting is read when a frame is computed, so it has to stay in place. A larger row still passes whole.
+    They bound what executors hold outside the heap while texts pass from Parquet to Python. The settings are read when
+    a frame is computed, so they have to stay in place. A larger row still passes whole.
     """
     supply_library(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    for name, value in SMALL_BUFFERS.items():
+        if all(spark.conf.get(spelling, None) is None for spelling in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
 
 
 def supply_library(spark: SparkSession) -> None:
